@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from tariffloom.functions.instants import DAY, micros, micros_between
 from tariffloom.operators.deliveries import first_deliveries
 from tariffloom.operators.running import running, total_so_far, value_before
 from tariffloom.schemas import DOUBLE, record
-from tariffloom.session import literal_rows
+from tariffloom.session import cached, literal_rows
 
 PAYMENT_NUMBERS = ("log_amount", "log_tenure", "log_failures", "log_payments", "last_failed")
 PAYMENT_LABELS = ("contract_type", "internet_service", "method")
@@ -29,6 +28,7 @@ LAPSE_SPAN = timedelta(days=60)
 LAPSE_NUMBERS = ("idle_months", "log_idle", "log_events", "log_missed", "log_failures", "log_calls")
 
 _LABEL_SLOTS = 256
+_PENALTY = 20.0
 _SMALLEST_PROBABILITY = 1e-9
 
 
@@ -38,30 +38,37 @@ def fit_classifier(
     """Fit a logistic regression of the boolean ``outcome`` on numeric and text columns.
 
     Text is hashed, so dirty spellings build no vocabulary, and null or unseen ones still score.
-    The penalty amounts to a standard normal prior on each weight, which fades as data grows. As
-    in Laplace's rule, one blank example of each outcome keeps a one-sided history fittable.
+    Reweighted least squares settles in a handful of passes, where gradient steps need a hundred.
+    A small penalty, which fades as data grows, keeps rare labels in check. As in Laplace's rule,
+    one made-up example of each outcome keeps a one-sided history fittable.
     """
-    spark = examples.sparkSession
-    blanks = literal_rows(spark, [(0.0,), (1.0,)], record(label=DOUBLE))
+    anchors = [(outcome, outcome / 1000) for outcome in (0.0, 1.0)]
+    schema = record(label=DOUBLE, **{numbers[0]: DOUBLE})
     training = (
         examples.select(*numbers, *labels, F.col(outcome).cast(DOUBLE).alias("label"))
-        .unionByName(blanks.coalesce(1), allowMissingColumns=True)
+        .unionByName(
+            literal_rows(examples.sparkSession, anchors, schema).coalesce(1),
+            allowMissingColumns=True,
+        )
         .fillna(0.0, list(numbers))
     )
     stages, inputs = [], list(numbers)
     if labels:
         stages.append(FeatureHasher(numFeatures=_LABEL_SLOTS, inputCols=labels, outputCol="labels"))
         inputs.append("labels")
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
-    stages.append(LogisticRegression(regParam=1 / training.count(), standardization=False, tol=1e-5))
-    return Pipeline(stages=stages).fit(training)
+    with cached(training):
+        stages += [
+            VectorAssembler(inputCols=inputs, outputCol="inputs"),
+            VarianceThresholdSelector(featuresCol="inputs", outputCol="features"),
+            GeneralizedLinearRegression(family="binomial", regParam=_PENALTY / training.count(), tol=1e-4),
+        ]
+        return Pipeline(stages=stages).fit(training)
 
 
 def with_probability(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """Add the predicted ``probability`` of the outcome, strictly between 0 and 1."""
-    raw = vector_to_array(F.col("probability"))[1]
     low, high = F.lit(_SMALLEST_PROBABILITY), F.lit(1 - _SMALLEST_PROBABILITY)
-    bounded = F.greatest(low, F.least(high, raw))
+    bounded = F.greatest(low, F.least(high, F.col("prediction")))
     return model.transform(examples).select(*examples.columns, bounded.alias("probability"))
 
 

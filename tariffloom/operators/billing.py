@@ -130,7 +130,7 @@ def invoice_settlement(history: DataFrame) -> DataFrame:
         "customer_id",
         "event_time",
         "seq",
-        F.when(is_type("invoice"), F.col("event_id")).alias("event_id"),
+        "event_id",
         _amount(),
         is_paid_payment().alias("is_payment"),
         where=(is_type("invoice") | is_paid_payment()) & (_amount() > 0),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions.events import is_failed_payment, is_type
 from tariffloom.functions.instants import as_instant
-from tariffloom.operators.joins import narrowed_to
 
 ARCHIVE_ORDER = ("seq",)
 
@@ -47,7 +46,8 @@ def first_deliveries(
     that is replayed endlessly costs one row per task.
     """
     claims = delivery_claims(deliveries, columns, where, order_by)
-    return claimed_events(claims.groupBy("event_id").agg(earliest_claim()))
+    winners = claims.groupBy("event_id").agg(earliest_claim())
+    return claimed_events(winners, deliveries.select(*columns or ["*"]).columns)
 
 
 def delivery_claims(
@@ -57,7 +57,9 @@ def delivery_claims(
     order_by: Sequence[str],
 ) -> DataFrame:
     """Each delivery as its id, its ``arrival`` and, if it meets ``where``, the wanted ``event``."""
-    wanted = F.struct(*(columns or deliveries.columns))
+    columns = columns or deliveries.columns
+    names = deliveries.select(*columns).columns
+    wanted = F.struct(*(column for column, name in zip(columns, names) if name != "event_id"))
     event = wanted if where is None else F.when(where, wanted)
     return deliveries.select("event_id", event.alias("event"), arrival(order_by).alias("arrival"))
 
@@ -67,19 +69,16 @@ def earliest_claim() -> Column:
     return F.min_by("event", "arrival").alias("event")
 
 
-def claimed_events(winners: DataFrame) -> DataFrame:
-    """The wanted events among the winning claims."""
-    return winners.where(F.col("event").isNotNull()).select("event.*")
+def claimed_events(winners: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The wanted events among the winning claims. They stay partitioned by id for later joins."""
+    return winners.where(F.col("event").isNotNull()).select("event_id", "event.*").select(*names)
 
 
-def unprocessed_events(events: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The events whose id is not in the ledger of applied ids.
-
-    The ledger outgrows any one batch by far. For a batch of ordinary size it is only scanned,
-    not shuffled. ``events`` is read more than once, so it should be cached.
-    """
-    known = narrowed_to(ledger.select("event_id"), events, ["event_id"])
-    return events.join(known, "event_id", "left_anti")
+def unprocessed_events(
+    deliveries: DataFrame, ledger: DataFrame, order_by: Sequence[str] = ARCHIVE_ORDER
+) -> DataFrame:
+    """The first delivery of each id that is not in the ledger of applied ids."""
+    return first_deliveries(deliveries, order_by=order_by).join(ledger, "event_id", "left_anti")
 
 
 def ledger_entries(events: DataFrame, processed_at: Column) -> DataFrame:

@@ -53,9 +53,9 @@ def narrowed_to(
     """Drop rows of ``table`` whose keys are not in ``wanted``, without shuffling ``table``.
 
     This is a pre-filter for an exact join: it keeps every match and may keep other rows. The
-    wanted keys are counted first. Too many to broadcast, and ``table`` comes back whole.
+    wanted rows are counted first. Too many to broadcast, and ``table`` comes back whole.
     """
-    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted")).distinct()
-    if hashes.count() > max_keys:
+    if wanted.count() > max_keys:
         return table
-    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

@@ -16,7 +16,8 @@ def compact_archive(spark: SparkSession, source: str, target: str) -> DataFrame:
     rerun replaces days instead of adding to them. The copy must hold one row per source line.
     """
     events = lake.read_history(spark, source).withColumns(day_parts("event_time"))
-    replace_partitions(events, target, lake.DAY_FOLDERS.names)
+    days = lake.DAY_FOLDERS.names
+    replace_partitions(events.hint("rebalance", *days), target, days)
     lake.mark_filed_by_event_time(spark, target)
 
     compacted = read_parquet(spark, target, HISTORY)

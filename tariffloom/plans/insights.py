@@ -89,5 +89,8 @@ def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def _finish_load(progress: TableSet, target: str) -> None:
     if not progress.marks.get("finished", True):
-        replace_partitions(progress.read(_LOADED_DATES), target, ["event_date"])
+        # A date holds few rows, so the work lies in opening files and is shared by all cores.
+        cores = progress.spark.sparkContext.defaultParallelism
+        dates = progress.read(_LOADED_DATES).repartition(cores, "event_date")
+        replace_partitions(dates, target, ["event_date"])
         progress.commit({}, {"finished": True})

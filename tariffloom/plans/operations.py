@@ -4,8 +4,7 @@ The live consumer and the backfills here work on the same :class:`TableSet`. The
 which events have been applied, so any of them can be repeated without counting twice.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +15,7 @@ from tariffloom.functions.instants import run_time
 from tariffloom.operators.alerts import billing_alerts, open_alerts, recovered_alerts
 from tariffloom.operators.deliveries import (
     ARCHIVE_ORDER,
+    failed_payments,
     first_deliveries,
     ledger_entries,
     unprocessed_events,
@@ -25,7 +25,7 @@ from tariffloom.operators.operations import (
     customer_operations,
     operational_fields,
 )
-from tariffloom.session import cached
+from tariffloom.session import materialize
 from tariffloom.sources.database import Database
 from tariffloom.sources.state import Table, TableSet
 
@@ -39,18 +39,6 @@ RESOLUTIONS = Table(
 NEW_EVENTS = Table("new_events", schemas.HISTORY)
 
 
-@contextmanager
-def unapplied_events(
-    state: TableSet, deliveries: DataFrame, order_by: Sequence[str] = ARCHIVE_ORDER
-) -> Iterator[DataFrame]:
-    """The first delivery of each id that the ledger lacks, cached for the block."""
-    with (
-        cached(first_deliveries(deliveries, order_by=order_by)) as distinct,
-        cached(unprocessed_events(distinct, state.read(LEDGER))) as events,
-    ):
-        yield events
-
-
 def changed_summaries(
     state: TableSet, events: DataFrame, order_by: Sequence[str] = ARCHIVE_ORDER
 ) -> DataFrame:
@@ -61,26 +49,29 @@ def changed_summaries(
 
 def absent_alerts(state: TableSet, events: DataFrame) -> DataFrame:
     """The alerts for ``events`` that do not exist yet. Existing ones keep their resolved flag."""
-    raised = billing_alerts(events)
-    return raised.join(state.lookup(ALERTS, raised), "event_id", "left_anti")
+    existing = state.lookup(ALERTS, failed_payments(events))
+    return billing_alerts(events).join(existing, "event_id", "left_anti")
 
 
 def catch_up(state: TableSet, history: DataFrame, now: str | datetime | None = None) -> None:
     """Apply the archived events that the ledger lacks to summaries, alerts and ledger at once."""
-    with unapplied_events(state, operational_fields(history, *ARCHIVE_ORDER)) as events:
-        state.commit(
-            {
-                LEDGER: ledger_entries(events, run_time(now)),
-                SUMMARIES: changed_summaries(state, events),
-                ALERTS: absent_alerts(state, events),
-            }
-        )
-
-
-def record_new_events(state: TableSet, history: DataFrame, now: str | datetime | None = None) -> None:
+    deliveries = operational_fields(history, *ARCHIVE_ORDER)
+    events = materialize(unprocessed_events(deliveries, state.read(LEDGER)))
+    state.commit(
+        {
+            LEDGER: ledger_entries(events, run_time(now)),
+            SUMMARIES: changed_summaries(state, events),
+            ALERTS: absent_alerts(state, events),
+        }
+    )
+
+
+def record_new_events(
+    state: TableSet, history: DataFrame, now: str | datetime | None = None
+) -> None:
     """Keep the whole first delivery of each id that the ledger lacks, and enter its id."""
-    with unapplied_events(state, history) as events:
-        state.commit({NEW_EVENTS: events, LEDGER: ledger_entries(events, run_time(now))})
+    events = materialize(unprocessed_events(history, state.read(LEDGER)))
+    state.commit({NEW_EVENTS: events, LEDGER: ledger_entries(events, run_time(now))})
 
 
 def rebuild_summaries(state: TableSet, history: DataFrame) -> None:
@@ -92,14 +83,14 @@ def rebuild_summaries(state: TableSet, history: DataFrame) -> None:
 def backfill_alerts(state: TableSet, history: DataFrame) -> None:
     """Raise the alerts that archived failed payments lack, whatever the ledger says."""
     deliveries = operational_fields(history, *ARCHIVE_ORDER)
-    with cached(first_deliveries(deliveries, where=is_failed_payment())) as failures:
-        state.commit({ALERTS: absent_alerts(state, failures)})
+    failures = materialize(first_deliveries(deliveries, where=is_failed_payment()))
+    state.commit({ALERTS: absent_alerts(state, failures)})
 
 
 def resolve_alerts(state: TableSet, history: DataFrame) -> None:
     """Close the open alerts of customers who have paid since, and note the payment that did it."""
-    with cached(recovered_alerts(state.read(ALERTS), history)) as recovered:
-        state.commit({ALERTS: recovered, RESOLUTIONS: recovered})
+    recovered = materialize(recovered_alerts(state.read(ALERTS), history))
+    state.commit({ALERTS: recovered, RESOLUTIONS: recovered})
 
 
 def serve_operations(state: TableSet, serving: Database) -> None:

@@ -6,3 +6,54 @@ input. To choose the targets, call ``plans`` and ``streaming`` directly or use t
 A constant ending in ``_SQL`` states a query's result a second way, in DuckDB SQL over the same
 tables and with no regard for scale. The tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tariffloom.queries import (
+    activity,
+    archive,
+    billing,
+    customers,
+    estimates,
+    ingest,
+    insights,
+    operations,
+    quality,
+    segments,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_AREAS = (
+    ingest,
+    archive,
+    operations,
+    insights,
+    quality,
+    billing,
+    customers,
+    activity,
+    segments,
+    estimates,
+)
+
+
+def by_name() -> dict[str, Query]:
+    """Every query: the public functions of the modules in this package."""
+    return {
+        name: function
+        for area in _AREAS
+        for name, function in inspect.getmembers(area, inspect.isfunction)
+        if function.__module__ == area.__name__ and not name.startswith("_")
+    }
+
+
+def find(name: str) -> Query:
+    """The query called ``name``."""
+    known = by_name()
+    if name not in known:
+        raise ValueError(f"There is no query {name!r}. Choose from: {', '.join(sorted(known))}.")
+    return known[name]

@@ -12,7 +12,7 @@ from tariffloom.session import run_folder
 from tariffloom.sources.database import CatalogDatabase
 from tariffloom.sources.lake import read_history, stream_history
 from tariffloom.sources.state import Table, TableSet
-from tariffloom.sources.tables import read_customers, read_parquet, stream_files
+from tariffloom.sources.tables import read_customers, read_parquet, read_requests, stream_requests
 from tariffloom.sources.topic import FileTopic
 
 # Defaults for the queries' parameters: when "new" activity starts, and when reports are run.
@@ -56,11 +56,11 @@ class DataFolder:
 
     def requests(self) -> DataFrame:
         """The requests that await validation."""
-        return read_parquet(self.spark, self.path("ingest_requests"), schemas.REQUEST)
+        return read_requests(self.spark, self.path("ingest_requests"))
 
     def request_stream(self) -> DataFrame:
         """The requests as a stream."""
-        return stream_files(self.spark, self.path("ingest_requests"), schemas.REQUEST)
+        return stream_requests(self.spark, self.path("ingest_requests"))
 
     def activity(self) -> DataFrame:
         """The activity that has no envelope yet."""

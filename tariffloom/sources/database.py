@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tariffloom.schemas import TEXT
-from tariffloom.session import cached, materialize
+from tariffloom.session import cached, materialize, no_rows
+from tariffloom.sources import files
 
 # Databases cannot index unbounded text. This is the longest key that MySQL can index.
 _KEY_TEXT = "varchar(768)"
@@ -37,6 +38,8 @@ class Database(ABC):
 
     def read_table(self, table: str) -> DataFrame:
         """The table as it is now, including what other applications have written."""
+        if not self.has_table(table):
+            raise LookupError(f"There is no table {table!r} in the database.")
         self.spark.sql(f"REFRESH TABLE {self._qualified(table)}")
         return self.spark.table(self._qualified(table))
 
@@ -76,15 +79,30 @@ class Database(ABC):
 
 
 class CatalogDatabase(Database):
-    """A database of Parquet tables in the session's catalog, created if it is absent."""
+    """A database of Parquet tables in the session's catalog, created if it is absent.
+
+    Without a metastore the catalog forgets its tables between runs, so they are found again by
+    their folders.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         super().__init__(spark, _identifier(name))
         place = "" if location is None else "LOCATION :location"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}", {"location": location})
+        self._location = location or spark.catalog.getDatabase(name).locationUri
+
+    def has_table(self, table: str) -> bool:
+        if super().has_table(table):
+            return True
+        folder = self._folder(table)
+        if not (files.exists(self.spark, folder) and any(files.data_files(self.spark, folder))):
+            return False
+        self.spark.catalog.createTable(self._qualified(table), folder, "parquet", mergeSchema="true")
+        return True
 
     def publish_table(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
-        rows.write.saveAsTable(self._qualified(table), "parquet", "overwrite")
+        name, folder = self._qualified(table), self._folder(table)
+        rows.write.saveAsTable(name, "parquet", "overwrite", path=folder)
 
     def upsert_table(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
         """Parquet cannot change in place, so this rewrites the table."""
@@ -101,10 +119,13 @@ class CatalogDatabase(Database):
         present = stored if within is None else stored.where(within)
         absent = rows.join(present, list(keys), "left_anti")
         aligned = stored.where(F.lit(False)).unionByName(absent, allowMissingColumns=True)
-        aligned.hint("rebalance").write.insertInto(self._qualified(table))
+        aligned.write.insertInto(self._qualified(table))
 
     def _create(self, table: str, schema: StructType, keys: Sequence[str]) -> None:
-        self.spark.sql(f"CREATE TABLE {self._qualified(table)} ({_ddl(schema)}) USING parquet")
+        self.publish_table(no_rows(self.spark, schema), table)
+
+    def _folder(self, table: str) -> str:
+        return f"{self._location}/{_identifier(table)}"
 
 
 class JdbcDatabase(Database):

@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrames lack, on any store that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -22,15 +23,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """Some file that Spark would read at or under ``path``, found without listing them all."""
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files that Spark would read at or under ``path``. Folders are listed only on demand."""
     system, location = _locate(spark, path)
     for entry in system.listStatus(location):
         if not entry.getPath().getName().startswith(("_", ".")):
             found = entry.getPath().toString()
-            if entry.isFile() or (found := first_data_file(spark, found)):
-                return found
-    return None
+            yield from [found] if entry.isFile() else data_files(spark, found)
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:

@@ -55,7 +55,7 @@ def stream_history(
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """JSON day folders read from their root, with each event's topic position and folder."""
     schema = record(_LINE, DAY_FOLDERS)
-    empty = files.first_data_file(spark, path) is None
+    empty = not any(files.data_files(spark, path))
     return _decoded(no_rows(spark, schema) if empty else spark.read.schema(schema).text(path))
 
 
@@ -90,7 +90,7 @@ def archived_message() -> Column:
 
 
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    sample = files.first_data_file(spark, path)
+    sample = next(files.data_files(spark, path), None)
     return bool(sample) and files.read_bytes(spark, sample, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
 
 

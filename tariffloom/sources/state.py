@@ -111,9 +111,10 @@ class TableSet:
         declared = (f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in table.schema)
         rows = rows.selectExpr(*declared, f"{version}L {_VERSION}")
         if merged:
-            rows = self._newest(table, rows.unionByName(self._stored(table, merged)))
+            together = rows.unionByName(self._stored(table, merged))
+            rows = self._newest(table, together).hint("rebalance")
         folder = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
-        rows.hint("rebalance").write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}")
         return [*kept, {"folder": folder, "tier": tier}]
 
     def _stored(self, table: Table, parts: list[dict]) -> DataFrame:

@@ -1,12 +1,13 @@
 """Parquet tables and snapshots, and the customer sheet."""
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffloom.schemas import CUSTOMER_SHEET
+from tariffloom.schemas import CUSTOMER_SHEET, REQUEST
 from tariffloom.session import no_rows
 from tariffloom.sources import files
 
@@ -47,6 +48,29 @@ def stream_files(
     return reader.load(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
 
 
+def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the ``rows`` read from ``path`` out to all cores, if it holds fewer files than that.
+
+    Parsing JSON costs far more than moving it, and a compressed file is often read by one task.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    few = len(list(islice(files.data_files(spark, path), cores))) < cores
+    return rows.repartition(cores) if few else rows
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The requests that await validation."""
+    return spread_for_parsing(read_parquet(spark, path, REQUEST), path)
+
+
+def stream_requests(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The requests as a stream. Files must be added in order of receipt."""
+    return spread_for_parsing(stream_files(spark, path, REQUEST, max_files_per_trigger), path)
+
+
 def write_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as written.
 
@@ -58,9 +82,12 @@ def write_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions of a Parquet table that ``rows`` fall in, and leave the others."""
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    """Replace the partitions of a Parquet table that ``rows`` fall in, and leave the others.
+
+    Each task writes one file per partition that it holds, so arrange ``rows`` first.
+    """
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite")
 
 
 def key_ranges(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tariffloom.operators.messages import ARRIVAL_ORDER
 from tariffloom.schemas import MESSAGE
-from tariffloom.sources.tables import append_absent, read_parquet, stream_files
+from tariffloom.sources.tables import append_absent, read_parquet, spread_for_parsing, stream_files
 
 # Kafka's names for the columns of a message.
 _KAFKA_COLUMNS = {
@@ -35,11 +35,12 @@ class FileTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return read_parquet(spark, self.path, MESSAGE)
+        return spread_for_parsing(read_parquet(spark, self.path, MESSAGE), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest."""
-        return stream_files(spark, self.path, MESSAGE, self.max_files_per_trigger)
+        messages = stream_files(spark, self.path, MESSAGE, self.max_files_per_trigger)
+        return spread_for_parsing(messages, self.path)
 
     def publish(self, messages: DataFrame) -> None:
         """Add messages. Positions that the topic already holds are not written again."""
@@ -65,11 +66,11 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
-        return from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
+        return self._load(spark, spark.read)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest. Lost offsets stop it with an error."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.read_options()).load())
+        return self._load(spark, spark.readStream)
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages, each customer's in order. The broker assigns new offsets."""
@@ -89,6 +90,11 @@ class KafkaTopic:
         own = {"topic": self.name, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Offset ranges are split, so that a topic of three partitions still uses every core."""
+        reader = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
+        return from_kafka(reader.options(**self.read_options()).load())
+
 
 Topic = FileTopic | KafkaTopic
 

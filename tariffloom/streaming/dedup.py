@@ -65,12 +65,13 @@ def maintain_from_first_deliveries(
     earliest wins. Both steps reduce copies before they shuffle.
     """
     claims = delivery_claims(deliveries, columns, where, order_by)
+    names = deliveries.select(*columns or ["*"]).columns
     counts = deliveries.groupBy("event_id").agg(F.count("*").alias("so_far"))
 
     def new_events(batch: DataFrame) -> DataFrame:
         is_new = F.count_if(F.col("so_far").isNull()) == F.max("so_far")
         winners = batch.groupBy("event_id").agg(earliest_claim(), is_new.alias("is_new"))
-        return claimed_events(winners.where("is_new"))
+        return claimed_events(winners.where("is_new"), names)
 
     stream = claims.unionByName(counts, allowMissingColumns=True)
     return maintain_tables(stream, target, changes, interval, prepare=new_events)

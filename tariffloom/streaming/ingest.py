@@ -29,7 +29,7 @@ INGEST_QUALITY = Table(
 )
 
 
-def stream_requests(
+def publish_requests(
     requests: DataFrame,
     topic: Topic,
     quarantine: str,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.functions.instants import run_time
-from tariffloom.operators.deliveries import ledger_entries
+from tariffloom.operators.deliveries import ledger_entries, unprocessed_events
 from tariffloom.operators.messages import (
     ARRIVAL_ORDER,
     decode_events,
@@ -20,10 +20,9 @@ from tariffloom.plans.operations import (
     absent_alerts,
     changed_summaries,
     serve_operations,
-    unapplied_events,
 )
 from tariffloom.schemas import MESSAGE
-from tariffloom.session import cached
+from tariffloom.session import materialize
 from tariffloom.sources.database import Database
 from tariffloom.sources.state import Table, TableSet
 from tariffloom.streaming.runner import for_each_batch
@@ -48,18 +47,18 @@ def run_operations(
     def consume(batch: DataFrame, _: int) -> None:
         state = TableSet(messages.sparkSession, target)
         needed = operational_fields(decode_events(batch), "readable", *MESSAGE.names)
-        with (
-            cached(without_readable_text(needed)) as decoded,
-            unapplied_events(state, readable_events(decoded), ARRIVAL_ORDER) as events,
-        ):
-            changes = {
-                QUARANTINE: unreadable_messages(decoded).distinct(),
-                LEDGER: ledger_entries(events, run_time(None)),
-                ALERTS: absent_alerts(state, events),
-            }
-            if not alerts_only:
-                changes[SUMMARIES] = changed_summaries(state, events, ARRIVAL_ORDER)
-            state.commit(changes)
+        decoded = materialize(without_readable_text(needed))
+        # The ledger outgrows any one batch by far, so it is scanned for these ids, not shuffled.
+        applied = state.lookup(LEDGER, decoded, ["event_id"])
+        events = materialize(unprocessed_events(readable_events(decoded), applied, ARRIVAL_ORDER))
+        changes = {
+            QUARANTINE: unreadable_messages(decoded).distinct(),
+            LEDGER: ledger_entries(events, run_time(None)),
+            ALERTS: absent_alerts(state, events),
+        }
+        if not alerts_only:
+            changes[SUMMARIES] = changed_summaries(state, events, ARRIVAL_ORDER)
+        state.commit(changes)
         if serving is not None:
             serve_operations(state, serving)
 

@@ -15,7 +15,7 @@ from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import read_parquet
 from tariffloom.sources.topic import FileTopic
 from tariffloom.streaming.archive import archive_events
-from tariffloom.streaming.ingest import stream_requests
+from tariffloom.streaming.ingest import publish_requests
 from tariffloom.streaming.insights import InsightRefresher
 from tariffloom.streaming.operations import run_operations
 from tariffloom.streaming.runner import await_all
@@ -38,7 +38,7 @@ class Platform:
         topic = FileTopic(f"{root}/topic", redelivers=False)
         archive, checkpoints = f"{root}/archive", f"{root}/checkpoints"
 
-        ingest = stream_requests(
+        ingest = publish_requests(
             requests, topic, f"{root}/refused", f"{checkpoints}/ingest", interval=interval
         )
         if once:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tariffloom.session import cached, no_rows
+from tariffloom.session import materialize, no_rows
 from tariffloom.sources.state import Table, TableSet
 
 # Given the tables as they are and one batch of rows, the rows to add to each table.
@@ -90,8 +90,8 @@ def maintain_tables(
 
     def apply(batch: DataFrame, number: int) -> None:
         tables = TableSet(stream.sparkSession, target)
-        with cached(prepare(batch)) as rows:
-            if rows.count() and number > tables.marks.get("batch", -1):
-                tables.commit(changes(tables, rows), {"batch": number})
+        rows = materialize(prepare(batch))
+        if number > tables.marks.get("batch", -1) and not rows.isEmpty():
+            tables.commit(changes(tables, rows), {"batch": number})
 
     return for_each_batch(stream, apply, f"{target}/_checkpoint", interval)
