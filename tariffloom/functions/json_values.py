@@ -64,13 +64,12 @@ def with_document(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     that must go on with the text's own hash and then end.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast(TEXT), F.lit("]"))
-    head = F.try_variant_get("document", "$[0]", json_shape(schema).simpleString())
-    second = F.try_variant_get("document", "$[1]", "bigint")
-    third = F.try_variant_get("document", "$[2]", "variant")
-    document = F.when((second == seal) & third.isNull(), head)
-    parsed = rows.withColumn("document", evaluated_once(F.try_parse_json(sealed)))
+    sealed = F.expr(f"try_parse_json('[' || {text} || ',' || string(xxhash64({text})) || ']')")
+    document = F.expr(f"""
+        CASE WHEN try_variant_get(document, '$[1]', 'bigint') = xxhash64({text})
+            AND try_variant_get(document, '$[2]') IS NULL
+        THEN try_variant_get(document, '$[0]', '{json_shape(schema).simpleString()}') END""")
+    parsed = rows.withColumn("document", evaluated_once(sealed))
     return parsed.withColumn("document", evaluated_once(document))
 
 

@@ -1,4 +1,4 @@
-"""Naming the conditions that hold on a row."""
+"""Naming the conditions that hold on a row, and the band that an age falls in."""
 
 from collections.abc import Mapping
 
@@ -15,3 +15,9 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def first_name_where(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that is true, or null."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+
+
+def age_band(days: Column) -> Column:
+    """The band of an age in days, as backlog reports show it. Negative ages are in the first."""
+    bands = {"0-7": days <= 7, "8-30": days <= 30, "31-90": days <= 90, "91+": days > 90}
+    return first_name_where(bands)

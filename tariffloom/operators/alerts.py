@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions.events import is_paid_payment
 from tariffloom.functions.instants import utc_date
-from tariffloom.functions.labels import first_name_where
+from tariffloom.functions.labels import age_band
 from tariffloom.functions.numbers import plain_decimal
 from tariffloom.operators.deliveries import failed_payments, first_deliveries
 from tariffloom.operators.joins import narrowed_to
@@ -70,8 +70,7 @@ def recovered_alerts(alerts: DataFrame, history: DataFrame) -> DataFrame:
 
 def alert_aging(alerts: DataFrame, summaries: DataFrame, report_date: date) -> DataFrame:
     """The open alerts counted by age in days and by their customer's alert level."""
-    age = F.datediff(F.lit(report_date), utc_date("created_at"))
-    band = first_name_where({"0-7": age <= 7, "8-30": age <= 30, "31-90": age <= 90, "91+": age > 90})
+    band = age_band(F.datediff(F.lit(report_date), utc_date("created_at")))
     return (
         open_alerts(alerts)
         .groupBy("customer_id", band.alias("age_band"))

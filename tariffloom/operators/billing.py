@@ -4,12 +4,14 @@ Money must not be counted twice, so everything here starts from first deliveries
 are rounded to cents before they are added.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.functions.events import is_failed_payment, is_paid_payment, is_type
-from tariffloom.functions.instants import HOUR, micros, micros_between, utc_month
-from tariffloom.functions.labels import first_name_where
+from tariffloom.functions.instants import HOUR, micros, micros_between, utc_date, utc_month
+from tariffloom.functions.labels import age_band, first_name_where
 from tariffloom.functions.numbers import cents, money_total, ratio
 from tariffloom.operators.deliveries import first_deliveries
 from tariffloom.operators.joins import salted_join
@@ -118,12 +120,10 @@ def monthly_statements(history: DataFrame) -> DataFrame:
     )
 
 
-def invoice_settlement(history: DataFrame) -> DataFrame:
-    """Allocate each customer's payments to their invoices, oldest first.
+def _allocated(history: DataFrame) -> DataFrame:
+    """Invoices and paid payments, each with the total that its kind has ``reached`` with it.
 
-    Payments name no invoice, so an invoice is settled by the payment with which the running
-    paid total reaches the running invoiced total. Sorting both kinds by their own running total
-    puts that payment directly after the invoice, and no invoice is ever paired with another.
+    An invoice's ``paid_amount`` is what the customer's payments leave after all earlier invoices.
     """
     entries = first_deliveries(
         history,
@@ -147,8 +147,24 @@ def invoice_settlement(history: DataFrame) -> DataFrame:
     reached = F.when(is_payment, F.col("paid")).otherwise(F.col("invoiced"))
     left_for_this = F.col("paid_in_all") - (F.col("invoiced") - amount)
     paid_amount = F.least(amount, F.greatest(left_for_this, F.lit(0))).cast(MONEY)
+    return totals.select(
+        *entries.columns,
+        reached.alias("reached"),
+        paid_amount.alias("paid_amount"),
+        (amount - paid_amount).cast(MONEY).alias("open_amount"),
+    )
+
+
+def invoice_settlement(history: DataFrame) -> DataFrame:
+    """Allocate each customer's payments to their invoices, oldest first.
+
+    Payments name no invoice, so an invoice is settled by the payment with which the running
+    paid total reaches the running invoiced total. Sorting both kinds by their own running total
+    puts that payment directly after the invoice, and no invoice is ever paired with another.
+    """
+    is_payment = F.col("is_payment")
     matched = running(
-        totals.select(*entries.columns, reached.alias("reached"), paid_amount.alias("paid_amount")),
+        _allocated(history).drop("seq"),
         ["customer_id"],
         ["reached", "is_payment"],
         settled_at=value_after(F.when(is_payment, F.col("event_time"))),
@@ -159,11 +175,51 @@ def invoice_settlement(history: DataFrame) -> DataFrame:
         F.col("event_time").alias("invoiced_at"),
         "amount",
         "paid_amount",
-        (amount - F.col("paid_amount")).cast(MONEY).alias("open_amount"),
+        "open_amount",
         "settled_at",
     )
 
 
+def receivables_aging(history: DataFrame, report_date: date) -> DataFrame:
+    """What is still owed once payments are allocated, by the age of the invoice in days."""
+    band = age_band(F.datediff(F.lit(report_date), utc_date("event_time")))
+    return (
+        _allocated(history)
+        .where(~F.col("is_payment") & (F.col("open_amount") > 0))
+        .groupBy(band.alias("age_band"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count_distinct("customer_id").alias("customers"),
+            money_total("open_amount").alias("open_value"),
+            F.min("event_time").alias("oldest_invoiced_at"),
+        )
+    )
+
+
+def repeated_invoice_ids(history: DataFrame) -> DataFrame:
+    """The invoice numbers that several distinct events use, which removing replays cannot catch.
+
+    ``double_billed`` counts the invoices beyond each customer's first under the number.
+    """
+    invoices = first_deliveries(
+        history,
+        "payload.invoice_id",
+        "customer_id",
+        _amount(),
+        where=is_type("invoice") & F.col("payload.invoice_id").isNotNull(),
+    )
+    return (
+        invoices.groupBy("invoice_id")
+        .agg(
+            F.count("*").alias("invoices"),
+            F.count_distinct("customer_id").alias("customers"),
+            money_total("amount").alias("invoiced_value"),
+        )
+        .where(F.col("invoices") > 1)
+        .withColumn("double_billed", F.col("invoices") - F.col("customers"))
+    )
+
+
 def invoice_charge_audit(history: DataFrame, customers: DataFrame) -> DataFrame:
     """The invoices whose amount is not the customer's monthly charge, each with its finding."""
     invoices = first_deliveries(

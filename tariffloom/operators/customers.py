@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffloom.functions.labels import first_name_where
+from tariffloom.functions.labels import first_name_where, names_where
 from tariffloom.operators.deliveries import first_deliveries
 from tariffloom.operators.running import (
     row_number,
@@ -45,6 +45,30 @@ def customer_dimension(sheet: DataFrame) -> DataFrame:
     )
 
 
+def master_mismatches(history: DataFrame, customers: DataFrame) -> DataFrame:
+    """The active customers whom the master lacks, or whose newest event contradicts it.
+
+    ``differing`` names the attributes that this event gives otherwise than the master does. An
+    attribute that the event leaves out contradicts nothing.
+    """
+    events = first_deliveries(history, "customer_id", "event_time", "seq", "customer")
+    newest = events.groupBy("customer_id").agg(
+        F.max("event_time").alias("last_seen_at"),
+        F.max_by("customer", F.struct("event_time", "seq")).alias("seen"),
+    )
+    differing = names_where(
+        {
+            name: F.col("seen")[name].isNotNull() & ~F.col("seen")[name].eqNullSafe(F.col(name))
+            for name in ATTRIBUTES
+        }
+    )
+    return (
+        newest.join(customers, "customer_id", "left")
+        .select("customer_id", "sheet_row", "last_seen_at", differing.alias("differing"))
+        .where(F.col("sheet_row").isNull() | (F.size("differing") > 0))
+    )
+
+
 def attribute_history(history: DataFrame) -> DataFrame:
     """Each customer's dated versions of contract, service and payment method.
 

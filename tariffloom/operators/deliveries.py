@@ -1,8 +1,10 @@
 """Selecting events, and telling an event's first delivery from its replays."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,8 @@ def delivery_claims(
     """Each delivery as its id, its ``arrival`` and, if it meets ``where``, the wanted ``event``."""
     columns = columns or deliveries.columns
     names = deliveries.select(*columns).columns
-    wanted = F.struct(*(column for column, name in zip(columns, names) if name != "event_id"))
+    named = zip(columns, names, strict=True)
+    wanted = F.struct(*(column for column, name in named if name != "event_id"))
     event = wanted if where is None else F.when(where, wanted)
     return deliveries.select("event_id", event.alias("event"), arrival(order_by).alias("arrival"))
 
@@ -84,3 +87,19 @@ def unprocessed_events(
 def ledger_entries(events: DataFrame, processed_at: Column) -> DataFrame:
     """The ledger rows that mark distinct ``events`` as applied."""
     return events.select("event_id", processed_at.alias("processed_at"))
+
+
+def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key from each Arrow batch, before any shuffle.
+
+    Spark's streaming deduplication has no map-side step, so a flood of copies would all reach
+    the one task that owns their key.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.table({"row": np.arange(len(batch)), **{key: batch[key] for key in keys}})
+            firsts = rows.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema)

@@ -1,8 +1,10 @@
 """Between typed events and the JSON messages that carry them."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from tariffloom.functions.identifiers import topic_partition
 from tariffloom.functions.instants import JSON_INSTANTS, parse_instant
@@ -26,18 +28,29 @@ def with_envelope(rows: DataFrame, text: str, **other_fields: DataType) -> DataF
     Inside ``customer`` and ``payload``, a value of the wrong JSON type nulls only its own field.
     ``other_fields`` decodes further top-level keys, or one of the two objects in another form.
     """
-    kinds = WIRE_FIELDS | other_fields
-    fields = {name: typed(F.col("document")[name], kind) for name, kind in kinds.items()}
+    schema = record(**WIRE_FIELDS | other_fields)
+    header, readable, envelope = _envelope_columns(schema)
+    return (
+        with_document(rows, text, schema)
+        .withColumn("header", evaluated_once(header))
+        .withColumn("readable", readable)
+        .select(*rows.columns, "readable", *envelope)
+    )
+
+
+@cache
+def _envelope_columns(schema: StructType) -> tuple[Column, Column, list[Column]]:
+    """Building these takes thousands of calls into the JVM, too many for every micro-batch."""
+    fields = {field.name: typed(F.col("document")[field.name], field.dataType) for field in schema}
     fields["event_time"] = parse_instant(fields["event_time"])
     header = F.struct(*(fields[name].alias(name) for name in HEADER.names))
-    parsed = with_document(rows, text, record(**kinds)).withColumn("header", evaluated_once(header))
 
     readable = F.col("document.payload").isNotNull()
     for name in HEADER.names:
         fields[name] = F.col("header")[name]
         readable &= fields[name].isNotNull()
-    envelope = (F.when(F.col("readable"), value).alias(name) for name, value in fields.items())
-    return parsed.withColumn("readable", readable).select(*rows.columns, "readable", *envelope)
+    envelope = [F.when(F.col("readable"), value).alias(name) for name, value in fields.items()]
+    return header, readable, envelope
 
 
 def decode_events(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The quality gate for incoming requests. It works on tables and on streams alike."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,10 @@ ERRORS = ("body", *ENVELOPE.names)
 _BODY = record(**WIRE_FIELDS | {"customer": ANY_VALUE, "payload": ANY_VALUE})
 
 
-def _normalized_event(body: Column) -> Column:
-    """The six envelope fields in canonical form, each null if it breaks its rule."""
+@cache
+def _normalized_event() -> Column:
+    """The body's six envelope fields in canonical form, each null if it breaks its rule."""
+    body = F.col("document")
     event_type, customer = typed(body["event_type"], TEXT), body["customer"]
     complete = F.least(*(has_key(customer, key) for key in CUSTOMER.names))
     return F.struct(
@@ -54,7 +58,7 @@ def validate_events(requests: DataFrame) -> DataFrame:
     errors = F.when(F.col("document").isNull(), F.array(F.lit("body"))).otherwise(failing)
     return (
         with_document(requests, "body", _BODY)
-        .withColumn("event", evaluated_once(_normalized_event(F.col("document"))))
+        .withColumn("event", evaluated_once(_normalized_event()))
         .withColumn("errors", errors)
         .withColumn("accepted", F.size("errors") == 0)
         .drop("document")

@@ -1,11 +1,13 @@
 """Reports on invoices, payments and customer value."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffloom.operators import billing
 from tariffloom.operators.customers import customer_dimension
 from tariffloom.queries import sql
-from tariffloom.queries.data import DataFolder
+from tariffloom.queries.data import REPORT_DATE, DataFolder
 from tariffloom.session import run_folder
 from tariffloom.sources.tables import write_snapshot
 
@@ -89,6 +91,34 @@ LEFT JOIN (SELECT customer_id, sum(amount) AS paid FROM payments GROUP BY ALL) U
 ASOF LEFT JOIN payments p ON p.customer_id = i.customer_id AND i.so_far <= p.so_far"""
 
 
+def receivables_aging(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The money still owed on invoices, by how long it has been open."""
+    return billing.receivables_aging(DataFolder(spark, data_dir).history(), report_date)
+
+
+RECEIVABLES_AGING_SQL = f"""
+SELECT {sql.age_band("invoiced_at", REPORT_DATE)} AS age_band,
+    count(*) AS invoices, count(DISTINCT customer_id) AS customers,
+    sum(open_amount)::DECIMAL(28, 2) AS open_value, min(invoiced_at) AS oldest_invoiced_at
+FROM ({INVOICE_SETTLEMENT_SQL}) WHERE open_amount > 0 GROUP BY ALL"""
+
+
+def repeated_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice numbers issued more than once, and whether a customer was billed twice."""
+    return billing.repeated_invoice_ids(DataFolder(spark, data_dir).history())
+
+
+REPEATED_INVOICE_IDS_SQL = f"""
+WITH {_ENTRIES}
+SELECT payload.invoice_id, count(*) AS invoices, count(DISTINCT customer_id) AS customers,
+    coalesce(sum(amount), 0)::DECIMAL(28, 2) AS invoiced_value,
+    invoices - customers AS double_billed
+FROM entries WHERE event_type = 'invoice' AND payload.invoice_id IS NOT NULL
+GROUP BY 1 HAVING invoices > 1"""
+
+
 def invoice_charge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices whose amount is not the customer's monthly charge in the master."""
     data = DataFolder(spark, data_dir)

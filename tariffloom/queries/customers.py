@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffloom.operators import lifecycle
-from tariffloom.operators.customers import attribute_history
+from tariffloom.operators.customers import attribute_history, customer_dimension, master_mismatches
 from tariffloom.queries import sql
 from tariffloom.queries.data import DataFolder
 from tariffloom.session import run_folder
@@ -36,6 +36,27 @@ SELECT customer_id, row_number() OVER own AS version, contract_type, internet_se
 FROM runs WINDOW own AS (PARTITION BY customer_id ORDER BY place)"""
 
 
+def customer_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose master row is missing, or out of step with their newest event."""
+    data = DataFolder(spark, data_dir)
+    return master_mismatches(data.history(), customer_dimension(data.sheet()))
+
+
+MASTER_MISMATCHES_SQL = f"""
+WITH {sql.FIRSTS}, {sql.MASTER},
+newest AS (
+    SELECT customer_id, event_time AS last_seen_at, customer.* FROM firsts
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY event_time DESC, seq DESC) = 1)
+SELECT customer_id, sheet_row, last_seen_at,
+    [found[1] FOR found IN [
+        ['contract_type', n.contract_type, m.contract_type],
+        ['internet_service', n.internet_service, m.internet_service],
+        ['payment_method', n.payment_method, m.payment_method]]
+        IF found[2] IS NOT NULL AND found[2] IS DISTINCT FROM found[3]] AS differing
+FROM newest n LEFT JOIN master m USING (customer_id)
+WHERE sheet_row IS NULL OR differing != []"""
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each monthly cohort still active in later months, by contract type."""
     return lifecycle.cohort_retention(DataFolder(spark, data_dir).history())

@@ -2,6 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ from tariffloom.sources.topic import FileTopic
 
 # Defaults for the queries' parameters: when "new" activity starts, and when reports are run.
 CUTOFF = "2026-09-15T10:00:00+00:00"
-REPORT_TIME = "2026-10-01T00:00:00+00:00"
+REPORT_DATE = date(2026, 10, 1)
+REPORT_TIME = f"{REPORT_DATE}T00:00:00+00:00"
 
 _STORED_AS = {
     LEDGER: "stored_ledger",

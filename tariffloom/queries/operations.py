@@ -12,7 +12,7 @@ from tariffloom.plans import operations
 from tariffloom.plans.operations import ALERTS, LEDGER, NEW_EVENTS, RESOLUTIONS, SUMMARIES
 from tariffloom.plans.segmentation import SCORES
 from tariffloom.queries import sql
-from tariffloom.queries.data import REPORT_TIME, DataFolder, run_database
+from tariffloom.queries.data import REPORT_DATE, REPORT_TIME, DataFolder, run_database
 from tariffloom.session import run_folder
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import write_snapshot
@@ -178,7 +178,7 @@ QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY p.event_time, p.seq)
 
 
 def open_alert_aging(
-    spark: SparkSession, data_dir: str, report_date: date = date(2026, 10, 1)
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
 ) -> DataFrame:
     """The backlog of unresolved alerts by age and by the customer's alert level."""
     data = DataFolder(spark, data_dir)
@@ -186,12 +186,10 @@ def open_alert_aging(
 
 
 OPEN_ALERT_AGING_SQL = f"""
-SELECT CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30' WHEN age <= 90 THEN '31-90'
-        ELSE '91+' END AS age_band,
+SELECT {sql.age_band("created_at", REPORT_DATE)} AS age_band,
     alert_level, count(*) AS alerts, count(DISTINCT customer_id) AS customers,
     min(created_at) AS oldest_created_at
-FROM (SELECT *, DATE '2026-10-01' - {sql.utc_date("created_at")} AS age FROM stored_alerts)
-LEFT JOIN stored_operations USING (customer_id)
+FROM stored_alerts LEFT JOIN stored_operations USING (customer_id)
 WHERE NOT resolved GROUP BY ALL"""
 
 

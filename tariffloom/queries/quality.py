@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tariffloom.operators import quality
+from tariffloom.operators import quality, topic_health
 from tariffloom.plans.operations import LEDGER
 from tariffloom.queries import sql
 from tariffloom.queries.data import DataFolder
@@ -84,6 +84,44 @@ SELECT *, CASE WHEN in_ledger THEN 'archive' WHEN archived_rows > 0 THEN 'ledger
 FROM traced WHERE archived_rows = 0 OR NOT in_ledger"""
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the operational tables are behind each partition of the topic."""
+    data = DataFolder(spark, data_dir)
+    return topic_health.consumer_lag(data.messages(), data.stored(LEDGER))
+
+
+CONSUMER_LAG_SQL = f"""
+WITH {sql.DECODED},
+traced AS (
+    SELECT msg_partition, msg_offset, event_id, event_time,
+        event_id IS NOT NULL AND event_id NOT IN (SELECT event_id FROM stored_ledger) AS waits
+    FROM message_members LEFT JOIN readable USING (msg_partition, msg_offset))
+SELECT msg_partition, count(*) AS messages, count(*) FILTER (event_id IS NULL) AS unreadable,
+    count(*) FILTER (waits) AS pending, min(msg_offset) FILTER (waits) AS resume_offset,
+    max(msg_offset) AS last_offset, min(event_time) FILTER (waits) AS oldest_pending_at
+FROM traced GROUP BY msg_partition"""
+
+
+def topic_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's load, and the keys and customers that break order per customer."""
+    return topic_health.routing_audit(DataFolder(spark, data_dir).messages())
+
+
+TOPIC_ROUTING_SQL = f"""
+WITH {sql.DECODED},
+routed AS (
+    SELECT msg_partition, msg_key, customer_id,
+        count(*) OVER (PARTITION BY customer_id, msg_partition) AS here,
+        count(*) OVER (PARTITION BY customer_id) AS anywhere
+    FROM message_members JOIN readable USING (msg_partition, msg_offset))
+SELECT msg_partition, count(*) AS messages, count(DISTINCT customer_id) AS customers,
+    first(customer_id ORDER BY here DESC, customer_id) AS busiest_customer_id,
+    max(here) / count(*) AS busiest_share,
+    count(*) FILTER (msg_key IS DISTINCT FROM customer_id::VARCHAR) AS miskeyed_messages,
+    count(DISTINCT customer_id) FILTER (here < anywhere) AS split_customers
+FROM routed GROUP BY msg_partition"""
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types senders put in customer and payload, and when each was seen."""
     return quality.schema_drift(DataFolder(spark, data_dir).messages())

@@ -1,5 +1,7 @@
 """DuckDB SQL fragments that several of the queries' ``_SQL`` statements share."""
 
+from datetime import date
+
 from tariffloom.schemas import CUSTOMER, DOUBLE, FEATURES, LONG, PAYLOAD, TEXT
 
 FAILED = "coalesce(event_type = 'payment' AND payload.status = 'failed', false)"
@@ -21,6 +23,13 @@ def utc_month(instant: str) -> str:
     return f"date_trunc('month', {instant} AT TIME ZONE 'UTC')::DATE"
 
 
+def age_band(instant: str, report_date: date) -> str:
+    """The band of the days from an instant's UTC date to ``report_date``."""
+    age = f"DATE '{report_date}' - {utc_date(instant)}"
+    return f"""CASE WHEN {age} <= 7 THEN '0-7' WHEN {age} <= 30 THEN '8-30'
+        WHEN {age} <= 90 THEN '31-90' ELSE '91+' END"""
+
+
 def strict_object(text: str) -> str:
     """The text as JSON if it is one strict object. DuckDB alone allows NaN and trailing commas."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""

@@ -19,6 +19,11 @@ _DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams checkpoint in every micro-batch; let Spark reclaim those files.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs build their plans anew for every micro-batch. These keep that cheap: no call site is
+    # recorded per expression, and generated code stays compiled across batches and streams.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

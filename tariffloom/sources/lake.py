@@ -61,10 +61,10 @@ def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def write_json_archive(history: DataFrame, path: str, filed_by: str = "event_time") -> None:
     """Write typed deliveries to a new JSON archive, in folders by the UTC day of ``filed_by``."""
-    lines = history.withColumns(day_parts(filed_by)).select(
-        envelope_json("seq", "archived_at").alias("value"), *DAY_FOLDERS.names
-    )
-    lines.hint("rebalance", *DAY_FOLDERS.names).write.partitionBy(*DAY_FOLDERS.names).text(path)
+    days = DAY_FOLDERS.names
+    filed = history.withColumns(day_parts(filed_by)).hint("rebalance", *days)
+    lines = filed.select(envelope_json("seq", "archived_at").alias("value"), *days)
+    lines.write.partitionBy(*days).text(path)
     if filed_by == "event_time":
         mark_filed_by_event_time(history.sparkSession, path)
 

@@ -48,7 +48,7 @@ def stream_files(
     return reader.load(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
 
 
-def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal the ``rows`` read from ``path`` out to all cores, if it holds fewer files than that.
 
     Parsing JSON costs far more than moving it, and a compressed file is often read by one task.
@@ -61,14 +61,14 @@ def spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:
     """The requests that await validation."""
-    return spread_for_parsing(read_parquet(spark, path, REQUEST), path)
+    return spread_over_cores(read_parquet(spark, path, REQUEST), path)
 
 
 def stream_requests(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The requests as a stream. Files must be added in order of receipt."""
-    return spread_for_parsing(stream_files(spark, path, REQUEST, max_files_per_trigger), path)
+    return spread_over_cores(stream_files(spark, path, REQUEST, max_files_per_trigger), path)
 
 
 def write_snapshot(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

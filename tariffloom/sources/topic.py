@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tariffloom.operators.deliveries import thinned
 from tariffloom.operators.messages import ARRIVAL_ORDER
 from tariffloom.schemas import MESSAGE
-from tariffloom.sources.tables import append_absent, read_parquet, spread_for_parsing, stream_files
+from tariffloom.sources.tables import append_absent, read_parquet, spread_over_cores, stream_files
 
 # Kafka's names for the columns of a message.
 _KAFKA_COLUMNS = {
@@ -35,12 +36,19 @@ class FileTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return spread_for_parsing(read_parquet(spark, self.path, MESSAGE), self.path)
+        return spread_over_cores(read_parquet(spark, self.path, MESSAGE), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest."""
         messages = stream_files(spark, self.path, MESSAGE, self.max_files_per_trigger)
-        return spread_for_parsing(messages, self.path)
+        return spread_over_cores(messages, self.path)
+
+    def stream_distinct(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream in which no position occurs twice."""
+        if not self.redelivers:
+            return self.stream(spark)
+        messages = stream_files(spark, self.path, MESSAGE, self.max_files_per_trigger)
+        return thinned(messages, ARRIVAL_ORDER).dropDuplicates(list(ARRIVAL_ORDER))
 
     def publish(self, messages: DataFrame) -> None:
         """Add messages. Positions that the topic already holds are not written again."""
@@ -62,7 +70,6 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    redelivers = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
@@ -72,6 +79,10 @@ class KafkaTopic:
         """The messages as a stream, from the earliest. Lost offsets stop it with an error."""
         return self._load(spark, spark.readStream)
 
+    def stream_distinct(self, spark: SparkSession) -> DataFrame:
+        """The same as :meth:`stream`, because Spark never reads an offset twice."""
+        return self.stream(spark)
+
     def publish(self, messages: DataFrame) -> None:
         """Send messages, each customer's in order. The broker assigns new offsets."""
         to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
@@ -92,8 +103,8 @@ class KafkaTopic:
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """Offset ranges are split, so that a topic of three partitions still uses every core."""
-        reader = reader.format("kafka").option("minPartitions", spark.sparkContext.defaultParallelism)
-        return from_kafka(reader.options(**self.read_options()).load())
+        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self.read_options()}
+        return from_kafka(reader.format("kafka").options(**options).load())
 
 
 Topic = FileTopic | KafkaTopic

@@ -10,9 +10,8 @@ from tariffloom.schemas import HEADER, MESSAGE, record
 from tariffloom.session import cached
 from tariffloom.sources.database import Database
 from tariffloom.sources.lake import DAY_FOLDERS, archived_message, mark_filed_by_event_time
-from tariffloom.sources.tables import key_ranges
+from tariffloom.sources.tables import append_absent, key_ranges
 from tariffloom.sources.topic import Topic
-from tariffloom.streaming.dedup import once_per_position
 from tariffloom.streaming.runner import for_each_batch, start
 
 RECORDS_PER_FILE = 500_000
@@ -36,24 +35,30 @@ def archive_events(
     """
     if records_per_file < 1:
         raise ValueError("A file must hold at least one record.")
-    messages = topic.stream(spark)
     run = F.floor(F.col("msg_offset") / records_per_file)
     lines = (
-        decode_events(once_per_position(messages, topic))
+        decode_events(topic.stream_distinct(spark))
         .where("readable")
         .withColumns(day_parts("event_time") | {"value": archived_message(), "run": run})
         .repartition(*DAY_FOLDERS.names, "run")
         .select("value", *DAY_FOLDERS.names)
     )
-    unreadable = once_per_position(unreadable_messages(decode_events(messages)), topic)
+    to_archive = (
+        lines.writeStream.format("text")
+        .partitionBy(*DAY_FOLDERS.names)
+        .options(path=archive, maxRecordsPerFile=records_per_file)
+    )
+    unreadable = unreadable_messages(decode_events(topic.stream(spark)))
+
+    def set_aside(batch: DataFrame, _: int) -> None:
+        with cached(batch.distinct()) as distinct:
+            append_absent(distinct, quarantine, ARRIVAL_ORDER)
 
     mark_filed_by_event_time(spark, archive)
-    to_archive = lines.writeStream.format("text").partitionBy(*DAY_FOLDERS.names)
-    writers = {
-        "archive": to_archive.options(path=archive, maxRecordsPerFile=records_per_file),
-        "quarantine": unreadable.writeStream.format("parquet").option("path", quarantine),
-    }
-    return [start(spark, writer, f"{checkpoint}/{name}", interval) for name, writer in writers.items()]
+    return [
+        start(spark, to_archive, f"{checkpoint}/archive", interval),
+        for_each_batch(unreadable, set_aside, f"{checkpoint}/quarantine", interval),
+    ]
 
 
 def sink_raw_events(

@@ -1,10 +1,8 @@
-"""Removing redeliveries and replays from streams."""
+"""Removing replayed events from streams."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,39 +13,16 @@ from tariffloom.operators.deliveries import (
     claimed_events,
     delivery_claims,
     earliest_claim,
+    thinned,
 )
 from tariffloom.operators.messages import ARRIVAL_ORDER, decode_events, readable_events
 from tariffloom.schemas import ENVELOPE, POSITION, record
 from tariffloom.sources.state import Table
-from tariffloom.sources.topic import Topic
 from tariffloom.streaming.runner import Changes, maintain_tables, start
 
 DISTINCT_EVENTS = Table("distinct_events", record(ENVELOPE, POSITION))
 
 
-def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key from each Arrow batch, before any shuffle.
-
-    Spark's streaming deduplication has no map-side step, so a flood of copies would all reach
-    the one task that owns their key.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table({"row": np.arange(len(batch)), **{key: batch[key] for key in keys}})
-            firsts = rows.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return stream.mapInArrow(thin, stream.schema)
-
-
-def once_per_position(messages: DataFrame, topic: Topic) -> DataFrame:
-    """Drop redelivered positions. A topic that never redelivers needs no state for this."""
-    if not topic.redelivers:
-        return messages
-    return thinned(messages, POSITION.names).dropDuplicates(POSITION.names)
-
-
 def maintain_from_first_deliveries(
     deliveries: DataFrame,
     target: str,

@@ -16,7 +16,6 @@ from tariffloom.schemas import CENTRE, DOUBLE, FEATURES, INSTANT, LONG, record
 from tariffloom.session import literal_rows, materialize
 from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.topic import Topic
-from tariffloom.streaming.dedup import once_per_position
 from tariffloom.streaming.runner import maintain_tables
 
 LIVE_SCORES = Table(
@@ -58,7 +57,7 @@ _CLOCK_QUANTILE = 0.99
 
 
 def _live_events(spark: SparkSession, topic: Topic) -> DataFrame:
-    return readable_events(decode_events(once_per_position(topic.stream(spark), topic)))
+    return readable_events(decode_events(topic.stream_distinct(spark)))
 
 
 def score_live(
