@@ -9,16 +9,17 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from tariffloom import queries, schemas
 from tariffloom.functions.instants import as_instant
-from tariffloom.models.segmenter import SEED, SEGMENTS
+from tariffloom.models.segmenter import SEED, SEGMENTS, load_model
 from tariffloom.operators.messages import TOPIC_PARTITIONS
 from tariffloom.plans import archive as compaction
 from tariffloom.plans import ingest as intake
-from tariffloom.plans import operations, segmentation
+from tariffloom.plans import operations, risk, segmentation
 from tariffloom.plans.dashboard import build_dashboard
 from tariffloom.plans.insights import InsightTargets, load_daily_totals, publish_insights
 from tariffloom.session import build_session
@@ -27,8 +28,11 @@ from tariffloom.sources.database import Database, open_database
 from tariffloom.sources.lake import read_history, stream_history
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.topic import open_topic
+from tariffloom.streaming import activity as live_activity
+from tariffloom.streaming import segments as live_segments
 from tariffloom.streaming.archive import RECORDS_PER_FILE, archive_events, sink_raw_events
-from tariffloom.streaming.ingest import publish_requests
+from tariffloom.streaming.dedup import stream_dedup, stream_dedup_within
+from tariffloom.streaming.ingest import publish_requests, watch_ingest_quality
 from tariffloom.streaming.insights import REFRESH_SECONDS, InsightRefresher
 from tariffloom.streaming.operations import run_operations
 from tariffloom.streaming.platform import Platform
@@ -44,13 +48,16 @@ _DATABASE_VARIABLES = {
 # Every option: how its text is read, and what it means.
 _OPTIONS = {
     "activity": (str, "Parquet table of activity without envelopes"),
+    "as_of": (as_instant, "ISO-8601 date and time; the model learns only from earlier events"),
     "checkpoint": (str, "folder in which the stream keeps its progress"),
     "cutoff": (as_instant, "ISO-8601 date and time; only later events count"),
     "data": (str, "folder of input tables, each called <name>.parquet"),
     "database": (str, "a jdbc: URL, or the name of a database in Spark's catalog"),
     "history": (str, "the event archive: JSON or Parquet, flat or in day folders"),
+    "hours": (float, "how long an event id is remembered"),
     "interval": (float, "seconds between micro-batches; without it, stop once caught up"),
     "model": (str, "folder of the saved segmenter"),
+    "most": (int, "largest number of segments to try"),
     "name": (str, "the query to run; the README lists them"),
     "now": (as_instant, "ISO-8601 time to stamp on the run instead of the clock's"),
     "partitions": (int, "partitions of the topic"),
@@ -81,8 +88,10 @@ def _command(job: Callable[..., None]) -> Callable[..., None]:
 
 
 def _database(spark: SparkSession, address: str | None) -> Database | None:
-    given = {key: os.environ[name] for key, name in _DATABASE_VARIABLES.items() if name in os.environ}
-    return None if address is None else open_database(spark, address, **given)
+    if address is None:
+        return None
+    options = {key: os.getenv(name) for key, name in _DATABASE_VARIABLES.items()}
+    return open_database(spark, address, **{key: value for key, value in options.items() if value})
 
 
 @_command
@@ -113,6 +122,12 @@ def ingest_stream(
     await_all(*publish_requests(arriving, topic, quarantine, checkpoint, partitions, interval))
 
 
+@_command
+def watch_ingest(spark, requests, target, interval=None):
+    """Count accepted and refused requests per hour as they arrive."""
+    await_all(watch_ingest_quality(tables.stream_requests(spark, requests), target, interval))
+
+
 @_command
 def archive(
     spark, topic, target, quarantine, checkpoint, records_per_file=RECORDS_PER_FILE, interval=None
@@ -129,6 +144,19 @@ def sink_raw(spark, topic, database, table, checkpoint, interval=None):
     await_all(sink_raw_events(topic.stream(spark), serving, table, checkpoint, interval))
 
 
+@_command
+def dedup(spark, topic, target, interval=None):
+    """Keep a table that holds each event of the topic exactly once."""
+    await_all(stream_dedup(topic.stream(spark), target, interval))
+
+
+@_command
+def dedup_recent(spark, history, target, hours=24.0, interval=None):
+    """Copy the growing archive without the replays that come within some hours."""
+    horizon = timedelta(hours=hours)
+    await_all(stream_dedup_within(stream_history(spark, history), target, horizon, interval))
+
+
 @_command
 def consume(
     spark,
@@ -206,6 +234,32 @@ def daily_totals(spark, history, target):
     load_daily_totals(read_history(spark, history), target)
 
 
+@_command
+def watch_alert_levels(spark, history, target, interval=None):
+    """Record every rise and fall of a customer's alert level."""
+    await_all(live_activity.watch_alert_levels(stream_history(spark, history), target, interval))
+
+
+@_command
+def watch_payment_failures(spark, history, target, interval=None):
+    """Track the failure rate per contract type over sliding weeks."""
+    arriving = stream_history(spark, history)
+    await_all(live_activity.watch_payment_failures(arriving, target, interval))
+
+
+@_command
+def watch_sessions(spark, history, target, interval=None):
+    """Keep every customer's usage sessions current."""
+    await_all(live_activity.watch_sessions(stream_history(spark, history), target, interval))
+
+
+@_command
+def watch_calls(spark, history, target, interval=None):
+    """Link support calls to the failed payments before them."""
+    arriving = stream_history(spark, history)
+    await_all(live_activity.watch_calls_after_failure(arriving, target, interval))
+
+
 @_command
 def train(spark, history, model, target, database=None, segments=SEGMENTS, seed=SEED, scaled=False):
     """Fit and save the segmenter, and publish every customer's segment."""
@@ -220,6 +274,43 @@ def score(spark, history, model, cutoff, target, database=None):
     segmentation.score_new_activity(events, model, cutoff, target, serving)
 
 
+@_command
+def choose_segments(spark, history, model, most=segmentation.MOST_SEGMENTS_TRIED, seed=SEED):
+    """Try several numbers of segments and save the segmenter with the best silhouette."""
+    segmentation.choose_segments(read_history(spark, history), model, most, seed).show()
+
+
+@_command
+def refine(spark, history, model, target):
+    """Let a saved segmenter settle on today's customers, and save it as a new one."""
+    segmentation.refine_segments(read_history(spark, history), model, target).show()
+
+
+@_command
+def score_live(spark, topic, model, target, interval=None):
+    """Keep customers' features and segments current from the topic."""
+    await_all(live_segments.score_live(spark, topic, load_model(spark, model), target, interval))
+
+
+@_command
+def adapt(spark, topic, model, target, interval=None):
+    """Let a saved segmenter's centres follow the topic, fading old activity."""
+    saved = load_model(spark, model)
+    await_all(live_segments.adapt_segments(spark, topic, saved, target, interval=interval))
+
+
+@_command
+def payment_risk(spark, history, as_of, target):
+    """Learn from earlier payments how likely each later one is to fail."""
+    risk.model_payment_failures(read_history(spark, history), as_of, target)
+
+
+@_command
+def lapse_risk(spark, history, as_of, target):
+    """Learn how likely each active customer is to go silent."""
+    risk.model_lapses(read_history(spark, history), as_of, target)
+
+
 @_command
 def dashboard(spark, database, target):
     """Write the dashboard's headline and panels from the serving tables."""

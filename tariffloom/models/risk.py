@@ -42,7 +42,7 @@ def fit_classifier(
     A small penalty, which fades as data grows, keeps rare labels in check. As in Laplace's rule,
     one made-up example of each outcome keeps a one-sided history fittable.
     """
-    anchors = [(outcome, outcome / 1000) for outcome in (0.0, 1.0)]
+    anchors = [(label, label / 1000) for label in (0.0, 1.0)]
     schema = record(label=DOUBLE, **{numbers[0]: DOUBLE})
     training = (
         examples.select(*numbers, *labels, F.col(outcome).cast(DOUBLE).alias("label"))
@@ -57,10 +57,11 @@ def fit_classifier(
         stages.append(FeatureHasher(numFeatures=_LABEL_SLOTS, inputCols=labels, outputCol="labels"))
         inputs.append("labels")
     with cached(training):
+        penalty = _PENALTY / training.count()
         stages += [
             VectorAssembler(inputCols=inputs, outputCol="inputs"),
             VarianceThresholdSelector(featuresCol="inputs", outputCol="features"),
-            GeneralizedLinearRegression(family="binomial", regParam=_PENALTY / training.count(), tol=1e-4),
+            GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-4),
         ]
         return Pipeline(stages=stages).fit(training)
 

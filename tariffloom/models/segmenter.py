@@ -57,9 +57,10 @@ class Scaling:
 
     def vector(self) -> Column:
         """The scaled features as an array. A constant feature becomes 0."""
+        per_feature = zip(self._damped(), self.means, self.deviations, strict=True)
         scores = (
             (value - mean) / deviation if deviation else F.lit(0.0)
-            for value, mean, deviation in zip(self._damped(), self.means, self.deviations, strict=True)
+            for value, mean, deviation in per_feature
         )
         return F.array(*scores)
 
@@ -81,7 +82,7 @@ class Segmenter:
         Ties go to the lowest segment.
         """
         candidates = ", ".join(
-            f"named_struct('squared_distance', {squared_distance_sql(centre)}, 'segment', {segment}L)"
+            f"struct({squared_distance_sql(centre)} AS squared_distance, {segment}L AS segment)"
             for segment, centre in self.centres.items()
         )
         return (
@@ -136,8 +137,9 @@ def training_set(features: DataFrame, at_least: int = 0) -> Iterator[DataFrame]:
     if customers < at_least:
         raise ValueError(f"Cannot fit {at_least} segments to {customers} customers.")
     tasks = max(_MIN_TRAINING_TASKS, math.ceil(customers / _CUSTOMERS_PER_TASK))
-    with cached(features.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")) as rows:
-        yield rows
+    arranged = features.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    with cached(arranged):
+        yield arranged
 
 
 def train_segmenter(
@@ -148,7 +150,9 @@ def train_segmenter(
         return fit_centres(customers, k, seed, Scaling.fit(customers) if scaled else None)
 
 
-def fit_centres(customers: DataFrame, k: int, seed: int, scaling: Scaling | None = None) -> Segmenter:
+def fit_centres(
+    customers: DataFrame, k: int, seed: int, scaling: Scaling | None = None
+) -> Segmenter:
     """Run k-means on a :func:`training_set`.
 
     One extreme account takes nearly all the probability of a seeding pass, so MLlib's two passes
@@ -169,22 +173,25 @@ def fit_centres(customers: DataFrame, k: int, seed: int, scaling: Scaling | None
     return model
 
 
-def refine_segmenter(model: Segmenter, features: DataFrame) -> tuple[Segmenter, dict[int, int], int]:
+def refine_segmenter(
+    model: Segmenter, features: DataFrame
+) -> tuple[Segmenter, dict[int, int], int]:
     """Go on with k-means from the model's centres, so that segment numbers keep their meaning.
 
     Returns the settled model, the members per segment in the last iteration, and the number of
     iterations. Each is one aggregation that gives one row per segment. MLlib's DataFrame API
     cannot start from given centres.
     """
+    iterations, settled = 0, False
     with training_set(features) as customers:
-        for iteration in range(1, MAX_ITERATIONS + 1):
-            groups = model.place(customers).groupBy("segment").agg(F.count("*"), mean_point()).collect()
+        while iterations < MAX_ITERATIONS and not settled:
+            placed = model.place(customers)
+            groups = placed.groupBy("segment").agg(F.count("*"), mean_point()).collect()
             means = {segment: tuple(mean) for segment, _, mean in groups}
             settled = all(math.dist(means[s], model.centres[s]) <= TOLERANCE for s in means)
             model = replace(model, centres={**model.centres, **means})
-            if settled:
-                break
-    return model, {segment: members for segment, members, _ in groups}, iteration
+            iterations += 1
+    return model, {segment: members for segment, members, _ in groups}, iterations
 
 
 def save_model(spark: SparkSession, model: Segmenter, path: str, overwrite: bool = True) -> None:

@@ -59,7 +59,8 @@ def payment_window_counts(payments: DataFrame, days: int = 7) -> DataFrame:
 
     Days are totalled first, so it is the totals that are copied to their windows, not the rows.
     """
-    daily = payments.groupBy(F.window("event_time", "1 day").start.alias("day"), "contract_type").agg(
+    day = F.window("event_time", "1 day").start.alias("day")
+    daily = payments.groupBy(day, "contract_type").agg(
         F.count("*").alias("payments"), F.count_if("failed").alias("failed_payments")
     )
     window = F.window("day", f"{days} days", "1 day")

@@ -40,7 +40,9 @@ def recovered_alerts(alerts: DataFrame, history: DataFrame) -> DataFrame:
     on one timeline, on which each alert looks ahead to the next payment.
     """
     waiting = open_alerts(alerts).select(
-        "customer_id", F.col("created_at").alias("event_time"), F.struct(*ALERT.names).alias("alert")
+        "customer_id",
+        F.col("created_at").alias("event_time"),
+        F.struct(*ALERT.names).alias("alert"),
     )
     payments = first_deliveries(
         history, "customer_id", "event_time", "seq", "event_id", where=is_paid_payment()

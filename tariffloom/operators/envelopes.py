@@ -27,9 +27,12 @@ def build_envelopes(matched: DataFrame, now: Column) -> DataFrame:
     same one and consumers recognise the event as a replay.
     """
     new_id = name_based_uuid(ACTIVITY_NAMESPACE, json_object(*ACTIVITY.names, keep_nulls=False))
-    filled = {"event_id": F.coalesce("event_id", new_id), "event_time": F.coalesce("event_time", now)}
-    known = matched.where(F.col("customer").isNotNull())
-    return known.withColumns(filled).select("activity_id", *ENVELOPE.names)
+    return (
+        matched.where(F.col("customer").isNotNull())
+        .withColumn("event_id", F.coalesce("event_id", new_id))
+        .withColumn("event_time", F.coalesce("event_time", now))
+        .select("activity_id", *ENVELOPE.names)
+    )
 
 
 def activity_without_customer(matched: DataFrame) -> DataFrame:

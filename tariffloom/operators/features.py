@@ -72,4 +72,5 @@ def monthly_feature_snapshots(history: DataFrame) -> DataFrame:
     )
     since, until = F.col("since"), F.col("until")
     covered = F.filter(months, lambda month: (month >= since) & (until.isNull() | (month < until)))
-    return cumulative.select(F.explode(covered).alias("month"), "customer_id", *features_from_sums())
+    month = F.explode(covered).alias("month")
+    return cumulative.select(month, "customer_id", *features_from_sums())

@@ -13,14 +13,26 @@ from tariffloom.functions.numbers import ratio, total
 from tariffloom.schemas import DATE, DOUBLE, LONG, TEXT, record
 
 _GROUPS = record(event_type=TEXT, internet_service=TEXT)
-_MEASURES = record(events=LONG, failed_payments=LONG, data_values=LONG, data_gb=DOUBLE, minutes=LONG)
+_MEASURES = record(
+    events=LONG, failed_payments=LONG, data_values=LONG, data_gb=DOUBLE, minutes=LONG
+)
 TOTALS = record(_GROUPS, _MEASURES)
 DAILY_TOTALS = record(record(event_date=DATE), TOTALS)
 
 
 def insight_totals(events: DataFrame, *by: Column) -> DataFrame:
-    """Totals per event type, internet service and ``by``. Sums are null without values."""
-    return events.groupBy(*by, "event_type", "customer.internet_service").agg(
+    """The totals that all three insights need: per ``by``, event type and internet service."""
+    return _totals(events, *by, "event_type", "customer.internet_service")
+
+
+def totals_by_type(events: DataFrame) -> DataFrame:
+    """The totals per event type alone, which are enough for volume and failure rate."""
+    return _totals(events, "event_type")
+
+
+def _totals(events: DataFrame, *groups: Column | str) -> DataFrame:
+    """Sums are null without values."""
+    return events.groupBy(*groups).agg(
         F.count("*").alias("events"),
         F.count_if(is_failed_payment()).alias("failed_payments"),
         F.count(payload_of("usage", "data_gb")).alias("data_values"),

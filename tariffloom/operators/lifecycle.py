@@ -132,10 +132,9 @@ def support_load(history: DataFrame, repeat_within: timedelta = timedelta(days=7
             where=is_type("support_call"),
         )
     )
-    return (
-        _call_counts(calls, repeat_within)
-        .join(_resolution_times(calls), ["month", "reason"], "left")
-        .select("month", "reason", "calls", "customers", "mean_minutes", "p90_minutes", "repeat_calls")
+    counts, times = _call_counts(calls, repeat_within), _resolution_times(calls)
+    return counts.join(times, ["month", "reason"], "left").select(
+        "month", "reason", "calls", "customers", "mean_minutes", "p90_minutes", "repeat_calls"
     )
 
 

@@ -71,7 +71,10 @@ def continued_operations(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .join(stored.alias("stored"), "customer_id", "left")
         .select(
             "customer_id",
-            *map(latest, ("last_event_time", "last_event_type", "payment_status", "payment_amount")),
+            latest("last_event_time"),
+            latest("last_event_type"),
+            latest("payment_status"),
+            latest("payment_amount"),
             added("failed_payments").alias("failed_payments"),
             alert_level(added("failed_payments"), fresh_is_high).alias("alert_level"),
             added("events_processed").alias("events_processed"),

@@ -91,7 +91,9 @@ def late_arrival_profile(history: DataFrame) -> DataFrame:
     )
 
 
-def delivery_reconciliation(messages: DataFrame, history: DataFrame, ledger: DataFrame) -> DataFrame:
+def delivery_reconciliation(
+    messages: DataFrame, history: DataFrame, ledger: DataFrame
+) -> DataFrame:
     """The topic's events that have not reached the archive, the ledger or both."""
     published = (
         readable_events(decode_events(messages))

@@ -15,13 +15,14 @@ def compact_archive(spark: SparkSession, source: str, target: str) -> DataFrame:
     Analytics then read only the columns and days they need. The source stays as it is, and a
     rerun replaces days instead of adding to them. The copy must hold one row per source line.
     """
-    events = lake.read_history(spark, source).withColumns(day_parts("event_time"))
+    lines = lake.archive_lines(spark, source)
+    events = lake.decoded_lines(lines).select(*HISTORY.names).withColumns(day_parts("event_time"))
     days = lake.DAY_FOLDERS.names
     replace_partitions(events.hint("rebalance", *days), target, days)
     lake.mark_filed_by_event_time(spark, target)
 
     compacted = read_parquet(spark, target, HISTORY)
-    before, after = spark.read.text(source).where("value != ''").count(), compacted.count()
+    before, after = lines.count(), compacted.count()
     if before != after:
         raise RuntimeError(f"{source} holds {before} events, but {target} now holds {after}.")
     return control_totals(compacted)

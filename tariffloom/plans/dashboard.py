@@ -11,6 +11,7 @@ from tariffloom.plans.operations import ALERTS, SUMMARIES
 from tariffloom.plans.segmentation import SCORES
 from tariffloom.session import concurrently, no_rows
 from tariffloom.sources.database import Database
+from tariffloom.sources.state import Table
 from tariffloom.sources.tables import write_snapshot
 
 _TABLES_BY_NOTICE = {
@@ -25,15 +26,7 @@ def build_dashboard(serving: Database, target: str, n: int = dashboard.PANEL_ROW
     A missing table leaves its numbers at 0 and its panel empty, and is named in the headline's
     ``notices``. The other panels are not affected.
     """
-    spark, served, notices = serving.spark, {}, []
-    for notice, tables in _TABLES_BY_NOTICE.items():
-        missing = [table.name for table in tables if not serving.has_table(table.name)]
-        if missing:
-            notices.append(f"{notice}: {', '.join(missing)}.")
-        for table in tables:
-            absent = table.name in missing
-            served[table] = no_rows(spark, table.schema) if absent else serving.read_table(table.name)
-
+    served, notices = _served_tables(serving)
     metrics = dashboard.overview_metrics(served[SUMMARIES], served[ALERTS])
     parts = {
         "headline": metrics.withColumn("notices", F.lit(notices).cast("array<string>")),
@@ -45,7 +38,7 @@ def build_dashboard(serving: Database, target: str, n: int = dashboard.PANEL_ROW
         "payments": dashboard.payment_report(served[FAILURE_RATE]),
     }
     writes = [partial(write_snapshot, rows, f"{target}/{name}") for name, rows in parts.items()]
-    shown = dict(zip(parts, concurrently(spark, writes), strict=True))
+    shown = dict(zip(parts, concurrently(serving.spark, writes), strict=True))
     return dashboard.side_by_side(
         shown["headline"].drop("notices"),
         dashboard.panel_listing(shown["recent_customers"], "customer_id", "recent_customers"),
@@ -55,3 +48,19 @@ def build_dashboard(serving: Database, target: str, n: int = dashboard.PANEL_ROW
         dashboard.panel_listing(shown["usage"], "internet_service", "services"),
         served[FAILURE_RATE].select("failure_rate"),
     ).fillna(0.0, ["failure_rate"])
+
+
+def _served_tables(serving: Database) -> tuple[dict[Table, DataFrame], list[str]]:
+    """The rows of every table that the dashboard shows, and notices about the missing tables."""
+    served, notices = {}, []
+    for notice, tables in _TABLES_BY_NOTICE.items():
+        missing = []
+        for table in tables:
+            if serving.has_table(table.name):
+                served[table] = serving.read_table(table.name)
+            else:
+                served[table] = no_rows(serving.spark, table.schema)
+                missing.append(table.name)
+        if missing:
+            notices.append(f"{notice}: {', '.join(missing)}.")
+    return served, notices

@@ -53,7 +53,9 @@ def publish_insights(history: DataFrame, targets: InsightTargets) -> None:
     targets.publish(materialize(insights.insight_totals(history)))
 
 
-def load_daily_totals(history: DataFrame, target: str, through: str | datetime | None = None) -> None:
+def load_daily_totals(
+    history: DataFrame, target: str, through: str | datetime | None = None
+) -> None:
     """Add what was archived since the last load, up to ``through``, to the daily table.
 
     Without ``through``, everything archived so far is loaded. Only the event dates that the new
@@ -77,8 +79,9 @@ def load_daily_totals(history: DataFrame, target: str, through: str | datetime |
     with cached(insights.daily_totals(history.where(arrived <= F.lit(end)))) as added:
         dates = [row.event_date for row in added.select("event_date").distinct().collect()]
         stored = read_daily_totals(spark, target).where(F.col("event_date").isin(dates))
+        corrected = insights.added_daily_totals(stored, added)
         marks = {"loaded_through": end.isoformat(), "finished": False}
-        progress.commit({_LOADED_DATES: insights.added_daily_totals(stored, added)}, marks, replace=True)
+        progress.commit({_LOADED_DATES: corrected}, marks, replace=True)
     _finish_load(progress, target)
 
 

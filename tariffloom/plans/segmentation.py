@@ -28,6 +28,7 @@ from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.tables import write_snapshot
 
 SCORES = Table("customer_segment_scores", SCORE, key=("customer_id",))
+MOST_SEGMENTS_TRIED = 8
 
 _log = logging.getLogger(__name__)
 
@@ -122,8 +123,10 @@ def refine_segments(history: DataFrame, model_path: str, new_model_path: str) ->
     return literal_rows(spark, rows, record(CENTRE, customers=LONG, rounds=INT))
 
 
-def choose_segments(history: DataFrame, model_path: str, most: int = 8, seed: int = SEED) -> DataFrame:
-    """Try two to ``most`` segments, save the model with the best silhouette and return all trials."""
+def choose_segments(
+    history: DataFrame, model_path: str, most: int = MOST_SEGMENTS_TRIED, seed: int = SEED
+) -> DataFrame:
+    """Try two to ``most`` segments, save the model with the best silhouette; return all trials."""
     features = materialize(customer_features(history))
     best, trials = compare_segment_counts(features, range(2, most + 1), seed)
     if best is not None:

@@ -66,14 +66,15 @@ usage AS (
         + INTERVAL 30 MINUTES AS opens
     FROM firsts WHERE event_type = 'usage')
 SELECT customer_id, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS events,
-    coalesce(sum(payload.data_gb), 0) AS data_gb, coalesce(sum(payload.minutes), 0)::BIGINT AS minutes
+    coalesce(sum(payload.data_gb), 0) AS data_gb,
+    coalesce(sum(payload.minutes), 0)::BIGINT AS minutes
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY customer_id ORDER BY event_time, seq)
     AS session FROM usage)
 GROUP BY customer_id, session"""
 
 
 def stream_calls_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The support calls made within 72 hours of a failed payment, each with the latest such failure."""
+    """The support calls within 72 hours of a failed payment, each with the latest such failure."""
     return _caught_up(spark, data_dir, activity.watch_calls_after_failure).read(activity.CALL_LINKS)
 
 

@@ -72,7 +72,8 @@ def failed_payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FAILED_PAYMENT_EVENTS_SQL = f"""
-SELECT seq, event_id, event_time, customer_id, payload.amount, payload.method, customer.contract_type
+SELECT seq, event_id, event_time, customer_id, payload.amount, payload.method,
+    customer.contract_type
 FROM event_history WHERE {sql.FAILED}"""
 
 
@@ -90,13 +91,11 @@ FROM first_messages"""
 
 
 def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, hours: float = 24) -> DataFrame:
-    """Remove replays with a memory of ``hours``, and count each id's rows going in and coming out."""
+    """Remove replays with a memory of ``hours``, and count each id's rows before and after."""
     data, target = DataFolder(spark, data_dir), run_folder(spark, "recent-distinct")
     stream_dedup_within(data.history_stream(), target, timedelta(hours=hours)).awaitTermination()
     going_in = data.history().select("event_id", F.lit(False).alias("passed"))
     coming_out = read_parquet(spark, target, HISTORY).select("event_id", F.lit(True))
-    return (
-        going_in.union(coming_out)
-        .groupBy("event_id")
-        .agg(F.count_if(~F.col("passed")).alias("deliveries"), F.count_if("passed").alias("emitted"))
-    )
+    deliveries = F.count_if(~F.col("passed")).alias("deliveries")
+    emitted = F.count_if("passed").alias("emitted")
+    return going_in.union(coming_out).groupBy("event_id").agg(deliveries, emitted)

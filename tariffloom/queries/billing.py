@@ -26,8 +26,8 @@ def failed_payment_value(spark: SparkSession, data_dir: str) -> DataFrame:
 FAILED_PAYMENT_VALUE_SQL = f"""
 WITH {_ENTRIES}
 SELECT (3 - grouping(month) - grouping(contract_type) - grouping(method))::INT AS level,
-    month, contract_type, method, count(*) AS payments, count(*) FILTER (is_failed) AS failed_payments,
-    avg(is_failed::INT) AS failure_rate,
+    month, contract_type, method, count(*) AS payments,
+    count(*) FILTER (is_failed) AS failed_payments, avg(is_failed::INT) AS failure_rate,
     coalesce(sum(amount), 0)::DECIMAL(28, 2) AS attempted_value,
     coalesce(sum(amount) FILTER (is_failed), 0)::DECIMAL(28, 2) AS failed_value
 FROM (SELECT *, customer.contract_type, payload.method FROM entries WHERE event_type = 'payment')
@@ -62,7 +62,8 @@ def monthly_customer_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MONTHLY_STATEMENTS_SQL = f"""
 WITH {_ENTRIES}
-SELECT *, sum(invoiced - paid) OVER (PARTITION BY customer_id ORDER BY month)::DECIMAL(28, 2) AS balance
+SELECT *,
+    sum(invoiced - paid) OVER (PARTITION BY customer_id ORDER BY month)::DECIMAL(28, 2) AS balance
 FROM (
     SELECT customer_id, month,
         coalesce(sum(amount) FILTER (event_type = 'invoice'), 0)::DECIMAL(28, 2) AS invoiced,
@@ -79,7 +80,8 @@ def invoice_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 INVOICE_SETTLEMENT_SQL = f"""
 WITH {_ENTRIES},
 totals AS (
-    SELECT *, sum(amount) OVER (PARTITION BY customer_id, is_paid ORDER BY event_time, seq) AS so_far
+    SELECT *,
+        sum(amount) OVER (PARTITION BY customer_id, is_paid ORDER BY event_time, seq) AS so_far
     FROM entries WHERE amount > 0 AND (is_paid OR event_type = 'invoice')),
 payments AS (SELECT * FROM totals WHERE is_paid)
 SELECT i.event_id, i.customer_id, i.event_time AS invoiced_at, i.amount,

@@ -23,12 +23,14 @@ snapshots AS (
         customer.payment_method,
         row_number() OVER (PARTITION BY customer_id ORDER BY event_time, seq) AS place
     FROM firsts
-    WHERE (customer.contract_type || customer.internet_service || customer.payment_method) IS NOT NULL),
+    WHERE (customer.contract_type || customer.internet_service || customer.payment_method)
+        IS NOT NULL),
 runs AS (
     SELECT customer_id, contract_type, internet_service, payment_method, run,
         min(place) AS place, min(event_time) AS valid_from, count(*) AS events
     FROM (SELECT *, place - row_number() OVER (
-        PARTITION BY customer_id, contract_type, internet_service, payment_method ORDER BY place) AS run
+        PARTITION BY customer_id, contract_type, internet_service, payment_method
+        ORDER BY place) AS run
         FROM snapshots)
     GROUP BY ALL)
 SELECT customer_id, row_number() OVER own AS version, contract_type, internet_service,
@@ -67,7 +69,8 @@ WITH {sql.FIRSTS},
 members AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month, contract_type) AS cohort_size
     FROM (SELECT customer_id, {sql.utc_month("event_time")} AS cohort_month, customer.contract_type
-        FROM firsts QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY event_time, seq) = 1))
+        FROM firsts
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY event_time, seq) = 1))
 SELECT cohort_month, contract_type,
     date_diff('month', cohort_month, {sql.utc_month("event_time")})::INT AS months_since,
     cohort_size, count(DISTINCT customer_id) AS active_customers,
@@ -82,7 +85,8 @@ def plan_change_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PLAN_CHANGE_MATRIX_SQL = f"""
 WITH {sql.FIRSTS}
-SELECT payload.from_plan, payload.to_plan, count(*) AS changes, count(DISTINCT customer_id) AS customers,
+SELECT payload.from_plan, payload.to_plan, count(*) AS changes,
+    count(DISTINCT customer_id) AS customers,
     count(*) / sum(count(*)) OVER (PARTITION BY payload.from_plan) AS share,
     avg(customer.tenure_months) AS mean_tenure_months
 FROM firsts WHERE event_type = 'plan_change' GROUP BY 1, 2"""
@@ -103,7 +107,8 @@ SELECT event_id, c.customer_id, event_time AS changed_at, payload.from_plan, pay
     count(*) FILTER (used_at >= event_time) AS events_after,
     coalesce(sum(gb) FILTER (used_at < event_time), 0)::DECIMAL(28, 2) AS gb_before,
     coalesce(sum(gb) FILTER (used_at >= event_time), 0)::DECIMAL(28, 2) AS gb_after
-FROM (SELECT * FROM firsts WHERE event_type = 'plan_change' AND payload.from_plan != payload.to_plan) c
+FROM (SELECT * FROM firsts
+    WHERE event_type = 'plan_change' AND payload.from_plan != payload.to_plan) c
 LEFT JOIN usage u ON u.customer_id = c.customer_id
     AND used_at >= event_time - INTERVAL 720 HOURS AND used_at < event_time + INTERVAL 720 HOURS
 GROUP BY 1, 2, 3, 4, 5"""

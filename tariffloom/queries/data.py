@@ -76,9 +76,13 @@ class DataFolder:
         """Where the saved segmenter lies."""
         return self.path("segment_centres")
 
+    def stored_path(self, table: Table) -> str:
+        """Where earlier runs left a maintained table."""
+        return self.path(_STORED_AS[table])
+
     def stored(self, table: Table) -> DataFrame:
         """A maintained table as earlier runs left it."""
-        return read_parquet(self.spark, self.path(_STORED_AS[table]), table.schema)
+        return read_parquet(self.spark, self.stored_path(table), table.schema)
 
     def resumed_state(self, *tables: Table) -> TableSet:
         """A new set of maintained tables that starts from the stored ``tables``."""

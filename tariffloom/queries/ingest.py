@@ -11,6 +11,7 @@ from tariffloom.queries.data import DataFolder
 from tariffloom.schemas import CUSTOMER, ENVELOPE, HEADER, POSITION
 from tariffloom.session import run_folder
 from tariffloom.sources.state import TableSet
+from tariffloom.sources.tables import spread_over_cores
 from tariffloom.sources.topic import FileTopic
 from tariffloom.streaming.ingest import INGEST_QUALITY, watch_ingest_quality
 
@@ -26,7 +27,8 @@ CUSTOMER_DIMENSION_SQL = f"""
 WITH {sql.MASTER}
 SELECT customer_id, sheet_row, contract_type, internet_service, payment_method,
     tenure AS tenure_months, monthly_charges,
-    (SELECT count(*) FROM subscriber_master s WHERE s.customer_id = master.customer_id) AS source_rows
+    (SELECT count(*) FROM subscriber_master s WHERE s.customer_id = master.customer_id)
+        AS source_rows
 FROM master"""
 
 
@@ -58,7 +60,8 @@ def missing_customer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_CUSTOMER_FIELDS_SQL = f"""
 WITH {sql.VALIDATED}
 SELECT request_id,
-    [key FOR key IN {CUSTOMER.names} IF NOT list_contains(json_keys(customer_json), key)] AS missing,
+    [key FOR key IN {CUSTOMER.names} IF NOT list_contains(json_keys(customer_json), key)]
+        AS missing,
     'Missing customer fields: [''' || array_to_string(missing, ''', ''') || ''']' AS message
 FROM request_members WHERE json_type(customer_json) = 'OBJECT' AND missing != []"""
 
@@ -73,9 +76,16 @@ def ingest_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ACCEPTED_HEADERS_SQL = f"""
+WITH {sql.VALIDATED}
+SELECT request_id, customer_id::VARCHAR AS msg_key, event_id, event_time, event_type, customer_id
+FROM validated WHERE errors = []"""
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the topic's messages into typed events, marking and quarantining unreadable ones."""
-    return ingest.decode_topic(DataFolder(spark, data_dir).messages(), run_folder(spark, "unreadable"))
+    messages = DataFolder(spark, data_dir).messages()
+    return ingest.decode_topic(messages, run_folder(spark, "unreadable"))
 
 
 DECODED_MESSAGES_SQL = f"""
@@ -84,11 +94,16 @@ SELECT msg_partition, msg_offset, event_id IS NOT NULL AS readable,
     event_id, event_time, event_type, customer_id, customer, payload
 FROM message_members LEFT JOIN readable USING (msg_partition, msg_offset)"""
 
+UNREADABLE_MESSAGES_SQL = f"""
+WITH {sql.DECODED}
+SELECT msg_partition, msg_offset, msg_key, msg_value
+FROM message_members ANTI JOIN readable USING (msg_partition, msg_offset)"""
+
 
 def replay_archive_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive again so that consumers can be rebuilt, and decode what was written."""
-    topic = FileTopic(run_folder(spark, "replay"))
-    ingest.replay_archive(DataFolder(spark, data_dir).history(), topic)
+    data, topic = DataFolder(spark, data_dir), FileTopic(run_folder(spark, "replay"))
+    ingest.replay_archive(spread_over_cores(data.history(), data.path("event_history")), topic)
     return decode_events(topic.read(spark)).select(
         F.col("msg_offset").alias("seq"), "msg_key", *POSITION.names, "msg_value", *ENVELOPE.names
     )

@@ -1,7 +1,5 @@
 """The three insights, and the dashboard that shows them beside the operational tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from tariffloom.plans.operations import ALERTS, SUMMARIES
 from tariffloom.plans.segmentation import SCORES
 from tariffloom.queries import sql
 from tariffloom.queries.data import CUTOFF, DataFolder, run_database
-from tariffloom.session import concurrently, run_folder
+from tariffloom.session import run_folder
 from tariffloom.streaming.insights import REFRESH_SECONDS, InsightRefresher
 
 _INSIGHTS = f"""
@@ -37,10 +35,6 @@ def _run_targets(spark: SparkSession) -> InsightTargets:
     return InsightTargets(run_folder(spark, "insights"), run_database(spark))
 
 
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return insights.insight_totals(DataFolder(spark, data_dir).history())
-
-
 def batch_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish event volume, payment failure rate and usage by service; return what is served."""
     targets = _run_targets(spark)
@@ -62,10 +56,13 @@ STACKED_INSIGHTS_SQL = f"""
 WITH {_INSIGHTS}
 SELECT 'event_volume' AS insight, event_type AS label, events FROM volume
 UNION ALL BY NAME SELECT 'payment_failure_rate' AS insight, * FROM rate
-UNION ALL BY NAME SELECT 'usage_by_service' AS insight, * RENAME (internet_service AS label) FROM usage"""
+UNION ALL BY NAME SELECT 'usage_by_service' AS insight, * RENAME (internet_service AS label)
+    FROM usage"""
 
 
-def daily_insights_incremental(spark: SparkSession, data_dir: str, split: str = CUTOFF) -> DataFrame:
+def daily_insights_incremental(
+    spark: SparkSession, data_dir: str, split: str = CUTOFF
+) -> DataFrame:
     """Load daily totals in two steps, up to ``split`` and then the rest; return the daily table."""
     history, target = DataFolder(spark, data_dir).history(), run_folder(spark, "daily")
     load_daily_totals(history, target, through=split)
@@ -83,13 +80,11 @@ FROM event_history GROUP BY 1, 2, 3"""
 
 
 def dashboard_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the insights beside the stored tables, and build the dashboard from what is served."""
+    """Publish the insights beside the stored tables, and build the dashboard from them all."""
     data, targets = DataFolder(spark, data_dir), _run_targets(spark)
-    stored = [
-        partial(targets.serving.publish_table, data.stored(table), table.name)
-        for table in (SUMMARIES, ALERTS, SCORES)
-    ]
-    concurrently(spark, [partial(publish_insights, data.history(), targets), *stored])
+    publish_insights(data.history(), targets)
+    for table in (SUMMARIES, ALERTS, SCORES):
+        targets.serving.attach(table.name, data.stored_path(table))
     return build_dashboard(targets.serving, run_folder(spark, "dashboard"))
 
 
@@ -142,7 +137,8 @@ def recent_alerts(spark: SparkSession, data_dir: str, n: int = PANEL_ROWS) -> Da
 
 
 RECENT_ALERTS_SQL = """
-SELECT scope, row_number() OVER (PARTITION BY scope ORDER BY created_at DESC, event_id)::INT AS position,
+SELECT scope,
+    row_number() OVER (PARTITION BY scope ORDER BY created_at DESC, event_id)::INT AS position,
     * EXCLUDE (scope)
 FROM (SELECT 'open' AS scope, * FROM stored_alerts WHERE NOT resolved
     UNION ALL SELECT 'all', * FROM stored_alerts)
@@ -161,7 +157,8 @@ FROM stored_scores QUALIFY position <= 10"""
 
 def event_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event types ranked by their number of archived events."""
-    return dashboard.event_volume_report(insights.event_volume(_totals(spark, data_dir)))
+    totals = insights.totals_by_type(DataFolder(spark, data_dir).history())
+    return dashboard.event_volume_report(insights.event_volume(totals))
 
 
 EVENT_VOLUME_REPORT_SQL = f"""
@@ -171,19 +168,22 @@ SELECT *, row_number() OVER (ORDER BY events DESC, event_type)::INT AS position
 
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internet services ranked by call minutes, with mean data per usage event."""
-    return dashboard.usage_report(insights.usage_by_service(_totals(spark, data_dir)))
+    totals = insights.insight_totals(DataFolder(spark, data_dir).history())
+    return dashboard.usage_report(insights.usage_by_service(totals))
 
 
 USAGE_REPORT_SQL = f"""
 WITH {_INSIGHTS}
-SELECT row_number() OVER (ORDER BY minutes DESC NULLS LAST, internet_service NULLS LAST)::INT AS position,
+SELECT row_number() OVER (ORDER BY minutes DESC NULLS LAST, internet_service NULLS LAST)::INT
+        AS position,
     internet_service, round(average_data_gb::DECIMAL(38, 9), 2)::DOUBLE AS average_data_gb, minutes
 FROM usage"""
 
 
 def payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, failed payments and the failure rate to two decimals."""
-    return dashboard.payment_report(insights.payment_failure_rate(_totals(spark, data_dir)))
+    totals = insights.totals_by_type(DataFolder(spark, data_dir).history())
+    return dashboard.payment_report(insights.payment_failure_rate(totals))
 
 
 PAYMENT_REPORT_SQL = f"""

@@ -36,7 +36,8 @@ SELECT customer_id,
     coalesce(n.events, 0) + coalesce(s.events_processed, 0) AS events_processed
 FROM (
     SELECT customer_id, arg_max(event_time, seq) AS time, arg_max(event_type, seq) AS type,
-        arg_max(payload.status, seq) AS status, arg_max({sql.cents("payload.amount")}, seq) AS amount,
+        arg_max(payload.status, seq) AS status,
+        arg_max({sql.cents("payload.amount")}, seq) AS amount,
         arg_max({sql.FAILED}, seq) AS last_failed,
         count(*) FILTER ({sql.FAILED}) AS failures, count(*) AS events
     FROM {events} GROUP BY customer_id) n
@@ -50,7 +51,8 @@ UNION ALL
 SELECT event_id, customer_id, 'failed_payment',
     'Payment failed: ' || CASE WHEN payload.amount IS NULL THEN '0'
         WHEN payload.amount::VARCHAR NOT LIKE '%e%' THEN payload.amount::VARCHAR
-        ELSE regexp_replace(payload.amount::VARCHAR::DECIMAL(38, 15)::VARCHAR, '(\\d)0+$', '\\1') END,
+        ELSE regexp_replace(
+            payload.amount::VARCHAR::DECIMAL(38, 15)::VARCHAR, '(\\d)0+$', '\\1') END,
     event_time, false
 FROM (SELECT * FROM {events})
 WHERE {sql.FAILED} AND event_id NOT IN (SELECT event_id FROM stored_alerts)"""
@@ -64,7 +66,9 @@ def operations_consumer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableSet(spark, target).read(SUMMARIES)
 
 
-SUMMARIES_AFTER_TOPIC_SQL = f"WITH {sql.DECODED} {_summaries_sql(f'first_messages WHERE {_UNAPPLIED}')}"
+SUMMARIES_AFTER_TOPIC_SQL = f"""
+WITH {sql.DECODED}
+{_summaries_sql(f"first_messages WHERE {_UNAPPLIED}")}"""
 
 
 def stream_billing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,11 +139,13 @@ def customer_operations_backfill(spark: SparkSession, data_dir: str) -> DataFram
     return state.read(SUMMARIES)
 
 
-SUMMARIES_FROM_ARCHIVE_SQL = f"WITH {sql.FIRSTS} {_summaries_sql('firsts', 'stored_operations WHERE false')}"
+SUMMARIES_FROM_ARCHIVE_SQL = f"""
+WITH {sql.FIRSTS}
+{_summaries_sql("firsts", "stored_operations WHERE false")}"""
 
 
 def merge_customer_operations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch up after an outage: apply the archived events that the ledger lacks to the summaries."""
+    """After an outage, apply the archived events that the ledger lacks to the summaries."""
     data = DataFolder(spark, data_dir)
     state = data.resumed_state(LEDGER, SUMMARIES)
     operations.catch_up(state, data.history())
@@ -161,7 +167,7 @@ ALERTS_AFTER_ARCHIVE_SQL = f"WITH {sql.FIRSTS} {_alerts_sql('firsts')}"
 
 
 def resolve_recovered_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Close the open alerts of customers who have paid since; return all alerts with the payment."""
+    """Close the open alerts of customers who have paid since, and name the payment that did it."""
     data = DataFolder(spark, data_dir)
     state = data.resumed_state(ALERTS)
     operations.resolve_alerts(state, data.history())

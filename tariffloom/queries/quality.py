@@ -76,7 +76,8 @@ UNDELIVERED_EVENTS_SQL = f"""
 WITH {sql.DECODED},
 traced AS (
     SELECT event_id, min(event_time) AS event_time, count(*) AS messages,
-        (SELECT count(*) FROM event_history h WHERE h.event_id = readable.event_id) AS archived_rows,
+        (SELECT count(*) FROM event_history h WHERE h.event_id = readable.event_id)
+            AS archived_rows,
         event_id IN (SELECT event_id FROM stored_ledger) AS in_ledger
     FROM readable GROUP BY event_id)
 SELECT *, CASE WHEN in_ledger THEN 'archive' WHEN archived_rows > 0 THEN 'ledger' ELSE 'both' END
@@ -134,7 +135,8 @@ sections AS (
     UNION ALL SELECT *, 'payload', payload_json, {PAYLOAD.names} FROM readable),
 fields AS (SELECT *, unnest(list_distinct(json_keys(body))) AS field FROM sections)
 SELECT event_type, section, field,
-    CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+    CASE WHEN kind = 'VARCHAR' THEN 'string'
+        WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(kind) END AS json_type,
     count(*) AS messages, min(event_time) AS first_seen, max(event_time) AS last_seen,
     list_contains(known, field) AS declared
@@ -142,7 +144,7 @@ FROM (SELECT *, json_type({sql.member("body", "field")}) AS kind FROM fields) GR
 
 
 def payload_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and misplaced payload fields per event type, which the envelope check lets through."""
+    """Missing and misplaced payload fields per event type, which validation lets through."""
     return quality.payload_completeness(DataFolder(spark, data_dir).history())
 
 

@@ -25,7 +25,8 @@ def _model_and_features(spark: SparkSession, data_dir: str) -> tuple[Segmenter,
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five behaviour features per customer, as columns and as a vector."""
-    return features.assemble_features(features.customer_features(DataFolder(spark, data_dir).history()))
+    history = DataFolder(spark, data_dir).history()
+    return features.assemble_features(features.customer_features(history))
 
 
 CUSTOMER_FEATURES_SQL = f"""
@@ -48,9 +49,10 @@ GROUP BY month, customer_id"""
 
 
 def train_segmenter_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit four segments on the whole archive, evaluate and save the model, and publish the scores."""
+    """Fit four segments on the whole archive, evaluate and save the model, publish the scores."""
     history, out = DataFolder(spark, data_dir).history(), run_folder(spark, "training")
-    scores = segmentation.train_segments(history, f"{out}/model", f"{out}/segments", run_database(spark))
+    serving = run_database(spark)
+    scores = segmentation.train_segments(history, f"{out}/model", f"{out}/segments", serving)
     return scores.withColumn("segment", F.col("segment").cast("int"))
 
 
@@ -70,6 +72,11 @@ def score_new_activity_job(spark: SparkSession, data_dir: str, cutoff: str = CUT
     )
 
 
+NEW_ACTIVITY_SEGMENTS_SQL = f"""
+WITH {sql.placed(_NEW_ACTIVITY)}
+SELECT * EXCLUDE (distance) FROM placed"""
+
+
 def train_reload_and_score(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
     """Train and save a segmenter, then score new activity from the saved copy; compare the two."""
     history, out = DataFolder(spark, data_dir).history(), run_folder(spark, "train-and-score")
@@ -93,15 +100,15 @@ def merge_segment_scores(
 ) -> DataFrame:
     """Merge fresh scores into the stored ones, so that inactive customers keep their segment."""
     data = DataFolder(spark, data_dir)
-    state = data.resumed_state(segmentation.SCORES)
-    return segmentation.merge_new_scores(state, data.history(cutoff), data.model_path(), cutoff, now)
+    state, recent = data.resumed_state(segmentation.SCORES), data.history(after=cutoff)
+    return segmentation.merge_new_scores(state, recent, data.model_path(), cutoff, now)
 
 
 MERGED_SCORES_SQL = f"""
 WITH {sql.placed(_NEW_ACTIVITY)}
 SELECT customer_id, segment, TIMESTAMPTZ '{REPORT_TIME}' AS scored_at,
-    CASE WHEN customer_id IN (SELECT customer_id FROM stored_scores) THEN 'updated' ELSE 'inserted' END
-        AS outcome
+    CASE WHEN customer_id IN (SELECT customer_id FROM stored_scores)
+        THEN 'updated' ELSE 'inserted' END AS outcome
 FROM placed
 UNION ALL
 SELECT *, 'kept' FROM stored_scores WHERE customer_id NOT IN (SELECT customer_id FROM placed)"""
@@ -109,13 +116,14 @@ SELECT *, 'kept' FROM stored_scores WHERE customer_id NOT IN (SELECT customer_id
 
 def refine_segment_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain from the saved centres until they settle, so that segment numbers carry over."""
-    data = DataFolder(spark, data_dir)
-    return segmentation.refine_segments(data.history(), data.model_path(), run_folder(spark, "refined"))
+    data, refined = DataFolder(spark, data_dir), run_folder(spark, "refined")
+    return segmentation.refine_segments(data.history(), data.model_path(), refined)
 
 
 def choose_segment_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit two to eight segments and choose the number by silhouette."""
-    return segmentation.choose_segments(DataFolder(spark, data_dir).history(), run_folder(spark, "chosen"))
+    history = DataFolder(spark, data_dir).history()
+    return segmentation.choose_segments(history, run_folder(spark, "chosen"))
 
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,7 +184,8 @@ def segment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 SEGMENT_OUTLIERS_SQL = f"""
 WITH {sql.placed()}
 SELECT customer_id, segment,
-    row_number() OVER (PARTITION BY segment ORDER BY round(distance, 6) DESC, customer_id) AS position,
+    row_number() OVER (PARTITION BY segment ORDER BY round(distance, 6) DESC, customer_id)
+        AS position,
     distance, {list(FEATURES)}[list_position(gaps, list_max(gaps))] AS main_feature
 FROM (SELECT p.*, [{", ".join(f"abs(p.{name} - c.{name})" for name in FEATURES)}] AS gaps
     FROM placed p JOIN segment_centres c USING (segment))
@@ -190,7 +199,9 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableSet(spark, target).read(LIVE_SCORES)
 
 
-TOPIC_SCORES_SQL = f"WITH {sql.DECODED}, {sql.placed('readable')} SELECT * EXCLUDE (distance) FROM placed"
+TOPIC_SCORES_SQL = f"""
+WITH {sql.DECODED}, {sql.placed("readable")}
+SELECT * EXCLUDE (distance) FROM placed"""
 
 
 def stream_adaptive_segmenter(spark: SparkSession, data_dir: str) -> DataFrame:

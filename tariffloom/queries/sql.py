@@ -62,8 +62,9 @@ def _instant(text: str) -> str:
     clock, zone = r"([01]\d|2[0-3]):[0-5]\d", r"([+-])(\d\d):(\d\d)$"
     shape = rf"\d{{4}}-\d\d-\d\d[T ]{clock}(:[0-5]\d(\.\d+)?)?(Z|[+-]{clock})?"
     sign, hours, minutes = (f"regexp_extract({text}, '{zone}', {n})" for n in (1, 2, 3))
+    local = f"TRY_CAST(regexp_replace({text}, 'Z$|{zone}', '') AS TIMESTAMP)"
     return f"""CASE WHEN regexp_full_match({text}, '{shape}') AND {text} NOT LIKE '0000%'
-        THEN make_timestamptz(epoch_us(TRY_CAST(regexp_replace({text}, 'Z$|{zone}', '') AS TIMESTAMP))
+        THEN make_timestamptz(epoch_us({local})
             - 60000000 * coalesce(TRY_CAST({sign} || {hours} AS BIGINT) * 60
                 + TRY_CAST({sign} || {minutes} AS BIGINT), 0)) END"""
 

@@ -17,6 +17,7 @@ from tariffloom.sources import files
 # Databases cannot index unbounded text. This is the longest key that MySQL can index.
 _KEY_TEXT = "varchar(768)"
 _STAGING_ATTEMPTS = 3
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
 
 def _identifier(name: str) -> str:
@@ -97,9 +98,15 @@ class CatalogDatabase(Database):
         folder = self._folder(table)
         if not (files.exists(self.spark, folder) and any(files.data_files(self.spark, folder))):
             return False
-        self.spark.catalog.createTable(self._qualified(table), folder, "parquet", mergeSchema="true")
+        name = self._qualified(table)
+        self.spark.catalog.createTable(name, folder, "parquet", mergeSchema="true")
         return True
 
+    def attach(self, table: str, path: str) -> None:
+        """Serve a Parquet table that is kept elsewhere, read-only and without copying it."""
+        source = "parquet.`" + path.replace("`", "``") + "`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(table)} AS SELECT * FROM {source}")
+
     def publish_table(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
         name, folder = self._qualified(table), self._folder(table)
         rows.write.saveAsTable(name, "parquet", "overwrite", path=folder)
@@ -139,7 +146,7 @@ class JdbcDatabase(Database):
         super().__init__(spark, f"jdbc_{uuid.uuid4().hex}")
         self._url, self._options, self._max_connections = url, options, max_connections
         setting = f"spark.sql.catalog.{self.namespace}"
-        spark.conf.set(setting, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog")
+        spark.conf.set(setting, _JDBC_CATALOG)
         for name, value in {"url": url, **options}.items():
             spark.conf.set(f"{setting}.{name}", value)
 
@@ -163,7 +170,9 @@ class JdbcDatabase(Database):
             self._transact(f'CREATE INDEX "{table}_key" ON "{table}" ({_listed(keys)})')
 
     @contextmanager
-    def _staged(self, rows: DataFrame, table: str, keys: Sequence[str]) -> Iterator[tuple[str, str]]:
+    def _staged(
+        self, rows: DataFrame, table: str, keys: Sequence[str]
+    ) -> Iterator[tuple[str, str]]:
         """Load a new staging table; give its name and the statement that copies it to ``table``."""
         self.ensure_table(table, rows.schema, keys)
         stage, columns = f"stage_{uuid.uuid4().hex}", _listed(rows.columns)

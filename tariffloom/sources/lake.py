@@ -1,5 +1,6 @@
 """The event archive: JSON lines or Parquet, flat or in ``year=/month=/day=`` folders."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tariffloom.sources.tables import read_parquet, stream_files
 DAY_FOLDERS = record(year=TEXT, month=TEXT, day=TEXT)
 
 _LINE = record(value=TEXT)
+_IN_DAY_FOLDER = re.compile("/year=[^/]+/month=[^/]+/day=[^/]+/")
 _PARQUET_MAGIC = b"PAR1"
 _MAX_TOPIC_PARTITIONS = 4096
 
@@ -34,7 +36,7 @@ def read_history(spark: SparkSession, path: str, after: str | datetime | None =
     if _holds_parquet(spark, path):
         history = read_parquet(spark, path, record(HISTORY, DAY_FOLDERS) if prune else HISTORY)
     else:
-        history = read_json_archive(spark, path) if prune else _decoded(spark.read.text(path))
+        history = read_json_archive(spark, path)
     if prune:
         filed_on = F.make_date(*(F.col(name).cast(INT) for name in DAY_FOLDERS.names))
         history = history.where(filed_on >= F.lit(as_instant(after).date()))
@@ -49,14 +51,21 @@ def stream_history(
     if _holds_parquet(spark, path):
         return stream_files(spark, path, HISTORY, max_files_per_trigger)
     lines = stream_files(spark, path, _LINE, max_files_per_trigger, "text")
-    return _decoded(lines).select(*HISTORY.names)
+    return decoded_lines(lines.where(F.col("value") != "")).select(*HISTORY.names)
+
+
+def archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON archive's lines, one per delivery and not yet decoded, with their day folder."""
+    sample = next(files.data_files(spark, path), None)
+    if sample is None:
+        return no_rows(spark, record(_LINE, DAY_FOLDERS))
+    schema = record(_LINE, DAY_FOLDERS) if _IN_DAY_FOLDER.search(sample) else _LINE
+    return spark.read.schema(schema).text(path).where(F.col("value") != "")
 
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
-    """JSON day folders read from their root, with each event's topic position and folder."""
-    schema = record(_LINE, DAY_FOLDERS)
-    empty = not any(files.data_files(spark, path))
-    return _decoded(no_rows(spark, schema) if empty else spark.read.schema(schema).text(path))
+    """A JSON archive read from its root, with each event's topic position and day folder."""
+    return decoded_lines(archive_lines(spark, path))
 
 
 def write_json_archive(history: DataFrame, path: str, filed_by: str = "event_time") -> None:
@@ -89,12 +98,7 @@ def archived_message() -> Column:
     return merged_objects(text, json_object(*POSITION.names, *arrived))
 
 
-def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    sample = next(files.data_files(spark, path), None)
-    return bool(sample) and files.read_bytes(spark, sample, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC
-
-
-def _decoded(lines: DataFrame) -> DataFrame:
+def decoded_lines(lines: DataFrame) -> DataFrame:
     """Archive lines as deliveries, by the same rules as messages.
 
     Only readable messages are archived, so any other line means damage and stops the read. Lines
@@ -103,7 +107,7 @@ def _decoded(lines: DataFrame) -> DataFrame:
     arrival = {"seq": LONG, "archived_at": TEXT, "msg_partition": LONG, "msg_offset": LONG}
     damage = F.raise_error(F.concat(F.lit("Unreadable line in the event archive: "), "value"))
     return (
-        with_envelope(lines.where(F.col("value") != ""), "value", **arrival)
+        with_envelope(lines, "value", **arrival)
         .where(F.when(F.col("readable"), True).otherwise(damage))
         .withColumns(
             {
@@ -114,3 +118,8 @@ def _decoded(lines: DataFrame) -> DataFrame:
         )
         .drop("value", "readable")
     )
+
+
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    sample = next(files.data_files(spark, path), None)
+    return bool(sample) and files.read_bytes(spark, sample, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC

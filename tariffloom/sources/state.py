@@ -93,10 +93,11 @@ class TableSet:
         marks: Mapping[str, object] | None = None,
         replace: bool = False,
     ) -> None:
-        """Apply all ``changes`` or none. ``marks`` are notes of progress that are kept with them."""
+        """Apply all ``changes`` or none. ``marks`` are notes of progress, kept with them."""
         version = self.version + 1
         writes = [partial(self._write, *change, version, replace) for change in changes.items()]
-        written = zip((table.name for table in changes), concurrently(self.spark, writes), strict=True)
+        names = [table.name for table in changes]
+        written = zip(names, concurrently(self.spark, writes), strict=True)
         listing = {"parts": self._parts | dict(written), "marks": {**self.marks, **(marks or {})}}
         files.create_file(self.spark, self._listing_path(version), json.dumps(listing).encode())
         self.version, self._parts, self.marks = version, listing["parts"], listing["marks"]

@@ -51,7 +51,7 @@ def stream_files(
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
     """Deal the ``rows`` read from ``path`` out to all cores, if it holds fewer files than that.
 
-    Parsing JSON costs far more than moving it, and a compressed file is often read by one task.
+    Reading or writing JSON costs far more than moving rows, and one task often reads a whole file.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism

@@ -54,7 +54,9 @@ CALL_LINKS = Table(
 )
 
 _STANDINGS = Table(
-    "standings", record(customer_id=LONG, seq=LONG, failed=FLAG, failures=LONG), key=("customer_id",)
+    "standings",
+    record(customer_id=LONG, seq=LONG, failed=FLAG, failures=LONG),
+    key=("customer_id",),
 )
 _SESSIONS = Table(
     "sessions",
@@ -84,7 +86,9 @@ _CALLS_AND_FAILURES = Table(
 _IDENTITY = ("event_id", "seq", "customer_id", "event_time")
 
 
-def watch_alert_levels(history: DataFrame, target: str, interval: float | None = None) -> StreamingQuery:
+def watch_alert_levels(
+    history: DataFrame, target: str, interval: float | None = None
+) -> StreamingQuery:
     """Append a row to ``LEVEL_CHANGES`` whenever a customer's alert level rises or falls."""
 
     def changes(tables: TableSet, events: DataFrame) -> dict[Table, DataFrame]:
@@ -114,12 +118,15 @@ def watch_payment_failures(
     )
 
 
-def watch_sessions(history: DataFrame, target: str, interval: float | None = None) -> StreamingQuery:
+def watch_sessions(
+    history: DataFrame, target: str, interval: float | None = None
+) -> StreamingQuery:
     """Keep each customer's usage sessions current. Read them with :func:`read_sessions`."""
 
     def changes(tables: TableSet, usage: DataFrame) -> dict[Table, DataFrame]:
         earliest = usage.agg(F.min(F.unix_micros("event_time"))).first()[0]
-        in_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(earliest - micros(activity.SESSION_GAP)))
+        horizon = F.timestamp_micros(F.lit(earliest - micros(activity.SESSION_GAP)))
+        in_reach = F.col("ended_at") >= horizon
         stored = _standing(tables.lookup(_SESSIONS, usage, ["customer_id"], in_reach))
         merged = activity.merged_sessions(activity.usage_bursts(usage).unionByName(stored))
         grown = merged.join(stored, [*_SESSIONS.key, "events"], "left_anti")
@@ -151,9 +158,10 @@ def watch_calls_after_failure(
     """Keep ``CALL_LINKS`` current, whether a call or the failure before it arrives first."""
 
     def changes(tables: TableSet, new: DataFrame) -> dict[Table, DataFrame]:
-        period = F.col("period")
-        near = new.select("customer_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        earlier = tables.lookup(_CALLS_AND_FAILURES, near, near.columns, key_ranges(near, ["period"]))
+        adjacent = F.sequence(F.col("period") - 1, F.col("period") + 1)
+        near = new.select("customer_id", F.explode(adjacent).alias("period"))
+        in_reach = key_ranges(near, ["period"])
+        earlier = tables.lookup(_CALLS_AND_FAILURES, near, near.columns, in_reach)
         return {CALL_LINKS: activity.calls_after_failure(new, earlier), _CALLS_AND_FAILURES: new}
 
     is_call = is_type("support_call")

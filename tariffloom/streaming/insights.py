@@ -43,7 +43,9 @@ class InsightRefresher:
         checkpoint = f"{self._checkpoint}/stream"
         return for_each_batch(insight_totals(history), self._save, checkpoint, interval, "complete")
 
-    def run(self, history: DataFrame, *others: StreamingQuery, until_caught_up: bool = False) -> None:
+    def run(
+        self, history: DataFrame, *others: StreamingQuery, until_caught_up: bool = False
+    ) -> None:
         """Refresh until the stream ends, or until one of the ``others`` that feed it fails.
 
         If the final totals cannot be published either, that error is raised.

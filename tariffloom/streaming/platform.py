@@ -10,7 +10,7 @@ from tariffloom.plans.insights import FAILURE_RATE, InsightTargets
 from tariffloom.plans.operations import ALERTS, SUMMARIES
 from tariffloom.schemas import REQUEST
 from tariffloom.sources.database import Database
-from tariffloom.sources.lake import read_history, stream_history
+from tariffloom.sources.lake import archive_lines, stream_history
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import read_parquet
 from tariffloom.sources.topic import FileTopic
@@ -34,39 +34,52 @@ class Platform:
         With an ``interval``, the stages run side by side until one fails. Without, each works
         off what the stage before it has written, and the call returns.
         """
-        spark, root, once = requests.sparkSession, self.root, interval is None
-        topic = FileTopic(f"{root}/topic", redelivers=False)
-        archive, checkpoints = f"{root}/archive", f"{root}/checkpoints"
+        spark, once = requests.sparkSession, interval is None
+        topic, archive = FileTopic(self.path("topic"), redelivers=False), self.path("archive")
 
         ingest = publish_requests(
-            requests, topic, f"{root}/refused", f"{checkpoints}/ingest", interval=interval
+            requests, topic, self.path("refused"), self._checkpoint("ingest"), interval=interval
         )
         if once:
             await_all(*ingest)
-        consumers = [
-            run_operations(topic.stream(spark), f"{root}/operations", self.serving, interval=interval),
-            *archive_events(
-                spark, topic, archive, f"{root}/unreadable", f"{checkpoints}/archive", interval=interval
-            ),
-        ]
+
+        operations = run_operations(
+            topic.stream(spark), self.path("operations"), self.serving, interval=interval
+        )
+        archiving = archive_events(
+            spark,
+            topic,
+            archive,
+            self.path("unreadable"),
+            self._checkpoint("archive"),
+            interval=interval,
+        )
         if once:
-            await_all(*consumers)
-        targets = InsightTargets(f"{root}/insights", self.serving)
-        InsightRefresher(targets, f"{checkpoints}/insights").run(
-            stream_history(spark, archive), *ingest, *consumers, until_caught_up=once
+            await_all(operations, *archiving)
+
+        targets = InsightTargets(self.path("insights"), self.serving)
+        InsightRefresher(targets, self._checkpoint("insights")).run(
+            stream_history(spark, archive), *ingest, operations, *archiving, until_caught_up=once
         )
 
     def overview(self) -> DataFrame:
         """One row of totals, each read from the output of the stage it describes."""
         spark = self.serving.spark
-        state = TableSet(spark, f"{self.root}/operations")
+        state = TableSet(spark, self.path("operations"))
         summaries = state.read(SUMMARIES)
         return dashboard.side_by_side(
-            read_parquet(spark, f"{self.root}/refused", REQUEST).agg(F.count("*").alias("rejected")),
-            read_history(spark, f"{self.root}/archive").agg(F.count("*").alias("archived")),
+            read_parquet(spark, self.path("refused"), REQUEST).agg(F.count("*").alias("rejected")),
+            archive_lines(spark, self.path("archive")).agg(F.count("*").alias("archived")),
             self.serving.read_table(FAILURE_RATE.name).select("payments", "failure_rate"),
             dashboard.active_customers(summaries),
             dashboard.events_processed(summaries),
             dashboard.open_alert_count(state.read(ALERTS)).toDF("open_alerts"),
             summaries.agg(F.count_if(F.col("alert_level") == "high").alias("high_alert_customers")),
         )
+
+    def path(self, output: str) -> str:
+        """Where one of the stages' outputs lies."""
+        return f"{self.root}/{output}"
+
+    def _checkpoint(self, stage: str) -> str:
+        return self.path(f"checkpoints/{stage}")

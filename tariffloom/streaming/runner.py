@@ -25,14 +25,17 @@ _STATE_SETTINGS = {
 def start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: float | None
 ) -> StreamingQuery:
-    """Start a query that runs every ``interval`` seconds or, without one, until it has caught up."""
-    trigger = {"availableNow": True} if interval is None else {"processingTime": f"{interval} seconds"}
+    """Start a query that runs every ``interval`` seconds or, without one, until caught up."""
+    if interval is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{interval} seconds")
     # A query copies the session's settings as it starts, so the defaults can be taken back at once.
     unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_SETTINGS[name])
     try:
-        return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+        return writer.start(checkpointLocation=checkpoint)
     finally:
         for name in unset:
             spark.conf.unset(name)

@@ -91,23 +91,30 @@ def adapt_segments(
     TableSet(spark, target).create_absent({LIVE_CENTRES: first_centres})
 
     terms = (term.alias(name) for name, term in feature_terms().items())
-    events = _live_events(spark, topic).select("customer_id", F.col("event_time").alias("as_of"), *terms)
+    as_of = F.col("event_time").alias("as_of")
+    events = _live_events(spark, topic).select("customer_id", as_of, *terms)
     return maintain_tables(events, target, partial(_adapt, model, half_life), interval)
 
 
 def adapted_model(tables: TableSet, original: Segmenter) -> Segmenter:
     """The model as it now stands, ready to be saved or to score with."""
     rows = tables.read(LIVE_CENTRES).select(*CENTRE.names).collect()
-    return Segmenter({segment: tuple(centre) for segment, *centre in sorted(rows)}, original.scaling)
+    centres = {segment: tuple(centre) for segment, *centre in sorted(rows)}
+    return Segmenter(centres, original.scaling)
+
+
+def _stream_clock(centres: DataFrame, events: DataFrame) -> Column:
+    """The event time that the stream has reached with this batch. It never goes back."""
+    time = F.unix_micros("as_of").alias("time")
+    candidates = centres.select(time).union(events.agg(F.percentile_approx(time, _CLOCK_QUANTILE)))
+    return F.timestamp_micros(F.lit(candidates.agg(F.max("time")).first()[0]))
 
 
 def _adapt(
     original: Segmenter, half_life: timedelta, tables: TableSet, events: DataFrame
 ) -> dict[Table, DataFrame]:
     centres = tables.read(LIVE_CENTRES)
-    time = F.unix_micros("as_of").alias("time")
-    batch_time = events.agg(F.percentile_approx(time, _CLOCK_QUANTILE))
-    now = F.timestamp_micros(F.lit(centres.select(time).union(batch_time).agg(F.max("time")).first()[0]))
+    now = _stream_clock(centres, events)
 
     def fade(since: str) -> Column:
         return F.pow(0.5, F.greatest(micros_between(since, now), F.lit(0)) / micros(half_life))
@@ -137,4 +144,7 @@ def _adapt(
         .groupBy("segment")
         .agg(*means, F.sum(weight).alias("weight"))
     )
-    return {_FADED_SUMS: sums.withColumn("as_of", now), LIVE_CENTRES: moved.withColumn("as_of", now)}
+    return {
+        _FADED_SUMS: sums.withColumn("as_of", now),
+        LIVE_CENTRES: moved.withColumn("as_of", now),
+    }

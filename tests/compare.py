@@ -1,6 +1,7 @@
 """Comparing results as sets of rows, with a tolerance for the order in which doubles are added."""
 
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -19,6 +20,14 @@ def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows_of(selected)), key=_sort_key)
 
 
+def keyed_by(result: DataFrame | Iterable[dict], key: str) -> dict:
+    """Rows by a column that must not repeat."""
+    rows = rows_of(result) if isinstance(result, DataFrame) else list(result)
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} repeats"
+    return keyed
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
