@@ -9,7 +9,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +53,8 @@ _OPTIONS = {
     "cutoff": (as_instant, "ISO-8601 date and time; only later events count"),
     "data": (str, "folder of input tables, each called <name>.parquet"),
     "database": (str, "a jdbc: URL, or the name of a database in Spark's catalog"),
+    "files_per_batch": (int, "most input files in one micro-batch, to work off a backlog in steps"),
+    "first_day": (date.fromisoformat, "leave the event days before this date as they are"),
     "history": (str, "the event archive: JSON or Parquet, flat or in day folders"),
     "hours": (float, "how long an event id is remembered"),
     "interval": (float, "seconds between micro-batches; without it, stop once caught up"),
@@ -75,7 +77,7 @@ _OPTIONS = {
     "stored_summaries": (str, "Parquet table of summaries to start from"),
     "table": (str, "name of the SQL table"),
     "target": (str, "folder to write to"),
-    "topic": (open_topic, "kafka://host:port/name, or a folder of Parquet messages"),
+    "topic": (open_topic, "kafka://host:port/name?option=value, or a folder of Parquet messages"),
     "until_caught_up": (bool, "stop once everything so far is published"),
 }
 
@@ -115,10 +117,17 @@ def ingest(spark, requests, topic, quarantine, partitions=TOPIC_PARTITIONS):
 
 @_command
 def ingest_stream(
-    spark, requests, topic, quarantine, checkpoint, partitions=TOPIC_PARTITIONS, interval=None
+    spark,
+    requests,
+    topic,
+    quarantine,
+    checkpoint,
+    partitions=TOPIC_PARTITIONS,
+    files_per_batch=None,
+    interval=None,
 ):
     """Validate requests as their files arrive and publish the accepted events."""
-    arriving = tables.stream_requests(spark, requests)
+    arriving = tables.stream_requests(spark, requests, files_per_batch)
     await_all(*publish_requests(arriving, topic, quarantine, checkpoint, partitions, interval))
 
 
@@ -206,9 +215,9 @@ def replay(spark, history, topic, partitions=TOPIC_PARTITIONS):
 
 
 @_command
-def compact(spark, history, target):
+def compact(spark, history, target, first_day=None):
     """Copy a JSON archive to Parquet folders by event day."""
-    compaction.compact_archive(spark, history, target)
+    compaction.compact_archive(spark, history, target, first_day)
 
 
 @_command
@@ -220,12 +229,19 @@ def insights(spark, history, target, database):
 
 @_command
 def refresh_insights(
-    spark, history, target, database, checkpoint, refresh=REFRESH_SECONDS, until_caught_up=False
+    spark,
+    history,
+    target,
+    database,
+    checkpoint,
+    refresh=REFRESH_SECONDS,
+    files_per_batch=None,
+    until_caught_up=False,
 ):
     """Keep the three insights fresh while the archive grows."""
     targets = InsightTargets(target, _database(spark, database))
     refresher = InsightRefresher(targets, checkpoint, refresh)
-    refresher.run(stream_history(spark, history), until_caught_up=until_caught_up)
+    refresher.run(stream_history(spark, history, files_per_batch), until_caught_up=until_caught_up)
 
 
 @_command
@@ -318,10 +334,10 @@ def dashboard(spark, database, target):
 
 
 @_command
-def platform(spark, requests, target, database, interval=None):
+def platform(spark, requests, target, database, files_per_batch=None, interval=None):
     """Run every stage, from raw requests to published insights, under one folder."""
     stages = Platform(target, _database(spark, database))
-    stages.run(tables.stream_requests(spark, requests), interval)
+    stages.run(tables.stream_requests(spark, requests, files_per_batch), interval)
     stages.overview().show(truncate=False, vertical=True)
 
 

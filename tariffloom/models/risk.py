@@ -40,14 +40,14 @@ def fit_classifier(
     Text is hashed, so dirty spellings build no vocabulary, and null or unseen ones still score.
     Reweighted least squares settles in a handful of passes, where gradient steps need a hundred.
     A small penalty, which fades as data grows, keeps rare labels in check. As in Laplace's rule,
-    one made-up example of each outcome keeps a one-sided history fittable.
+    a prior count of one per outcome keeps a history with only one outcome fittable.
     """
-    anchors = [(label, label / 1000) for label in (0.0, 1.0)]
+    prior = [(label, label / 1000) for label in (0.0, 1.0)]
     schema = record(label=DOUBLE, **{numbers[0]: DOUBLE})
     training = (
         examples.select(*numbers, *labels, F.col(outcome).cast(DOUBLE).alias("label"))
         .unionByName(
-            literal_rows(examples.sparkSession, anchors, schema).coalesce(1),
+            literal_rows(examples.sparkSession, prior, schema).coalesce(1),
             allowMissingColumns=True,
         )
         .fillna(0.0, list(numbers))

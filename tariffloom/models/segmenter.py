@@ -214,6 +214,8 @@ def load_model(spark: SparkSession, path: str) -> Segmenter:
     if not 1 <= len(saved) <= MAX_SEGMENTS:
         raise ValueError(f"The model at {path} must have from 1 to {MAX_SEGMENTS} centres.")
     first = saved[0]
+    if tuple(first.feature_order or FEATURES) != FEATURES:
+        raise ValueError(f"The model at {path} was fitted on {first.feature_order}.")
     return Segmenter(
         {row.segment: tuple(row[name] for name in FEATURES) for row in saved},
         Scaling(tuple(first.means), tuple(first.deviations)) if first.means else None,

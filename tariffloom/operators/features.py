@@ -7,6 +7,7 @@ from tariffloom.functions.events import is_failed_payment, is_type, payload_of
 from tariffloom.functions.instants import utc_month
 from tariffloom.functions.numbers import ratio, total
 from tariffloom.schemas import FEATURES
+from tariffloom.session import materialize
 
 
 def feature_terms() -> dict[str, Column]:
@@ -61,12 +62,12 @@ def monthly_feature_snapshots(history: DataFrame) -> DataFrame:
     the window and the list of months. A row then stands for every month up to the customer's
     next active one.
     """
-    archive_month = utc_month("archived_at").alias("since")
-    calendar = sorted(row.since for row in history.select(archive_month).distinct().collect())
+    monthly = materialize(summed_by_customer(history, utc_month("archived_at").alias("since")))
+    calendar = sorted(row.since for row in monthly.select("since").distinct().collect())
     months = F.array(*map(F.lit, calendar)).cast("array<date>")
 
     in_order = Window.partitionBy("customer_id").orderBy("since")
-    cumulative = summed_by_customer(history, archive_month).withColumns(
+    cumulative = monthly.withColumns(
         {name: F.sum(name).over(in_order) for name in feature_terms()}
         | {"until": F.lead("since").over(in_order)}
     )

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_LANE = 250_000
+# A hot key gets one lane per this many rows, up to more lanes than a shuffle has partitions.
+ROWS_PER_LANE = 5_000
+MAX_LANES = 250_000
 
 # Both broadcasts hold 64-bit hashes instead of keys, so a row bound is also a byte bound.
 MAX_SALTED_KEYS = 100_000
@@ -29,9 +31,10 @@ def salted_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A salted join is 'left' or 'inner', not {how!r}.")
+    needed = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(MAX_LANES))
     hot_keys = F.broadcast(
         facts.groupBy(F.xxhash64(key).alias("_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+        .agg(needed.alias("_lanes"))
         .where(F.col("_lanes") > 1)
         .orderBy(F.desc("_lanes"), "_hash")
         .limit(MAX_SALTED_KEYS)

@@ -19,6 +19,9 @@ ARRIVAL_ORDER = ("msg_offset", "msg_partition")
 # The envelope as it is spelled in JSON, where the time is text.
 WIRE_FIELDS = {field.name: field.dataType for field in ENVELOPE} | {"event_time": TEXT}
 
+# Spark cannot prune unused fields from a JSON text, so jobs that need none of these say so.
+WITHOUT_BODIES = {"customer": record(), "payload": record()}
+
 
 def with_envelope(rows: DataFrame, text: str, **other_fields: DataType) -> DataFrame:
     """Add ``readable`` and the six envelope columns, decoded from the JSON in column ``text``.
@@ -58,6 +61,11 @@ def decode_events(messages: DataFrame) -> DataFrame:
     return with_envelope(messages, "msg_value")
 
 
+def decode_headers(messages: DataFrame) -> DataFrame:
+    """Like :func:`decode_events`, but quicker, because customer and payload are left out."""
+    return with_envelope(messages, "msg_value", **WITHOUT_BODIES).drop(*WITHOUT_BODIES)
+
+
 def without_readable_text(decoded: DataFrame) -> DataFrame:
     """Decoded messages that keep their raw value only for quarantine, and are cheaper to hold."""
     return decoded.withColumn("msg_value", F.when(~F.col("readable"), F.col("msg_value")))

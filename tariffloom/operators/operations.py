@@ -9,11 +9,14 @@ from tariffloom.functions.events import is_failed_payment
 from tariffloom.functions.labels import names_where
 from tariffloom.functions.numbers import cents
 from tariffloom.operators.deliveries import ARCHIVE_ORDER, arrival
-from tariffloom.schemas import HEADER
+from tariffloom.schemas import DOUBLE, HEADER, TEXT, record
 
 # From this many failed payments on, a customer's alert level stays high for good.
 REPEAT_FAILURES = 2
 
+# All that summaries and alerts need of a payload.
+OPERATIONAL_PAYLOAD = record(status=TEXT, amount=DOUBLE)
+
 
 def alert_level(failures: Column, last_event_failed: Column) -> Column:
     """``high`` after repeated failures or straight after one; otherwise ``normal``."""
@@ -22,7 +25,7 @@ def alert_level(failures: Column, last_event_failed: Column) -> Column:
 
 def operational_fields(events: DataFrame, *extra: str) -> DataFrame:
     """Events cut down to what summaries and alerts need, so that less is shuffled and cached."""
-    payload = F.struct("payload.status", "payload.amount").alias("payload")
+    payload = F.struct(*(f"payload.{name}" for name in OPERATIONAL_PAYLOAD.names)).alias("payload")
     return events.select(*HEADER.names, payload, *extra)
 
 

@@ -10,7 +10,7 @@ from tariffloom.functions.labels import first_name_where, names_where
 from tariffloom.functions.numbers import total
 from tariffloom.operators.deliveries import first_deliveries
 from tariffloom.operators.joins import salted_join
-from tariffloom.operators.messages import decode_events, readable_events, with_envelope
+from tariffloom.operators.messages import decode_headers, readable_events, with_envelope
 from tariffloom.operators.running import max_before, running
 from tariffloom.schemas import CUSTOMER, ENVELOPE, PAYLOAD, PAYLOAD_FIELDS_BY_TYPE, POSITION
 
@@ -96,7 +96,7 @@ def delivery_reconciliation(
 ) -> DataFrame:
     """The topic's events that have not reached the archive, the ledger or both."""
     published = (
-        readable_events(decode_events(messages))
+        readable_events(decode_headers(messages))
         .groupBy("event_id")
         .agg(
             F.min("event_time").alias("event_time"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.functions.numbers import total
-from tariffloom.operators.messages import decode_events
+from tariffloom.operators.messages import decode_headers
 
 
 def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     to one row per id and partition first, so an endlessly replayed id does not skew the join.
     """
     ids = (
-        decode_events(messages)
+        decode_headers(messages)
         .groupBy("event_id", "msg_partition", "readable")
         .agg(
             F.count_distinct("msg_offset").alias("messages"),
@@ -46,7 +46,7 @@ def routing_audit(messages: DataFrame) -> DataFrame:
     """
     is_miskeyed = ~F.col("msg_key").eqNullSafe(F.col("customer_id").cast("string"))
     loads = (
-        decode_events(messages)
+        decode_headers(messages)
         .where("readable")
         .select("customer_id", "msg_partition", "msg_offset", is_miskeyed.alias("miskeyed"))
         .distinct()

@@ -1,27 +1,37 @@
 """Turning the JSON archive into a columnar one."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tariffloom.functions.instants import day_parts
 from tariffloom.operators.quality import control_totals
-from tariffloom.schemas import HISTORY
+from tariffloom.schemas import HISTORY, record
 from tariffloom.sources import lake
 from tariffloom.sources.tables import read_parquet, replace_partitions
 
 
-def compact_archive(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Copy a whole JSON archive to Parquet folders by event day; return its control totals.
+def compact_archive(
+    spark: SparkSession, source: str, target: str, first_day: date | None = None
+) -> DataFrame:
+    """Copy a JSON archive to Parquet folders by event day; return the copy's control totals.
 
     Analytics then read only the columns and days they need. The source stays as it is, and a
     rerun replaces days instead of adding to them. The copy must hold one row per source line.
+    With ``first_day``, a regular run reads and replaces only the days that can still change.
     """
-    lines = lake.archive_lines(spark, source)
+    if first_day and not lake.is_filed_by_event_time(spark, source):
+        raise ValueError(f"{source} is not filed by event day, so it must be compacted whole.")
+    wanted = lake.filed_from(first_day) if first_day else F.lit(True)
+
+    lines = lake.archive_lines(spark, source).where(wanted)
     events = lake.decoded_lines(lines).select(*HISTORY.names).withColumns(day_parts("event_time"))
     days = lake.DAY_FOLDERS.names
     replace_partitions(events.hint("rebalance", *days), target, days)
     lake.mark_filed_by_event_time(spark, target)
 
-    compacted = read_parquet(spark, target, HISTORY)
+    compacted = read_parquet(spark, target, record(HISTORY, lake.DAY_FOLDERS)).where(wanted)
     before, after = lines.count(), compacted.count()
     if before != after:
         raise RuntimeError(f"{source} holds {before} events, but {target} now holds {after}.")

@@ -1,7 +1,6 @@
 """Getting events into the topic and out of it again."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +20,7 @@ from tariffloom.operators.messages import (
     without_readable_text,
 )
 from tariffloom.operators.validation import accepted_messages, refused_requests, validate_events
-from tariffloom.session import cached, concurrently, materialize
+from tariffloom.session import cached, materialize
 from tariffloom.sources.tables import append_absent, write_snapshot
 from tariffloom.sources.topic import Topic
 
@@ -62,11 +61,8 @@ def ingest_requests(
 ) -> None:
     """Publish the valid requests as normalised messages and quarantine the others."""
     with cached(validate_events(requests)) as validated:
-        writes = (
-            partial(topic.publish, accepted_messages(validated, partitions)),
-            partial(append_absent, refused_requests(validated), quarantine, ["request_id"]),
-        )
-        concurrently(requests.sparkSession, writes)
+        append_absent(refused_requests(validated), quarantine, ["request_id"])
+        topic.publish(accepted_messages(validated, partitions))
 
 
 def decode_topic(messages: DataFrame, quarantine: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tariffloom.operators.deliveries import failed_payments
 from tariffloom.queries import sql
 from tariffloom.queries.data import CUTOFF, DataFolder, run_database
-from tariffloom.schemas import HEADER, HISTORY, POSITION
+from tariffloom.schemas import HISTORY
 from tariffloom.session import run_folder
-from tariffloom.sources.lake import DAY_FOLDERS, read_json_archive
+from tariffloom.sources.lake import archive_index
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import read_parquet
 from tariffloom.streaming.archive import RECORDS_PER_FILE, archive_events, sink_raw_events
@@ -25,8 +25,7 @@ def archive_events_job(
     topic, out = DataFolder(spark, data_dir).topic(), run_folder(spark, "archive")
     targets = (f"{out}/events", f"{out}/unreadable", f"{out}/checkpoint")
     await_all(*archive_events(spark, topic, *targets, records_per_file))
-    archived = read_json_archive(spark, f"{out}/events")
-    return archived.select(*POSITION.names, *HEADER.names, *DAY_FOLDERS.names)
+    return archive_index(spark, f"{out}/events")
 
 
 ARCHIVED_MESSAGES_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.operators import validation
-from tariffloom.operators.messages import decode_events
+from tariffloom.operators.messages import decode_events, decode_headers
 from tariffloom.plans import ingest
 from tariffloom.queries import sql
 from tariffloom.queries.data import DataFolder
@@ -71,7 +71,7 @@ def ingest_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "ingest")
     topic = FileTopic(f"{out}/topic")
     ingest.ingest_requests(DataFolder(spark, data_dir).requests(), topic, f"{out}/refused")
-    return decode_events(topic.read(spark)).select(
+    return decode_headers(topic.read(spark)).select(
         F.col("msg_offset").alias("request_id"), "msg_key", "msg_value", *HEADER.names
     )
 

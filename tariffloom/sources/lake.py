@@ -1,16 +1,17 @@
 """The event archive: JSON lines or Parquet, flat or in ``year=/month=/day=`` folders."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tariffloom.functions.instants import as_instant, day_parts, parse_instant
 from tariffloom.functions.json_values import merged_objects
 from tariffloom.operators.deliveries import events_after
-from tariffloom.operators.messages import envelope_json, json_object, with_envelope
-from tariffloom.schemas import HISTORY, INT, LONG, POSITION, TEXT, record
+from tariffloom.operators.messages import WITHOUT_BODIES, envelope_json, json_object, with_envelope
+from tariffloom.schemas import HEADER, HISTORY, INT, LONG, POSITION, TEXT, record
 from tariffloom.session import no_rows
 from tariffloom.sources import files
 from tariffloom.sources.tables import read_parquet, stream_files
@@ -32,14 +33,13 @@ def read_history(spark: SparkSession, path: str, after: str | datetime | None =
 
     With a cutoff, the folders of earlier days are skipped if the archive is filed by event time.
     """
-    prune = after is not None and files.exists(spark, f"{path}/{_EVENT_DAY_MARKER}")
+    prune = after is not None and is_filed_by_event_time(spark, path)
     if _holds_parquet(spark, path):
         history = read_parquet(spark, path, record(HISTORY, DAY_FOLDERS) if prune else HISTORY)
     else:
-        history = read_json_archive(spark, path)
+        history = decoded_lines(archive_lines(spark, path))
     if prune:
-        filed_on = F.make_date(*(F.col(name).cast(INT) for name in DAY_FOLDERS.names))
-        history = history.where(filed_on >= F.lit(as_instant(after).date()))
+        history = history.where(filed_from(as_instant(after).date()))
     history = history.select(*HISTORY.names)
     return history if after is None else events_after(history, after)
 
@@ -63,9 +63,10 @@ def archive_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).text(path).where(F.col("value") != "")
 
 
-def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON archive read from its root, with each event's topic position and day folder."""
-    return decoded_lines(archive_lines(spark, path))
+def archive_index(spark: SparkSession, path: str) -> DataFrame:
+    """What JSON day folders hold: each message's topic position, its header and its folder."""
+    headers = decoded_lines(archive_lines(spark, path), **WITHOUT_BODIES)
+    return headers.select(*POSITION.names, *HEADER.names, *DAY_FOLDERS.names)
 
 
 def write_json_archive(history: DataFrame, path: str, filed_by: str = "event_time") -> None:
@@ -80,9 +81,18 @@ def write_json_archive(history: DataFrame, path: str, filed_by: str = "event_tim
 
 def mark_filed_by_event_time(spark: SparkSession, path: str) -> None:
     """Allow readers with a cutoff to skip this archive's earlier day folders."""
-    marker = f"{path}/{_EVENT_DAY_MARKER}"
-    if not files.exists(spark, marker):
-        files.create_file(spark, marker)
+    if not is_filed_by_event_time(spark, path):
+        files.create_file(spark, f"{path}/{_EVENT_DAY_MARKER}")
+
+
+def is_filed_by_event_time(spark: SparkSession, path: str) -> bool:
+    """Whether each day folder holds exactly the events that happened on its day."""
+    return files.exists(spark, f"{path}/{_EVENT_DAY_MARKER}")
+
+
+def filed_from(first_day: date) -> Column:
+    """A filter on the day folders, by which a scan skips those before ``first_day``."""
+    return F.make_date(*(F.col(name).cast(INT) for name in DAY_FOLDERS.names)) >= F.lit(first_day)
 
 
 def archived_message() -> Column:
@@ -98,16 +108,17 @@ def archived_message() -> Column:
     return merged_objects(text, json_object(*POSITION.names, *arrived))
 
 
-def decoded_lines(lines: DataFrame) -> DataFrame:
+def decoded_lines(lines: DataFrame, **bodies: StructType) -> DataFrame:
     """Archive lines as deliveries, by the same rules as messages.
 
     Only readable messages are archived, so any other line means damage and stops the read. Lines
-    written by other tools carry no arrival order; event time stands in for it.
+    written by other tools carry no arrival order; event time stands in for it. ``bodies`` may
+    narrow ``customer`` and ``payload`` to the fields that are needed.
     """
     arrival = {"seq": LONG, "archived_at": TEXT, "msg_partition": LONG, "msg_offset": LONG}
     damage = F.raise_error(F.concat(F.lit("Unreadable line in the event archive: "), "value"))
     return (
-        with_envelope(lines, "value", **arrival)
+        with_envelope(lines, "value", **arrival, **bodies)
         .where(F.when(F.col("readable"), True).otherwise(damage))
         .withColumns(
             {

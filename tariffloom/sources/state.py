@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,21 @@ class Table:
     key: tuple[str, ...] = ()
 
 
+class _Part(NamedTuple):
+    """One folder of a table's rows. A table's first rows have no tier and are never rewritten."""
+
+    folder: str
+    tier: int | None
+
+
+def _due_for_merging(parts: list[_Part]) -> tuple[list[_Part], int]:
+    """The parts to rewrite together with the next change, and the tier of the result."""
+    due, tier = [], 0
+    while len(peers := [part for part in parts if part.tier == tier]) >= PARTS_PER_TIER - 1:
+        due, tier = due + peers, tier + 1
+    return due, tier
+
+
 class TableSet:
     """The tables under ``root`` as of the moment they were opened, plus this object's commits.
 
@@ -52,19 +68,21 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.version = self._latest_version()
-        self._parts: dict[str, list[dict]] = {}
+        self._parts: dict[str, list[_Part]] = {}
         self.marks: dict[str, object] = {}
         if self.version:
             listing = json.loads(files.read_bytes(spark, self._listing_path(self.version)))
-            self._parts, self.marks = listing["parts"], listing["marks"]
+            self.marks = listing["marks"]
+            for name, parts in listing["parts"].items():
+                self._parts[name] = [_Part(*part) for part in parts]
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        return self._current(table, self._stored(table, self._parts.get(table.name, [])))
+        return self._current(table, self._stored(table, self._parts_of(table)))
 
     def changes_since(self, table: Table, version: int) -> DataFrame:
         """The current rows that were written after ``version``."""
-        stored = self._stored(table, self._parts.get(table.name, []))
+        stored = self._stored(table, self._parts_of(table))
         return self._current(table, stored.where(F.col(_VERSION) > version))
 
     def lookup(
@@ -77,7 +95,7 @@ class TableSet:
         """
         if table.name not in self._parts:
             return no_rows(self.spark, table.schema)
-        stored = self._stored(table, self._parts[table.name])
+        stored = self._stored(table, self._parts_of(table))
         scanned = stored if where is None else stored.where(where)
         return self._current(table, narrowed_to(scanned, wanted, on or table.key))
 
@@ -102,31 +120,34 @@ class TableSet:
         files.create_file(self.spark, self._listing_path(version), json.dumps(listing).encode())
         self.version, self._parts, self.marks = version, listing["parts"], listing["marks"]
 
-    def _write(self, table: Table, rows: DataFrame, version: int, replace: bool) -> list[dict]:
+    def _write(self, table: Table, rows: DataFrame, version: int, replace: bool) -> list[_Part]:
         """Write one new part and return the table's list of parts with it."""
-        kept, merged = ([] if replace else self._parts.get(table.name, [])), []
-        tier, peers = (None if replace else 0), PARTS_PER_TIER - 1
-        while [part["tier"] for part in kept[-peers:]] == [tier] * peers:
-            kept, merged, tier = kept[:-peers], merged + kept[-peers:], tier + 1
+        earlier = [] if replace else self._parts_of(table)
+        merged, tier = _due_for_merging(earlier)
 
-        declared = (f"CAST({f.name} AS {f.dataType.simpleString()}) {f.name}" for f in table.schema)
-        rows = rows.selectExpr(*declared, f"{version}L {_VERSION}")
+        declared = (F.col(field.name).cast(field.dataType) for field in table.schema)
+        rows = rows.select(*declared, F.lit(version).cast(LONG).alias(_VERSION))
         if merged:
             together = rows.unionByName(self._stored(table, merged))
             rows = self._newest(table, together).hint("rebalance")
         folder = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
-        return [*kept, {"folder": folder, "tier": tier}]
 
-    def _stored(self, table: Table, parts: list[dict]) -> DataFrame:
+        kept = [part for part in earlier if part not in merged]
+        return [*kept, _Part(folder, None if replace else tier)]
+
+    def _parts_of(self, table: Table) -> list[_Part]:
+        return self._parts.get(table.name, [])
+
+    def _stored(self, table: Table, parts: list[_Part]) -> DataFrame:
         schema = record(table.schema, **{_VERSION: LONG})
         if not parts:
             return no_rows(self.spark, schema)
-        folders = (f"{self.root}/{part['folder']}" for part in parts)
+        folders = (f"{self.root}/{part.folder}" for part in parts)
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _current(self, table: Table, stored: DataFrame) -> DataFrame:
-        superseded = len(self._parts.get(table.name, [])) > 1
+        superseded = len(self._parts_of(table)) > 1
         return (self._newest(table, stored) if superseded else stored).drop(_VERSION)
 
     @staticmethod

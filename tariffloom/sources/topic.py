@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -111,13 +112,14 @@ Topic = FileTopic | KafkaTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or in the folder ``address``."""
-    if not address.startswith("kafka://"):
+    """The topic at ``kafka://host:port,host:port/name?option=value``, or in a folder."""
+    url = urlsplit(address)
+    if url.scheme != "kafka":
         return FileTopic(address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not (servers and name):
+    name = url.path.strip("/")
+    if not (url.netloc and name):
         raise ValueError(f"Expected kafka://host:port/name, got {address!r}.")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(url.netloc, name, dict(parse_qsl(url.query)))
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.functions.instants import day_parts
-from tariffloom.operators.messages import ARRIVAL_ORDER, decode_events, unreadable_messages
+from tariffloom.operators.messages import ARRIVAL_ORDER, decode_headers, unreadable_messages
 from tariffloom.schemas import HEADER, MESSAGE, record
 from tariffloom.session import cached
 from tariffloom.sources.database import Database
@@ -37,7 +37,7 @@ def archive_events(
         raise ValueError("A file must hold at least one record.")
     run = F.floor(F.col("msg_offset") / records_per_file)
     lines = (
-        decode_events(topic.stream_distinct(spark))
+        decode_headers(topic.stream_distinct(spark))
         .where("readable")
         .withColumns(day_parts("event_time") | {"value": archived_message(), "run": run})
         .repartition(*DAY_FOLDERS.names, "run")
@@ -48,7 +48,7 @@ def archive_events(
         .partitionBy(*DAY_FOLDERS.names)
         .options(path=archive, maxRecordsPerFile=records_per_file)
     )
-    unreadable = unreadable_messages(decode_events(topic.stream(spark)))
+    unreadable = unreadable_messages(decode_headers(topic.stream(spark)))
 
     def set_aside(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as distinct:
@@ -77,7 +77,7 @@ def sink_raw_events(
 
     def append(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as distinct:
-            rows = decode_events(distinct).select(*RAW_MESSAGE.names)
+            rows = decode_headers(distinct).select(*RAW_MESSAGE.names)
             database.insert_absent(rows, table, ARRIVAL_ORDER, key_ranges(distinct, ARRIVAL_ORDER))
 
     return for_each_batch(messages, append, checkpoint, interval)

@@ -35,7 +35,7 @@ def maintain_from_first_deliveries(
     """Like ``maintain_tables``, but ``changes`` sees each event id once: its first delivery.
 
     ``dropDuplicates`` would keep an arbitrary copy of those in one batch. Instead the stream's
-    state counts the deliveries of each id, without expiry, and the updated counts travel with
+    state counts the deliveries of each id, without expiry, and the few counts above 1 travel with
     the batch. An id is new exactly if all its deliveries so far are in this batch, and then the
     earliest wins. Both steps reduce copies before they shuffle.
     """
@@ -44,11 +44,11 @@ def maintain_from_first_deliveries(
     counts = deliveries.groupBy("event_id").agg(F.count("*").alias("so_far"))
 
     def new_events(batch: DataFrame) -> DataFrame:
-        is_new = F.count_if(F.col("so_far").isNull()) == F.max("so_far")
+        is_new = F.count_if(F.col("so_far").isNull()) == F.coalesce(F.max("so_far"), F.lit(1))
         winners = batch.groupBy("event_id").agg(earliest_claim(), is_new.alias("is_new"))
         return claimed_events(winners.where("is_new"), names)
 
-    stream = claims.unionByName(counts, allowMissingColumns=True)
+    stream = claims.unionByName(counts.where(F.col("so_far") > 1), allowMissingColumns=True)
     return maintain_tables(stream, target, changes, interval, prepare=new_events)
 
 

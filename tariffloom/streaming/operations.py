@@ -7,12 +7,12 @@ from tariffloom.functions.instants import run_time
 from tariffloom.operators.deliveries import ledger_entries, unprocessed_events
 from tariffloom.operators.messages import (
     ARRIVAL_ORDER,
-    decode_events,
     readable_events,
     unreadable_messages,
+    with_envelope,
     without_readable_text,
 )
-from tariffloom.operators.operations import operational_fields
+from tariffloom.operators.operations import OPERATIONAL_PAYLOAD
 from tariffloom.plans.operations import (
     ALERTS,
     LEDGER,
@@ -21,7 +21,7 @@ from tariffloom.plans.operations import (
     changed_summaries,
     serve_operations,
 )
-from tariffloom.schemas import MESSAGE
+from tariffloom.schemas import MESSAGE, record
 from tariffloom.session import materialize
 from tariffloom.sources.database import Database
 from tariffloom.sources.state import Table, TableSet
@@ -46,7 +46,7 @@ def run_operations(
 
     def consume(batch: DataFrame, _: int) -> None:
         state = TableSet(messages.sparkSession, target)
-        needed = operational_fields(decode_events(batch), "readable", *MESSAGE.names)
+        needed = with_envelope(batch, "msg_value", customer=record(), payload=OPERATIONAL_PAYLOAD)
         decoded = materialize(without_readable_text(needed))
         # The ledger outgrows any one batch by far, so it is scanned for these ids, not shuffled.
         applied = state.lookup(LEDGER, decoded, ["event_id"])

@@ -8,9 +8,11 @@ import pytest
 from tariffloom.session import build_session
 from tests import odd_rows
 from tests.builders import write_tables
+from tests.sessions import SPREAD_OUT, changed_settings
 
 _SETTINGS = {
-    "spark.master": "local[4]",
+    # Four cores, and a second attempt for a task that fails.
+    "spark.master": "local[4, 2]",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "2",
     "spark.ui.showConsoleProgress": "false",
@@ -34,30 +36,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings for one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
-@pytest.fixture
-def many_partitions(settings):
-    """Keep tiny inputs spread over several partitions, as large ones would be."""
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def spread_out(spark):
+    with changed_settings(spark, SPREAD_OUT):
+        yield
 
 
 @pytest.fixture

@@ -1,7 +1,6 @@
 """Sketches against exact counts, and risk models against held-out outcomes."""
 
 import math
-import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -159,7 +158,6 @@ def test_lapses_match_brute_force_and_later_events_change_no_probability(spark,
         times[event["customer_id"]].append((event["event_time"] - SPLIT) / timedelta(days=1))
     scores = keyed_by(estimates.lapse_risk_model(spark, odd_tables), "customer_id")
     past = [event for event in FIRST_DELIVERIES if event["event_time"] < SPLIT]
-    random.Random(1).shuffle(past)
     without_future = keyed_by(model_lapses(frame(spark, past), SPLIT, out), "customer_id")
 
     assert scores.keys() == {key for key, days in times.items() if any(-60 <= d < 0 for d in days)}

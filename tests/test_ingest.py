@@ -34,7 +34,9 @@ def wrap(spark, out):
 
 def test_envelopes_match_a_plain_lookup(spark, odd_tables):
     customers = usable_customers()
-    known = {row["activity_id"]: row for row in odd_rows.ACTIVITY if row["customer_id"] in customers}
+    known = {
+        row["activity_id"]: row for row in odd_rows.ACTIVITY if row["customer_id"] in customers
+    }
     built = keyed_by(queries.build_envelopes_job(spark, odd_tables, NOW.isoformat()), "activity_id")
 
     assert built.keys() == known.keys()

@@ -1,6 +1,5 @@
 """Publishing, refreshing and loading insights, and the dashboard on top of them."""
 
-import uuid
 from pathlib import Path
 
 import pytest
@@ -11,17 +10,17 @@ from tariffloom.plans.insights import InsightTargets, load_daily_totals, read_da
 from tariffloom.plans.operations import ALERTS, SUMMARIES
 from tariffloom.queries.insights import DAILY_TOTALS_SQL, STACKED_INSIGHTS_SQL
 from tariffloom.schemas import HISTORY
-from tariffloom.sources.database import open_database
 from tariffloom.sources.lake import stream_history
 from tariffloom.streaming.insights import InsightRefresher
 from tests import odd_rows
 from tests.builders import arrive, at, delivery, forget_last_commit, frame, in_pieces
 from tests.compare import assert_matches_sql, rows_of, tuples_of
+from tests.sessions import new_database
 
 
 @pytest.fixture
 def targets(spark, out) -> InsightTargets:
-    return InsightTargets(f"{out}/snapshots", open_database(spark, f"serving_{uuid.uuid4().hex}"))
+    return InsightTargets(f"{out}/snapshots", new_database(spark))
 
 
 def fail(*_):

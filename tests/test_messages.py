@@ -72,7 +72,7 @@ def test_kafka_records_become_messages(spark):
     assert rows_of(from_kafka(spark.sql(record))) == [message(9, "é", partition=2, key="7")]
 
 
-def test_each_key_leaves_for_kafka_in_offset_order(spark, many_partitions):
+def test_each_key_leaves_for_kafka_in_offset_order(spark, spread_out):
     messages = [message(n, str(n), key=str(n % 5)) for n in reversed(range(50))]
     sent = rows_of(to_kafka(frame(spark, messages, MESSAGE)))
     for key in range(5):
@@ -81,8 +81,8 @@ def test_each_key_leaves_for_kafka_in_offset_order(spark, many_partitions):
 
 
 def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement():
-    topic = open_topic("kafka://one:9092,two:9092/billing")
-    assert topic == KafkaTopic("one:9092,two:9092", "billing")
+    topic = open_topic("kafka://one:9092,two:9092/billing?maxOffsetsPerTrigger=500")
+    assert topic == KafkaTopic("one:9092,two:9092", "billing", {"maxOffsetsPerTrigger": "500"})
     assert topic.read_options()["startingOffsets"] == "earliest"
     assert topic.write_options()["kafka.acks"] == "all"
     assert topic.write_options()["kafka.enable.idempotence"] == "true"

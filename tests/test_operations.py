@@ -38,13 +38,13 @@ def contents(state: TableSet, *tables) -> list:
 
 def folded(deliveries: list[dict]) -> dict[int, dict]:
     """The summaries that applying one event after the other gives."""
+    blank = dict.fromkeys(SUMMARIES.schema.names) | {"failed_payments": 0, "events_processed": 0}
     seen, summaries = set(), {}
     for event in deliveries:
         if event["event_id"] in seen:
             continue
         seen.add(event["event_id"])
-        blank = dict.fromkeys(SUMMARIES.schema.names) | {"failed_payments": 0, "events_processed": 0}
-        row = summaries.setdefault(event["customer_id"], blank)
+        row = summaries.setdefault(event["customer_id"], dict(blank))
         status, amount = event["payload"]["status"], event["payload"]["amount"]
         failed = event["event_type"] == "payment" and status == "failed"
         row["customer_id"] = event["customer_id"]
@@ -101,7 +101,7 @@ def test_any_two_overlapping_runs_equal_one_sequential_fold(spark, fields, split
     assert keyed_by(state.read(SUMMARIES), "customer_id") == folded(deliveries)
 
 
-def test_a_run_that_stops_after_writing_changes_nothing_and_can_be_repeated(spark, out, monkeypatch):
+def test_a_run_that_stops_before_its_commit_can_simply_be_repeated(spark, out, monkeypatch):
     def stop(*_):
         raise OSError("stopped")
 

@@ -8,17 +8,17 @@ from tariffloom.operators.messages import decode_events
 from tariffloom.operators.validation import accepted_messages, validate_events
 from tariffloom.queries import archive, billing, insights, segments
 from tariffloom.queries.data import DataFolder
+from tests.sessions import changed_settings
 
 
 @pytest.fixture
-def plan_of(capsys, settings):
-    settings({"spark.sql.maxMetadataStringLength": "2000"})
-
+def plan_of(spark, capsys):
     def explained(result) -> str:
         result.explain()
         return capsys.readouterr().out
 
-    return explained
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield explained
 
 
 def scanned(plan: str) -> set[str]:

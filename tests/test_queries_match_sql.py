@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tariffloom.queries import (
@@ -14,6 +16,7 @@ from tariffloom.queries import (
     segments,
 )
 from tests.compare import assert_matches_sql
+from tests.sessions import SPREAD_OUT, changed_settings
 
 STATEMENTS = {
     ingest.load_customer_master: ingest.CUSTOMER_DIMENSION_SQL,
@@ -85,16 +88,30 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(params=["sample_tables", "odd_tables", "empty_tables"])
-def tables(request) -> str:
-    if request.param == "odd_tables":
-        request.getfixturevalue("many_partitions")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=["sample_tables", "odd_tables", "empty_tables"])
+def tables(request, spark):
+    """The odd tables are spread out, so that their dominant customer spans several tasks."""
+    with changed_settings(spark, SPREAD_OUT if request.param == "odd_tables" else {}):
+        yield request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The selected comparisons, started side by side, because each leaves most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, tables), STATEMENTS[query], tables)
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {query: pool.submit(compare, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, tables, query):
-    assert_matches_sql(query(spark, tables), STATEMENTS[query], tables)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_new_activity_is_scored_as_its_sql_says_at_one_run_time(spark, tables):

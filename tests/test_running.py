@@ -12,6 +12,7 @@ from tariffloom.operators.running import running
 from tariffloom.schemas import LONG, TEXT, record
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of, tuples_of
+from tests.sessions import SPREAD_OUT, changed_settings
 
 ROW = record(key=LONG, time=LONG, id=LONG, value=LONG)
 HOT_KEY = 5
@@ -61,8 +62,9 @@ def largest_share(rows) -> float:
 
 
 @pytest.fixture(autouse=True)
-def spread(many_partitions, settings):
-    settings({"spark.sql.shuffle.partitions": str(PARTITIONS)})
+def many_partitions(spark):
+    with changed_settings(spark, SPREAD_OUT | {"spark.sql.shuffle.partitions": str(PARTITIONS)}):
+        yield
 
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "over everything"])

@@ -1,6 +1,5 @@
 """Maintained tables, SQL databases and the archive."""
 
-import uuid
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,13 +10,14 @@ from tariffloom.plans import operations
 from tariffloom.plans.archive import compact_archive
 from tariffloom.plans.operations import ALERTS, SUMMARIES
 from tariffloom.schemas import DOUBLE, FLAG, INSTANT, LONG, MONEY, TEXT, record
-from tariffloom.sources.database import CatalogDatabase, open_database
+from tariffloom.sources.database import CatalogDatabase
 from tariffloom.sources.lake import read_history, write_json_archive
 from tariffloom.sources.state import PARTS_PER_TIER, Table, TableSet
 from tariffloom.sources.tables import key_ranges
 from tests import odd_rows
 from tests.builders import as_json, at, delivery, envelope, event_id, frame
 from tests.compare import keyed_by, rows_of, tuples_of
+from tests.sessions import new_database
 
 PAIR = record(name=TEXT, amount=LONG)
 LATEST, LOG = Table("latest", PAIR, key=("name",)), Table("log", PAIR)
@@ -73,10 +73,7 @@ def test_key_ranges_cover_their_rows_and_little_else(spark, groups):
 
 @pytest.fixture(params=["catalog", "jdbc"])
 def database(request, spark):
-    """Derby runs inside the test's own process and stands in for an external database."""
-    name = f"serving_{uuid.uuid4().hex}"
-    is_jdbc = request.param == "jdbc"
-    return open_database(spark, f"jdbc:derby:memory:{name};create=true" if is_jdbc else name)
+    return new_database(spark, request.param)
 
 
 def test_every_type_survives_a_database(spark, database):
@@ -150,6 +147,18 @@ def test_compaction_keeps_every_value_and_can_be_repeated(spark, out):
     assert sorted(folders) == sorted(days)
 
 
+def test_recent_days_are_compacted_alone_only_if_the_folders_follow_event_time(spark, out):
+    history = frame(spark, [delivery(seq, time=at(days=seq - 1)) for seq in range(3)])
+    for filed_by in ("event_time", "archived_at"):
+        write_json_archive(history, f"{out}/{filed_by}", filed_by)
+
+    with pytest.raises(ValueError, match="compacted whole"):
+        compact_archive(spark, f"{out}/archived_at", f"{out}/parquet", at().date())
+    compact_archive(spark, f"{out}/event_time", f"{out}/parquet", at().date())
+    assert tuples_of(read_history(spark, f"{out}/parquet"), "seq") == [(1,), (2,)]
+    assert tuples_of(read_history(spark, f"{out}/parquet", after=at()), "seq") == [(2,)]
+
+
 @pytest.mark.parametrize("filed_by", ["event_time", "archived_at"])
 def test_a_cutoff_finds_later_events_however_the_archive_is_filed(spark, out, filed_by):
     history = [

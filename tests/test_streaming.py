@@ -6,7 +6,6 @@ is made to look as if it had crashed after its writes, so that the next one gets
 
 import json
 import time
-import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -20,8 +19,7 @@ from tariffloom.operators.deliveries import thinned
 from tariffloom.plans.operations import ALERTS, LEDGER, SUMMARIES
 from tariffloom.queries.data import DataFolder
 from tariffloom.queries.ingest import UNREADABLE_MESSAGES_SQL
-from tariffloom.sources.database import open_database
-from tariffloom.sources.lake import DAY_FOLDERS, archive_lines, read_json_archive, stream_history
+from tariffloom.sources.lake import archive_index, archive_lines, stream_history
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import stream_requests
 from tariffloom.sources.topic import FileTopic
@@ -36,6 +34,7 @@ from tariffloom.streaming.segments import LIVE_SCORES, score_live
 from tests import odd_rows
 from tests.builders import arrive, as_json, at, delivery, forget_last_commit, in_pieces, request
 from tests.compare import assert_matches_sql, keyed_by, rows_of, tuples_of
+from tests.sessions import new_database
 
 ARRIVALS = {
     "history": (odd_rows.HISTORY, schemas.HISTORY),
@@ -54,11 +53,6 @@ def run_with_crashes(out: str, source: str, run, pieces: int = 3) -> None:
         run(f"{out}/{source}")
 
 
-def new_database(spark, kind: str = "catalog"):
-    name = f"serving_{uuid.uuid4().hex}"
-    return open_database(spark, f"jdbc:derby:memory:{name};create=true" if kind == "jdbc" else name)
-
-
 def test_the_archive_holds_each_message_once_and_whole(spark, odd_tables, out):
     archive, quarantine = f"{out}/archive", f"{out}/unreadable"
 
@@ -67,8 +61,7 @@ def test_the_archive_holds_each_message_once_and_whole(spark, odd_tables, out):
         await_all(*archive_events(spark, topic, archive, quarantine, f"{out}/checkpoint", 4))
 
     run_with_crashes(out, "topic", run)
-    columns = (*schemas.POSITION.names, *schemas.HEADER.names, *DAY_FOLDERS.names)
-    archived = read_json_archive(spark, archive).select(*columns)
+    archived = archive_index(spark, archive)
     assert_matches_sql(archived, queries.archive.ARCHIVED_MESSAGES_SQL, odd_tables)
     assert_matches_sql(spark.read.parquet(quarantine), UNREADABLE_MESSAGES_SQL, odd_tables)
     assert max(file.read_text().count("\n") for file in Path(archive).rglob("*.txt")) == 4

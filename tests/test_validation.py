@@ -103,7 +103,8 @@ def test_a_published_message_is_canonical_and_keeps_its_objects_whole(spark):
 
 
 def test_missing_keys_are_named_only_for_customer_objects(spark):
-    partial = as_json(EVENT, event_id="bad", customer={"internet_service": None, "Tenure_Months": 1})
+    customer = {"internet_service": None, "Tenure_Months": 1}
+    partial = as_json(EVENT, event_id="bad", customer=customer)
     others = (VALID, as_json(EVENT, customer=[]), as_json(EVENT, customer=None), partial[:-1], None)
     missing = ["contract_type", "payment_method", "tenure_months"]
     assert tuples_of(missing_customer_fields(requests(spark, partial, *others))) == [
