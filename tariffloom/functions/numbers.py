@@ -39,4 +39,4 @@ def plain_decimal(value: Column) -> Column:
     padded = F.concat(F.repeat(F.lit("0"), -exponent), digits, F.repeat(F.lit("0"), exponent))
     point = F.greatest(exponent, F.lit(0)) + 2
     unsigned = F.regexp_replace(F.overlay(padded, F.lit("."), point, 0), r"(?<=\d)0+$", "")
-    return F.concat(F.when(value < 0, "-").otherwise(""), unsigned)
+    return F.concat(F.when(value.cast("string").startswith("-"), "-").otherwise(""), unsigned)

@@ -28,6 +28,11 @@ def billing_alerts(events: DataFrame) -> DataFrame:
     )
 
 
+def absent_alerts(events: DataFrame, existing: DataFrame) -> DataFrame:
+    """The alerts for ``events`` that do not exist yet. Existing ones keep their resolved flag."""
+    return billing_alerts(events).join(existing, "event_id", "left_anti")
+
+
 def open_alerts(alerts: DataFrame) -> DataFrame:
     """The alerts that nobody has resolved."""
     return alerts.where(~F.col("resolved"))

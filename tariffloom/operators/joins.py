@@ -1,6 +1,7 @@
 """Joins that stay even when one key dominates, and lookups that leave a large table in place."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 ROWS_PER_LANE = 5_000
 MAX_LANES = 250_000
 
-# Both broadcasts hold 64-bit hashes instead of keys, so a row bound is also a byte bound.
+# The most rows that the two broadcasts can have. Each row is two 64-bit numbers, never a key.
 MAX_SALTED_KEYS = 100_000
-MAX_LOOKUP_KEYS = 2_000_000
+FILTER_WORDS = 2**21
+
+# Where in a key's hash the numbers of its four bits start. The low bits choose the word.
+_FILTER_BIT_OFFSETS = (32, 40, 48, 56)
 
 
 def salted_join(
@@ -51,14 +55,21 @@ def salted_join(
 
 
 def narrowed_to(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_LOOKUP_KEYS
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
 ) -> DataFrame:
     """Drop rows of ``table`` whose keys are not in ``wanted``, without shuffling ``table``.
 
-    This is a pre-filter for an exact join: it keeps every match and may keep other rows. The
-    wanted rows are counted first. Too many to broadcast, and ``table`` comes back whole.
+    This is a pre-filter for an exact join: it keeps every match and may keep other rows. What is
+    broadcast is a Bloom filter of at most ``words`` rows, however many keys are wanted. More keys
+    only let more other rows through: about 1% at ten million keys and a third at fifty million.
     """
-    if wanted.count() > max_keys:
-        return table
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(words))
+    one = F.lit(1).cast("long")
+    numbers = (F.shiftright(hashed, offset).bitwiseAND(63) for offset in _FILTER_BIT_OFFSETS)
+    bits = (F.call_function("shiftleft", one, number.cast("int")) for number in numbers)
+    mask = reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return table.join(F.broadcast(bloom), may_match, "left_semi")

@@ -1,7 +1,5 @@
 """Between typed events and the JSON messages that carry them."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -10,6 +8,7 @@ from tariffloom.functions.identifiers import topic_partition
 from tariffloom.functions.instants import JSON_INSTANTS, parse_instant
 from tariffloom.functions.json_values import evaluated_once, merged_objects, typed, with_document
 from tariffloom.schemas import ENVELOPE, HEADER, MESSAGE, TEXT, record
+from tariffloom.session import built_once
 
 TOPIC_PARTITIONS = 3
 
@@ -41,9 +40,9 @@ def with_envelope(rows: DataFrame, text: str, **other_fields: DataType) -> DataF
     )
 
 
-@cache
+@built_once
 def _envelope_columns(schema: StructType) -> tuple[Column, Column, list[Column]]:
-    """Building these takes thousands of calls into the JVM, too many for every micro-batch."""
+    """A ``document``'s typed header, whether it is readable, and its fields if it is."""
     fields = {field.name: typed(F.col("document")[field.name], field.dataType) for field in schema}
     fields["event_time"] = parse_instant(fields["event_time"])
     header = F.struct(*(fields[name].alias(name) for name in HEADER.names))

@@ -9,10 +9,11 @@ from tariffloom.functions.json_values import ANY_OBJECT, json_type
 from tariffloom.functions.labels import first_name_where, names_where
 from tariffloom.functions.numbers import total
 from tariffloom.operators.deliveries import first_deliveries
-from tariffloom.operators.joins import salted_join
+from tariffloom.operators.joins import narrowed_to, salted_join
 from tariffloom.operators.messages import decode_headers, readable_events, with_envelope
 from tariffloom.operators.running import max_before, running
 from tariffloom.schemas import CUSTOMER, ENVELOPE, PAYLOAD, PAYLOAD_FIELDS_BY_TYPE, POSITION
+from tariffloom.session import materialize
 
 
 def replay_impact(history: DataFrame) -> DataFrame:
@@ -50,13 +51,14 @@ def event_id_conflicts(history: DataFrame) -> DataFrame:
     A narrow pass finds the few ids sent more than once; only their contents are compared.
     """
     content = [name for name in ENVELOPE.names if name != "event_id"]
-    resent = (
+    resent = materialize(
         history.groupBy("event_id")
         .agg(F.count("*").alias("deliveries"), F.min("seq").alias("first_seq"))
         .where(F.col("deliveries") > 1)
     )
+    candidates = narrowed_to(history, resent, ["event_id"])
     versions = (
-        salted_join(history, resent, "event_id", spread_by="seq", how="inner")
+        salted_join(candidates, resent, "event_id", spread_by="seq", how="inner")
         .groupBy(*resent.columns, *content)
         .agg(F.min("seq").alias("seq"))
     )
@@ -95,7 +97,7 @@ def delivery_reconciliation(
     messages: DataFrame, history: DataFrame, ledger: DataFrame
 ) -> DataFrame:
     """The topic's events that have not reached the archive, the ledger or both."""
-    published = (
+    published = materialize(
         readable_events(decode_headers(messages))
         .groupBy("event_id")
         .agg(
@@ -103,6 +105,7 @@ def delivery_reconciliation(
             F.count_distinct(*POSITION.names).alias("messages"),
         )
     )
+    history, ledger = (narrowed_to(table, published, ["event_id"]) for table in (history, ledger))
     archived = history.groupBy("event_id").agg(F.count("*").alias("archived_rows"))
     applied = ledger.select("event_id", F.lit(True).alias("in_ledger"))
     unarchived, unapplied = F.col("archived_rows") == 0, ~F.col("in_ledger")

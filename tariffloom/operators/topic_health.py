@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.functions.numbers import total
+from tariffloom.operators.joins import narrowed_to
 from tariffloom.operators.messages import decode_headers
+from tariffloom.session import materialize
 
 
 def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -13,7 +15,7 @@ def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     A message is pending if it is readable and its id is not in the ledger. Messages are reduced
     to one row per id and partition first, so an endlessly replayed id does not skew the join.
     """
-    ids = (
+    ids = materialize(
         decode_headers(messages)
         .groupBy("event_id", "msg_partition", "readable")
         .agg(
@@ -25,7 +27,7 @@ def consumer_lag(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     is_pending = F.col("readable") & F.col("processed_at").isNull()
     return (
-        ids.join(ledger, "event_id", "left")
+        ids.join(narrowed_to(ledger, ids, ["event_id"]), "event_id", "left")
         .groupBy("msg_partition")
         .agg(
             F.sum("messages").alias("messages"),

@@ -1,7 +1,5 @@
 """The quality gate for incoming requests. It works on tables and on streams alike."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +16,7 @@ from tariffloom.functions.json_values import (
 from tariffloom.functions.labels import names_where
 from tariffloom.operators.messages import TOPIC_PARTITIONS, WIRE_FIELDS, json_object, keyed_messages
 from tariffloom.schemas import CUSTOMER, ENVELOPE, EVENT_TYPES, REQUEST, TEXT, record
+from tariffloom.session import built_once
 
 # What a request can be refused for: its body as a whole, or any of the envelope fields.
 ERRORS = ("body", *ENVELOPE.names)
@@ -26,7 +25,7 @@ ERRORS = ("body", *ENVELOPE.names)
 _BODY = record(**WIRE_FIELDS | {"customer": ANY_VALUE, "payload": ANY_VALUE})
 
 
-@cache
+@built_once
 def _normalized_event() -> Column:
     """The body's six envelope fields in canonical form, each null if it breaks its rule."""
     body = F.col("document")

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tariffloom.functions.instants import run_time
 from tariffloom.operators.customers import customer_dimension, unusable_sheet_rows
@@ -21,7 +22,7 @@ from tariffloom.operators.messages import (
 )
 from tariffloom.operators.validation import accepted_messages, refused_requests, validate_events
 from tariffloom.session import cached, materialize
-from tariffloom.sources.tables import append_absent, write_snapshot
+from tariffloom.sources.tables import append_absent, read_parquet, write_snapshot
 from tariffloom.sources.topic import Topic
 
 
@@ -49,18 +50,22 @@ def wrap_activity(
     return activity.sparkSession.read.json(target, envelopes.schema)
 
 
-def sort_requests(requests: DataFrame, accepted: str, refused: str) -> DataFrame:
-    """Write valid and invalid requests apart, each with its ``errors``; return both as written."""
-    with cached(validate_events(requests).drop("event")) as validated:
-        passed = write_snapshot(validated.where("accepted"), accepted)
-        return passed.unionByName(write_snapshot(validated.where("NOT accepted"), refused))
+def sort_requests(requests: DataFrame, target: str) -> DataFrame:
+    """Write the requests with their ``errors`` in one pass, and return them as written.
+
+    Valid ones go to the folder ``accepted=true`` under ``target``, others to ``accepted=false``.
+    """
+    validated = validate_events(requests).drop("event")
+    validated.write.mode("overwrite").partitionBy("accepted").parquet(target)
+    return read_parquet(requests.sparkSession, target, validated.schema)
 
 
 def ingest_requests(
     requests: DataFrame, topic: Topic, quarantine: str, partitions: int = TOPIC_PARTITIONS
 ) -> None:
     """Publish the valid requests as normalised messages and quarantine the others."""
-    with cached(validate_events(requests)) as validated:
+    refused_body = F.when(~F.col("accepted"), F.col("body"))
+    with cached(validate_events(requests).withColumn("body", refused_body)) as validated:
         append_absent(refused_requests(validated), quarantine, ["request_id"])
         topic.publish(accepted_messages(validated, partitions))
 

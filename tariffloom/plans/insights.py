@@ -1,5 +1,6 @@
 """Publishing the three insights, and keeping daily totals load by load."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -25,6 +26,7 @@ _INSIGHTS = {
     USAGE: insights.usage_by_service,
 }
 _LOADED_DATES = Table("loaded_dates", insights.DAILY_TOTALS)
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,7 @@ class InsightTargets:
             self.serving.publish_table(write_snapshot(_INSIGHTS[table](totals), path), table.name)
 
         concurrently(self.serving.spark, [partial(publish_one, table) for table in _INSIGHTS])
+        _log.info("Published the insights to %s and to the serving tables.", self.snapshots)
 
     def served(self) -> DataFrame:
         """What the three serving tables hold, stacked."""

@@ -4,7 +4,6 @@ The live consumer and the backfills here work on the same :class:`TableSet`. The
 which events have been applied, so any of them can be repeated without counting twice.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,9 @@ from pyspark.sql import DataFrame
 from tariffloom import schemas
 from tariffloom.functions.events import is_failed_payment
 from tariffloom.functions.instants import run_time
-from tariffloom.operators.alerts import billing_alerts, open_alerts, recovered_alerts
+from tariffloom.operators.alerts import absent_alerts, open_alerts, recovered_alerts
 from tariffloom.operators.deliveries import (
     ARCHIVE_ORDER,
-    failed_payments,
     first_deliveries,
     ledger_entries,
     unprocessed_events,
@@ -39,20 +37,6 @@ RESOLUTIONS = Table(
 NEW_EVENTS = Table("new_events", schemas.HISTORY)
 
 
-def changed_summaries(
-    state: TableSet, events: DataFrame, order_by: Sequence[str] = ARCHIVE_ORDER
-) -> DataFrame:
-    """The summaries that new ``events`` change, as they are afterwards."""
-    fresh = customer_operations(events, order_by)
-    return continued_operations(state.lookup(SUMMARIES, events), fresh)
-
-
-def absent_alerts(state: TableSet, events: DataFrame) -> DataFrame:
-    """The alerts for ``events`` that do not exist yet. Existing ones keep their resolved flag."""
-    existing = state.lookup(ALERTS, failed_payments(events))
-    return billing_alerts(events).join(existing, "event_id", "left_anti")
-
-
 def catch_up(state: TableSet, history: DataFrame, now: str | datetime | None = None) -> None:
     """Apply the archived events that the ledger lacks to summaries, alerts and ledger at once."""
     deliveries = operational_fields(history, *ARCHIVE_ORDER)
@@ -60,8 +44,8 @@ def catch_up(state: TableSet, history: DataFrame, now: str | datetime | None = N
     state.commit(
         {
             LEDGER: ledger_entries(events, run_time(now)),
-            SUMMARIES: changed_summaries(state, events),
-            ALERTS: absent_alerts(state, events),
+            SUMMARIES: continued_operations(state.read(SUMMARIES), customer_operations(events)),
+            ALERTS: absent_alerts(events, state.read(ALERTS)),
         }
     )
 
@@ -83,8 +67,8 @@ def rebuild_summaries(state: TableSet, history: DataFrame) -> None:
 def backfill_alerts(state: TableSet, history: DataFrame) -> None:
     """Raise the alerts that archived failed payments lack, whatever the ledger says."""
     deliveries = operational_fields(history, *ARCHIVE_ORDER)
-    failures = materialize(first_deliveries(deliveries, where=is_failed_payment()))
-    state.commit({ALERTS: absent_alerts(state, failures)})
+    failures = first_deliveries(deliveries, where=is_failed_payment())
+    state.commit({ALERTS: absent_alerts(failures, state.read(ALERTS))})
 
 
 def resolve_alerts(state: TableSet, history: DataFrame) -> None:

@@ -42,8 +42,8 @@ def build_envelopes_job(
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every request against the envelope rules and name all its failing fields."""
-    requests, out = DataFolder(spark, data_dir).requests(), run_folder(spark, "validation")
-    checked = ingest.sort_requests(requests, f"{out}/accepted", f"{out}/refused")
+    requests = DataFolder(spark, data_dir).requests()
+    checked = ingest.sort_requests(requests, run_folder(spark, "validation"))
     return checked.select("request_id", "accepted", "errors")
 
 

@@ -5,10 +5,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache, wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,6 +80,20 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [action.result() for action in running]
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the columns that ``build`` returns, for as long as the Spark context lives.
+
+    A large expression takes thousands of calls into the JVM, too many for every micro-batch.
+    """
+    by_context = WeakKeyDictionary()
+
+    @wraps(build)
+    def recall(*arguments):
+        return by_context.setdefault(SparkContext.getOrCreate(), cache(build))(*arguments)
+
+    return recall
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A handful of rows, such as model parameters, as a DataFrame that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """The files that Spark would read at or under ``path``. Folders are listed only on demand."""
     system, location = _locate(spark, path)

@@ -12,6 +12,7 @@ write costs what the change costs rather than what the table holds.
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
@@ -33,6 +34,7 @@ from tariffloom.sources import files
 PARTS_PER_TIER = 8
 
 _VERSION = "_version"
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -119,6 +121,7 @@ class TableSet:
         listing = {"parts": self._parts | dict(written), "marks": {**self.marks, **(marks or {})}}
         files.create_file(self.spark, self._listing_path(version), json.dumps(listing).encode())
         self.version, self._parts, self.marks = version, listing["parts"], listing["marks"]
+        _log.info("Committed version %d of %s, changing %s.", version, self.root, names)
 
     def _write(self, table: Table, rows: DataFrame, version: int, replace: bool) -> list[_Part]:
         """Write one new part and return the table's list of parts with it."""

@@ -1,7 +1,8 @@
 """Parquet tables and snapshots, and the customer sheet."""
 
+import math
 from collections.abc import Sequence
-from itertools import islice
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ SHEET_HEADINGS = {
 }
 
 _MAX_RANGES = 64
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_parquet(
@@ -49,14 +51,15 @@ def stream_files(
 
 
 def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the ``rows`` read from ``path`` out to all cores, if it holds fewer files than that.
+    """Deal the ``rows`` read from ``path`` out to all cores, unless its files keep them all busy.
 
-    Reading or writing JSON costs far more than moving rows, and one task often reads a whole file.
+    Reading or writing JSON costs far more than moving rows, and one task reads a whole row group.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    few = len(list(islice(files.data_files(spark, path), cores))) < cores
-    return rows.repartition(cores) if few else rows
+    sizes = (files.size(spark, file) for file in files.data_files(spark, path))
+    row_groups = accumulate(math.ceil(size / _ROW_GROUP_BYTES) for size in sizes)
+    return rows if any(found >= cores for found in row_groups) else rows.repartition(cores)
 
 
 def read_requests(spark: SparkSession, path: str) -> DataFrame:

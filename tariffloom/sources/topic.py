@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -71,6 +72,7 @@ class KafkaTopic:
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    redelivers: ClassVar[bool] = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""

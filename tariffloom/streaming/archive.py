@@ -17,6 +17,8 @@ from tariffloom.streaming.runner import for_each_batch, start
 RECORDS_PER_FILE = 500_000
 RAW_MESSAGE = record(MESSAGE, HEADER)
 
+_OFFSETS_PER_RUN = 50_000
+
 
 def archive_events(
     spark: SparkSession,
@@ -30,21 +32,15 @@ def archive_events(
     """Append readable messages to UTC event-day folders, and the others to ``quarantine``.
 
     Re-sent events are kept: the archive records what was delivered. Spark's file sink makes each
-    batch visible once and as a whole. A day's messages are shuffled in runs of offsets, so a
-    quiet day gets one file per batch while the current day is written by many tasks.
+    batch visible once and as a whole.
     """
     if records_per_file < 1:
         raise ValueError("A file must hold at least one record.")
-    run = F.floor(F.col("msg_offset") / records_per_file)
-    lines = (
-        decode_headers(topic.stream_distinct(spark))
-        .where("readable")
-        .withColumns(day_parts("event_time") | {"value": archived_message(), "run": run})
-        .repartition(*DAY_FOLDERS.names, "run")
-        .select("value", *DAY_FOLDERS.names)
-    )
+    readable = decode_headers(topic.stream_distinct(spark)).where("readable")
     to_archive = (
-        lines.writeStream.format("text")
+        _gathered_by_day(readable.withColumns(day_parts("event_time")), topic)
+        .select(archived_message().alias("value"), *DAY_FOLDERS.names)
+        .writeStream.format("text")
         .partitionBy(*DAY_FOLDERS.names)
         .options(path=archive, maxRecordsPerFile=records_per_file)
     )
@@ -61,6 +57,18 @@ def archive_events(
     ]
 
 
+def _gathered_by_day(messages: DataFrame, topic: Topic) -> DataFrame:
+    """Give a quiet day few files per batch, and still share a busy day among many tasks.
+
+    Adaptive execution does that by size. It is off in a stream that keeps state to drop
+    redeliveries, so there a day is cut into runs of offsets instead.
+    """
+    if not topic.redelivers:
+        return messages.hint("rebalance", *DAY_FOLDERS.names)
+    run = F.floor(F.col("msg_offset") / _OFFSETS_PER_RUN)
+    return messages.repartition(*DAY_FOLDERS.names, "msg_partition", run)
+
+
 def sink_raw_events(
     messages: DataFrame,
     database: Database,

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.functions.instants import run_time
-from tariffloom.operators.deliveries import ledger_entries, unprocessed_events
+from tariffloom.operators.alerts import absent_alerts
+from tariffloom.operators.deliveries import failed_payments, ledger_entries, unprocessed_events
 from tariffloom.operators.messages import (
     ARRIVAL_ORDER,
     readable_events,
@@ -12,15 +13,12 @@ from tariffloom.operators.messages import (
     with_envelope,
     without_readable_text,
 )
-from tariffloom.operators.operations import OPERATIONAL_PAYLOAD
-from tariffloom.plans.operations import (
-    ALERTS,
-    LEDGER,
-    SUMMARIES,
-    absent_alerts,
-    changed_summaries,
-    serve_operations,
+from tariffloom.operators.operations import (
+    OPERATIONAL_PAYLOAD,
+    continued_operations,
+    customer_operations,
 )
+from tariffloom.plans.operations import ALERTS, LEDGER, SUMMARIES, serve_operations
 from tariffloom.schemas import MESSAGE, record
 from tariffloom.session import materialize
 from tariffloom.sources.database import Database
@@ -54,10 +52,11 @@ def run_operations(
         changes = {
             QUARANTINE: unreadable_messages(decoded).distinct(),
             LEDGER: ledger_entries(events, run_time(None)),
-            ALERTS: absent_alerts(state, events),
+            ALERTS: absent_alerts(events, state.lookup(ALERTS, failed_payments(events))),
         }
         if not alerts_only:
-            changes[SUMMARIES] = changed_summaries(state, events, ARRIVAL_ORDER)
+            fresh = customer_operations(events, ARRIVAL_ORDER)
+            changes[SUMMARIES] = continued_operations(state.lookup(SUMMARIES, events), fresh)
         state.commit(changes)
         if serving is not None:
             serve_operations(state, serving)

@@ -9,6 +9,15 @@ from tariffloom import queries
 from tariffloom.cli import main
 from tests.compare import assert_matches_sql, rows_of, run_sql
 
+TABLES = {
+    "activity": "raw_activity",
+    "history": "event_history",
+    "model": "segment_centres",
+    "requests": "ingest_requests",
+    "sheet": "subscriber_master",
+    "topic": "topic_messages",
+}
+
 
 def run(command: str, **options) -> None:
     flags = (f"--{name.replace('_', '-')}={value}" for name, value in options.items())
@@ -18,10 +27,12 @@ def run(command: str, **options) -> None:
 def test_separate_jobs_lead_from_requests_to_the_dashboard(spark, odd_tables, out):
     topic, archive, model = (f"{out}/{name}" for name in ("topic", "archive", "model"))
     requests, database = f"{odd_tables}/ingest_requests.parquet", f"serving_{uuid.uuid4().hex}"
-    served = {"history": archive, "database": database}
+    served = {"history": f"{out}/compacted", "database": database}
 
     run("ingest", requests=requests, topic=topic, quarantine=f"{out}/refused")
     run("archive", topic=topic, target=archive, quarantine=f"{out}/bad", checkpoint=f"{out}/saved")
+    run("sink-raw", topic=topic, database=database, table="raw", checkpoint=f"{out}/raw")
+    run("compact", history=archive, target=served["history"], first_day="2025-01-01")
     run("consume", topic=topic, state=f"{out}/state", database=database)
     run("catch-up", state=f"{out}/state", **served)
     run("insights", target=f"{out}/insights", **served)
@@ -38,10 +49,48 @@ def test_separate_jobs_lead_from_requests_to_the_dashboard(spark, odd_tables, ou
             "notices": [],
         }
     ]
+    assert spark.table(f"{database}.raw").count() == expected["archived"]
     assert spark.read.parquet(f"{out}/panels/payments").first().payments == expected["payments"]
     assert spark.read.parquet(f"{out}/panels/latest_segments").count() == 10
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "load-customers --sheet={sheet} --target={target} --quarantine={other}",
+        "build-envelopes --activity={activity} --sheet={sheet} --target={target}"
+        " --quarantine={other}",
+        "ingest-stream --requests={requests} --topic={target} --quarantine={other}/refused"
+        " --checkpoint={other}/saved --files-per-batch=1",
+        "watch-ingest --requests={requests} --target={target}",
+        "dedup --topic={topic} --target={target}",
+        "dedup-recent --history={history} --target={target} --hours=2",
+        "resolve-alerts --history={history} --state={target}",
+        "replay --history={history} --topic={target} --partitions=12",
+        "refresh-insights --history={history} --target={target} --database=refreshed"
+        " --checkpoint={other} --until-caught-up",
+        "daily-totals --history={history} --target={target}",
+        "watch-alert-levels --history={history} --target={target}",
+        "watch-payment-failures --history={history} --target={target}",
+        "watch-sessions --history={history} --target={target}",
+        "watch-calls --history={history} --target={target}",
+        "choose-segments --history={history} --model={target} --most=3",
+        "refine --history={history} --model={model} --target={target}",
+        "score-live --topic={topic} --model={model} --target={target}",
+        "adapt --topic={topic} --model={model} --target={target}",
+        "payment-risk --history={history} --as-of=2026-08-01T00:00Z --target={target}",
+        "lapse-risk --history={history} --as-of=2026-08-01T00:00Z --target={target}",
+        "platform --requests={requests} --target={target} --database=whole_platform",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_command_writes_its_target(spark, odd_tables, out, line):
+    places = {short: f"{odd_tables}/{name}.parquet" for short, name in TABLES.items()}
+    places |= {"target": f"{out}/target", "other": f"{out}/other"}
+    main([word.format(**places) for word in line.split()])
+    assert any(Path(places["target"]).rglob("part-*"))
+
+
 def test_a_query_is_run_by_name(spark, odd_tables, out):
     run("query", name="payment_report", data=odd_tables, target=f"{out}/report")
     report = spark.read.parquet(f"{out}/report")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tariffloom.operators import running as measures
-from tariffloom.operators.joins import narrowed_to, salted_join
+from tariffloom.operators.joins import FILTER_WORDS, narrowed_to, salted_join
 from tariffloom.operators.running import running
 from tariffloom.schemas import LONG, TEXT, record
 from tests.builders import frame
@@ -108,7 +108,12 @@ def test_a_salted_join_refuses_kinds_that_would_repeat_dimension_rows(spark):
         salted_join(rows, rows, "key", "id", "full")
 
 
-def test_a_lookup_broadcasts_only_below_its_bound_and_never_loses_a_match(spark):
-    table, wanted = spark.range(100), spark.range(95, 105)
-    assert tuples_of(narrowed_to(table, wanted, ["id"])) == tuples_of(spark.range(95, 100))
-    assert narrowed_to(table, wanted, ["id"], max_keys=9) is table
+@pytest.mark.parametrize(
+    ("words", "most_others"), [(FILTER_WORDS, 0), (200, 400), (1, 20_000)], ids=str
+)
+def test_a_pre_filter_of_any_size_keeps_every_match(spark, words, most_others):
+    table = spark.range(21_000).selectExpr("nullif(id, 0) AS key")
+    is_wanted = F.coalesce(F.col("key") < 1000, F.lit(True))
+    kept = narrowed_to(table, table.where(is_wanted), ["key"], words)
+    assert kept.where(is_wanted).count() == 1000
+    assert kept.where(~is_wanted).count() <= most_others

@@ -13,7 +13,7 @@ from tariffloom.schemas import DOUBLE, FLAG, INSTANT, LONG, MONEY, TEXT, record
 from tariffloom.sources.database import CatalogDatabase
 from tariffloom.sources.lake import read_history, write_json_archive
 from tariffloom.sources.state import PARTS_PER_TIER, Table, TableSet
-from tariffloom.sources.tables import key_ranges
+from tariffloom.sources.tables import key_ranges, spread_over_cores
 from tests import odd_rows
 from tests.builders import as_json, at, delivery, envelope, event_id, frame
 from tests.compare import keyed_by, rows_of, tuples_of
@@ -71,6 +71,14 @@ def test_key_ranges_cover_their_rows_and_little_else(spark, groups):
     assert tuples_of(table.where(key_ranges(recent, ["id", "group"]))) == tuples_of(recent)
 
 
+def test_only_a_table_of_few_small_files_is_spread_over_the_cores(spark, out):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(100, numPartitions=1)
+    rows.write.parquet(f"{out}/one")
+    rows.repartition(cores).write.parquet(f"{out}/many")
+    assert spread_over_cores(rows, f"{out}/one").rdd.getNumPartitions() == cores
+    assert spread_over_cores(rows, f"{out}/many") is rows
+
+
 @pytest.fixture(params=["catalog", "jdbc"])
 def database(request, spark):
     return new_database(spark, request.param)
