@@ -63,8 +63,8 @@ def monthly_feature_snapshots(history: DataFrame) -> DataFrame:
     next active one.
     """
     monthly = materialize(summed_by_customer(history, utc_month("archived_at").alias("since")))
-    calendar = sorted(row.since for row in monthly.select("since").distinct().collect())
-    months = F.array(*map(F.lit, calendar)).cast("array<date>")
+    calendar = monthly.select(F.col("since").cast("string")).distinct().collect()
+    months = F.lit(sorted(row.since for row in calendar)).cast("array<date>")
 
     in_order = Window.partitionBy("customer_id").orderBy("since")
     cumulative = monthly.withColumns(

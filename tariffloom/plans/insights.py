@@ -80,8 +80,9 @@ def load_daily_totals(
     end = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest)
 
     with cached(insights.daily_totals(history.where(arrived <= F.lit(end)))) as added:
-        dates = [row.event_date for row in added.select("event_date").distinct().collect()]
-        stored = read_daily_totals(spark, target).where(F.col("event_date").isin(dates))
+        day = F.unix_date("event_date")
+        touched = [number for (number,) in added.select(day).distinct().collect()]
+        stored = read_daily_totals(spark, target).where(day.isin(touched))
         corrected = insights.added_daily_totals(stored, added)
         marks = {"loaded_through": end.isoformat(), "finished": False}
         progress.commit({_LOADED_DATES: corrected}, marks, replace=True)

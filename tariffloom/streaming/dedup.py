@@ -74,10 +74,14 @@ def stream_dedup_within(
     Ids are forgotten after that, so state follows the rate of the stream and not its age. The
     watermark is on arrival time, which only moves forward, so no event is dropped for being old.
     """
+    # The first watermark is the epoch, and would drop rows stamped by a clock that was never set.
+    arrived = F.greatest("archived_at", F.timestamp_seconds(F.lit(1)))
     passed = (
         thinned(history, ["event_id"])
-        .withWatermark("archived_at", f"{micros(horizon)} microseconds")
+        .withColumn("arrived", arrived)
+        .withWatermark("arrived", f"{micros(horizon)} microseconds")
         .dropDuplicatesWithinWatermark(["event_id"])
+        .drop("arrived")
     )
     writer = passed.writeStream.format("parquet").option("path", target)
     return start(history.sparkSession, writer, f"{target}/_checkpoint", interval)
