@@ -220,6 +220,12 @@ def compact(spark, history, target, first_day=None):
     compaction.compact_archive(spark, history, target, first_day)
 
 
+@_command
+def remove_replays(spark, history, target):
+    """Copy the archive without replays, so that reports need not each remove them."""
+    compaction.remove_replays(read_history(spark, history), target)
+
+
 @_command
 def insights(spark, history, target, database):
     """Replace event volume, payment failure rate and usage by service."""
@@ -334,9 +340,9 @@ def dashboard(spark, database, target):
 
 
 @_command
-def platform(spark, requests, target, database, files_per_batch=None, interval=None):
+def platform(spark, requests, target, database, topic=None, files_per_batch=None, interval=None):
     """Run every stage, from raw requests to published insights, under one folder."""
-    stages = Platform(target, _database(spark, database))
+    stages = Platform(target, _database(spark, database), topic)
     stages.run(tables.stream_requests(spark, requests, files_per_batch), interval)
     stages.overview().show(truncate=False, vertical=True)
 

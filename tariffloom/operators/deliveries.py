@@ -13,6 +13,8 @@ from tariffloom.functions.instants import as_instant
 
 ARCHIVE_ORDER = ("seq",)
 
+_NO_REPLAYS = {"tariffloom.no_replays": True}
+
 
 def events_of_type(events: DataFrame, event_type: str) -> DataFrame:
     """The events of exactly this type."""
@@ -34,6 +36,14 @@ def arrival(order_by: Sequence[str]) -> Column:
     return F.col(order_by[0]) if len(order_by) == 1 else F.struct(*order_by)
 
 
+def known_distinct(events: DataFrame) -> DataFrame:
+    """Vouch that no id repeats, so that :func:`first_deliveries` only filters and never shuffles.
+
+    The note stays on the ``event_id`` column, so do not add further deliveries to the result.
+    """
+    return events.withMetadata("event_id", _NO_REPLAYS)
+
+
 def first_deliveries(
     deliveries: DataFrame,
     *columns: Column | str,
@@ -47,6 +57,8 @@ def first_deliveries(
     cross the shuffle as a bare id and position. Copies are reduced before the shuffle, so an id
     that is replayed endlessly costs one row per task.
     """
+    if deliveries.schema["event_id"].metadata == _NO_REPLAYS:
+        return (deliveries if where is None else deliveries.where(where)).select(*columns or ["*"])
     claims = delivery_claims(deliveries, columns, where, order_by)
     winners = claims.groupBy("event_id").agg(earliest_claim())
     return claimed_events(winners, deliveries.select(*columns or ["*"]).columns)

@@ -1,4 +1,4 @@
-"""Turning the JSON archive into a columnar one."""
+"""Turning the JSON archive into a columnar one, and that into one without replays."""
 
 from datetime import date
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.instants import day_parts
+from tariffloom.operators.deliveries import first_deliveries
 from tariffloom.operators.quality import control_totals
 from tariffloom.schemas import HISTORY, record
 from tariffloom.sources import lake
-from tariffloom.sources.tables import read_parquet, replace_partitions
+from tariffloom.sources.tables import read_parquet, replace_partitions, write_snapshot
 
 
 def compact_archive(
@@ -36,3 +37,16 @@ def compact_archive(
     if before != after:
         raise RuntimeError(f"{source} holds {before} events, but {target} now holds {after}.")
     return control_totals(compacted)
+
+
+def remove_replays(history: DataFrame, target: str) -> None:
+    """Replace ``target`` by a copy of the archive that holds only first deliveries.
+
+    Every report on money or on the customer lifecycle starts by shuffling all event ids. Read
+    from this copy, they give the same results without that shuffle, and their filters reach the
+    scan. Insights and features count replays, so they need the full archive.
+    """
+    events = first_deliveries(history).withColumns(day_parts("event_time"))
+    write_snapshot(events, target, lake.DAY_FOLDERS.names)
+    lake.mark_filed_by_event_time(history.sparkSession, target)
+    lake.mark_without_replays(history.sparkSession, target)

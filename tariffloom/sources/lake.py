@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tariffloom.functions.instants import as_instant, day_parts, parse_instant
 from tariffloom.functions.json_values import merged_objects
-from tariffloom.operators.deliveries import events_after
+from tariffloom.operators.deliveries import events_after, known_distinct
 from tariffloom.operators.messages import WITHOUT_BODIES, envelope_json, json_object, with_envelope
 from tariffloom.schemas import HEADER, HISTORY, INT, LONG, POSITION, TEXT, record
 from tariffloom.session import no_rows
@@ -27,6 +27,9 @@ _MAX_TOPIC_PARTITIONS = 4096
 # time of writing, and skipping their folders would lose events that are dated ahead.
 _EVENT_DAY_MARKER = "_FILED_BY_EVENT_TIME"
 
+# Left at the root of a copy of the archive from which the replays have been removed.
+_NO_REPLAYS_MARKER = "_NO_REPLAYS"
+
 
 def read_history(spark: SparkSession, path: str, after: str | datetime | None = None) -> DataFrame:
     """Every archived delivery, or only those that happened strictly ``after`` an instant.
@@ -41,6 +44,8 @@ def read_history(spark: SparkSession, path: str, after: str | datetime | None =
     if prune:
         history = history.where(filed_from(as_instant(after).date()))
     history = history.select(*HISTORY.names)
+    if _is_marked(spark, path, _NO_REPLAYS_MARKER):
+        history = known_distinct(history)
     return history if after is None else events_after(history, after)
 
 
@@ -81,13 +86,17 @@ def write_json_archive(history: DataFrame, path: str, filed_by: str = "event_tim
 
 def mark_filed_by_event_time(spark: SparkSession, path: str) -> None:
     """Allow readers with a cutoff to skip this archive's earlier day folders."""
-    if not is_filed_by_event_time(spark, path):
-        files.create_file(spark, f"{path}/{_EVENT_DAY_MARKER}")
+    _mark(spark, path, _EVENT_DAY_MARKER)
+
+
+def mark_without_replays(spark: SparkSession, path: str) -> None:
+    """Allow readers to take every row of this archive as its event's first delivery."""
+    _mark(spark, path, _NO_REPLAYS_MARKER)
 
 
 def is_filed_by_event_time(spark: SparkSession, path: str) -> bool:
     """Whether each day folder holds exactly the events that happened on its day."""
-    return files.exists(spark, f"{path}/{_EVENT_DAY_MARKER}")
+    return _is_marked(spark, path, _EVENT_DAY_MARKER)
 
 
 def filed_from(first_day: date) -> Column:
@@ -131,6 +140,15 @@ def decoded_lines(lines: DataFrame, **bodies: StructType) -> DataFrame:
     )
 
 
+def _mark(spark: SparkSession, path: str, marker: str) -> None:
+    if not _is_marked(spark, path, marker):
+        files.create_file(spark, f"{path}/{marker}")
+
+
+def _is_marked(spark: SparkSession, path: str, marker: str) -> bool:
+    return not files.is_file(spark, path) and files.exists(spark, f"{path}/{marker}")
+
+
 def _holds_parquet(spark: SparkSession, path: str) -> bool:
     sample = next(files.data_files(spark, path), None)
     return bool(sample) and files.read_bytes(spark, sample, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC

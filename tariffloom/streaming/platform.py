@@ -13,7 +13,7 @@ from tariffloom.sources.database import Database
 from tariffloom.sources.lake import archive_lines, stream_history
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import read_parquet
-from tariffloom.sources.topic import FileTopic
+from tariffloom.sources.topic import FileTopic, Topic
 from tariffloom.streaming.archive import archive_events
 from tariffloom.streaming.ingest import publish_requests
 from tariffloom.streaming.insights import InsightRefresher
@@ -23,10 +23,11 @@ from tariffloom.streaming.runner import await_all
 
 @dataclass(frozen=True)
 class Platform:
-    """All stages, with their outputs and checkpoints under ``root``."""
+    """All stages, with outputs, checkpoints and, unless one is given, the topic under ``root``."""
 
     root: str
     serving: Database
+    topic: Topic | None = None
 
     def run(self, requests: DataFrame, interval: float | None = None) -> None:
         """Run every stage on the streamed ``requests``. Each resumes from its own checkpoint.
@@ -34,8 +35,8 @@ class Platform:
         With an ``interval``, the stages run side by side until one fails. Without, each works
         off what the stage before it has written, and the call returns.
         """
-        spark, once = requests.sparkSession, interval is None
-        topic, archive = FileTopic(self.path("topic"), redelivers=False), self.path("archive")
+        spark, once, archive = requests.sparkSession, interval is None, self.path("archive")
+        topic = self.topic or FileTopic(self.path("topic"), redelivers=False)
 
         ingest = publish_requests(
             requests, topic, self.path("refused"), self._checkpoint("ingest"), interval=interval

@@ -69,6 +69,7 @@ def test_separate_jobs_lead_from_requests_to_the_dashboard(spark, odd_tables, ou
         "replay --history={history} --topic={target} --partitions=12",
         "refresh-insights --history={history} --target={target} --database=refreshed"
         " --checkpoint={other} --until-caught-up",
+        "remove-replays --history={history} --target={target}",
         "daily-totals --history={history} --target={target}",
         "watch-alert-levels --history={history} --target={target}",
         "watch-payment-failures --history={history} --target={target}",

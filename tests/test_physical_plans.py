@@ -6,8 +6,10 @@ import pytest
 
 from tariffloom.operators.messages import decode_events
 from tariffloom.operators.validation import accepted_messages, validate_events
+from tariffloom.plans.archive import remove_replays
 from tariffloom.queries import archive, billing, insights, segments
 from tariffloom.queries.data import DataFolder
+from tests.compare import assert_matches_sql
 from tests.sessions import changed_settings
 
 
@@ -62,6 +64,18 @@ def test_replays_are_reduced_before_they_are_shuffled(spark, sample_tables, plan
     assert plan.count("FileScan") == 1
 
 
+def test_reports_on_a_copy_without_replays_skip_the_id_shuffle(spark, odd_tables, out, plan_of):
+    remove_replays(DataFolder(spark, odd_tables).history(), f"{out}/event_history.parquet")
+    report = billing.failed_payment_value(spark, out)
+
+    plan = plan_of(report)
+    assert "event_id" not in scanned(plan)
+    assert re.search(r"PushedFilters: \[.*\(event_type,payment\)", plan)
+    assert_matches_sql(report, billing.FAILED_PAYMENT_VALUE_SQL, odd_tables)
+    settled = billing.invoice_settlement(spark, out)
+    assert_matches_sql(settled, billing.INVOICE_SETTLEMENT_SQL, odd_tables)
+
+
 def test_a_panel_never_sorts_its_whole_table(spark, sample_tables, plan_of):
     plan = plan_of(insights.recent_customers(spark, sample_tables))
     assert "TakeOrderedAndProject" in plan
