@@ -127,6 +127,8 @@ def _cut(texts: pa.Array, piecewise: bool) -> tuple[pa.Array, np.ndarray]:
         kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
         before, after = kinds[:-1], kinds[1:]
         cuts[:-2] = (before & _GAP > 0) & (after & _SOLID > 0)
+        # A gap at the end of a text precedes no word of that text.
+        cuts[bounds - 1] = False
         cuts[1:-1] |= (before & _LETTER > 0) & (after & _STOP > 0)
     cuts[bounds] = True
     places = np.flatnonzero(cuts)
