@@ -92,7 +92,8 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the words cut as repeats of an earlier one, and a digest of those kept."""
     cut = remove_repeated_passages(read_table(spark, sf_dir, "documents"), window=50)
     # Lone spaces are left unmatched, which is several times faster than replacing every gap.
-    kept = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    kept = F.coalesce(F.trim(spaced), F.lit(""))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
