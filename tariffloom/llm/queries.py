@@ -68,22 +68,25 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 LICENSE_FAMILY_MENTIONS_SQL = r"""
-WITH split AS (
+WITH split AS MATERIALIZED (
     SELECT doc_id, row_number() OVER () AS row, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents),
+words AS (SELECT row, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+ahead AS (
+    SELECT row, place, string_agg(word || ' ', '') OVER (
+        PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS passage
+    FROM words),
 phrases(phrase, label) AS (VALUES
-    (['gnu', 'general', 'public', 'license'], 'gpl'), (['apache', 'license'], 'apache'),
-    (['cc', 'by'], 'cc-by'), (['mit', 'license'], 'mit')),
-places AS (
-    SELECT row, label,
-        unnest([i FOR i IN range(len(words)) IF words[i + 1:i + len(phrase)] = phrase]) AS place
-    FROM split, phrases)
-SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
+    ('gnu general public license ', 'gpl'), ('apache license ', 'apache'), ('cc by ', 'cc-by'),
+    ('mit license ', 'mit')),
+places AS (SELECT row, place, label FROM ahead JOIN phrases ON starts_with(passage, phrase)),
+sizes AS (SELECT row, doc_id, len(words) AS n_words FROM split)
+SELECT doc_id, n_words, count(place) AS n_base,
     min(place) AS first_word, max(place) AS last_word,
     coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
-FROM split LEFT JOIN places USING (row)
+FROM sizes LEFT JOIN places USING (row)
 GROUP BY row, doc_id, n_words
 """
 
@@ -212,11 +215,12 @@ WITH RECURSIVE split AS MATERIALIZED (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
+words AS (SELECT row, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 shingles AS MATERIALIZED (
-    SELECT DISTINCT row, unnest([
-        array_to_string(words[i + 1:i + 5], ' ') FOR i IN range(greatest(len(words) - 4, 1))
-    ]) AS shingle
-    FROM split WHERE len(words) > 0),
+    SELECT DISTINCT row, string_agg(word, ' ') OVER five AS shingle
+    FROM words
+    WINDOW five AS (PARTITION BY row ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 0 OR count(*) OVER five = 5),
 sizes AS (SELECT row, count(*) AS size FROM shingles GROUP BY row),
 common AS (
     SELECT a.row, b.row AS other, count(*) AS shared
