@@ -7,6 +7,7 @@ that were set aside turns the logits into calibrated probabilities.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,9 @@ from tariffloom.llm.words import chunked, text_chunks
 UNDETERMINED = "und"
 
 _NGRAM_LENGTHS = range(1, 4)
-_CALIBRATION_SHARE = 0.2
+
+# Every fifth example of each language is set aside to choose among these temperatures.
+_SET_ASIDE = slice(4, None, 5)
 _TEMPERATURES = np.geomspace(0.02, 20, 200)
 
 _Example = tuple[np.ndarray, np.ndarray]
@@ -96,12 +99,13 @@ def fit_language_model(
         for example in _tf_idf(strings_of(sample.texts[rows]), idf)
     ]
 
-    # The sample starts with all languages in turn, so setting its end aside starves none.
-    fitted = len(examples) - int(len(examples) * _CALIBRATION_SHARE)
-    order = np.random.default_rng(seed).permutation(fitted)
+    aside = np.zeros(len(examples), bool)
+    for target in range(len(sample.classes)):
+        aside[np.flatnonzero(sample.targets == target)[_SET_ASIDE]] = True
+    order = np.random.default_rng(seed).permutation(np.flatnonzero(~aside))
     weights = optimizer.fit([examples[i] for i in order], sample.targets[order], len(sample.classes))
-    logits = np.array([values @ weights[buckets] for buckets, values in examples[fitted:]])
-    temperature = fit_temperature(logits, sample.targets[fitted:])
+    logits = np.array([values @ weights[buckets] for buckets, values in compress(examples, aside)])
+    temperature = fit_temperature(logits, sample.targets[aside])
     active = np.flatnonzero(weights.any(axis=1))
     return LanguageModel(np.array(sample.classes), idf, active, weights[active].T, temperature)
 
