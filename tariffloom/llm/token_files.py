@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tariffloom.llm.arrays import binary_array, binary_values, offsets_of, row_slices
 from tariffloom.llm.frames import part_count
 from tariffloom.llm.stream_vbyte import decode, encode
-from tariffloom.llm.tokenizing import Encoder
+from tariffloom.llm.tokenizing import Encoder, texts_to_encode
 from tariffloom.operators.running import running, total_so_far
 from tariffloom.session import materialize, scratch_folder
 from tariffloom.sources import files
@@ -132,9 +132,8 @@ def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
         for chunk, ids, offsets in encoder.encode(batches):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": binary_array(ids, offsets)})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     ties = {"content": F.xxhash64("ids"), "row": F.monotonically_increasing_id()}
-    return texts.mapInArrow(tokenize, "doc_id long, ids binary").withColumns(ties)
+    return texts_to_encode(docs).mapInArrow(tokenize, "doc_id long, ids binary").withColumns(ties)
 
 
 def _id_counts(staged: DataFrame, encoder: Encoder) -> np.ndarray:

@@ -1,19 +1,20 @@
 """Encoding texts with a ``tokenizers`` file inside Spark tasks.
 
 Most words of a corpus recur, and the library spends its time on each occurrence anew. So texts are
-cut where the tokenizer would cut them anyway, and each distinct piece of a bundle of texts is
-encoded once. That gives the same ids several times faster.
+cut where the tokenizer would cut them anyway, and a task encodes each distinct piece once. That
+gives the same ids several times faster.
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tariffloom.llm.arrays import (
@@ -25,12 +26,17 @@ from tariffloom.llm.arrays import (
     row_slices,
     strings_of,
 )
+from tariffloom.llm.frames import part_count
 from tariffloom.llm.words import chunked
 
 # The tokenizer's file is broadcast.
 MAX_FILE_BYTES = 2**27
 
-_BUNDLE_BYTES = 2**25
+# A task takes up to so many input partitions, and remembers up to so many pieces.
+_PARTITIONS_PER_TASK = 8
+_REMEMBERED_PIECES = 1_000_000
+
+_BUNDLE_BYTES = 2**24
 _BYTES_PER_CALL = 2**11
 
 # Kinds of bytes. A solid byte cannot begin a white-space character in UTF-8.
@@ -68,9 +74,9 @@ class Encoder:
 
         No special tokens are added but the end id, which is all that a null or empty text has.
         """
-        tokenizer = _load(self.definition.value)
+        pieces = _Pieces(_load(self.definition.value), self.piecewise)
         for bundle in bundles(chunked(batches), lambda chunk: chunk["text"].nbytes, _BUNDLE_BYTES):
-            encoded = _encode(tokenizer, [chunk["text"] for chunk in bundle], self.piecewise)
+            encoded = pieces.encode([chunk["text"] for chunk in bundle])
             for chunk, (ids, offsets) in zip(bundle, encoded, strict=True):
                 ended = np.insert(ids.astype(self.dtype), offsets[1:], self.end_id)
                 yield chunk, ended, offsets + np.arange(len(offsets))
@@ -87,12 +93,20 @@ def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
         raise ValueError(f"{file} is too large to broadcast, or the end id is negative.")
     definition = file.read_text(encoding="utf-8")
     tokenizer = _load(definition)
-    in_pieces, _ = next(_encode(tokenizer, [pa.array([_PROBE])], piecewise=True))
+    in_pieces, _ = next(_Pieces(tokenizer, piecewise=True).encode([pa.array([_PROBE])]))
     piecewise = in_pieces.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
     vocabulary = max(end_id, *tokenizer.get_vocab().values()) + 1
     return Encoder(spark.sparkContext.broadcast(definition), end_id, vocabulary, piecewise)
 
 
+def texts_to_encode(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` in long tasks, which meet fewer new words, but on every core."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    waves = part_count(texts.rdd.getNumPartitions(), cores * _PARTITIONS_PER_TASK)
+    return texts.coalesce(waves * cores)
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -100,19 +114,34 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(
-    tokenizer: Tokenizer, columns: list[pa.Array], piecewise: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each column of texts, their ids with offsets per text."""
-    pieces, firsts = zip(*(_cut(texts, piecewise) for texts in columns), strict=True)
-    numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-    bounds = offsets_of([len(own) for own in pieces])
-    del pieces
-    ids, offsets = _encode_each(tokenizer, numbered.dictionary)
-    lengths = np.diff(offsets)
-    for used, first in zip(np.split(numbered.indices.to_numpy(), bounds[1:-1]), firsts, strict=True):
-        own = lengths.take(used)
-        yield ids.take(ranges(offsets.take(used), own)), offsets_of(own)[first]
+class _Pieces:
+    """The distinct pieces that a task has met, in order of appearance, with their ids."""
+
+    def __init__(self, tokenizer: Tokenizer, piecewise: bool):
+        self._tokenizer, self._piecewise = tokenizer, piecewise
+        self._known = pa.array([], pa.binary())
+        self._ids, self._lengths = _encode_each(tokenizer, self._known)
+
+    def encode(self, columns: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each column of texts, their ids with offsets per text."""
+        pieces, firsts = zip(*(_cut(texts, self._piecewise) for texts in columns), strict=True)
+        numbers = self._learn(pieces)
+        offsets = offsets_of(self._lengths)
+        for used, first in zip(numbers, firsts, strict=True):
+            lengths = self._lengths.take(used)
+            yield self._ids.take(ranges(offsets.take(used), lengths)), offsets_of(lengths)[first]
+
+    def _learn(self, pieces: Sequence[pa.Array]) -> list[np.ndarray]:
+        """Encode the pieces that are new, and give the number of each of ``pieces``."""
+        # Frequent pieces appear early, so those beyond the limit are the ones to forget.
+        known, lengths = self._known[:_REMEMBERED_PIECES], self._lengths[:_REMEMBERED_PIECES]
+        numbered = pa.chunked_array([known, *pieces]).dictionary_encode().combine_chunks()
+        self._known = numbered.dictionary
+        new_ids, new_lengths = _encode_each(self._tokenizer, self._known[len(known) :])
+        self._ids = np.concatenate([self._ids[: lengths.sum()], new_ids])
+        self._lengths = np.concatenate([lengths, new_lengths])
+        starts = offsets_of([len(own) for own in pieces])[1:-1]
+        return np.split(numbered.indices.to_numpy()[len(known) :], starts)
 
 
 def _cut(texts: pa.Array, piecewise: bool) -> tuple[pa.Array, np.ndarray]:
@@ -142,4 +171,4 @@ def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np
         encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids.append(np.array(encoding.ids, np.uint32))
         lengths[rows] = np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
-    return np.concatenate(ids), offsets_of(lengths)
+    return np.concatenate(ids), lengths
