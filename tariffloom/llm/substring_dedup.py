@@ -50,6 +50,8 @@ def remove_repeated_passages(
         .agg(F.collect_list("hash").alias(repeated))
     )
     marked = attach(docs, F.col("doc_id"), materialize(per_document))
+    # The windows' shuffle files would otherwise lie on disk beside those of the texts.
+    per_document.rdd.cleanShuffleDependencies(blocking=True)
     cut = text_function(partial(_cut_texts, window=window), _CUT)
     return with_fields(marked, cut("text", repeated)).drop(repeated)
 
