@@ -1,7 +1,6 @@
 """Session set-up, shared scratch space and small helpers for running Spark actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tariffloom.sources import files
+
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Microsecond timestamps carry min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running streams checkpoint in every micro-batch; let Spark reclaim those files.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Of repeated JSON keys the last counts. Decoding switches this on in any other session too.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Jobs build their plans anew for every micro-batch. These keep that cheap: no call site is
     # recorded per expression, and generated code stays compiled across batches and streams.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -54,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return files.new_folder(shared_folder(spark), name)
 
 
 @contextmanager
@@ -64,8 +67,7 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+        files.discard_own(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

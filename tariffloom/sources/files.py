@@ -5,6 +5,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# The folders that this run has named. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -44,6 +47,28 @@ def data_files(spark: SparkSession, path: str) -> Iterator[str]:
             yield from [found] if entry.isFile() else data_files(spark, found)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders directly under ``path``; none if it does not exist."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
+def new_folder(parent: str, label: str) -> str:
+    """A path under ``parent`` that nothing has used yet, and that this run may discard again."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _own_folders.add(folder)
+    return folder
+
+
+def discard_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`new_folder` named in this run. Any other is left alone."""
+    if folder in _own_folders:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        _own_folders.discard(folder)
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     """The content of a small file, or the first ``limit`` bytes of any."""
     system, location = _locate(spark, path)
@@ -55,7 +80,7 @@ def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> byte
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
-    """Make a small file appear whole or not at all. An existing one is never replaced."""
+    """Make a small file appear whole or not at all, at a path that is still free."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)

@@ -1,24 +1,20 @@
 """Parquet tables that jobs keep up to date together.
 
 The ledger, the summaries and the alerts must change as one, or a stop between two writes counts
-events twice. Plain Parquet folders cannot do that, so each change is written to new folders and
-then made visible by one small file that lists the current folders of every table::
+events twice. So each batch of changes goes to a new folder, and one marker makes it visible::
 
-    <root>/<table>/<part>/*.parquet
-    <root>/_commits/<version>.json
+    <root>/<batch>/<table>/*.parquet
+    <root>/<batch>/_COMMITTED
 
-Nothing is overwritten, so a lost task or a stopped job leaves the tables as they were, and a
-write costs what the change costs rather than what the table holds.
+The marker names the batches that now make up each table. Nothing is overwritten, so a lost task or
+a stopped job leaves the tables as they were. One job at a time writes to a root.
 """
 
 import json
 import logging
-import uuid
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,11 +25,8 @@ from tariffloom.schemas import LONG, record
 from tariffloom.session import concurrently, no_rows
 from tariffloom.sources import files
 
-# This many parts of one tier are merged into one of the next. Both the number of parts and the
-# number of times a row is rewritten then grow with the logarithm of the number of commits.
-PARTS_PER_TIER = 8
-
-_VERSION = "_version"
+VERSION = "_version"
+_MARKER = "_COMMITTED"
 _log = logging.getLogger(__name__)
 
 
@@ -46,131 +39,131 @@ class Table:
     key: tuple[str, ...] = ()
 
 
-class _Part(NamedTuple):
-    """One folder of a table's rows. A table's first rows have no tier and are never rewritten."""
-
-    folder: str
-    tier: int | None
-
-
-def _due_for_merging(parts: list[_Part]) -> tuple[list[_Part], int]:
-    """The parts to rewrite together with the next change, and the tier of the result."""
-    due, tier = [], 0
-    while len(peers := [part for part in parts if part.tier == tier]) >= PARTS_PER_TIER - 1:
-        due, tier = due + peers, tier + 1
-    return due, tier
-
-
 class TableSet:
     """The tables under ``root`` as of the moment they were opened, plus this object's commits.
 
-    Of two writers that open the same version, the second to commit gets ``FileExistsError``.
+    ``batches`` names each table's folders, ``version`` counts the commits, and ``marks`` are the
+    notes of progress that were committed with them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self.version = self._latest_version()
-        self._parts: dict[str, list[_Part]] = {}
-        self.marks: dict[str, object] = {}
-        if self.version:
-            listing = json.loads(files.read_bytes(spark, self._listing_path(self.version)))
-            self.marks = listing["marks"]
-            for name, parts in listing["parts"].items():
-                self._parts[name] = [_Part(*part) for part in parts]
+        marker = self._newest_marker()
+        self.version: int = marker["version"]
+        self.marks: dict[str, object] = marker["marks"]
+        self.batches: dict[Table, list[str]] = {
+            Table(name, StructType.fromJson(own["schema"]), tuple(own["key"])): own["batches"]
+            for name, own in marker["tables"].items()
+        }
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        return self._current(table, self._stored(table, self._parts_of(table)))
+        return self.versioned(table, self.batches.get(table, [])).drop(VERSION)
 
     def changes_since(self, table: Table, version: int) -> DataFrame:
-        """The current rows that were written after ``version``."""
-        stored = self._stored(table, self._parts_of(table))
-        return self._current(table, stored.where(F.col(_VERSION) > version))
+        """The current rows that were written after ``version``. Older batches are not opened."""
+        later = [batch for batch in self.batches.get(table, []) if version_of(batch) > version]
+        return self.versioned(table, later).where(F.col(VERSION) > version).drop(VERSION)
+
+    def versioned(self, table: Table, batches: Sequence[str]) -> DataFrame:
+        """The newest rows in some of a table's batches, with the version that first wrote each."""
+        return _newest(table, self._stored(table, batches), len(batches) > 1)
 
     def lookup(
-        self, table: Table, wanted: DataFrame, on: Sequence[str] = (), where: Column | None = None
+        self,
+        table: Table,
+        wanted: DataFrame,
+        on: Sequence[str] = (),
+        where: Column | None = None,
+        **listed: Column,
     ) -> DataFrame:
         """At least the current rows that match ``wanted`` in the columns ``on`` (default: the key).
 
-        Other rows are dropped at the scan where that is cheap. ``where`` narrows the scan
-        further; it must hold for a key's current row whenever it holds for an earlier one.
+        Other rows are dropped at the scan where that is cheap. ``where`` narrows the scan further,
+        and ``listed`` gives columns of ``on`` as arrays, of which any element may match. Whatever
+        of these holds for an earlier row of a key must hold for its current row too.
         """
-        if table.name not in self._parts:
+        batches = self.batches.get(table)
+        if not batches:
             return no_rows(self.spark, table.schema)
-        stored = self._stored(table, self._parts_of(table))
-        scanned = stored if where is None else stored.where(where)
-        return self._current(table, narrowed_to(scanned, wanted, on or table.key))
+        scanned = self._stored(table, batches).where(F.lit(True) if where is None else where)
+        for name, values in listed.items():
+            scanned = scanned.withColumn(name, F.explode(values))
+        near = narrowed_to(scanned, wanted, on or table.key)
+        return _newest(table, near, len(batches) > 1 or bool(listed)).drop(VERSION, *listed)
 
     def create_absent(self, tables: Mapping[Table, DataFrame]) -> None:
         """Give the tables that do not exist yet their first rows, and leave the others alone."""
-        absent = {table: rows for table, rows in tables.items() if table.name not in self._parts}
-        if absent:
-            self.commit(absent, replace=True)
+        absent = {table: rows for table, rows in tables.items() if table not in self.batches}
+        self.commit(absent, replace=absent)
 
     def commit(
         self,
         changes: Mapping[Table, DataFrame],
         marks: Mapping[str, object] | None = None,
-        replace: bool = False,
+        replace: Collection[Table] = (),
+        keep: Mapping[Table, list[str]] | None = None,
     ) -> None:
-        """Apply all ``changes`` or none. ``marks`` are notes of progress, kept with them."""
-        version = self.version + 1
-        writes = [partial(self._write, *change, version, replace) for change in changes.items()]
-        names = [table.name for table in changes]
-        written = zip(names, concurrently(self.spark, writes), strict=True)
-        listing = {"parts": self._parts | dict(written), "marks": {**self.marks, **(marks or {})}}
-        files.create_file(self.spark, self._listing_path(version), json.dumps(listing).encode())
-        self.version, self._parts, self.marks = version, listing["parts"], listing["marks"]
-        _log.info("Committed version %d of %s, changing %s.", version, self.root, names)
-
-    def _write(self, table: Table, rows: DataFrame, version: int, replace: bool) -> list[_Part]:
-        """Write one new part and return the table's list of parts with it."""
-        earlier = [] if replace else self._parts_of(table)
-        merged, tier = _due_for_merging(earlier)
+        """Apply all ``changes`` and ``marks``, or none. If they change nothing, nothing is kept.
 
+        The tables in ``replace`` lose their earlier batches, except those listed in ``keep``.
+        """
+        folder = files.new_folder(self.root, f"{self.version + 1:010d}")
+        writes = [partial(self._write, table, rows, folder) for table, rows in changes.items()]
+        batches = self.batches | {table: (keep or {}).get(table, []) for table in replace}
+        for table, has_rows in zip(changes, concurrently(self.spark, writes), strict=True):
+            if has_rows:
+                batches[table] = [*batches.get(table, []), folder.rpartition("/")[2]]
+        marks = {**self.marks, **(marks or {})}
+        if (batches, marks) == (self.batches, self.marks):
+            files.discard_own(self.spark, folder)
+            return
+
+        if self._newest_marker()["version"] != self.version:
+            raise FileExistsError(f"Another job has written to {self.root} since it was opened.")
+        tables = {
+            table.name: {"schema": table.schema.jsonValue(), "key": table.key, "batches": own}
+            for table, own in batches.items()
+        }
+        marker = {"version": self.version + 1, "marks": marks, "tables": tables}
+        files.create_file(self.spark, f"{folder}/{_MARKER}", json.dumps(marker).encode())
+        self.version, self.batches, self.marks = self.version + 1, batches, marks
+        _log.info("Committed version %d of %s.", self.version, self.root)
+
+    def batch_folders(self) -> list[str]:
+        """All batch folders on disk, oldest first, whether or not they are in use."""
+        return [name for name in files.folder_names(self.spark, self.root) if name[0].isdigit()]
+
+    def _write(self, table: Table, rows: DataFrame, folder: str) -> bool:
+        """Write a table's part of a batch, and tell whether it has any rows."""
         declared = (F.col(field.name).cast(field.dataType) for field in table.schema)
-        rows = rows.select(*declared, F.lit(version).cast(LONG).alias(_VERSION))
-        if merged:
-            together = rows.unionByName(self._stored(table, merged))
-            rows = self._newest(table, together).hint("rebalance")
-        folder = f"{table.name}/{version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-
-        kept = [part for part in earlier if part not in merged]
-        return [*kept, _Part(folder, None if replace else tier)]
-
-    def _parts_of(self, table: Table) -> list[_Part]:
-        return self._parts.get(table.name, [])
-
-    def _stored(self, table: Table, parts: list[_Part]) -> DataFrame:
-        schema = record(table.schema, **{_VERSION: LONG})
-        if not parts:
+        version = F.col(VERSION) if VERSION in rows.columns else F.lit(self.version + 1).cast(LONG)
+        rows, path = rows.select(*declared, version.alias(VERSION)), f"{folder}/{table.name}"
+        rows.write.parquet(path)
+        return not self.spark.read.schema(rows.schema).parquet(path).isEmpty()
+
+    def _stored(self, table: Table, batches: Sequence[str]) -> DataFrame:
+        schema = record(table.schema, **{VERSION: LONG})
+        if not batches:
             return no_rows(self.spark, schema)
-        folders = (f"{self.root}/{part.folder}" for part in parts)
+        folders = (f"{self.root}/{batch}/{table.name}" for batch in batches)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _current(self, table: Table, stored: DataFrame) -> DataFrame:
-        superseded = len(self._parts_of(table)) > 1
-        return (self._newest(table, stored) if superseded else stored).drop(_VERSION)
-
-    @staticmethod
-    def _newest(table: Table, stored: DataFrame) -> DataFrame:
-        """The newest row of each key. A key has at most one row per part, so no window is large."""
-        if not table.key:
-            return stored
-        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(_VERSION)))
-        return stored.withColumn("_age", age).where("_age = 1").drop("_age")
+    def _newest_marker(self) -> dict:
+        for batch in reversed(self.batch_folders()):
+            if files.exists(self.spark, path := f"{self.root}/{batch}/{_MARKER}"):
+                return json.loads(files.read_bytes(self.spark, path))
+        return {"version": 0, "marks": {}, "tables": {}}
 
-    def _listing_path(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:010d}.json"
 
-    def _latest_version(self) -> int:
-        """Versions count from 1 without gaps, so the last is found by bisection, not by listing."""
+def version_of(batch: str) -> int:
+    """The version that a batch folder was written as."""
+    return int(batch.partition("-")[0])
 
-        def is_unused(version: int) -> bool:
-            return not files.exists(self.spark, self._listing_path(version))
 
-        beyond = 1
-        while not is_unused(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unused)
+def _newest(table: Table, stored: DataFrame, may_repeat: bool) -> DataFrame:
+    """The newest row of each key. A key has few rows per batch, so no window is large."""
+    if not (table.key and may_repeat):
+        return stored
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc(VERSION)))
+    return stored.withColumn("_age", age).where("_age = 1").drop("_age")

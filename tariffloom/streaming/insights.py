@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.operators.insights import TOTALS, insight_totals
 from tariffloom.plans.insights import InsightTargets
+from tariffloom.plans.maintenance import merge_if_due
 from tariffloom.sources.state import Table, TableSet
 from tariffloom.streaming.runner import await_all, for_each_batch
 
@@ -71,5 +72,6 @@ class InsightRefresher:
 
     def _save(self, totals: DataFrame, _: int) -> None:
         with self._lock:
-            self._totals.commit({_TOTALS: totals}, replace=True)
+            self._totals.commit({_TOTALS: totals}, replace=[_TOTALS])
+            merge_if_due(self._totals)
         self.try_refresh()

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tariffloom.plans.maintenance import merge_if_due
 from tariffloom.session import materialize, no_rows
 from tariffloom.sources.state import Table, TableSet
 
@@ -92,7 +93,7 @@ def maintain_tables(
     target: str,
     changes: Changes,
     interval: float | None,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    prepare: Callable[[TableSet, DataFrame], DataFrame] = lambda _, batch: batch,
 ) -> StreamingQuery:
     """Commit each micro-batch's ``changes`` to the tables under ``target`` exactly once.
 
@@ -103,8 +104,9 @@ def maintain_tables(
 
     def apply(batch: DataFrame, number: int) -> None:
         tables = TableSet(stream.sparkSession, target)
-        rows = materialize(prepare(batch))
+        rows = materialize(prepare(tables, batch))
         if number > tables.marks.get("batch", -1) and not rows.isEmpty():
             tables.commit(changes(tables, rows), {"batch": number})
+            merge_if_due(tables)
 
     return for_each_batch(stream, apply, f"{target}/_checkpoint", interval)
