@@ -1,12 +1,15 @@
 """Maintaining the operational tables: the id ledger, the customer summaries and the alerts.
 
 The live consumer and the backfills here work on the same :class:`TableSet`. The ledger says
-which events have been applied, so any of them can be repeated without counting twice.
+which events have been applied, and always changes together with the table that they are applied
+to. So any of these jobs can be repeated, or follow another, without counting an event twice.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tariffloom import schemas
 from tariffloom.functions.events import is_failed_payment
@@ -37,31 +40,46 @@ RESOLUTIONS = Table(
 NEW_EVENTS = Table("new_events", schemas.HISTORY)
 
 
+def ledger_claim(state: TableSet, applied_to: Table) -> dict[str, str]:
+    """The mark to commit with ledger entries that stand for events ``applied_to`` a table.
+
+    One ledger cannot serve two tables that are fed apart: each would miss the other's events.
+    """
+    unmarked = SUMMARIES if SUMMARIES in state.batches else applied_to
+    if (owner := state.marks.get("ledger_of", unmarked.name)) != applied_to.name:
+        raise ValueError(f"The ledger under {state.root} belongs to {owner}; use another folder.")
+    return {"ledger_of": applied_to.name}
+
+
 def catch_up(state: TableSet, history: DataFrame, now: str | datetime | None = None) -> None:
     """Apply the archived events that the ledger lacks to summaries, alerts and ledger at once."""
+    marks = ledger_claim(state, SUMMARIES)
     deliveries = operational_fields(history, *ARCHIVE_ORDER)
     events = materialize(unprocessed_events(deliveries, state.read(LEDGER)))
-    state.commit(
-        {
-            LEDGER: ledger_entries(events, run_time(now)),
-            SUMMARIES: continued_operations(state.read(SUMMARIES), customer_operations(events)),
-            ALERTS: absent_alerts(events, state.read(ALERTS)),
-        }
-    )
+    changes = {
+        LEDGER: ledger_entries(events, run_time(now)),
+        SUMMARIES: continued_operations(state.read(SUMMARIES), customer_operations(events)),
+        ALERTS: absent_alerts(events, state.read(ALERTS)),
+    }
+    state.commit(changes, marks)
 
 
 def record_new_events(
     state: TableSet, history: DataFrame, now: str | datetime | None = None
 ) -> None:
     """Keep the whole first delivery of each id that the ledger lacks, and enter its id."""
+    marks = ledger_claim(state, NEW_EVENTS)
     events = materialize(unprocessed_events(history, state.read(LEDGER)))
-    state.commit({NEW_EVENTS: events, LEDGER: ledger_entries(events, run_time(now))})
+    state.commit({NEW_EVENTS: events, LEDGER: ledger_entries(events, run_time(now))}, marks)
 
 
-def rebuild_summaries(state: TableSet, history: DataFrame) -> None:
-    """Replace the summaries by those that the archive alone gives. The ledger is not touched."""
-    events = first_deliveries(operational_fields(history, *ARCHIVE_ORDER))
-    state.commit({SUMMARIES: customer_operations(events)}, replace=True)
+def rebuild_summaries(
+    state: TableSet, history: DataFrame, now: str | datetime | None = None
+) -> None:
+    """Replace the summaries, and the ledger with them, by what the archive alone gives."""
+    events = materialize(first_deliveries(operational_fields(history, *ARCHIVE_ORDER)))
+    changes = {SUMMARIES: customer_operations(events), LEDGER: ledger_entries(events, run_time(now))}
+    state.commit(changes, ledger_claim(state, SUMMARIES), replace=changes)
 
 
 def backfill_alerts(state: TableSet, history: DataFrame) -> None:
@@ -77,17 +95,35 @@ def resolve_alerts(state: TableSet, history: DataFrame) -> None:
     state.commit({ALERTS: recovered, RESOLUTIONS: recovered})
 
 
-def serve_operations(state: TableSet, serving: Database) -> None:
-    """Bring the serving database up to date with the summaries and alerts.
+def serve_operations(
+    state: TableSet, serving: Database, tables: Sequence[Table] = (SUMMARIES, ALERTS)
+) -> None:
+    """Bring the SQL copies of ``tables`` up to date, and take back the alerts resolved there.
 
     Only what has changed since the last call is sent, as absolute values by key, so a call that
-    stops halfway can simply be repeated. An alert that staff resolved there is never reopened.
+    stops halfway can simply be repeated. An alert that staff resolved is never reopened.
     """
-    has_tables = all(serving.has_table(table.name) for table in (SUMMARIES, ALERTS))
-    served = state.marks.get("served_version", 0) if has_tables else 0
-    alerts = state.changes_since(ALERTS, served)
-    serving.upsert_table(state.changes_since(SUMMARIES, served), SUMMARIES.name, SUMMARIES.key)
-    serving.insert_absent(open_alerts(alerts), ALERTS.name, ALERTS.key)
-    if not (resolved := alerts.where("resolved")).isEmpty():
-        serving.upsert_table(resolved, ALERTS.name, ALERTS.key)
-    state.commit({}, {"served_version": state.version})
+    marks = {}
+    for table in tables:
+        mark, exists = f"served_{table.name}", serving.has_table(table.name)
+        changed = state.changes_since(table, state.marks.get(mark, 0) if exists else 0)
+        if not (exists and changed.isEmpty()):
+            _serve(changed, table, serving)
+            marks[mark] = state.version + 1
+
+    taken_back = {}
+    if ALERTS in tables:
+        by_staff = serving.read_table(ALERTS.name).where("resolved").select("event_id")
+        closed = open_alerts(state.read(ALERTS)).join(by_staff, "event_id", "left_semi")
+        taken_back[ALERTS] = closed.withColumn("resolved", F.lit(True))
+    state.commit(taken_back, marks)
+
+
+def _serve(rows: DataFrame, table: Table, serving: Database) -> None:
+    if table == SUMMARIES:
+        serving.upsert_table(rows, table.name, table.key)
+        return
+    serving.insert_absent(rows, table.name, ["event_id"])
+    if table == ALERTS and not (resolved := rows.where("resolved")).isEmpty():
+        open_there = open_alerts(serving.read_table(table.name))
+        serving.upsert_table(resolved.join(open_there, "event_id", "left_semi"), table.name, table.key)

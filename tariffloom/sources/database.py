@@ -1,26 +1,19 @@
-"""SQL tables for serving: in Spark's own catalog, or in any database with a JDBC driver."""
+"""SQL tables for serving, and their form in Spark's own catalog. ``jdbc`` has the other form."""
 
 import re
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffloom.schemas import TEXT
-from tariffloom.session import cached, materialize, no_rows
+from tariffloom.session import cached, no_rows
 from tariffloom.sources import files
 
-# Databases cannot index unbounded text. This is the longest key that MySQL can index.
-_KEY_TEXT = "varchar(768)"
-_STAGING_ATTEMPTS = 3
-_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
-
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """``name`` if it is safe to write into a SQL statement."""
     if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
         raise ValueError(f"Not a plain SQL identifier: {name!r}.")
     return name
@@ -44,19 +37,24 @@ class Database(ABC):
         self.spark.sql(f"REFRESH TABLE {self._qualified(table)}")
         return self.spark.table(self._qualified(table))
 
-    def ensure_table(self, table: str, schema: StructType, keys: Sequence[str] = ()) -> None:
-        """Create the table if it is absent, or else add the columns it lacks. Rows are kept."""
+    def ensure_table(
+        self, table: str, schema: StructType, keys: Sequence[str] = (), primary: bool = True
+    ) -> None:
+        """Create the table if it is absent, or else add the columns it lacks. Rows are kept.
+
+        Where the database has them, ``keys`` become the ``primary`` key, or else a plain index.
+        """
         if not self.has_table(table):
-            self._create(table, schema, keys)
+            self._create(table, schema, keys, primary)
             return
         present = {name.lower() for name in self.read_table(table).columns}
         missing = StructType([field for field in schema if field.name.lower() not in present])
         if missing:
-            self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD COLUMNS ({_ddl(missing)})")
+            self._add_columns(table, missing)
 
     @abstractmethod
     def publish_table(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
-        """Replace the table's rows. ``keys`` names the columns by which it will be looked up."""
+        """Replace the table's rows, which are unique by ``keys``. A failure leaves the old ones."""
 
     @abstractmethod
     def upsert_table(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
@@ -72,35 +70,40 @@ class Database(ABC):
         """
 
     @abstractmethod
-    def _create(self, table: str, schema: StructType, keys: Sequence[str]) -> None:
+    def _create(self, table: str, schema: StructType, keys: Sequence[str], primary: bool) -> None:
         """Create an empty table."""
 
+    def _add_columns(self, table: str, schema: StructType) -> None:
+        columns = (f"{identifier(field.name)} {field.dataType.simpleString()}" for field in schema)
+        self.spark.sql(f"ALTER TABLE {self._qualified(table)} ADD COLUMNS ({', '.join(columns)})")
+
     def _qualified(self, table: str) -> str:
-        return f"{self.namespace}.{_identifier(table)}"
+        return f"{self.namespace}.{identifier(table)}"
 
 
 class CatalogDatabase(Database):
     """A database of Parquet tables in the session's catalog, created if it is absent.
 
+    New contents go to a new numbered folder, to which the table is switched once it is complete.
     Without a metastore the catalog forgets its tables between runs, so they are found again by
-    their folders.
+    their newest complete folder.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
-        super().__init__(spark, _identifier(name))
+        super().__init__(spark, identifier(name))
+        if location is None and not spark.sparkContext.master.startswith("local"):
+            if re.fullmatch("file:.*/spark-warehouse/?", spark.conf.get("spark.sql.warehouse.dir")):
+                raise RuntimeError("Set spark.sql.warehouse.dir to a folder that executors share.")
         place = "" if location is None else "LOCATION :location"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}", {"location": location})
         self._location = location or spark.catalog.getDatabase(name).locationUri
+        self._served: dict[str, str] = {}
 
     def has_table(self, table: str) -> bool:
-        if super().has_table(table):
-            return True
-        folder = self._folder(table)
-        if not (files.exists(self.spark, folder) and any(files.data_files(self.spark, folder))):
-            return False
-        name = self._qualified(table)
-        self.spark.catalog.createTable(name, folder, "parquet", mergeSchema="true")
-        return True
+        if (folders := self._complete_folders(table)) and self._served.get(table) != folders[-1]:
+            stored = self.spark.read.parquet(folders[-1], mergeSchema=True)
+            self._switch(table, folders[-1], stored.schema)
+        return super().has_table(table)
 
     def attach(self, table: str, path: str) -> None:
         """Serve a Parquet table that is kept elsewhere, read-only and without copying it."""
@@ -108,15 +111,22 @@ class CatalogDatabase(Database):
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(table)} AS SELECT * FROM {source}")
 
     def publish_table(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
-        name, folder = self._qualified(table), self._folder(table)
-        rows.write.saveAsTable(name, "parquet", "overwrite", path=folder)
+        """The folder before stays for its readers. Older ones go, if this run wrote them."""
+        earlier = self._complete_folders(table)
+        number = int(earlier[-1].rpartition("/")[2].partition("-")[0]) + 1 if earlier else 1
+        folder = files.new_folder(f"{self._location}/{table}", f"{number:010d}")
+        rows.write.parquet(folder)
+        self._switch(table, folder, rows.schema)
+        for superseded in earlier[:-1]:
+            files.discard_own(self.spark, superseded)
 
     def upsert_table(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        """Parquet cannot change in place, so this rewrites the table."""
-        self.ensure_table(table, rows.schema)
-        untouched = self.read_table(table).join(rows, list(keys), "left_anti")
-        merged = rows.unionByName(untouched, allowMissingColumns=True)
-        self.publish_table(materialize(merged), table)
+        """Parquet cannot change in place, so any change rewrites the table."""
+        if not self.has_table(table):
+            self.publish_table(rows, table)
+        elif not rows.isEmpty():
+            untouched = self.read_table(table).join(rows, list(keys), "left_anti")
+            self.publish_table(untouched.unionByName(rows, allowMissingColumns=True), table)
 
     def insert_absent(
         self, rows: DataFrame, table: str, keys: Sequence[str], within: Column | None = None
@@ -124,112 +134,28 @@ class CatalogDatabase(Database):
         self.ensure_table(table, rows.schema)
         stored = self.read_table(table)
         present = stored if within is None else stored.where(within)
-        absent = rows.join(present, list(keys), "left_anti")
-        aligned = stored.where(F.lit(False)).unionByName(absent, allowMissingColumns=True)
-        aligned.write.insertInto(self._qualified(table))
+        with cached(rows.join(present, list(keys), "left_anti")) as absent:
+            if not absent.isEmpty():
+                aligned = stored.where(F.lit(False)).unionByName(absent, allowMissingColumns=True)
+                aligned.write.insertInto(self._qualified(table))
 
-    def _create(self, table: str, schema: StructType, keys: Sequence[str]) -> None:
+    def _create(self, table: str, schema: StructType, keys: Sequence[str], primary: bool) -> None:
         self.publish_table(no_rows(self.spark, schema), table)
 
-    def _folder(self, table: str) -> str:
-        return f"{self._location}/{_identifier(table)}"
-
-
-class JdbcDatabase(Database):
-    """An external database. ``options`` are Spark's JDBC options, such as ``user`` and ``driver``.
-
-    Executors load rows into a staging table in parallel. One transaction of plain SQL then moves
-    them into place, so readers never see half a change and a failed write leaves nothing behind.
-    """
-
-    def __init__(self, spark: SparkSession, url: str, max_connections: int = 8, **options: str):
-        super().__init__(spark, f"jdbc_{uuid.uuid4().hex}")
-        self._url, self._options, self._max_connections = url, options, max_connections
-        setting = f"spark.sql.catalog.{self.namespace}"
-        spark.conf.set(setting, _JDBC_CATALOG)
-        for name, value in {"url": url, **options}.items():
-            spark.conf.set(f"{setting}.{name}", value)
-
-    def publish_table(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
-        with self._staged(rows, table, keys) as (_, insert):
-            self._transact(f'DELETE FROM "{table}"', insert)
-
-    def upsert_table(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        with self._staged(rows, table, keys) as (stage, insert):
-            self._transact(f'DELETE FROM "{table}" WHERE {_found_in(stage, table, keys)}', insert)
-
-    def insert_absent(
-        self, rows: DataFrame, table: str, keys: Sequence[str], within: Column | None = None
-    ) -> None:
-        with self._staged(rows, table, keys) as (stage, insert):
-            self._transact(f"{insert} WHERE NOT {_found_in(table, stage, keys)}")
-
-    def _create(self, table: str, schema: StructType, keys: Sequence[str]) -> None:
-        self.spark.sql(f"CREATE TABLE {self._qualified(table)} ({_ddl(schema, keys)})")
-        if keys:
-            self._transact(f'CREATE INDEX "{table}_key" ON "{table}" ({_listed(keys)})')
-
-    @contextmanager
-    def _staged(
-        self, rows: DataFrame, table: str, keys: Sequence[str]
-    ) -> Iterator[tuple[str, str]]:
-        """Load a new staging table; give its name and the statement that copies it to ``table``."""
-        self.ensure_table(table, rows.schema, keys)
-        stage, columns = f"stage_{uuid.uuid4().hex}", _listed(rows.columns)
-        self._create(stage, rows.schema, keys)
-        try:
-            self._load(rows, stage)
-            yield stage, f'INSERT INTO "{table}" ({columns}) SELECT {columns} FROM "{stage}"'
-        finally:
-            self.spark.sql(f"DROP TABLE {self._qualified(stage)}")
-
-    def _load(self, rows: DataFrame, stage: str) -> None:
-        """A task that commits and is then lost writes its rows twice. The count gives that away."""
-        with cached(rows):
-            expected = rows.count()
-            for _ in range(_STAGING_ATTEMPTS):
-                writer = rows.coalesce(self._max_connections).write
-                writer.insertInto(self._qualified(stage), overwrite=True)
-                if self.read_table(stage).count() == expected:
-                    return
-        raise RuntimeError(f"Could not stage exactly {expected} rows.")
-
-    def _transact(self, *statements: str) -> None:
-        """Run statements, written with standard identifier quotes, as one transaction."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(self._options)
-        with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            connection.setAutoCommit(False)
-            try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement.replace('"', quote))
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-
-def open_database(spark: SparkSession, address: str, **options: str) -> Database:
-    """The database at a ``jdbc:`` URL, or the one named ``address`` in Spark's catalog."""
-    if address.startswith("jdbc:"):
-        return JdbcDatabase(spark, address, **options)
-    return CatalogDatabase(spark, address)
-
-
-def _ddl(schema: StructType, keys: Sequence[str] = ()) -> str:
-    def kind(field) -> str:
-        is_text_key = field.name in keys and field.dataType == TEXT
-        return _KEY_TEXT if is_text_key else field.dataType.simpleString()
-
-    return ", ".join(f"{_identifier(field.name)} {kind(field)}" for field in schema)
-
-
-def _listed(columns: Sequence[str]) -> str:
-    return ", ".join(f'"{_identifier(name)}"' for name in columns)
-
-
-def _found_in(inner: str, outer: str, keys: Sequence[str]) -> str:
-    same = " AND ".join(f'"{inner}"."{key}" = "{outer}"."{key}"' for key in keys)
-    return f'EXISTS (SELECT 1 FROM "{inner}" WHERE {same})'
+    def _switch(self, table: str, folder: str, schema: StructType) -> None:
+        """Point the table at ``folder``. It is registered anew only if its columns differ."""
+        name = self._qualified(table)
+        known = self.spark.table(name).schema.simpleString() if super().has_table(table) else None
+        if known == schema.simpleString():
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", {"folder": folder})
+        else:
+            if known and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not a table of this library; it is left as it is.")
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(name, folder, "parquet", schema)
+        self._served[table] = folder
+
+    def _complete_folders(self, table: str) -> list[str]:
+        home = f"{self._location}/{identifier(table)}"
+        folders = (f"{home}/{name}" for name in files.folder_names(self.spark, home))
+        return [folder for folder in folders if files.exists(self.spark, f"{folder}/_SUCCESS")]

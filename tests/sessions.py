@@ -6,7 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tariffloom.sources.database import Database, open_database
+from tariffloom.sources.database import Database
+from tariffloom.sources.jdbc import open_database
 
 # Keeps tiny inputs spread over several partitions and out of broadcasts, as large ones would be.
 SPREAD_OUT = {

@@ -152,3 +152,19 @@ def test_a_failure_that_only_a_replay_reports_raises_no_alert(spark, out):
     state = TableSet(spark, out)
     operations.backfill_alerts(state, frame(spark, history))
     assert state.read(ALERTS).isEmpty()
+
+
+def test_a_catch_up_after_a_rebuild_counts_each_event_once(spark, out):
+    state = TableSet(spark, out)
+    operations.catch_up(state, frame(spark, EXAMPLE[8:]))
+    operations.rebuild_summaries(state, frame(spark, EXAMPLE[:5]))
+    operations.catch_up(state, frame(spark, EXAMPLE))
+    assert keyed_by(state.read(SUMMARIES), "customer_id") == folded(EXAMPLE)
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_ledger_serves_only_the_table_it_was_started_for(spark, out, order):
+    first, second = [operations.record_new_events, operations.catch_up][::order]
+    first(TableSet(spark, out), frame(spark, EXAMPLE))
+    with pytest.raises(ValueError, match="another folder"):
+        second(TableSet(spark, out), frame(spark, EXAMPLE))

@@ -2,17 +2,20 @@
 
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tariffloom.plans import operations
+from tariffloom.plans import maintenance, operations
 from tariffloom.plans.archive import compact_archive
-from tariffloom.plans.operations import ALERTS, SUMMARIES
+from tariffloom.plans.operations import ALERTS, LEDGER, SUMMARIES
 from tariffloom.schemas import DOUBLE, FLAG, INSTANT, LONG, MONEY, TEXT, record
+from tariffloom.sources import files
 from tariffloom.sources.database import CatalogDatabase
+from tariffloom.sources.jdbc import open_database
 from tariffloom.sources.lake import read_history, write_json_archive
-from tariffloom.sources.state import PARTS_PER_TIER, Table, TableSet
+from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.tables import key_ranges, spread_over_cores
 from tests import odd_rows
 from tests.builders import as_json, at, delivery, envelope, event_id, frame
@@ -27,19 +30,47 @@ def pairs(spark, **amounts):
     return frame(spark, [{"name": name, "amount": n} for name, n in amounts.items()], PAIR)
 
 
-def test_many_commits_keep_every_row_in_few_folders(spark, out):
-    commits = PARTS_PER_TIER + 2
+def all_files(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def test_many_commits_keep_every_row_in_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr(maintenance, "COMMITS_PER_MERGE", 4)
+    commits = 13
     for number in range(commits):
-        rows = pairs(spark, **{"always": number, f"only_{number}": number})
-        TableSet(spark, out).commit({LATEST: rows, LOG: rows}, {"batch": number})
+        rows, tables = pairs(spark, always=number, **{f"only_{number:02d}": number}), TableSet(spark, out)
+        tables.commit({LATEST: rows, LOG: rows}, {"batch": number})
+        maintenance.merge_if_due(tables)
+
+    tables = TableSet(spark, out)
+    singles = [(f"only_{number:02d}", number) for number in range(commits)]
+    assert tables.marks["batch"] == commits - 1
+    assert [len(tables.batches[table]) for table in (LATEST, LOG)] == [2, 4]
+    assert len(tables.batch_folders()) == 4 + 4
+    for _ in range(2):
+        maintenance.merge_batches(tables)
+        assert tuples_of(tables.read(LATEST)) == [("always", commits - 1), *singles]
+        assert tuples_of(tables.read(LOG)) == [*(("always", n) for n in range(commits)), *singles]
+        assert tuples_of(tables.changes_since(LATEST, 3)) == [("always", commits - 1), *singles[3:]]
+    assert len(tables.batch_folders()) == 2
+
+
+def test_folders_of_an_earlier_run_are_reported_and_never_removed(spark, out, monkeypatch):
+    for number in range(2):
+        TableSet(spark, out).commit({LOG: pairs(spark, a=number)})
+    earlier = all_files(out)
+    monkeypatch.setattr(files, "_own_folders", set())
+    for _ in range(2):
+        assert len(maintenance.merge_batches(TableSet(spark, out))) == 2
+    assert earlier < all_files(out)
+
 
+def test_an_empty_change_leaves_nothing_behind(spark, out):
     tables = TableSet(spark, out)
-    singles = [(f"only_{number}", number) for number in range(commits)]
-    assert (tables.version, tables.marks) == (commits, {"batch": commits - 1})
-    assert tuples_of(tables.read(LATEST)) == [("always", commits - 1), *singles]
-    assert tuples_of(tables.read(LOG)) == [*(("always", n) for n in range(commits)), *singles]
-    assert tuples_of(tables.changes_since(LATEST, 5)) == [("always", commits - 1), *singles[5:]]
-    assert len({Path(file).parent for file in tables.read(LOG).inputFiles()}) == 3
+    tables.commit({LATEST: pairs(spark, a=1)}, {"batch": 0})
+    before = all_files(out)
+    tables.commit({LATEST: pairs(spark), LOG: pairs(spark)}, {"batch": 0})
+    assert all_files(out) == before
 
 
 def test_a_commit_with_one_failing_write_changes_no_table(spark, out):
@@ -110,6 +141,47 @@ def test_a_table_is_widened_and_keeps_its_rows_and_its_own_columns(spark, databa
     ]
 
 
+def test_keys_of_any_length_and_case_stay_apart(spark, database):
+    names = {"a": 1, "A": 2, "a ": 3, "": 4, "x" * 5_000: 5, "x" * 5_000 + "y": 6}
+    for _ in range(2):
+        database.insert_absent(pairs(spark, **names), "pairs", ["name"])
+    assert dict(tuples_of(database.read_table("pairs"))) == names
+
+
+@pytest.mark.parametrize("write", ["publish_table", "upsert_table", "insert_absent"])
+def test_a_failed_write_leaves_the_earlier_rows(spark, database, write):
+    database.publish_table(pairs(spark, a=1), "pairs", ["name"])
+    failing = spark.range(2).selectExpr("'b' AS name", "bigint(raise_error('broken')) AS amount")
+    with pytest.raises(Exception, match="broken"):
+        getattr(database, write)(failing, "pairs", ["name"])
+    assert tuples_of(database.read_table("pairs")) == [("a", 1)]
+
+
+def test_mysql_tables_have_primary_keys_microseconds_and_exact_text(spark, monkeypatch):
+    mysql, statements = open_database(spark, "jdbc:mysql://db/billing"), []
+    monkeypatch.setattr(mysql, "has_table", lambda _: False)
+    monkeypatch.setattr(mysql, "_transact", statements.append)
+    mysql.ensure_table(LEDGER.name, LEDGER.schema, ["event_id"])
+    mysql.ensure_table(SUMMARIES.name, SUMMARIES.schema, SUMMARIES.key)
+    mysql.ensure_table("raw", PAIR, ["amount"], primary=False)
+
+    assert statements[0] == (
+        'CREATE TABLE "processed_events" (`event_id` LONGTEXT, `processed_at` DATETIME(6), '
+        '`event_id_sha256` VARCHAR(64) NOT NULL, PRIMARY KEY ("event_id_sha256")) '
+        "CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"
+    )
+    assert "`payment_amount` DECIMAL(18,2)" in statements[1]
+    assert 'PRIMARY KEY ("customer_id")' in statements[1]
+    assert ', KEY ("amount")' in statements[2]
+
+
+def test_a_cluster_without_a_shared_warehouse_is_refused():
+    settings = {"spark.sql.warehouse.dir": "file:/home/job/spark-warehouse"}
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf=settings)
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        CatalogDatabase(cluster, "serving")
+
+
 def test_missing_tables_and_unsafe_names_are_refused(database):
     with pytest.raises(LookupError):
         database.read_table("absent")
@@ -133,10 +205,18 @@ def test_serving_gets_the_changes_and_keeps_what_staff_resolved(spark, out, data
     operations.catch_up(state, frame(spark, [*failures, delivery(3, "usage", 1)]))
     operations.serve_operations(state, database)
     assert tuples_of(database.read_table(SUMMARIES.name)) == tuples_of(state.read(SUMMARIES))
-    assert tuples_of(database.read_table(ALERTS.name), "event_id", "resolved") == [
-        (event_id(1), True),
-        (event_id(2), False),
-    ]
+    for copy in (database.read_table(ALERTS.name), TableSet(spark, out).read(ALERTS)):
+        flags = tuples_of(copy, "event_id", "resolved")
+        assert flags == [(event_id(1), True), (event_id(2), False)]
+
+
+def test_serving_without_changes_writes_nothing(spark, out):
+    state, serving = TableSet(spark, f"{out}/state"), CatalogDatabase(spark, "idle", f"{out}/sql")
+    operations.catch_up(state, frame(spark, [delivery(1, "payment", status="failed")]))
+    operations.serve_operations(state, serving, (SUMMARIES, ALERTS, LEDGER))
+    before = all_files(out)
+    operations.serve_operations(state, serving, (SUMMARIES, ALERTS, LEDGER))
+    assert all_files(out) == before
 
 
 def test_compaction_keeps_every_value_and_can_be_repeated(spark, out):
