@@ -3,14 +3,15 @@
 ``Window.partitionBy("customer_id")`` sends a reseller with a third of all events to a single
 task. :func:`running` gives the same answers with even tasks:
 
-1. The rows are range-partitioned by key and order into slices of about equal size. A small key
-   lies inside one slice. A large one spans as many as it needs, even if all its times tie.
-2. Each slice is scanned by an ordinary window.
-3. For keys that span slices, what the other slices contribute is worked out from one summary
-   per slice and joined back. Only a slice's first and last key can span, so these carry rows
-   number at most twice the shuffle partitions, whatever the data holds.
+1. A sample shows which keys are too large for one task, and where in their order to cut them into
+   slices. Every other key is a single slice.
+2. The rows are shuffled once, by key and slice, and each slice is scanned by an ordinary window.
+3. For the keys that were cut, what their other slices contribute is worked out from one summary
+   per slice and joined back. Cuts and carry rows number a few per shuffle partition, whatever the
+   data holds, so both are broadcast.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 from tariffloom.session import materialize
 
+_SLICES_PER_TASK = 4
+_SAMPLES_PER_SLICE = 50
+
 _SLICE = "_slice"
 _EVERYTHING = "_everything"
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -99,30 +103,55 @@ def running(
     """Add one column per measure, computed per ``keys`` in ascending ``order``.
 
     Without keys, all rows form one sequence. A null is a key like any other. ``order`` should
-    tell a key's rows apart wherever their order matters. Pass only the columns that are needed:
-    the slices are checkpointed, because their sampled bounds must not change between steps.
+    tell a key's rows apart, because rows that tie stay in one slice. Pass only the columns that
+    are needed: the rows are checkpointed, since they are read more than once.
     """
-    columns = rows.columns
-    sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    columns, tasks = rows.columns, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if not keys:
-        sliced, keys = sliced.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
-    sliced = materialize(sliced)
+        rows, keys = rows.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
+    sliced = _sliced(materialize(rows), keys, order, tasks * _SLICES_PER_TASK)
+    carry = _carry(sliced.where("_is_cut"), keys, order, measures)
 
-    carry = F.broadcast(_carry(sliced, keys, order, measures))
+    # A key's slices go to neighbouring tasks, where hashing might put several in the same.
+    task = F.pmod(F.hash(*keys).cast("long") + F.col(_SLICE), F.lit(tasks)).cast("int")
+    dealt = sliced.withColumn("_task", task).repartitionById(tasks, "_task")
     same_piece = [F.col(name).eqNullSafe(F.col(f"_carry_{name}")) for name in (*keys, _SLICE)]
     results = []
     for name, measure in measures.items():
-        piece = measure.window([*keys, _SLICE], order).rowsBetween(*measure.frame)
+        piece = measure.window([*keys, _SLICE, "_task"], order).rowsBetween(*measure.frame)
         own = measure.fold(measure.value).over(piece)
         results.append(measure.merge(F.col(f"_carry_{name}"), own).alias(name))
-    by_slice = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
-    return by_slice.join(carry, same_piece, "left").select(*columns, *results)
+    return dealt.join(F.broadcast(carry), same_piece, "left").select(*columns, *results)
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int) -> DataFrame:
+    """The rows with the number of their slice: how many of their key's cuts lie before them."""
+    key, place = F.struct(*keys), F.struct(*order)
+    total = max(rows.count(), 1)
+    samples = min(total, slices * _SAMPLES_PER_SLICE)
+    rank = F.row_number().over(Window.partitionBy("_key").orderBy("_place"))
+    cuts = materialize(
+        rows.sample(samples / total, seed=0)
+        .select(key.alias("_key"), place.alias("_place"))
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") % math.ceil(samples / slices) == 0)
+        .groupBy("_key")
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    )
+    sliced = rows.join(F.broadcast(cuts), key == F.col("_key"), "left").withColumns(
+        {"_is_cut": F.col("_cuts").isNotNull(), "_place": place, _SLICE: F.lit(0)}
+    )
+    # A binary search, one bit of the answer per step.
+    for bit in reversed(range((2 * slices).bit_length())):
+        passed = f"get(_cuts, {_SLICE} + {2**bit - 1}) < _place"
+        sliced = sliced.withColumn(_SLICE, F.expr(f"{_SLICE} + if({passed}, {2**bit}, 0)"))
+    return sliced.drop("_key", "_cuts", "_place")
 
 
 def _carry(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
-    """Per slice of each key that spans several: what the key's other slices contribute."""
+    """Per slice of each key that was cut: what the key's other slices contribute."""
     summaries = sliced.groupBy(*keys, _SLICE).agg(
         *(measure.slice_summary(order).alias(name) for name, measure in measures.items())
     )
@@ -131,6 +160,4 @@ def _carry(
         frame = _ALL if measure.frame == _ALL else _EARLIER
         others = measure.window(keys, [_SLICE]).rowsBetween(*frame)
         carried[name] = measure.fold(F.col(name)).over(others)
-    spans = F.count("*").over(Window.partitionBy(*keys)) > 1
-    named = (value.alias(f"_carry_{name}") for name, value in carried.items())
-    return summaries.select(*named, spans.alias("_spans")).where("_spans").drop("_spans")
+    return summaries.select(*(value.alias(f"_carry_{name}") for name, value in carried.items()))
