@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tariffloom.functions.json_values import is_number
+from tariffloom.functions.exact_numbers import whole_number
 
 _UUID = r"\A(\p{XDigit}{32}|\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12})\z"
 _WHOLE_NUMBER = r"\A([0-9]+)(\.0+)?\z"
@@ -27,11 +27,15 @@ def name_based_uuid(namespace: uuid.UUID, name: Column) -> Column:
     return _hyphenated(F.overlay(F.overlay(digest, F.lit("5"), 13), variant, 17))
 
 
-def positive_id(value: Column) -> Column:
-    """A variant that spells a whole number from 1 up (``7``, ``7.0``, ``"7"``), or null."""
-    number, text = (value.try_cast(kind).cast("string") for kind in ("decimal(38,19)", "binary"))
-    spelled = F.when(is_number(value), number).otherwise(text)
-    return F.nullif(F.regexp_extract(spelled, _WHOLE_NUMBER, 1).try_cast("long"), F.lit(0))
+def positive_id(value: Column, wrapping: Column) -> Column:
+    """A variant that is exactly a whole number from 1 up (``7``, ``7.0``, ``"7"``), or null.
+
+    ``wrapping`` marks the numbers that were too long for a variant; see ``exact_numbers``.
+    """
+    text = F.coalesce(value.try_cast("binary").cast("string"), F.to_json(value))
+    unwrapped = whole_number(F.substring_index(text, "#", -1))
+    plain = F.regexp_extract(text, _WHOLE_NUMBER, 1).try_cast("long")
+    return F.nullif(F.when(F.startswith(text, wrapping), unwrapped).otherwise(plain), F.lit(0))
 
 
 def topic_partition(key: Column, partitions: int) -> Column:

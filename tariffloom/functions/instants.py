@@ -19,6 +19,9 @@ JSON_INSTANTS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SS
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_EPOCH = datetime.fromtimestamp(0, UTC)
+_LARGEST_OFFSET = timedelta(hours=23, minutes=59)
+
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
@@ -54,6 +57,25 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{ISO_INSTANT}\z"), instant)
 
 
+def instant_text(instant: Column | str) -> Column:
+    """An instant as ISO-8601 text with six decimals, which :func:`parse_instant` reads back.
+
+    The offset is +00:00, except on the day before the year 1 and the day after the year 9999.
+    Senders reach those through an offset, and they have a four-digit year only with one.
+    """
+    first, last = (micros(end.replace(tzinfo=UTC) - _EPOCH) for end in (datetime.min, datetime.max))
+
+    def written(offset: timedelta, suffix: str) -> Column:
+        local = F.to_json(F.array(shifted(instant, offset)), JSON_INSTANTS)
+        return F.concat(F.substring(local, 3, 26), F.lit(suffix))
+
+    return (
+        F.when(F.unix_micros(instant) < first, written(_LARGEST_OFFSET, "+23:59"))
+        .when(F.unix_micros(instant) > last, written(-_LARGEST_OFFSET, "-23:59"))
+        .otherwise(written(timedelta(0), "+00:00"))
+    )
+
+
 def shifted(instant: Column | str, span: timedelta) -> Column:
     """``instant`` moved by an exact duration, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tariffloom.functions.identifiers import topic_partition
-from tariffloom.functions.instants import JSON_INSTANTS, parse_instant
+from tariffloom.functions.instants import JSON_INSTANTS, instant_text, parse_instant
 from tariffloom.functions.json_values import evaluated_once, merged_objects, typed, with_document
 from tariffloom.schemas import ENVELOPE, HEADER, MESSAGE, TEXT, record
 from tariffloom.session import built_once
@@ -86,6 +86,12 @@ def json_object(*fields: Column | str, keep_nulls: bool = True) -> Column:
     return F.to_json(F.struct(*fields), options)
 
 
+def wire_header() -> list[Column | str]:
+    """The four header columns as they are written to JSON."""
+    time = instant_text("event_time").alias("event_time")
+    return [time if name == "event_time" else name for name in HEADER.names]
+
+
 def envelope_json(*extra: str) -> Column:
     """A typed event as JSON, with any ``extra`` columns beside the envelope fields.
 
@@ -95,7 +101,7 @@ def envelope_json(*extra: str) -> Column:
     payload = F.when(F.col("payload").isNull(), '{"payload":null}').otherwise(
         json_object("payload", keep_nulls=False)
     )
-    return merged_objects(json_object(*extra, *HEADER.names, "customer"), payload)
+    return merged_objects(json_object(*extra, *wire_header(), "customer"), payload)
 
 
 def keyed_messages(

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffloom.functions.exact_numbers import unwrap_numbers, wrap_numbers, wrapping_of
 from tariffloom.functions.identifiers import canonical_uuid, positive_id
 from tariffloom.functions.instants import parse_instant
 from tariffloom.functions.json_values import (
@@ -14,7 +15,13 @@ from tariffloom.functions.json_values import (
     with_document,
 )
 from tariffloom.functions.labels import names_where
-from tariffloom.operators.messages import TOPIC_PARTITIONS, WIRE_FIELDS, json_object, keyed_messages
+from tariffloom.operators.messages import (
+    TOPIC_PARTITIONS,
+    WIRE_FIELDS,
+    json_object,
+    keyed_messages,
+    wire_header,
+)
 from tariffloom.schemas import CUSTOMER, ENVELOPE, EVENT_TYPES, REQUEST, TEXT, record
 from tariffloom.session import built_once
 
@@ -35,7 +42,7 @@ def _normalized_event() -> Column:
         canonical_uuid(typed(body["event_id"], TEXT)).alias("event_id"),
         parse_instant(typed(body["event_time"], TEXT)).alias("event_time"),
         F.when(event_type.isin(*EVENT_TYPES), event_type).alias("event_type"),
-        positive_id(body["customer_id"]).alias("customer_id"),
+        positive_id(body["customer_id"], F.col("wrapping")).alias("customer_id"),
         F.when(complete, customer).alias("customer"),
         F.when(is_object(body["payload"]), body["payload"]).alias("payload"),
     )
@@ -55,23 +62,27 @@ def validate_events(requests: DataFrame) -> DataFrame:
     """
     failing = names_where({name: F.col("event")[name].isNull() for name in ENVELOPE.names})
     errors = F.when(F.col("document").isNull(), F.array(F.lit("body"))).otherwise(failing)
+    wrapped = requests.withColumn("wrapping", wrapping_of(F.col("body"))).withColumn(
+        "exact_body", wrap_numbers(F.col("body"), F.col("wrapping"))
+    )
     return (
-        with_document(requests, "body", _BODY)
+        with_document(wrapped, "exact_body", _BODY)
         .withColumn("event", evaluated_once(_normalized_event()))
         .withColumn("errors", errors)
         .withColumn("accepted", F.size("errors") == 0)
-        .drop("document")
+        .drop("document", "exact_body")
     )
 
 
 def normalize_events(validated: DataFrame) -> DataFrame:
-    """The accepted requests as canonical events. Customer and payload stay whole, as variants."""
-    return validated.where("accepted").select("request_id", "event.*")
+    """The accepted requests as canonical events. Customer and payload stay whole, as variants,
+    with the ``wrapping`` that marks any numbers which a variant would have changed."""
+    return validated.where("accepted").select("request_id", "event.*", "wrapping")
 
 
 def accepted_messages(validated: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """One keyed message per accepted request, retries included, in order of receipt."""
-    value = json_object(*ENVELOPE.names)
+    value = unwrap_numbers(json_object(*wire_header(), "customer", "payload"), F.col("wrapping"))
     return keyed_messages(normalize_events(validated), value, "request_id", partitions)
 
 

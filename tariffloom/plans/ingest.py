@@ -63,11 +63,11 @@ def sort_requests(requests: DataFrame, target: str) -> DataFrame:
 def ingest_requests(
     requests: DataFrame, topic: Topic, quarantine: str, partitions: int = TOPIC_PARTITIONS
 ) -> None:
-    """Publish the valid requests as normalised messages and quarantine the others."""
+    """Publish the valid requests as normalised messages and quarantine the others, each once."""
     refused_body = F.when(~F.col("accepted"), F.col("body"))
     with cached(validate_events(requests).withColumn("body", refused_body)) as validated:
         append_absent(refused_requests(validated), quarantine, ["request_id"])
-        topic.publish(accepted_messages(validated, partitions))
+        topic.publish(accepted_messages(validated, partitions), origin="requests")
 
 
 def decode_topic(messages: DataFrame, quarantine: str) -> DataFrame:
@@ -79,4 +79,4 @@ def decode_topic(messages: DataFrame, quarantine: str) -> DataFrame:
 
 def replay_archive(history: DataFrame, topic: Topic, partitions: int = TOPIC_PARTITIONS) -> None:
     """Publish every archived delivery again, each customer's in their original order."""
-    topic.publish(keyed_messages(history, envelope_json(), "seq", partitions))
+    topic.publish(keyed_messages(history, envelope_json(), "seq", partitions), origin="archive")

@@ -1,18 +1,27 @@
 """The event topic: Kafka, or a folder of Parquet files with the same four columns."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
-from tariffloom.operators.deliveries import thinned
-from tariffloom.operators.messages import ARRIVAL_ORDER
-from tariffloom.schemas import MESSAGE
-from tariffloom.sources.tables import append_absent, read_parquet, spread_over_cores, stream_files
+from tariffloom.operators.running import row_number, running
+from tariffloom.schemas import LONG, MESSAGE, TEXT, record
+from tariffloom.session import materialize, scratch_folder
+from tariffloom.sources import files
+from tariffloom.sources.state import Table, TableSet
+from tariffloom.sources.tables import key_ranges, read_parquet, spread_over_cores, stream_files
+
+MESSAGES_PER_SEND = 5_000_000
+
+# What tells a message that was published before from a new one: the kind of input that it came
+# from, its number there, and a hash of its content.
+_ORIGIN = record(origin_number=LONG, origin=TEXT, origin_hash=LONG)
+_SENT = Table("sent", _ORIGIN)
 
 # Kafka's names for the columns of a message.
 _KAFKA_COLUMNS = {
@@ -25,16 +34,19 @@ _KAFKA_COLUMNS = {
 
 @dataclass(frozen=True)
 class FileTopic:
-    """Messages in Parquet files, which must be added in offset order.
+    """Messages in Parquet files. A position may occur more than once, as in a reader's log.
 
-    ``redelivers`` says that a position may occur more than once, as in a log of what a reader
-    got. A topic that only this library writes has no such repeats, and streams that know so need
-    not remember positions. Write to one folder either by batch or by stream, not both ways.
+    Streams take the oldest files first, so bound them only if files are added in offset order.
     """
 
     path: str
     max_files_per_trigger: int | None = None
-    redelivers: bool = True
+
+    def created(self, spark: SparkSession) -> "FileTopic":
+        """This topic, with a folder even while it has no messages, so that streams can start."""
+        if not files.exists(spark, self.path):
+            files.create_file(spark, f"{self.path}/_TOPIC")
+        return self
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -45,34 +57,37 @@ class FileTopic:
         messages = stream_files(spark, self.path, MESSAGE, self.max_files_per_trigger)
         return spread_over_cores(messages, self.path)
 
-    def stream_distinct(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream in which no position occurs twice."""
-        if not self.redelivers:
-            return self.stream(spark)
-        messages = stream_files(spark, self.path, MESSAGE, self.max_files_per_trigger)
-        return thinned(messages, ARRIVAL_ORDER).dropDuplicates(list(ARRIVAL_ORDER))
+    def publish(self, messages: DataFrame, origin: str) -> None:
+        """Add the messages that an earlier call with this ``origin`` has not added.
 
-    def publish(self, messages: DataFrame) -> None:
-        """Add messages. Positions that the topic already holds are not written again."""
-        append_absent(messages, self.path, ARRIVAL_ORDER)
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that makes each micro-batch visible once and as a whole."""
-        return messages.writeStream.format("parquet").option("path", self.path)
+        Their offsets are raised together by as much as it takes to lie beyond the topic's end.
+        """
+        spark, rows = messages.sparkSession, _with_origin(messages, origin)
+        if files.exists(spark, self.path):
+            stored = read_parquet(spark, self.path, record(MESSAGE, _ORIGIN))
+            rows = materialize(_unpublished(rows, stored))
+            (first,) = rows.agg(F.min("msg_offset")).first()
+            (end,) = stored.agg(F.max("msg_offset")).first()
+            if first is None:
+                return
+            if end is not None and end >= first:
+                rows = rows.withColumn("msg_offset", F.col("msg_offset") - first + end + 1)
+        rows.write.mode("append").parquet(self.path)
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. It needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector as they are, for example ``maxOffsetsPerTrigger``. Spark reads
-    each position once. It writes at least once; consumers drop the repeats by event id.
+    ``options`` go to the connector as they are, for example ``maxOffsetsPerTrigger``. With a
+    ``progress`` folder, a repeated publication sends only what the first did not get to.
     """
 
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    redelivers: ClassVar[bool] = False
+    progress: str | None = None
+    messages_per_send: int = MESSAGES_PER_SEND
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the broker still holds."""
@@ -82,17 +97,30 @@ class KafkaTopic:
         """The messages as a stream, from the earliest. Lost offsets stop it with an error."""
         return self._load(spark, spark.readStream)
 
-    def stream_distinct(self, spark: SparkSession) -> DataFrame:
-        """The same as :meth:`stream`, because Spark never reads an offset twice."""
-        return self.stream(spark)
-
-    def publish(self, messages: DataFrame) -> None:
-        """Send messages, each customer's in order. The broker assigns new offsets."""
-        to_kafka(messages).write.format("kafka").options(**self.write_options()).save()
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes each micro-batch in order."""
-        return messages.writeStream.foreachBatch(lambda batch, _: self.publish(batch))
+    def publish(self, messages: DataFrame, origin: str) -> None:
+        """Send messages in consecutive ranges of their offsets. The broker assigns new ones.
+
+        Order needs one sender per partition, and the ranges bound what a dominant customer can
+        load on it. Only the range that a stop interrupts may be sent twice; consumers drop such
+        repeats by event id.
+        """
+        spark, rows = messages.sparkSession, _with_origin(messages, origin)
+        sent = TableSet(spark, self.progress) if self.progress else None
+        waiting = _unpublished(rows, sent.read(_SENT)) if sent else rows
+        numbered = running(waiting, [], ["msg_offset"], turn=row_number())
+        ranged = numbered.withColumn("turn", F.ceil(F.col("turn") / self.messages_per_send))
+        with scratch_folder(spark, "outbox") as outbox:
+            ranged.write.partitionBy("turn").parquet(outbox)
+            ranged = read_parquet(spark, outbox, ranged.schema)
+            for turn in range(math.ceil(ranged.count() / self.messages_per_send)):
+                due = ranged.where(F.col("turn") == turn + 1)
+                self.send(to_kafka(due))
+                if sent:
+                    sent.commit({_SENT: due})
+
+    def send(self, records: DataFrame) -> None:
+        """Hand records to the broker, and wait until it has them all."""
+        records.write.format("kafka").options(**self.write_options()).save()
 
     def read_options(self) -> dict[str, str]:
         """The connector options for reading."""
@@ -114,14 +142,23 @@ Topic = FileTopic | KafkaTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port,host:port/name?option=value``, or in a folder."""
+    """The topic at ``kafka://host:port,host:port/name?option=value``, or in a folder.
+
+    ``maxOffsetsPerTrigger`` bounds a micro-batch from Kafka, and ``maxFilesPerTrigger`` one from a
+    folder. ``progress`` names the folder in which sends to Kafka are recorded.
+    """
     url = urlsplit(address)
+    options = dict(parse_qsl(url.query))
     if url.scheme != "kafka":
-        return FileTopic(address)
+        bound = options.pop("maxFilesPerTrigger", None)
+        if options:
+            raise ValueError(f"A folder of messages has no option {', '.join(options)}.")
+        return FileTopic(address.partition("?")[0], bound and int(bound))
     name = url.path.strip("/")
     if not (url.netloc and name):
         raise ValueError(f"Expected kafka://host:port/name, got {address!r}.")
-    return KafkaTopic(url.netloc, name, dict(parse_qsl(url.query)))
+    progress = options.pop("progress", None)
+    return KafkaTopic(url.netloc, name, options, progress)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -132,10 +169,18 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def to_kafka(messages: DataFrame) -> DataFrame:
-    """Messages as records for the Kafka sink.
+    """Messages as records for the Kafka sink, each partition's in order and from one task."""
+    in_order = messages.repartition("msg_partition").sortWithinPartitions("msg_offset")
+    sent = in_order.select("msg_partition", "msg_key", "msg_value")
+    return sent.withColumnsRenamed(_KAFKA_COLUMNS)
 
-    Kafka orders records only per producer, so one customer's have to leave from one task. They
-    pass through it as a sorted stream and are never held in memory together.
-    """
-    in_order = messages.repartition("msg_key").sortWithinPartitions("msg_offset")
-    return in_order.drop("msg_offset").withColumnsRenamed(_KAFKA_COLUMNS)
+
+def _with_origin(messages: DataFrame, origin: str) -> DataFrame:
+    values = (F.col("msg_offset"), F.lit(origin), F.xxhash64("msg_key", "msg_value"))
+    return messages.withColumns(dict(zip(_ORIGIN.names, values, strict=True)))
+
+
+def _unpublished(messages: DataFrame, published: DataFrame) -> DataFrame:
+    messages = materialize(messages)
+    nearby = published.where(key_ranges(messages, ["origin_number"]))
+    return messages.join(nearby, _ORIGIN.names, "left_anti").select(*messages.columns)

@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.operators.messages import TOPIC_PARTITIONS
-from tariffloom.operators.validation import (
-    ERRORS,
-    accepted_messages,
-    hourly_ingest_quality,
-    refused_requests,
-    validate_events,
-)
+from tariffloom.operators.validation import ERRORS, hourly_ingest_quality, validate_events
+from tariffloom.plans.ingest import ingest_requests
 from tariffloom.schemas import INSTANT, LONG, record
 from tariffloom.sources.state import Table
 from tariffloom.sources.topic import Topic
-from tariffloom.streaming.runner import maintain_tables, start
+from tariffloom.streaming.runner import for_each_batch, maintain_tables
 
 INGEST_QUALITY = Table(
     "ingest_quality",
@@ -36,15 +31,13 @@ def publish_requests(
     checkpoint: str,
     partitions: int = TOPIC_PARTITIONS,
     interval: float | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Publish the valid requests as normalised messages and quarantine the others."""
-    validated = validate_events(requests)
-    refused = refused_requests(validated).writeStream.format("parquet").option("path", quarantine)
-    writers = {"topic": topic.writer(accepted_messages(validated, partitions)), "refused": refused}
-    return [
-        start(requests.sparkSession, writer, f"{checkpoint}/{name}", interval)
-        for name, writer in writers.items()
-    ]
+
+    def publish(batch: DataFrame, _: int) -> None:
+        ingest_requests(batch, topic, quarantine, partitions)
+
+    return for_each_batch(requests, publish, checkpoint, interval)
 
 
 def watch_ingest_quality(

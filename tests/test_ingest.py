@@ -6,13 +6,16 @@ from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from tariffloom import schemas
+from tariffloom.operators.messages import decode_headers
 from tariffloom.plans import ingest
 from tariffloom.queries import ingest as queries
 from tariffloom.sources.tables import read_customers
-from tariffloom.sources.topic import FileTopic
+from tariffloom.sources.topic import FileTopic, KafkaTopic
 from tests import odd_rows
-from tests.builders import at, envelope, frame
+from tests.builders import as_json, at, delivery, envelope, frame, request
 from tests.compare import assert_matches_sql, keyed_by, rows_of, run_sql, tuples_of
 
 NOW = at(days=400)
@@ -111,7 +114,43 @@ def test_a_retried_replay_repeats_no_message(spark, out):
     topic = FileTopic(f"{out}/topic")
     for published in (odd_rows.HISTORY[100:300], odd_rows.HISTORY):
         ingest.replay_archive(frame(spark, published), topic)
-    assert tuples_of(topic.read(spark), "msg_offset") == [(e["seq"],) for e in odd_rows.HISTORY]
+    stored = spark.read.parquet(topic.path)
+    assert tuples_of(stored, "origin_number") == [(e["seq"],) for e in odd_rows.HISTORY]
+    assert len(keyed_by(stored, "msg_offset")) == len(odd_rows.HISTORY)
+
+
+def test_publications_with_the_same_numbers_follow_one_another(spark, out):
+    topic, events = FileTopic(f"{out}/topic"), [delivery(seq) for seq in range(1, 7)]
+    for _ in range(2):
+        for batch in (events[:3], events[3:]):
+            bodies = [request(number, as_json(event)) for number, event in enumerate(batch, 1)]
+            ingest.ingest_requests(frame(spark, bodies, schemas.REQUEST), topic, f"{out}/refused")
+        ingest.replay_archive(frame(spark, events[:3]), topic)
+
+    published = tuples_of(decode_headers(topic.read(spark)), "msg_offset", "event_id")
+    assert published == list(enumerate((e["event_id"] for e in events + events[:3]), 1))
+
+
+def test_kafka_gets_bounded_ranges_in_order_and_a_retry_sends_the_rest(spark, out, monkeypatch):
+    sends = []
+
+    def send(_, records):
+        if len(sends) == 2 and not recovered:
+            raise OSError("unreachable")
+        sends.append([(row["partition"], json.loads(row["value"])) for row in rows_of(records)])
+
+    monkeypatch.setattr(KafkaTopic, "send", send)
+    topic = KafkaTopic("broker:9092", "billing", progress=f"{out}/sent", messages_per_send=40)
+    events = [delivery(2**60 + n, customer_id=n % 2 * n, time=at(hours=n)) for n in range(130)]
+    recovered = False
+    with pytest.raises(OSError):
+        ingest.replay_archive(frame(spark, events[::-1]), topic)
+    recovered = True
+    ingest.replay_archive(frame(spark, events), topic)
+
+    assert list(map(len, sends)) == [40, 40, 40, 10]
+    times = [(partition, event["event_time"]) for records in sends for partition, event in records]
+    assert sorted(times, key=lambda sent: sent[0]) == sorted(set(times))
 
 
 def test_unreadable_messages_are_quarantined_verbatim(spark, odd_tables, out):

@@ -1,9 +1,11 @@
 """The envelope rules, one case at a time. The bodies are made up, and broken on purpose."""
 
 import json
+from decimal import Decimal
 
 import pytest
 
+from tariffloom.operators.messages import decode_headers
 from tariffloom.operators.validation import (
     accepted_messages,
     missing_customer_fields,
@@ -102,6 +104,51 @@ def test_a_published_message_is_canonical_and_keeps_its_objects_whole(spark):
     }
 
 
+def test_a_customer_id_is_judged_exactly_however_it_is_spelled(spark):
+    ids = {
+        "7.00000000000000000001": None,
+        "7." + "0" * 60 + "1": None,
+        "7." + "0" * 60: 7,
+        "70.0": 70,
+        "9007199254740993e0": 9_007_199_254_740_993,
+        "9.223372036854775807E+18": 2**63 - 1,
+        "9.223372036854775808E+18": None,
+        "1200e-2": 12,
+        "1250e-2": None,
+        "0.007e3": 7,
+        "0e5": None,
+        "-7e0": None,
+        "1e400": None,
+        "1e99999999999": None,
+        '"7e0"': None,
+    }
+    bodies = (VALID.replace('"customer_id": 1', f'"customer_id": {text}') for text in ids)
+    judged = tuples_of(validate_events(requests(spark, *bodies)), "request_id", "event.customer_id")
+    assert dict(zip(ids, (customer_id for _, customer_id in judged), strict=True)) == ids
+
+
+def test_published_numbers_keep_their_exact_value(spark):
+    numbers = f'[1e400, -2.5E-400, {"9" * 42}, 0.{"1" * 50}, 1.10, "1e5]", "\\\" 2e5,", {"7" * 1500}]'
+    body = VALID.replace("70.5", f'1e400, "1e5,": {numbers}')
+    (published,) = rows_of(accepted_messages(validate_events(requests(spark, body))))
+    sent, value = (json.loads(text, parse_float=Decimal) for text in (body, published["msg_value"]))
+    assert value["payload"] == sent["payload"]
+
+    broken = [VALID.replace("70.5", text) for text in ("01e5", "1.e5", "+1e5", "1e5.0", "{1e5: 2}")]
+    assert tuples_of(validate_events(requests(spark, *broken)), "errors") == [(["body"],)] * 5
+
+
+def test_times_beyond_four_digit_years_in_utc_decode_to_the_same_instant(spark):
+    times = ["9999-12-31T23:59:59.999999-23:59", "0001-01-01T00:00+01:00", "0001-01-01T00:00Z"]
+    validated = validate_events(requests(spark, *(as_json(EVENT, event_time=t) for t in times)))
+    decoded = decode_headers(accepted_messages(validated))
+    assert tuples_of(decoded.selectExpr("msg_offset", "unix_micros(event_time)")) == [
+        (0, 253_402_300_799_999_999 + 86_340_000_000),
+        (1, -62_135_596_800_000_000 - 3_600_000_000),
+        (2, -62_135_596_800_000_000),
+    ]
+
+
 def test_missing_keys_are_named_only_for_customer_objects(spark):
     customer = {"internet_service": None, "Tenure_Months": 1}
     partial = as_json(EVENT, event_id="bad", customer=customer)
