@@ -87,7 +87,7 @@ def alert_level_changes(events: DataFrame, standings: DataFrame) -> DataFrame:
     steps = running(
         _with_standings(events, standings),
         ["customer_id"],
-        ["is_new", "seq"],
+        ["is_new", "seq", "event_time", "event_id"],
         failures_so_far=total_so_far(F.col("failures")),
         previous_failed=value_before(failed),
     )
@@ -105,7 +105,7 @@ def alert_level_changes(events: DataFrame, standings: DataFrame) -> DataFrame:
 
 def continued_standings(events: DataFrame, standings: DataFrame) -> DataFrame:
     """The standings of the customers in ``events``, once these events have been applied."""
-    order = F.struct("is_new", "seq")
+    order = F.struct("is_new", "seq", "event_time", "event_id")
     return (
         _with_standings(events, standings)
         .groupBy("customer_id")
@@ -141,7 +141,7 @@ def calls_after_failure(
     linked = running(
         timeline,
         ["customer_id"],
-        ["event_time", "is_call", "seq"],
+        ["event_time", "is_call", "seq", "event_id"],
         failure=value_before(F.when(~is_call, F.struct("event_id", "event_time", "is_new"))),
     )
     in_reach = micros_between("failure.event_time", "event_time") <= micros(reach)

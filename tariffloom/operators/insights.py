@@ -19,6 +19,15 @@ _MEASURES = record(
 TOTALS = record(_GROUPS, _MEASURES)
 DAILY_TOTALS = record(record(event_date=DATE), TOTALS)
 
+# All that the totals need of an archive.
+TOTALS_FIELDS = (
+    "event_type",
+    "customer.internet_service",
+    "payload.status",
+    "payload.data_gb",
+    "payload.minutes",
+)
+
 
 def insight_totals(events: DataFrame, *by: Column) -> DataFrame:
     """The totals that all three insights need: per ``by``, event type and internet service."""
@@ -81,15 +90,12 @@ def stacked_insights(volume: DataFrame, failure_rate: DataFrame, usage: DataFram
     )
 
 
-def daily_totals(events: DataFrame) -> DataFrame:
-    """The insight totals per UTC event date."""
-    return insight_totals(events, utc_date("event_time").alias("event_date"))
+def daily_totals(events: DataFrame, *by: Column | str) -> DataFrame:
+    """The insight totals per UTC event date and ``by``."""
+    return insight_totals(events, utc_date("event_time").alias("event_date"), *by)
 
 
-def added_daily_totals(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Two tables of daily totals added up. Sums are 0 without values."""
-    return (
-        first.unionByName(second)
-        .groupBy("event_date", *_GROUPS.names)
-        .agg(*(total(name).alias(name) for name in _MEASURES.names))
-    )
+def added_daily_totals(parts: DataFrame) -> DataFrame:
+    """Partial daily totals added up. Sums are 0 without values."""
+    sums = (total(name).alias(name) for name in _MEASURES.names)
+    return parts.groupBy("event_date", *_GROUPS.names).agg(*sums)

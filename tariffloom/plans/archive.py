@@ -1,4 +1,4 @@
-"""Turning the JSON archive into a columnar one, and that into one without replays."""
+"""Turning a JSON archive into a columnar one, and that into one without replays."""
 
 from datetime import date
 
@@ -8,37 +8,84 @@ from pyspark.sql import functions as F
 from tariffloom.functions.instants import day_parts
 from tariffloom.operators.deliveries import first_deliveries
 from tariffloom.operators.quality import control_totals
-from tariffloom.schemas import HISTORY, record
+from tariffloom.operators.running import row_number, running
+from tariffloom.schemas import DATE, ENVELOPE, HISTORY, LONG, TEXT, record
+from tariffloom.session import materialize
 from tariffloom.sources import lake
+from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.tables import read_parquet, replace_partitions, write_snapshot
 
+ADOPTED = record(record(arrival_date=DATE, position=LONG), ENVELOPE)
+
+_ADOPTED_FILES = Table("adopted_files", record(file=TEXT))
+
 
 def compact_archive(
-    spark: SparkSession, source: str, target: str, first_day: date | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    first_day: date | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Copy a JSON archive to Parquet folders by event day; return the copy's control totals.
 
     Analytics then read only the columns and days they need. The source stays as it is, and a
-    rerun replaces days instead of adding to them. The copy must hold one row per source line.
+    rerun replaces days instead of adding to them. No day is replaced unless every source line is
+    among the events or, if it is unreadable, in the ``quarantine`` that was given.
     With ``first_day``, a regular run reads and replaces only the days that can still change.
     """
-    if first_day and not lake.is_filed_by_event_time(spark, source):
+    by_event_day = lake.is_filed_by_event_time(spark, source)
+    if first_day and not by_event_day:
         raise ValueError(f"{source} is not filed by event day, so it must be compacted whole.")
     wanted = lake.filed_from(first_day) if first_day else F.lit(True)
 
     lines = lake.archive_lines(spark, source).where(wanted)
-    events = lake.decoded_lines(lines).select(*HISTORY.names).withColumns(day_parts("event_time"))
+    deliveries = lake.deliveries_in(lines, by_event_day, quarantine=quarantine)
+    events = materialize(deliveries.select(*HISTORY.names)).withColumns(day_parts("event_time"))
+    set_aside = spark.read.parquet(quarantine).count() if quarantine else 0
+    before, after = lines.count() - set_aside, events.where(wanted).count()
+    if before != after:
+        raise RuntimeError(f"{source} holds {before} lines for these days, but {after} events.")
+
     days = lake.DAY_FOLDERS.names
     replace_partitions(events.hint("rebalance", *days), target, days)
     lake.mark_filed_by_event_time(spark, target)
-
     compacted = read_parquet(spark, target, record(HISTORY, lake.DAY_FOLDERS)).where(wanted)
-    before, after = lines.count(), compacted.count()
-    if before != after:
-        raise RuntimeError(f"{source} holds {before} events, but {target} now holds {after}.")
+    if (written := compacted.count()) != before:
+        raise RuntimeError(f"{source} holds {before} events, but {target} now holds {written}.")
     return control_totals(compacted)
 
 
+def adopt_archive(spark: SparkSession, archive: str, target: str, quarantine: str) -> DataFrame:
+    """Take over another tool's day folders of bare envelopes; return the adopted table.
+
+    A line's ``arrival_date`` is its folder's, and ``position`` numbers a date's lines by their
+    fields, so neither depends on file names or line order. Each call reads and replaces only the
+    dates that have new files, and notes those files last, so it can stop and be repeated at will.
+    Unreadable lines, and lines outside any day folder, go to ``quarantine`` with their file.
+    """
+    progress = TableSet(spark, f"{target}/_progress")
+    known = progress.read(_ADOPTED_FILES)
+    new_files = materialize(lake.archive_files(spark, archive).join(known, "file", "left_anti"))
+    day = F.coalesce(lake.folder_date("file").cast("string"), F.lit(""))
+    if days := [name for (name,) in new_files.select(day).distinct().collect()]:
+        lines = lake.archive_lines(spark, archive).where(day.isin(days))
+        decoded = lake.decode_lines(lines).withColumn("arrival_date", lake.folder_date("file"))
+        usable = F.col("readable") & F.col("arrival_date").isNotNull()
+        refused = F.when(~usable, F.struct("file", "value")).alias("refused")
+        line = F.monotonically_increasing_id().alias("line")
+        decoded = materialize(decoded.select("arrival_date", *ENVELOPE.names, refused, line))
+
+        events = decoded.where(F.col("refused").isNull()).drop("refused")
+        numbered = running(events, ["arrival_date"], [*lake.LINE_ORDER, "line"], position=row_number())
+        by_date = numbered.select(*ADOPTED.names).hint("rebalance", "arrival_date")
+        replace_partitions(by_date, target, ["arrival_date"])
+        unreadable = decoded.where(F.col("refused").isNotNull()).select("refused.*", "arrival_date")
+        replace_partitions(unreadable, quarantine, ["arrival_date"])
+        progress.commit({_ADOPTED_FILES: new_files})
+    return read_parquet(spark, target, ADOPTED, missing_ok=True)
+
+
 def remove_replays(history: DataFrame, target: str) -> None:
     """Replace ``target`` by a copy of the archive that holds only first deliveries.
 

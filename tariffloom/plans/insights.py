@@ -2,7 +2,7 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions.instants import as_instant
 from tariffloom.operators import insights
-from tariffloom.schemas import EVENT_VOLUME, PAYMENT_FAILURE_RATE, USAGE_BY_SERVICE
-from tariffloom.session import cached, concurrently, materialize
+from tariffloom.schemas import (
+    EVENT_VOLUME,
+    FLAG,
+    PAYMENT_FAILURE_RATE,
+    TEXT,
+    USAGE_BY_SERVICE,
+    record,
+)
+from tariffloom.session import concurrently, materialize
 from tariffloom.sources.database import Database
+from tariffloom.sources.lake import Archive, archive_files
 from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.tables import read_parquet, replace_partitions, write_snapshot
 
@@ -25,7 +33,9 @@ _INSIGHTS = {
     FAILURE_RATE: insights.payment_failure_rate,
     USAGE: insights.usage_by_service,
 }
-_LOADED_DATES = Table("loaded_dates", insights.DAILY_TOTALS)
+
+# What each file of the archive adds to the daily table, and what of it is not ``due`` yet.
+_FILE_TOTALS = Table("file_totals", record(insights.DAILY_TOTALS, file=TEXT, due=FLAG))
 _log = logging.getLogger(__name__)
 
 
@@ -57,36 +67,38 @@ def publish_insights(history: DataFrame, targets: InsightTargets) -> None:
 
 
 def load_daily_totals(
-    history: DataFrame, target: str, through: str | datetime | None = None
+    spark: SparkSession, archive: Archive, target: str, through: str | datetime | None = None
 ) -> None:
-    """Add what was archived since the last load, up to ``through``, to the daily table.
+    """Bring the daily table up to what was archived by ``through``, or so far.
 
-    Without ``through``, everything archived so far is loaded. Only the event dates that the new
-    rows fall on are rewritten. Their new totals are saved together with the progress mark before
-    any date is replaced, so a load that stops halfway is finished by the next, not added twice.
+    Progress is kept by file, not by any time in the data. Only new files are read, and a file that
+    compaction has replaced takes its totals with it; a date with no file left keeps its last ones.
+    Only the dates that change are rewritten. They are noted before any is replaced, so a load that
+    stops halfway is finished by the next.
     """
-    spark = history.sparkSession
     progress = TableSet(spark, f"{target}/_progress")
     _finish_load(progress, target)
 
-    arrived = F.col("archived_at")
-    if start := progress.marks.get("loaded_through"):
-        history = history.where(arrived > F.lit(as_instant(start)))
+    loaded, listed = progress.read(_FILE_TOTALS), materialize(archive_files(spark, archive.path))
+    whole = loaded.groupBy("file").agg(F.min("due").alias("due")).where("due").join(listed, "file")
+    unread = [file for (file,) in listed.join(whole, "file", "left_anti").collect()]
+    fields = ("file", "event_time", "archived_at", *insights.TOTALS_FIELDS)
+    rows = archive.read(spark, fields=fields).where(F.col("file").isin(unread))
+
+    due, marks = F.lit(True), {}
     if through is not None:
-        history = history.where(arrived <= F.lit(as_instant(through)))
-    newest = history.agg(F.max(F.unix_micros(arrived))).first()[0]
-    if newest is None:
-        return
-    end = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest)
-
-    with cached(insights.daily_totals(history.where(arrived <= F.lit(end)))) as added:
-        day = F.unix_date("event_date")
-        touched = [number for (number,) in added.select(day).distinct().collect()]
-        stored = read_daily_totals(spark, target).where(day.isin(touched))
-        corrected = insights.added_daily_totals(stored, added)
-        marks = {"loaded_through": end.isoformat(), "finished": False}
-        progress.commit({_LOADED_DATES: corrected}, marks, replace=True)
-    _finish_load(progress, target)
+        reached = max(as_instant(through), as_instant(progress.marks.get("through", through)))
+        due, marks = F.col("archived_at") <= F.lit(reached), {"through": reached.isoformat()}
+    fresh = materialize(insights.daily_totals(rows, "file", due.alias("due")))
+
+    counts = [F.unix_date("event_date").alias("day"), "file", "events"]
+    before = loaded.join(whole, "file", "left_anti").where("due").select(*counts)
+    after = fresh.where("due").select(*counts)
+    changed = before.exceptAll(after).union(after.exceptAll(before)).select("day").distinct()
+    if days := sorted(day for (day,) in changed.collect()):
+        totals = loaded.join(whole, "file", "left_semi").unionByName(fresh)
+        progress.commit({_FILE_TOTALS: totals}, marks | {"open_days": days}, replace=[_FILE_TOTALS])
+        _finish_load(progress, target)
 
 
 def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -95,9 +107,10 @@ def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _finish_load(progress: TableSet, target: str) -> None:
-    if not progress.marks.get("finished", True):
+    if days := progress.marks.get("open_days"):
+        parts = progress.read(_FILE_TOTALS).where(F.col("due") & F.unix_date("event_date").isin(days))
         # A date holds few rows, so the work lies in opening files and is shared by all cores.
         cores = progress.spark.sparkContext.defaultParallelism
-        dates = progress.read(_LOADED_DATES).repartition(cores, "event_date")
+        dates = insights.added_daily_totals(parts).repartition(cores, "event_date")
         replace_partitions(dates, target, ["event_date"])
-        progress.commit({}, {"finished": True})
+        progress.commit({}, {"open_days": []})

@@ -15,7 +15,6 @@ from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import read_parquet
 from tariffloom.streaming.archive import RECORDS_PER_FILE, archive_events, sink_raw_events
 from tariffloom.streaming.dedup import DISTINCT_EVENTS, stream_dedup, stream_dedup_within
-from tariffloom.streaming.runner import await_all
 
 
 def archive_events_job(
@@ -24,7 +23,7 @@ def archive_events_job(
     """Archive the streamed topic as JSON in UTC day folders, and read the archive back."""
     topic, out = DataFolder(spark, data_dir).topic(), run_folder(spark, "archive")
     targets = (f"{out}/events", f"{out}/unreadable", f"{out}/checkpoint")
-    await_all(*archive_events(spark, topic, *targets, records_per_file))
+    archive_events(spark, topic, *targets, records_per_file).awaitTermination()
     return archive_index(spark, f"{out}/events")
 
 
@@ -93,7 +92,7 @@ def stream_dedup_bounded_state(spark: SparkSession, data_dir: str, hours: float
     """Remove replays with a memory of ``hours``, and count each id's rows before and after."""
     data, target = DataFolder(spark, data_dir), run_folder(spark, "recent-distinct")
     stream_dedup_within(data.history_stream(), target, timedelta(hours=hours)).awaitTermination()
-    going_in = data.history().select("event_id", F.lit(False).alias("passed"))
+    going_in = data.history(fields=["event_id"]).select("*", F.lit(False).alias("passed"))
     coming_out = read_parquet(spark, target, HISTORY).select("event_id", F.lit(True))
     deliveries = F.count_if(~F.col("passed")).alias("deliveries")
     emitted = F.count_if("passed").alias("emitted")

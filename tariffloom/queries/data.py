@@ -1,6 +1,7 @@
 """A folder of the platform's input tables, and fresh places for one run's outputs."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -28,6 +29,9 @@ _STORED_AS = {
     SCORES: "stored_scores",
 }
 
+# Beside the archive, the tables that hold data about customers.
+CUSTOMER_TABLES = ("subscriber_master", "stored_operations", "stored_alerts", "stored_scores")
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -40,9 +44,11 @@ class DataFolder:
         """Where a table lies."""
         return f"{self.root}/{name}.parquet"
 
-    def history(self, after: str | None = None) -> DataFrame:
-        """The archive, one row per delivery."""
-        return read_history(self.spark, self.path("event_history"), after)
+    def history(
+        self, after: str | None = None, fields: Sequence[str] = schemas.HISTORY.names
+    ) -> DataFrame:
+        """The archive, one row per delivery. Naming the ``fields`` makes a JSON one quicker."""
+        return read_history(self.spark, self.path("event_history"), after, fields)
 
     def history_stream(self) -> DataFrame:
         """The archive as a stream."""
@@ -72,6 +78,11 @@ class DataFolder:
         """The hand-kept customer master."""
         return read_customers(self.spark, self.path("subscriber_master"))
 
+    def customer_tables(self) -> dict[str, DataFrame]:
+        """The archive and every other table about customers, by name and with all columns."""
+        others = {name: self.spark.read.parquet(self.path(name)) for name in CUSTOMER_TABLES}
+        return {"event_history": self.history(), **others}
+
     def model_path(self) -> str:
         """Where the saved segmenter lies."""
         return self.path("segment_centres")

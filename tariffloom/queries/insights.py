@@ -17,6 +17,7 @@ from tariffloom.plans.segmentation import SCORES
 from tariffloom.queries import sql
 from tariffloom.queries.data import CUTOFF, DataFolder, run_database
 from tariffloom.session import run_folder
+from tariffloom.sources.lake import Archive
 from tariffloom.streaming.insights import REFRESH_SECONDS, InsightRefresher
 
 _INSIGHTS = f"""
@@ -31,6 +32,10 @@ usage AS (
     FROM event_history WHERE event_type = 'usage' GROUP BY ALL)"""
 
 
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DataFolder(spark, data_dir).history(fields=insights.TOTALS_FIELDS)
+
+
 def _run_targets(spark: SparkSession) -> InsightTargets:
     return InsightTargets(run_folder(spark, "insights"), run_database(spark))
 
@@ -38,7 +43,7 @@ def _run_targets(spark: SparkSession) -> InsightTargets:
 def batch_insights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish event volume, payment failure rate and usage by service; return what is served."""
     targets = _run_targets(spark)
-    publish_insights(DataFolder(spark, data_dir).history(), targets)
+    publish_insights(_history(spark, data_dir), targets)
     return targets.served()
 
 
@@ -64,9 +69,10 @@ def daily_insights_incremental(
     spark: SparkSession, data_dir: str, split: str = CUTOFF
 ) -> DataFrame:
     """Load daily totals in two steps, up to ``split`` and then the rest; return the daily table."""
-    history, target = DataFolder(spark, data_dir).history(), run_folder(spark, "daily")
-    load_daily_totals(history, target, through=split)
-    load_daily_totals(history, target)
+    archive = Archive(DataFolder(spark, data_dir).path("event_history"))
+    target = run_folder(spark, "daily")
+    load_daily_totals(spark, archive, target, through=split)
+    load_daily_totals(spark, archive, target)
     return read_daily_totals(spark, target)
 
 
@@ -82,7 +88,7 @@ FROM event_history GROUP BY 1, 2, 3"""
 def dashboard_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the insights beside the stored tables, and build the dashboard from them all."""
     data, targets = DataFolder(spark, data_dir), _run_targets(spark)
-    publish_insights(data.history(), targets)
+    publish_insights(_history(spark, data_dir), targets)
     for table in (SUMMARIES, ALERTS, SCORES):
         targets.serving.attach(table.name, data.stored_path(table))
     return build_dashboard(targets.serving, run_folder(spark, "dashboard"))
@@ -157,7 +163,7 @@ FROM stored_scores QUALIFY position <= 10"""
 
 def event_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event types ranked by their number of archived events."""
-    totals = insights.totals_by_type(DataFolder(spark, data_dir).history())
+    totals = insights.totals_by_type(_history(spark, data_dir))
     return dashboard.event_volume_report(insights.event_volume(totals))
 
 
@@ -168,7 +174,7 @@ SELECT *, row_number() OVER (ORDER BY events DESC, event_type)::INT AS position
 
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internet services ranked by call minutes, with mean data per usage event."""
-    totals = insights.insight_totals(DataFolder(spark, data_dir).history())
+    totals = insights.insight_totals(_history(spark, data_dir))
     return dashboard.usage_report(insights.usage_by_service(totals))
 
 
@@ -182,7 +188,7 @@ FROM usage"""
 
 def payment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments, failed payments and the failure rate to two decimals."""
-    totals = insights.totals_by_type(DataFolder(spark, data_dir).history())
+    totals = insights.totals_by_type(_history(spark, data_dir))
     return dashboard.payment_report(insights.payment_failure_rate(totals))
 
 

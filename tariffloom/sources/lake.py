@@ -1,27 +1,39 @@
-"""The event archive: JSON lines or Parquet, flat or in ``year=/month=/day=`` folders."""
+"""The event archive: JSON lines or Parquet, flat or in ``year=/month=/day=`` folders.
+
+This library writes ``seq`` and ``archived_at`` into every line. Other tools write bare envelopes,
+whose arrival is taken from where they lie and never from the sender's clock: ``archived_at`` is the
+time of the file, held within the day of its folder, and their order is that day, then the event's
+time, its id and its other fields.
+"""
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffloom.functions.instants import as_instant, day_parts, parse_instant
+from tariffloom.functions.instants import DAY, as_instant, day_parts, micros, parse_instant
 from tariffloom.functions.json_values import merged_objects
 from tariffloom.operators.deliveries import events_after, known_distinct
 from tariffloom.operators.messages import WITHOUT_BODIES, envelope_json, json_object, with_envelope
-from tariffloom.schemas import HEADER, HISTORY, INT, LONG, POSITION, TEXT, record
-from tariffloom.session import no_rows
+from tariffloom.operators.running import row_number, running
+from tariffloom.schemas import ENVELOPE, HEADER, HISTORY, INT, LONG, POSITION, TEXT, record
 from tariffloom.sources import files
-from tariffloom.sources.tables import read_parquet, stream_files
+from tariffloom.sources.tables import stream_files, write_snapshot
 
 DAY_FOLDERS = record(year=TEXT, month=TEXT, day=TEXT)
 
+# The order of the bare envelopes that arrived on one day.
+LINE_ORDER = ("event_time", "event_id", "event_type", "customer_id", "customer", "payload")
+
 _LINE = record(value=TEXT)
-_IN_DAY_FOLDER = re.compile("/year=[^/]+/month=[^/]+/day=[^/]+/")
+_DAY_FOLDER = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/"
 _PARQUET_MAGIC = b"PAR1"
-_MAX_TOPIC_PARTITIONS = 4096
+_OWN_NUMBER = r'"seq":-?\d+,"archived_at":"'
 
 # Left at the root of an archive whose folders follow event time. Other archives are filed by the
 # time of writing, and skipping their folders would lose events that are dated ahead.
@@ -31,49 +43,152 @@ _EVENT_DAY_MARKER = "_FILED_BY_EVENT_TIME"
 _NO_REPLAYS_MARKER = "_NO_REPLAYS"
 
 
-def read_history(spark: SparkSession, path: str, after: str | datetime | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class Archive:
+    """Where an archive lies and how to read it; see :func:`read_history`."""
+
+    path: str
+    file_format: str | None = None
+    quarantine: str | None = None
+
+    def read(
+        self,
+        spark: SparkSession,
+        after: str | datetime | None = None,
+        fields: Sequence[str] = HISTORY.names,
+    ) -> DataFrame:
+        """The archive as a table."""
+        return read_history(spark, self.path, after, fields, self.file_format, self.quarantine)
+
+    def stream(
+        self, spark: SparkSession, max_files: int | None, fields: Sequence[str] = HISTORY.names
+    ) -> DataFrame:
+        """The archive as a stream, which passes over unreadable lines if it has a quarantine."""
+        strict = self.quarantine is None
+        return stream_history(spark, self.path, max_files, fields, self.file_format, strict)
+
+
+def open_archive(address: str) -> Archive:
+    """The archive at ``path``, or at ``path?format=json&quarantine=folder``."""
+    path, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if unknown := options.keys() - {"format", "quarantine"}:
+        raise ValueError(f"An archive has no option {', '.join(unknown)}.")
+    return Archive(path, options.get("format"), options.get("quarantine"))
+
+
+def read_history(
+    spark: SparkSession,
+    path: str,
+    after: str | datetime | None = None,
+    fields: Sequence[str] = HISTORY.names,
+    file_format: str | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
     """Every archived delivery, or only those that happened strictly ``after`` an instant.
 
     With a cutoff, the folders of earlier days are skipped if the archive is filed by event time.
+    Spark cannot prune JSON text, so name the ``fields`` that are needed, such as ``event_type`` or
+    ``payload.status``; ``file`` is one too. ``file_format`` is ``json`` or ``parquet``, by default
+    that of the first file. An unreadable line is an error, unless it can go to a ``quarantine``.
     """
-    prune = after is not None and is_filed_by_event_time(spark, path)
-    if _holds_parquet(spark, path):
-        history = read_parquet(spark, path, record(HISTORY, DAY_FOLDERS) if prune else HISTORY)
+    columns = list(dict.fromkeys(field.partition(".")[0] for field in fields))
+    by_event_day = is_filed_by_event_time(spark, path)
+    prune = after is not None and by_event_day
+    wanted = filed_from(as_instant(after).date()) if prune else F.lit(True)
+    if _holds_parquet(spark, path, file_format):
+        stored = spark.read.schema(record(HISTORY, DAY_FOLDERS) if prune else HISTORY).parquet(path)
+        origin = {"file": F.col("_metadata.file_path")} if "file" in fields else {}
+        history = stored.withColumns(origin).where(wanted)
     else:
-        history = decoded_lines(archive_lines(spark, path))
-    if prune:
-        history = history.where(filed_from(as_instant(after).date()))
-    history = history.select(*HISTORY.names)
+        lines = archive_lines(spark, path).where(wanted)
+        history = deliveries_in(lines, by_event_day, fields, quarantine)
     if _is_marked(spark, path, _NO_REPLAYS_MARKER):
         history = known_distinct(history)
-    return history if after is None else events_after(history, after)
+    return (history if after is None else events_after(history, after)).select(*columns)
 
 
 def stream_history(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    max_files_per_trigger: int | None = None,
+    fields: Sequence[str] = HISTORY.names,
+    file_format: str | None = None,
+    strict: bool = True,
 ) -> DataFrame:
-    """The growing archive as a stream. One that is still empty is taken to hold JSON."""
-    if _holds_parquet(spark, path):
-        return stream_files(spark, path, HISTORY, max_files_per_trigger)
-    lines = stream_files(spark, path, _LINE, max_files_per_trigger, "text")
-    return decoded_lines(lines.where(F.col("value") != "")).select(*HISTORY.names)
+    """The growing archive as a stream. Name the ``file_format`` of one that is still empty.
+
+    A stream cannot number bare envelopes, so their ``seq`` is the number of their folder's day.
+    ``seen_at`` follows the order of reading: it is ``archived_at``, or else the time of the file.
+    An unreadable line stops the stream if it is ``strict``, and is passed over otherwise.
+    """
+    if _holds_parquet(spark, path, file_format):
+        stored = stream_files(spark, path, HISTORY, max_files_per_trigger)
+        return stored.withColumn("seen_at", F.col("archived_at"))
+    lines = _with_origin(stream_files(spark, path, _LINE, max_files_per_trigger, "text"))
+    decoded = decode_lines(lines, **_bodies(fields))
+    readable = _only_readable(decoded) if strict else decoded.where("readable")
+    arrived = _with_arrival(readable, is_filed_by_event_time(spark, path))
+    seq = F.coalesce("seq", F.unix_date("arrival_date"), F.lit(0))
+    return arrived.withColumn("seq", seq).select(*HISTORY.names, "seen_at")
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The archive's files, each named as in the column ``file`` of its rows. None is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return listing.select(F.col("_metadata.file_path").alias("file"))
 
 
 def archive_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON archive's lines, one per delivery and not yet decoded, with their day folder."""
-    sample = next(files.data_files(spark, path), None)
-    if sample is None:
-        return no_rows(spark, record(_LINE, DAY_FOLDERS))
-    schema = record(_LINE, DAY_FOLDERS) if _IN_DAY_FOLDER.search(sample) else _LINE
-    return spark.read.schema(schema).text(path).where(F.col("value") != "")
+    """A JSON archive's lines, not yet decoded, with their ``file`` and any day folder."""
+    in_folders = re.search(_DAY_FOLDER, next(files.data_files(spark, path), ""))
+    reader = spark.read.schema(record(_LINE, DAY_FOLDERS) if in_folders else _LINE)
+    lines = _with_origin(reader.text(path))
+    absent = [name for name in DAY_FOLDERS.names if name not in lines.columns]
+    return lines.withColumns(dict.fromkeys(absent, F.lit(None).cast(TEXT))) if absent else lines
 
 
 def archive_index(spark: SparkSession, path: str) -> DataFrame:
     """What JSON day folders hold: each message's topic position, its header and its folder."""
-    headers = decoded_lines(archive_lines(spark, path), **WITHOUT_BODIES)
+    headers = _only_readable(decode_lines(archive_lines(spark, path), **WITHOUT_BODIES))
     return headers.select(*POSITION.names, *HEADER.names, *DAY_FOLDERS.names)
 
 
+def decode_lines(lines: DataFrame, **bodies: StructType) -> DataFrame:
+    """Archive lines with ``readable`` and their fields, by the same rules as messages.
+
+    ``bodies`` may narrow ``customer`` and ``payload`` to the fields that are needed.
+    """
+    arrival = {"seq": LONG, "archived_at": TEXT, "msg_partition": LONG, "msg_offset": LONG}
+    return with_envelope(lines, "value", **arrival, **bodies).withColumns(
+        {
+            "archived_at": parse_instant(F.col("archived_at")),
+            "msg_partition": F.col("msg_partition").try_cast(INT),
+        }
+    )
+
+
+def deliveries_in(
+    lines: DataFrame,
+    by_event_day: bool,
+    fields: Sequence[str] = HISTORY.names,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Archive lines as deliveries. If ``seq`` is wanted and any line lacks it, all are numbered."""
+    decoded = decode_lines(lines, **_bodies(fields))
+    if quarantine is None:
+        readable = _only_readable(decoded)
+    else:
+        write_snapshot(decoded.where(~F.col("readable")).select("file", "value"), quarantine)
+        readable = decoded.where("readable")
+    history = _with_arrival(readable, by_event_day).select(*HISTORY.names, "file", "arrival_date")
+    if "seq" in fields and not lines.where(~F.col("value").rlike(_OWN_NUMBER)).isEmpty():
+        order = ["stored_seq", "arrival_date", *LINE_ORDER, "archived_at", "line"]
+        placed = history.withColumn("line", F.monotonically_increasing_id())
+        history = running(placed.withColumnRenamed("seq", "stored_seq"), [], order, seq=row_number())
+    return history.select(*HISTORY.names, "file")
+
+
 def write_json_archive(history: DataFrame, path: str, filed_by: str = "event_time") -> None:
     """Write typed deliveries to a new JSON archive, in folders by the UTC day of ``filed_by``."""
     days = DAY_FOLDERS.names
@@ -84,6 +199,18 @@ def write_json_archive(history: DataFrame, path: str, filed_by: str = "event_tim
         mark_filed_by_event_time(history.sparkSession, path)
 
 
+def archived_message() -> Column:
+    """A readable message as one archive line: its own text, its position, ``seq`` and the time.
+
+    The text is not parsed and written again, so unknown keys and number spellings survive. In
+    strict JSON a raw line break can only be spacing. The added keys come last and therefore win
+    over any of the same name that a sender made up.
+    """
+    text = F.trim(F.regexp_replace("msg_value", r"[\t\n\r]", " "))
+    now = F.current_timestamp().alias("archived_at")
+    return merged_objects(text, json_object(*POSITION.names, "seq", now))
+
+
 def mark_filed_by_event_time(spark: SparkSession, path: str) -> None:
     """Allow readers with a cutoff to skip this archive's earlier day folders."""
     _mark(spark, path, _EVENT_DAY_MARKER)
@@ -99,47 +226,54 @@ def is_filed_by_event_time(spark: SparkSession, path: str) -> bool:
     return _is_marked(spark, path, _EVENT_DAY_MARKER)
 
 
+def filed_on() -> Column:
+    """The date of a row's day folder. Filters on it let a scan skip whole folders."""
+    return F.make_date(*(F.col(name).cast(INT) for name in DAY_FOLDERS.names))
+
+
 def filed_from(first_day: date) -> Column:
-    """A filter on the day folders, by which a scan skips those before ``first_day``."""
-    return F.make_date(*(F.col(name).cast(INT) for name in DAY_FOLDERS.names)) >= F.lit(first_day)
+    """A filter by which a scan skips the day folders before ``first_day``."""
+    return filed_on() >= F.lit(first_day)
 
 
-def archived_message() -> Column:
-    """A readable message as one archive line: its own text, plus where and when it arrived.
+def folder_date(file: Column | str) -> Column:
+    """The date of the day folder that a file lies in, or null."""
+    folder = F.regexp_substr(file, F.lit(_DAY_FOLDER))
+    return F.regexp_replace(folder, _DAY_FOLDER, "$1-$2-$3").try_cast("date")
 
-    The text is not parsed and written again, so unknown keys and number spellings survive. In
-    strict JSON a raw line break can only be spacing. The added keys come last and therefore win
-    over any of the same name that a sender made up.
-    """
-    text = F.trim(F.regexp_replace("msg_value", r"[\t\n\r]", " "))
-    seq = F.try_add(F.try_multiply("msg_offset", F.lit(_MAX_TOPIC_PARTITIONS)), "msg_partition")
-    arrived = (seq.alias("seq"), F.current_timestamp().alias("archived_at"))
-    return merged_objects(text, json_object(*POSITION.names, *arrived))
 
+def _with_origin(text: DataFrame) -> DataFrame:
+    origin = {"file": "_metadata.file_path", "written_at": "_metadata.file_modification_time"}
+    return text.withColumns({name: F.col(own) for name, own in origin.items()}).where("value != ''")
 
-def decoded_lines(lines: DataFrame, **bodies: StructType) -> DataFrame:
-    """Archive lines as deliveries, by the same rules as messages.
 
-    Only readable messages are archived, so any other line means damage and stops the read. Lines
-    written by other tools carry no arrival order; event time stands in for it. ``bodies`` may
-    narrow ``customer`` and ``payload`` to the fields that are needed.
-    """
-    arrival = {"seq": LONG, "archived_at": TEXT, "msg_partition": LONG, "msg_offset": LONG}
-    damage = F.raise_error(F.concat(F.lit("Unreadable line in the event archive: "), "value"))
-    return (
-        with_envelope(lines, "value", **arrival, **bodies)
-        .where(F.when(F.col("readable"), True).otherwise(damage))
-        .withColumns(
-            {
-                "seq": F.coalesce("seq", F.unix_micros("event_time")),
-                "archived_at": F.coalesce(parse_instant(F.col("archived_at")), "event_time"),
-                "msg_partition": F.col("msg_partition").try_cast(INT),
-            }
-        )
-        .drop("value", "readable")
+def _with_arrival(decoded: DataFrame, by_event_day: bool) -> DataFrame:
+    day = F.lit(None).cast("date") if by_event_day else folder_date("file")
+    begins = F.unix_date("arrival_date").cast(LONG) * micros(DAY)
+    within = F.least(F.greatest(F.unix_micros("written_at"), begins), begins + micros(DAY) - 1)
+    return decoded.withColumn("arrival_date", F.when(F.col("archived_at").isNull(), day)).withColumns(
+        {
+            "archived_at": F.coalesce("archived_at", F.timestamp_micros(within)),
+            "seen_at": F.coalesce("archived_at", "written_at"),
+        }
     )
 
 
+def _only_readable(decoded: DataFrame) -> DataFrame:
+    damage = F.raise_error(F.format_string("Unreadable line in %s: %s", "file", "value"))
+    return decoded.where(F.when(F.col("readable"), True).otherwise(damage))
+
+
+def _bodies(fields: Sequence[str]) -> dict[str, StructType]:
+    """The customer and the payload, cut down to those of their fields that are named."""
+    return {
+        body: StructType(
+            [own for own in ENVELOPE[body].dataType if {body, f"{body}.{own.name}"} & set(fields)]
+        )
+        for body in WITHOUT_BODIES
+    }
+
+
 def _mark(spark: SparkSession, path: str, marker: str) -> None:
     if not _is_marked(spark, path, marker):
         files.create_file(spark, f"{path}/{marker}")
@@ -149,6 +283,10 @@ def _is_marked(spark: SparkSession, path: str, marker: str) -> bool:
     return not files.is_file(spark, path) and files.exists(spark, f"{path}/{marker}")
 
 
-def _holds_parquet(spark: SparkSession, path: str) -> bool:
+def _holds_parquet(spark: SparkSession, path: str, file_format: str | None) -> bool:
+    if file_format not in (None, "json", "parquet"):
+        raise ValueError(f"An archive holds json or parquet, not {file_format!r}.")
+    if file_format:
+        return file_format == "parquet"
     sample = next(files.data_files(spark, path), None)
     return bool(sample) and files.read_bytes(spark, sample, len(_PARQUET_MAGIC)) == _PARQUET_MAGIC

@@ -1,24 +1,28 @@
 """Copying the topic to the JSON archive and to a raw SQL table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tariffloom.functions.instants import day_parts
+from tariffloom.functions.instants import day_parts, utc_date
 from tariffloom.operators.messages import ARRIVAL_ORDER, decode_headers, unreadable_messages
+from tariffloom.operators.running import row_number, running
+from tariffloom.plans.maintenance import merge_if_due
 from tariffloom.schemas import HEADER, MESSAGE, record
-from tariffloom.session import cached
+from tariffloom.session import cached, concurrently, materialize
+from tariffloom.sources import files, lake
 from tariffloom.sources.database import Database
-from tariffloom.sources.lake import DAY_FOLDERS, archived_message, mark_filed_by_event_time
+from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import append_absent, key_ranges
 from tariffloom.sources.topic import Topic
-from tariffloom.streaming.runner import for_each_batch, start
+from tariffloom.streaming.dedup import TAKEN_POSITIONS, new_messages, taken_positions
+from tariffloom.streaming.runner import for_each_batch
 
 RECORDS_PER_FILE = 500_000
 RAW_MESSAGE = record(MESSAGE, HEADER)
 
-_OFFSETS_PER_RUN = 50_000
-
 
 def archive_events(
     spark: SparkSession,
@@ -28,45 +32,60 @@ def archive_events(
     checkpoint: str,
     records_per_file: int = RECORDS_PER_FILE,
     interval: float | None = None,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append readable messages to UTC event-day folders, and the others to ``quarantine``.
 
-    Re-sent events are kept: the archive records what was delivered. Spark's file sink makes each
-    batch visible once and as a whole.
+    Re-sent events are kept: the archive records what was delivered. Lines are numbered in ``seq``
+    by offset and then partition. The positions taken are committed after the lines are written,
+    so a batch that a stop cut short is compared with its days, and only the rest is added.
     """
     if records_per_file < 1:
         raise ValueError("A file must hold at least one record.")
-    readable = decode_headers(topic.stream_distinct(spark)).where("readable")
-    to_archive = (
-        _gathered_by_day(readable.withColumns(day_parts("event_time")), topic)
-        .select(archived_message().alias("value"), *DAY_FOLDERS.names)
-        .writeStream.format("text")
-        .partitionBy(*DAY_FOLDERS.names)
-        .options(path=archive, maxRecordsPerFile=records_per_file)
-    )
-    unreadable = unreadable_messages(decode_headers(topic.stream(spark)))
-
-    def set_aside(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as distinct:
-            append_absent(distinct, quarantine, ARRIVAL_ORDER)
-
-    mark_filed_by_event_time(spark, archive)
-    return [
-        start(spark, to_archive, f"{checkpoint}/archive", interval),
-        for_each_batch(unreadable, set_aside, f"{checkpoint}/quarantine", interval),
-    ]
+    if not lake.is_filed_by_event_time(spark, archive):
+        if files.exists(spark, archive) and any(files.data_files(spark, archive)):
+            raise ValueError(f"{archive} holds an archive that is not filed by event day.")
+        lake.mark_filed_by_event_time(spark, archive)
 
-
-def _gathered_by_day(messages: DataFrame, topic: Topic) -> DataFrame:
-    """Give a quiet day few files per batch, and still share a busy day among many tasks.
-
-    Adaptive execution does that by size. It is off in a stream that keeps state to drop
-    redeliveries, so there a day is cut into runs of offsets instead.
-    """
-    if not topic.redelivers:
-        return messages.hint("rebalance", *DAY_FOLDERS.names)
-    run = F.floor(F.col("msg_offset") / _OFFSETS_PER_RUN)
-    return messages.repartition(*DAY_FOLDERS.names, "msg_partition", run)
+    def append(batch: DataFrame, _: int) -> None:
+        progress = TableSet(spark, f"{archive}/_progress")
+        decoded = materialize(decode_headers(new_messages(progress, batch)))
+        messages, lines = decoded.agg(F.count("*"), F.count_if("readable")).first()
+        if not messages:
+            return
+        written = progress.marks.get("lines", 0)
+        numbered = _numbered(decoded.where("readable"), written)
+        if progress.marks.get("writing"):
+            numbered = _not_yet_in(archive, numbered)
+        progress.commit({}, {"writing": True})
+        set_aside = partial(append_absent, unreadable_messages(decoded), quarantine, ARRIVAL_ORDER)
+        concurrently(spark, [partial(_write_lines, numbered, archive, records_per_file), set_aside])
+        marks = {"lines": written + lines, "writing": False}
+        progress.commit({TAKEN_POSITIONS: taken_positions(decoded)}, marks)
+        merge_if_due(progress)
+
+    return for_each_batch(topic.stream(spark), append, checkpoint, interval)
+
+
+def _numbered(readable: DataFrame, after: int) -> DataFrame:
+    needed = readable.select(*ARRIVAL_ORDER, "msg_value", "event_time")
+    numbered = running(needed, [], ARRIVAL_ORDER, seq=row_number())
+    return numbered.withColumn("seq", F.col("seq") + after)
+
+
+def _not_yet_in(archive: str, messages: DataFrame) -> DataFrame:
+    days = messages.select(F.unix_date(utc_date("event_time"))).distinct().collect()
+    on_those_days = F.unix_date(lake.filed_on()).isin([day for (day,) in days])
+    present = lake.archive_index(messages.sparkSession, archive).where(on_those_days)
+    return messages.join(present, list(ARRIVAL_ORDER), "left_anti")
+
+
+def _write_lines(messages: DataFrame, archive: str, records_per_file: int) -> None:
+    """Rebalancing gives a quiet day few files, and still shares a busy one among many tasks."""
+    days = lake.DAY_FOLDERS.names
+    filed = messages.withColumns(day_parts("event_time"))
+    lines = filed.select(lake.archived_message().alias("value"), *days).hint("rebalance", *days)
+    writer = lines.write.mode("append").option("maxRecordsPerFile", records_per_file)
+    writer.partitionBy(*days).text(archive)
 
 
 def sink_raw_events(
@@ -81,7 +100,7 @@ def sink_raw_events(
     The table is created or widened first. It is also the job's memory: positions that it already
     holds are skipped, which covers both redeliveries and a batch that comes again after a stop.
     """
-    database.ensure_table(table, RAW_MESSAGE, ARRIVAL_ORDER)
+    database.ensure_table(table, RAW_MESSAGE, ARRIVAL_ORDER, primary=False)
 
     def append(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as distinct:

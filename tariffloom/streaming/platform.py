@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.operators import dashboard
+from tariffloom.operators.insights import TOTALS_FIELDS
 from tariffloom.plans.insights import FAILURE_RATE, InsightTargets
 from tariffloom.plans.operations import ALERTS, SUMMARIES
 from tariffloom.schemas import REQUEST
@@ -36,13 +37,13 @@ class Platform:
         off what the stage before it has written, and the call returns.
         """
         spark, once, archive = requests.sparkSession, interval is None, self.path("archive")
-        topic = self.topic or FileTopic(self.path("topic"), redelivers=False)
+        topic = self.topic or FileTopic(self.path("topic")).created(spark)
 
         ingest = publish_requests(
             requests, topic, self.path("refused"), self._checkpoint("ingest"), interval=interval
         )
         if once:
-            await_all(*ingest)
+            await_all(ingest)
 
         operations = run_operations(
             topic.stream(spark), self.path("operations"), self.serving, interval=interval
@@ -56,11 +57,12 @@ class Platform:
             interval=interval,
         )
         if once:
-            await_all(operations, *archiving)
+            await_all(operations, archiving)
 
         targets = InsightTargets(self.path("insights"), self.serving)
+        archived = stream_history(spark, archive, fields=TOTALS_FIELDS, file_format="json")
         InsightRefresher(targets, self._checkpoint("insights")).run(
-            stream_history(spark, archive), *ingest, operations, *archiving, until_caught_up=once
+            archived, ingest, operations, archiving, until_caught_up=once
         )
 
     def overview(self) -> DataFrame:

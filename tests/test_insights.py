@@ -10,7 +10,7 @@ from tariffloom.plans.insights import InsightTargets, load_daily_totals, read_da
 from tariffloom.plans.operations import ALERTS, SUMMARIES
 from tariffloom.queries.insights import DAILY_TOTALS_SQL, STACKED_INSIGHTS_SQL
 from tariffloom.schemas import HISTORY
-from tariffloom.sources.lake import stream_history
+from tariffloom.sources.lake import Archive, stream_history
 from tariffloom.streaming.insights import InsightRefresher
 from tests import odd_rows
 from tests.builders import arrive, at, delivery, forget_last_commit, frame, in_pieces
@@ -87,11 +87,13 @@ def test_a_load_rewrites_only_the_dates_it_touches(spark, out):
         delivery(2, time=at(days=1)),
         delivery(3, time=at(days=0), archived_at=at(days=9)),
     ]
-    load_daily_totals(frame(spark, history), f"{out}/daily", through=at(days=1))
+    archive = Archive(f"{out}/history")
+    arrive(archive.path, history, HISTORY)
+    load_daily_totals(spark, archive, f"{out}/daily", through=at(days=1))
     first = written()
-    load_daily_totals(frame(spark, history), f"{out}/daily")
+    load_daily_totals(spark, archive, f"{out}/daily")
     second = written()
-    load_daily_totals(frame(spark, history), f"{out}/daily")
+    load_daily_totals(spark, archive, f"{out}/daily")
 
     assert {file.parent.name for file in first ^ second} == {"event_date=2026-01-01"}
     assert written() == second
@@ -99,18 +101,18 @@ def test_a_load_rewrites_only_the_dates_it_touches(spark, out):
 
 
 def test_a_load_that_stops_halfway_is_finished_by_the_next(spark, odd_tables, out, monkeypatch):
-    history, target = frame(spark, odd_rows.HISTORY), f"{out}/daily"
+    history, target = Archive(f"{odd_tables}/event_history.parquet"), f"{out}/daily"
     replace_partitions = insights.replace_partitions
 
     def stop_halfway(rows, *place):
         replace_partitions(rows.where("event_date < '2026-02-01'"), *place)
         fail()
 
-    load_daily_totals(history, target, through=at(days=2))
+    load_daily_totals(spark, history, target, through=at(days=2))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(insights, "replace_partitions", stop_halfway)
-        load_daily_totals(history, target, through=at(days=130))
-    load_daily_totals(history, target)
+        load_daily_totals(spark, history, target, through=at(days=130))
+    load_daily_totals(spark, history, target)
     assert_matches_sql(read_daily_totals(spark, target), DAILY_TOTALS_SQL, odd_tables)
 
 
