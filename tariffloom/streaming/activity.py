@@ -5,12 +5,12 @@ Spark's own session windows and stream joins cannot do that without keeping, and
 of a customer's history in one task. Here each batch looks up only the stored rows near its events.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.functions.events import is_failed_payment, is_type
-from tariffloom.functions.instants import micros, period_number
+from tariffloom.functions.instants import DAY, micros, period_number, shifted
 from tariffloom.operators import activity
 from tariffloom.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, TEXT, record
 from tariffloom.sources.state import Table, TableSet
@@ -122,13 +122,17 @@ def watch_sessions(
     history: DataFrame, target: str, interval: float | None = None
 ) -> StreamingQuery:
     """Keep each customer's usage sessions current. Read them with :func:`read_sessions`."""
+    gap = activity.SESSION_GAP
 
     def changes(tables: TableSet, usage: DataFrame) -> dict[Table, DataFrame]:
+        bursts = activity.usage_bursts(usage)
+        reach = _days(shifted("started_at", -gap), shifted("ended_at", gap))
+        near = bursts.select("customer_id", F.explode(reach).alias("day"))
         earliest = usage.agg(F.min(F.unix_micros("event_time"))).first()[0]
-        horizon = F.timestamp_micros(F.lit(earliest - micros(activity.SESSION_GAP)))
-        in_reach = F.col("ended_at") >= horizon
-        stored = _standing(tables.lookup(_SESSIONS, usage, ["customer_id"], in_reach))
-        merged = activity.merged_sessions(activity.usage_bursts(usage).unionByName(stored))
+        in_reach = F.col("ended_at") >= F.timestamp_micros(F.lit(earliest - micros(gap)))
+        covered = _days("started_at", "ended_at")
+        stored = _standing(tables.lookup(_SESSIONS, near, near.columns, in_reach, day=covered))
+        merged = activity.merged_sessions(bursts.unionByName(stored))
         grown = merged.join(stored, [*_SESSIONS.key, "events"], "left_anti")
         absorbed = stored.join(merged, list(_SESSIONS.key), "left_anti")
         return {
@@ -148,6 +152,10 @@ def read_sessions(tables: TableSet) -> DataFrame:
     return _standing(tables.read(_SESSIONS))
 
 
+def _days(start: Column | str, end: Column | str) -> Column:
+    return F.sequence(period_number(start, DAY), period_number(end, DAY))
+
+
 def _standing(sessions: DataFrame) -> DataFrame:
     return sessions.where(~F.col("absorbed")).drop("absorbed")
 

@@ -1,4 +1,4 @@
-"""Removing replayed events from streams."""
+"""Removing redelivered messages and replayed events from streams."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -8,20 +8,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.functions.instants import micros
-from tariffloom.operators.deliveries import (
-    ARCHIVE_ORDER,
-    claimed_events,
-    delivery_claims,
-    earliest_claim,
-    thinned,
-)
+from tariffloom.operators.deliveries import claimed_events, delivery_claims
 from tariffloom.operators.messages import ARRIVAL_ORDER, decode_events, readable_events
-from tariffloom.schemas import ENVELOPE, POSITION, record
-from tariffloom.sources.state import Table
+from tariffloom.schemas import ENVELOPE, HISTORY, INT, LONG, POSITION, record
+from tariffloom.session import materialize
+from tariffloom.sources.state import Table, TableSet
+from tariffloom.sources.tables import key_ranges
 from tariffloom.streaming.runner import Changes, maintain_tables, start
 
 DISTINCT_EVENTS = Table("distinct_events", record(ENVELOPE, POSITION))
 
+# The topic positions that a job has taken, as one bit each in rows of 64 consecutive offsets.
+TAKEN_POSITIONS = Table("taken_positions", record(stretch=LONG, msg_partition=INT, bits=LONG))
+
+# In a stream of bare envelopes ``seq`` is only their day, and the event's time decides within it.
+STREAM_ORDER = ("seq", "event_time")
+
+# Over how many tasks the copies of one id are thinned out before they meet.
+_LANES = 64
+_STRETCH = ["stretch", "msg_partition"]
+
+
+def new_messages(tables: TableSet, batch: DataFrame) -> DataFrame:
+    """The distinct messages of a batch whose positions are not in ``TAKEN_POSITIONS``.
+
+    Only the batch's own range of offsets is read, and the stream itself keeps no state.
+    """
+    if TAKEN_POSITIONS not in tables.batches:
+        return batch.distinct()
+    placed = materialize(batch.distinct()).withColumns(_position_bit())
+    nearby = tables.read(TAKEN_POSITIONS).where(key_ranges(placed, _STRETCH))
+    taken = nearby.groupBy(*_STRETCH).agg(F.bit_or("bits").alias("bits"))
+    is_new = F.coalesce(F.col("bits").bitwiseAND(F.col("bit")), F.lit(0)) == 0
+    return placed.join(taken, _STRETCH, "left").where(is_new).select(*batch.columns)
+
+
+def taken_positions(messages: DataFrame) -> DataFrame:
+    """The rows of ``TAKEN_POSITIONS`` to commit with whatever ``messages`` change."""
+    placed = messages.withColumns(_position_bit())
+    return placed.groupBy(*_STRETCH).agg(F.bit_or("bit").alias("bits"))
+
+
+def _position_bit() -> dict[str, Column]:
+    bit = F.expr("shiftleft(1L, int(msg_offset & 63))")
+    return {"stretch": F.shiftright("msg_offset", 6), "bit": bit}
+
+
+def first_claims(claims: DataFrame, notes: DataFrame | None = None, *noted: Column) -> DataFrame:
+    """A stream of ``delivery_claims`` as the winning ``event`` of each id, once. Use update mode.
+
+    ``dropDuplicates`` would keep an arbitrary copy of those in one batch, and has no map-side
+    step. Instead the state holds each id's earliest claim, without expiry, and when it was first
+    and last heard of. An id is new exactly while those are the same micro-batch. ``notes`` is a
+    stream of further facts about ids, which claim nothing; the aggregates ``noted`` keep them.
+    """
+    heard = claims if notes is None else claims.unionByName(notes, allowMissingColumns=True)
+    is_claim = F.col("arrival").isNotNull()
+    earliest = F.min(F.when(is_claim, F.struct("arrival", "event")))["event"]
+    is_new = F.min(F.when(is_claim, F.col("batch_time"))) == F.max("batch_time")
+    return (
+        heard.withColumn("batch_time", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(earliest.alias("event"), is_new.alias("is_new"), *noted)
+        .where("is_new")
+    )
+
 
 def maintain_from_first_deliveries(
     deliveries: DataFrame,
@@ -30,26 +81,15 @@ def maintain_from_first_deliveries(
     interval: float | None,
     columns: Sequence[Column | str] = (),
     where: Column | None = None,
-    order_by: Sequence[str] = ARCHIVE_ORDER,
+    order_by: Sequence[str] = STREAM_ORDER,
 ) -> StreamingQuery:
     """Like ``maintain_tables``, but ``changes`` sees each event id once: its first delivery.
 
-    ``dropDuplicates`` would keep an arbitrary copy of those in one batch. Instead the stream's
-    state counts the deliveries of each id, without expiry, and the few counts above 1 travel with
-    the batch. An id is new exactly if all its deliveries so far are in this batch, and then the
-    earliest wins. Both steps reduce copies before they shuffle.
+    State keeps ``columns`` of the deliveries that meet ``where``, and only the id of the others.
     """
-    claims = delivery_claims(deliveries, columns, where, order_by)
-    names = deliveries.select(*columns or ["*"]).columns
-    counts = deliveries.groupBy("event_id").agg(F.count("*").alias("so_far"))
-
-    def new_events(batch: DataFrame) -> DataFrame:
-        is_new = F.count_if(F.col("so_far").isNull()) == F.coalesce(F.max("so_far"), F.lit(1))
-        winners = batch.groupBy("event_id").agg(earliest_claim(), is_new.alias("is_new"))
-        return claimed_events(winners.where("is_new"), names)
-
-    stream = claims.unionByName(counts.where(F.col("so_far") > 1), allowMissingColumns=True)
-    return maintain_tables(stream, target, changes, interval, prepare=new_events)
+    winners = first_claims(delivery_claims(deliveries, columns, where, order_by))
+    events = claimed_events(winners, deliveries.select(*columns or ["*"]).columns)
+    return maintain_tables(events, target, changes, interval)
 
 
 def stream_dedup(messages: DataFrame, target: str, interval: float | None = None) -> StreamingQuery:
@@ -69,19 +109,20 @@ def stream_dedup_within(
     horizon: timedelta = timedelta(hours=24),
     interval: float | None = None,
 ) -> StreamingQuery:
-    """Append deliveries to a Parquet folder, except replays that arrive within ``horizon``.
+    """Append ``stream_history`` to a Parquet folder, except replays that come within ``horizon``.
 
     Ids are forgotten after that, so state follows the rate of the stream and not its age. The
-    watermark is on arrival time, which only moves forward, so no event is dropped for being old.
+    watermark is on the time of arrival, never the sender's, so no event is dropped for being old.
+    Spark's operator has no map-side step, so a flood of copies is first thinned out in lanes.
     """
     # The first watermark is the epoch, and would drop rows stamped by a clock that was never set.
-    arrived = F.greatest("archived_at", F.timestamp_seconds(F.lit(1)))
+    arrived = F.greatest("seen_at", F.timestamp_seconds(F.lit(1)))
     passed = (
-        thinned(history, ["event_id"])
-        .withColumn("arrived", arrived)
-        .withWatermark("arrived", f"{micros(horizon)} microseconds")
+        history.withColumns({"seen_at": arrived, "lane": F.spark_partition_id() % _LANES})
+        .withWatermark("seen_at", f"{micros(horizon)} microseconds")
+        .dropDuplicatesWithinWatermark(["event_id", "lane"])
         .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("arrived")
+        .select(*HISTORY.names)
     )
     writer = passed.writeStream.format("parquet").option("path", target)
     return start(history.sparkSession, writer, f"{target}/_checkpoint", interval)

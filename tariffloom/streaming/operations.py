@@ -1,11 +1,19 @@
-"""The live consumer that keeps the operational tables current."""
+"""The live consumer that keeps the operational tables current, and recovery after their loss."""
+
+import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tariffloom.functions.instants import run_time
 from tariffloom.operators.alerts import absent_alerts
-from tariffloom.operators.deliveries import failed_payments, ledger_entries, unprocessed_events
+from tariffloom.operators.deliveries import (
+    delivery_claims,
+    failed_payments,
+    ledger_entries,
+    unprocessed_events,
+)
 from tariffloom.operators.messages import (
     ARRIVAL_ORDER,
     readable_events,
@@ -18,14 +26,32 @@ from tariffloom.operators.operations import (
     continued_operations,
     customer_operations,
 )
-from tariffloom.plans.operations import ALERTS, LEDGER, SUMMARIES, serve_operations
-from tariffloom.schemas import MESSAGE, record
-from tariffloom.session import materialize
+from tariffloom.operators.running import row_number, running
+from tariffloom.plans.maintenance import merge_if_due
+from tariffloom.plans.operations import (
+    ALERTS,
+    LEDGER,
+    SUMMARIES,
+    catch_up,
+    ledger_claim,
+    serve_operations,
+)
+from tariffloom.schemas import FLAG, INT, LONG, MESSAGE, TEXT, record
+from tariffloom.session import materialize, no_rows, scratch_folder
+from tariffloom.sources import files
 from tariffloom.sources.database import Database
 from tariffloom.sources.state import Table, TableSet
+from tariffloom.sources.tables import stream_files, write_snapshot
+from tariffloom.streaming.dedup import TAKEN_POSITIONS, first_claims, new_messages, taken_positions
 from tariffloom.streaming.runner import for_each_batch
 
 QUARANTINE = Table("unreadable_messages", MESSAGE, key=ARRIVAL_ORDER)
+RECOVERY_COMMITS = Table(
+    "recovery_commits",
+    record(commit=LONG, msg_partition=INT, first_offset=LONG, last_offset=LONG, messages=LONG),
+)
+
+_KNOWN_ID = record(event_id=TEXT, applied=FLAG)
 
 
 def run_operations(
@@ -38,27 +64,122 @@ def run_operations(
     """Apply each streamed event once to the ledger, the alerts and the customer summaries.
 
     All tables under ``target`` change in one commit per batch, unreadable messages included. The
-    ledger, not the checkpoint, decides what is new, so even reading the topic again from its
-    start counts nothing twice. ``serving`` gets the changed summaries and alerts after each batch.
+    applied ids live in the stream's state, so a batch only appends to the ledger and never reads
+    it. At each start the state is told what other jobs have applied since; if the checkpoint is
+    lost, that is the whole ledger, and reading the topic again counts nothing twice. ``serving``
+    is brought up to date after each batch.
     """
+    spark, checkpoint = messages.sparkSession, f"{target}/_checkpoint"
+    state = TableSet(spark, target)
+    marks = ledger_claim(state, ALERTS if alerts_only else SUMMARIES)
+    if serving is not None and serving.has_table(ALERTS.name):
+        serve_operations(state, serving)
+
+    resumes = files.exists(spark, f"{checkpoint}/offsets")
+    if not resumes and "batch" in state.marks:
+        state.commit({}, {"batch": -1, "told_version": 0})
+    untold = _known_ids(state, state.marks.get("told_version", 0))
+    untold.write.mode("append").parquet(f"{checkpoint}/known_ids")
+    decoded = _decoded(messages)
+    stream = _unapplied(decoded, stream_files(spark, f"{checkpoint}/known_ids", _KNOWN_ID))
 
-    def consume(batch: DataFrame, _: int) -> None:
-        state = TableSet(messages.sparkSession, target)
-        needed = with_envelope(batch, "msg_value", customer=record(), payload=OPERATIONAL_PAYLOAD)
-        decoded = materialize(without_readable_text(needed))
-        # The ledger outgrows any one batch by far, so it is scanned for these ids, not shuffled.
-        applied = state.lookup(LEDGER, decoded, ["event_id"])
-        events = materialize(unprocessed_events(readable_events(decoded), applied, ARRIVAL_ORDER))
-        changes = {
-            QUARANTINE: unreadable_messages(decoded).distinct(),
-            LEDGER: ledger_entries(events, run_time(None)),
-            ALERTS: absent_alerts(events, state.lookup(ALERTS, failed_payments(events))),
-        }
-        if not alerts_only:
-            fresh = customer_operations(events, ARRIVAL_ORDER)
-            changes[SUMMARIES] = continued_operations(state.lookup(SUMMARIES, events), fresh)
-        state.commit(changes)
+    # A batch that was under way at a stop comes again as it was, without the ids told since.
+    missed = untold if resumes else no_rows(spark, _KNOWN_ID)
+
+    def consume(batch: DataFrame, number: int) -> None:
+        nonlocal missed
+        rows = materialize(batch.join(missed.where("applied"), "event_id", "left_anti"))
+        state = TableSet(spark, target)
+        if number > state.marks.get("batch", -1):
+            events = readable_events(rows)
+            changes = {
+                QUARANTINE: unreadable_messages(rows),
+                LEDGER: ledger_entries(events, run_time(None)),
+                ALERTS: absent_alerts(events.where(~F.col("has_alert")), missed),
+            }
+            if not alerts_only:
+                changes[SUMMARIES] = _summaries(state, events)
+            state.commit(changes, marks | {"batch": number, "told_version": state.version + 1})
+        missed = no_rows(spark, _KNOWN_ID)
         if serving is not None:
             serve_operations(state, serving)
+        merge_if_due(state)
+
+    return for_each_batch(stream, consume, checkpoint, interval)
+
+
+def recover_operations(
+    history: DataFrame, messages: DataFrame, target: str, messages_per_commit: int
+) -> StreamingQuery:
+    """Rebuild lost tables from the archive, then work off the whole topic in bounded commits.
+
+    An event that both hold counts once, as the archive has it, and existing alerts keep their
+    flags. Each commit lists its offsets in ``RECOVERY_COMMITS``; a stopped run goes on from there.
+    """
+    if messages_per_commit < 1:
+        raise ValueError("A commit must cover at least one message.")
+    spark = messages.sparkSession
+    catch_up(TableSet(spark, target), history)
+
+    def work_off(batch: DataFrame, _: int) -> None:
+        state = TableSet(spark, target)
+        numbered = running(new_messages(state, batch), [], ARRIVAL_ORDER, step=row_number())
+        stepped = _decoded(numbered.withColumn("step", F.ceil(F.col("step") / messages_per_commit)))
+        with scratch_folder(spark, "backlog") as folder:
+            backlog = write_snapshot(stepped, f"{folder}/messages", ["step"])
+            unapplied = unprocessed_events(readable_events(backlog), state.read(LEDGER), ARRIVAL_ORDER)
+            events = write_snapshot(unapplied, f"{folder}/events", ["step"])
+            for step in range(math.ceil(backlog.count() / messages_per_commit)):
+                due = F.col("step") == step + 1
+                _commit_step(state, backlog.where(due), events.where(due))
+
+    return for_each_batch(messages, work_off, f"{target}/_recovery", interval=None)
+
+
+def _commit_step(state: TableSet, decoded: DataFrame, events: DataFrame) -> None:
+    number = state.marks.get("recovery_commits", 0) + 1
+    covered = decoded.groupBy(F.lit(number).alias("commit"), "msg_partition").agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count("*").alias("messages"),
+    )
+    changes = {
+        LEDGER: ledger_entries(events, run_time(None)),
+        SUMMARIES: _summaries(state, events),
+        ALERTS: absent_alerts(events, state.lookup(ALERTS, failed_payments(events))),
+        QUARANTINE: unreadable_messages(decoded),
+        TAKEN_POSITIONS: taken_positions(decoded),
+        RECOVERY_COMMITS: covered,
+    }
+    state.commit(changes, {"recovery_commits": number})
+    merge_if_due(state)
+
+
+def _decoded(messages: DataFrame) -> DataFrame:
+    """Messages with just the fields that operations need, or with their text if unreadable."""
+    needed = with_envelope(messages, "msg_value", customer=record(), payload=OPERATIONAL_PAYLOAD)
+    return without_readable_text(needed).drop("customer")
+
+
+def _summaries(state: TableSet, events: DataFrame) -> DataFrame:
+    fresh = customer_operations(events, ARRIVAL_ORDER)
+    return continued_operations(state.lookup(SUMMARIES, events), fresh)
+
+
+def _known_ids(state: TableSet, since: int) -> DataFrame:
+    """The ids that were ``applied`` after a version, and those that got an alert."""
+    applied = state.changes_since(LEDGER, since).select("event_id", F.lit(True).alias("applied"))
+    return applied.union(state.changes_since(ALERTS, since).select("event_id", F.lit(False)))
+
 
-    return for_each_batch(messages, consume, f"{target}/_checkpoint", interval)
+def _unapplied(decoded: DataFrame, known: DataFrame) -> DataFrame:
+    """The stream of first messages of ids that are not applied, and of unreadable messages."""
+    position = F.concat_ws(" ", F.lit("at"), *ARRIVAL_ORDER)
+    claim = F.coalesce(F.concat(F.lit("id "), "event_id"), position).alias("event_id")
+    whole = decoded.select(claim, F.struct("*").alias("message"), *ARRIVAL_ORDER)
+    claims = delivery_claims(whole, ["message"], None, ARRIVAL_ORDER)
+    notes = known.withColumn("event_id", F.concat(F.lit("id "), "event_id"))
+    winners = first_claims(claims, notes, F.max("applied").alias("applied"))
+    is_open = ~F.col("applied").eqNullSafe(True)
+    has_alert = F.col("applied").isNotNull().alias("has_alert")
+    return winners.where(is_open).select("event.message.*", has_alert)

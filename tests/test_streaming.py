@@ -6,7 +6,6 @@ is made to look as if it had crashed after its writes, so that the next one gets
 
 import json
 import time
-from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -15,7 +14,6 @@ import pytest
 
 from tariffloom import queries, schemas
 from tariffloom.models.segmenter import load_model
-from tariffloom.operators.deliveries import thinned
 from tariffloom.plans.operations import ALERTS, LEDGER, SUMMARIES
 from tariffloom.queries.data import DataFolder
 from tariffloom.queries.ingest import UNREADABLE_MESSAGES_SQL
@@ -58,7 +56,7 @@ def test_the_archive_holds_each_message_once_and_whole(spark, odd_tables, out):
 
     def run(folder):
         topic = FileTopic(folder)
-        await_all(*archive_events(spark, topic, archive, quarantine, f"{out}/checkpoint", 4))
+        await_all(archive_events(spark, topic, archive, quarantine, f"{out}/checkpoint", 4))
 
     run_with_crashes(out, "topic", run)
     archived = archive_index(spark, archive)
@@ -205,10 +203,17 @@ def test_bounded_deduplication_drops_early_replays_and_forgets_old_ids(spark, ou
     assert remembered == [2, 1, 2]
 
 
-def test_a_flood_of_copies_is_reduced_before_it_is_shuffled(spark):
-    flood = spark.range(3000, numPartitions=2).selectExpr("if(id < 10, id, null) AS key", "id")
-    kept = Counter(key for (key,) in tuples_of(thinned(flood, ["key"]), "key"))
-    assert kept == Counter([*range(10), None, None])
+def test_a_flood_of_copies_is_reduced_before_it_meets_in_one_task(spark, out):
+    for first in range(0, 3000, 1000):
+        flood = [delivery(seq, time=at(), replays=0) for seq in range(first, first + 1000)]
+        arrive(f"{out}/history", flood, schemas.HISTORY)
+    query = stream_dedup_within(stream_history(spark, f"{out}/history"), f"{out}/target")
+    query.awaitTermination()
+
+    by_id, in_lanes = query.recentProgress[0].stateOperators
+    dropped = [step.customMetrics["numDroppedDuplicateRows"] for step in (in_lanes, by_id)]
+    assert dropped == [2997, 2]
+    assert spark.read.parquet(f"{out}/target").count() == 1
 
 
 def test_the_whole_platform_resumes_every_stage(spark, odd_tables, out):
@@ -230,13 +235,14 @@ def test_a_live_platform_picks_up_requests_that_arrive_after_its_start(spark, ou
             time.sleep(0.2)
 
     Path(out, "requests").mkdir()
+    served_mark = f"served_{SUMMARIES.name}"
     platform = Platform(f"{out}/platform", new_database(spark))
     with ThreadPoolExecutor() as pool:
         running = pool.submit(platform.run, stream_requests(spark, f"{out}/requests"), 0.5)
         try:
             wait_for(lambda: Path(platform.path("checkpoints/insights/stream/metadata")).exists())
             arrive(f"{out}/requests", [request(1, as_json(delivery(1)))], schemas.REQUEST)
-            wait_for(lambda: TableSet(spark, platform.path("operations")).marks)
+            wait_for(lambda: served_mark in TableSet(spark, platform.path("operations")).marks)
             wait_for(lambda: archive_lines(spark, platform.path("archive")).count())
         finally:
             for query in spark.streams.active:
