@@ -28,6 +28,7 @@ SEED = 42
 MAX_ITERATIONS = 20
 TOLERANCE = 1e-4
 
+# Scoring compiles all centres into one expression, which bounds their number.
 MAX_SEGMENTS = 256
 
 Point = tuple[float, ...]
@@ -158,6 +159,8 @@ def fit_centres(
     One extreme account takes nearly all the probability of a seeding pass, so MLlib's two passes
     can end with fewer than ``k`` centres. One pass per centre avoids that.
     """
+    if k > MAX_SEGMENTS:
+        raise ValueError(f"A segmenter has at most {MAX_SEGMENTS} segments, not {k}.")
     vectors = _with_point(customers, scaling).select(array_to_vector("point").alias("features"))
     fitted = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, initSteps=k).fit(vectors)
     clusters = zip(fitted.clusterCenters(), fitted.summary.clusterSizes, strict=False)

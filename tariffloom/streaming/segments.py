@@ -1,22 +1,25 @@
 """Segmentation on the live topic: scoring with a fixed model, and letting the model drift."""
 
+from bisect import bisect_left
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tariffloom.functions.instants import micros, micros_between
+from tariffloom.functions.instants import micros, period_number
 from tariffloom.functions.numbers import total
 from tariffloom.models.segmenter import Segmenter, assign_segments
-from tariffloom.operators.features import customer_features, feature_terms, features_from_sums
-from tariffloom.operators.messages import decode_events, readable_events
+from tariffloom.operators.features import feature_terms, features_from_sums
+from tariffloom.operators.messages import ARRIVAL_ORDER, decode_events
 from tariffloom.schemas import CENTRE, DOUBLE, FEATURES, INSTANT, LONG, record
 from tariffloom.session import literal_rows, materialize
 from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.topic import Topic
-from tariffloom.streaming.runner import maintain_tables
+from tariffloom.streaming.dedup import TAKEN_POSITIONS, new_messages, taken_positions
+from tariffloom.streaming.runner import Changes, maintain_tables
 
 LIVE_SCORES = Table(
     "live_scores",
@@ -35,11 +38,12 @@ LIVE_SCORES = Table(
 # ``weight`` is how many customers' worth of faded evidence a centre rests on at ``as_of``.
 LIVE_CENTRES = Table("live_centres", record(CENTRE, weight=DOUBLE, as_of=INSTANT), key=("segment",))
 
-_FADED_SUMS = Table(
-    "faded_sums",
+# The sums behind each customer's features, as they stand at the microsecond ``time``.
+_SUMS = Table(
+    "feature_sums",
     record(
         customer_id=LONG,
-        as_of=INSTANT,
+        time=LONG,
         tenure_sum=DOUBLE,
         tenure_values=DOUBLE,
         charge_sum=DOUBLE,
@@ -51,21 +55,21 @@ _FADED_SUMS = Table(
     key=("customer_id",),
 )
 
-# The stream's clock is this quantile of a batch's event times. The maximum would let one sender
-# with a wrong clock fade everything else away.
-_CLOCK_QUANTILE = 0.99
-
-
-def _live_events(spark: SparkSession, topic: Topic) -> DataFrame:
-    return readable_events(decode_events(topic.stream_distinct(spark)))
+# A jump in event time of more than so many steps is taken for a wrong clock.
+_STEPS_IN_REACH = 4
 
 
 def score_live(
     spark: SparkSession, topic: Topic, model: Segmenter, target: str, interval: float | None = None
 ) -> StreamingQuery:
     """Keep ``LIVE_SCORES`` current. Each batch rescores and upserts only its own customers."""
-    scores = assign_segments(model, customer_features(_live_events(spark, topic)))
-    return maintain_tables(scores, target, lambda _, changed: {LIVE_SCORES: changed}, interval)
+
+    def rescore(tables: TableSet, terms: DataFrame) -> dict[Table, DataFrame]:
+        sums = materialize(_added(terms, tables.lookup(_SUMS, terms), F.lit(1)))
+        scores = assign_segments(model, sums.select("customer_id", *features_from_sums()))
+        return {_SUMS: sums, LIVE_SCORES: scores}
+
+    return _from_feature_terms(topic.stream(spark), target, rescore, interval)
 
 
 def adapt_segments(
@@ -75,25 +79,26 @@ def adapt_segments(
     target: str,
     half_life: timedelta = timedelta(days=30),
     prior_weight: float = 10.0,
+    step: timedelta = timedelta(days=7),
     interval: float | None = None,
 ) -> StreamingQuery:
     """Let the model's centres follow recent behaviour in ``LIVE_CENTRES``, by streaming k-means.
 
     An event counts half as much after each ``half_life`` of event time, in its customer's
-    features and in the centres alike. Each batch updates its customers' faded features, assigns
-    them, and moves every centre to the weighted mean of itself and its new members. The saved
-    centres start with the weight of ``prior_weight`` customers. Segment numbers never change.
+    features and in the centres alike. For each ``step`` of event time in a batch, the customers
+    then active are assigned by their faded features, and every centre moves to the weighted mean
+    of itself and its new members. The saved centres start with the weight of ``prior_weight``
+    customers. Segment numbers never change.
+
+    The clock follows the bulk of each batch. Events dated far from it count as happening now, and
+    a batch of nothing else fades the centres by a few steps at most, so no clock can freeze them.
     """
-    if half_life <= timedelta(0) or prior_weight <= 0:
-        raise ValueError("The half-life and the prior weight must be above 0.")
+    if min(half_life, step) <= timedelta(0) or prior_weight <= 0:
+        raise ValueError("The half-life, the step and the prior weight must be above 0.")
     saved = [(segment, *centre, prior_weight, None) for segment, centre in model.centres.items()]
     first_centres = literal_rows(spark, saved, LIVE_CENTRES.schema)
     TableSet(spark, target).create_absent({LIVE_CENTRES: first_centres})
-
-    terms = (term.alias(name) for name, term in feature_terms().items())
-    as_of = F.col("event_time").alias("as_of")
-    events = _live_events(spark, topic).select("customer_id", as_of, *terms)
-    return maintain_tables(events, target, partial(_adapt, model, half_life), interval)
+    return _from_feature_terms(topic.stream(spark), target, _Adapter(model, half_life, step), interval)
 
 
 def adapted_model(tables: TableSet, original: Segmenter) -> Segmenter:
@@ -103,48 +108,97 @@ def adapted_model(tables: TableSet, original: Segmenter) -> Segmenter:
     return Segmenter(centres, original.scaling)
 
 
-def _stream_clock(centres: DataFrame, events: DataFrame) -> Column:
-    """The event time that the stream has reached with this batch. It never goes back."""
-    time = F.unix_micros("as_of").alias("time")
-    candidates = centres.select(time).union(events.agg(F.percentile_approx(time, _CLOCK_QUANTILE)))
-    return F.timestamp_micros(F.lit(candidates.agg(F.max("time")).first()[0]))
+def _from_feature_terms(
+    messages: DataFrame, target: str, changes: Changes, interval: float | None
+) -> StreamingQuery:
+    """Maintain tables from the feature terms of each readable message, once per position."""
+
+    def prepare(tables: TableSet, batch: DataFrame) -> DataFrame:
+        terms = (term.alias(name) for name, term in feature_terms().items())
+        time = F.unix_micros("event_time").alias("time")
+        decoded = decode_events(new_messages(tables, batch)).where("readable")
+        return decoded.select(*ARRIVAL_ORDER, "customer_id", time, *terms)
 
+    def apply(tables: TableSet, rows: DataFrame) -> dict[Table, DataFrame]:
+        return {**changes(tables, rows.drop(*ARRIVAL_ORDER)), TAKEN_POSITIONS: taken_positions(rows)}
 
-def _adapt(
-    original: Segmenter, half_life: timedelta, tables: TableSet, events: DataFrame
-) -> dict[Table, DataFrame]:
-    centres = tables.read(LIVE_CENTRES)
-    now = _stream_clock(centres, events)
+    return maintain_tables(messages, target, apply, interval, prepare)
 
-    def fade(since: str) -> Column:
-        return F.pow(0.5, F.greatest(micros_between(since, now), F.lit(0)) / micros(half_life))
 
-    sums = materialize(
-        events.withColumn("active_at", F.col("as_of"))
-        .unionByName(tables.lookup(_FADED_SUMS, events), allowMissingColumns=True)
+def _added(terms: DataFrame, sums: DataFrame, factor: Column) -> DataFrame:
+    """The sums of the customers in ``terms``, each row times ``factor``, with their last ``time``."""
+    return (
+        terms.withColumn("active", F.col("time"))
+        .unionByName(sums, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
-            F.max("active_at").alias("active_at"),
-            *(total(F.col(name) * fade("as_of")).alias(name) for name in feature_terms()),
+            F.max("active").alias("time"),
+            *(total(F.col(name) * factor).alias(name) for name in feature_terms()),
         )
-        .where(F.col("active_at").isNotNull())
+        .where(F.col("time").isNotNull())
     )
-    features = sums.select(fade("active_at").alias("weight"), *features_from_sums())
-    members = adapted_model(tables, original).place(features).select("segment", "point", "weight")
 
-    # The floor lets a centre that has been without members for ages stay where it is.
+
+@dataclass(frozen=True)
+class _Adapter:
+    """Turns one batch of feature terms into new sums and centres. Times are in microseconds."""
+
+    original: Segmenter
+    half_life: timedelta
+    step: timedelta
+
+    def __call__(self, tables: TableSet, terms: DataFrame) -> dict[Table, DataFrame]:
+        model = adapted_model(tables, self.original)
+        stored = tables.read(LIVE_CENTRES).select("segment", "weight", F.unix_micros("as_of"))
+        segments, weights, (clock, *_) = zip(*stored.collect(), strict=True)
+        weights = dict(zip(segments, weights, strict=True))
+
+        sums, times, time = tables.lookup(_SUMS, terms), self._step_times(terms, clock), F.col("time")
+        for before, now in zip([None, *times], times, strict=False):
+            due = terms if before is None else terms.where(time > before)
+            due = due if now == times[-1] else due.where(time <= now)
+            fade = F.pow(0.5, F.greatest(now - time, F.lit(0)) / micros(self.half_life))
+            active = materialize(_added(due, sums, fade))
+            elapsed = 0 if clock is None else min(max(now - clock, 0), self._reach())
+            faded = {s: own * 0.5 ** (elapsed / micros(self.half_life)) for s, own in weights.items()}
+            members = active.select(fade.alias("weight"), *features_from_sums())
+            (model, weights), clock = _moved(model, faded, members), now
+            idle = sums.join(active, "customer_id", "left_anti")
+            sums = materialize(active.withColumn("time", F.lit(now)).unionByName(idle))
+
+        rows = [(segment, *centre, weights[segment]) for segment, centre in model.centres.items()]
+        centres = literal_rows(tables.spark, rows, record(CENTRE, weight=DOUBLE))
+        as_of = F.timestamp_micros(F.lit(clock))
+        return {_SUMS: sums, LIVE_CENTRES: centres.withColumn("as_of", as_of)}
+
+    def _reach(self) -> int:
+        return _STEPS_IN_REACH * micros(self.step)
+
+    def _step_times(self, terms: DataFrame, clock: int | None) -> list[int]:
+        """The last event time of each period that hangs together with the batch's median event."""
+        period = period_number(F.timestamp_micros("time"), self.step)
+        periods = sorted(terms.groupBy(period).agg(F.max("time"), F.count("*")).collect())
+        _, times, counts = zip(*periods, strict=True)
+        first = last = bisect_left(list(accumulate(counts)), sum(counts) / 2)
+        while first > 0 and times[first] - times[first - 1] <= self._reach():
+            first -= 1
+        while last + 1 < len(times) and times[last + 1] - times[last] <= self._reach():
+            last += 1
+        if clock is None or clock - times[last] > self._reach():
+            return list(times[first : last + 1])
+        return [time for time in times[first : last + 1] if time > clock] or [clock]
+
+
+def _moved(
+    model: Segmenter, weights: dict[int, float], members: DataFrame
+) -> tuple[Segmenter, dict[int, float]]:
+    """One k-means step: each centre goes to the weighted mean of itself and its ``members``."""
     weight = F.col("weight")
-    own_weight = F.greatest(weight * fade("as_of"), F.lit(1e-9))
-    means = (
-        (F.sum(F.col("point")[index] * weight) / F.sum(weight)).alias(name)
-        for index, name in enumerate(FEATURES)
-    )
-    moved = (
-        members.union(centres.select("segment", F.array(*FEATURES), own_weight))
-        .groupBy("segment")
-        .agg(*means, F.sum(weight).alias("weight"))
-    )
-    return {
-        _FADED_SUMS: sums.withColumn("as_of", now),
-        LIVE_CENTRES: moved.withColumn("as_of", now),
-    }
+    pulls = (F.sum(F.col("point")[index] * weight) for index in range(len(FEATURES)))
+    groups = model.place(members).where(weight > 0).groupBy("segment").agg(F.sum(weight), *pulls)
+    centres, weights = dict(model.centres), dict(weights)
+    for segment, added, *pull in groups.collect():
+        own, weights[segment] = weights[segment], weights[segment] + added
+        pairs = zip(centres[segment], pull, strict=True)
+        centres[segment] = tuple((value * own + more) / weights[segment] for value, more in pairs)
+    return replace(model, centres=centres), weights

@@ -27,10 +27,19 @@ from tariffloom.schemas import FEATURES, MESSAGE, SCORE
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.topic import FileTopic
 from tariffloom.streaming.runner import await_all
-from tariffloom.streaming.segments import adapt_segments, adapted_model
+from tariffloom.streaming.segments import LIVE_CENTRES, adapt_segments, adapted_model
 from tests import odd_rows
-from tests.builders import arrive, as_json, at, delivery, forget_last_commit, frame, message
-from tests.compare import keyed_by, rows_of, tuples_of
+from tests.builders import (
+    arrive,
+    as_json,
+    at,
+    delivery,
+    forget_last_commit,
+    frame,
+    in_pieces,
+    message,
+)
+from tests.compare import assert_same_rows, keyed_by, rows_of, tuples_of
 
 
 def features_of(events: list[dict]) -> dict[int, list[float]]:
@@ -247,3 +256,38 @@ def test_adapting_keeps_every_segment_and_leaves_unused_centres_in_place(spark,
     assert centres.keys() == keyed_by(odd_rows.CENTRES, "segment").keys()
     assert centres[9]["shift"] == pytest.approx(0, abs=1e-6)
     assert centres[0]["shift"] > 0.1
+
+
+@pytest.mark.parametrize("company", [0, 50], ids=["alone", "in a small batch"])
+def test_a_clock_that_is_years_ahead_does_not_stop_adaptation(spark, out, company):
+    saved, topic = Segmenter({0: (12.0, 0.0, 0.0, 10.0, 0.0)}), FileTopic(f"{out}/topic")
+
+    def centre_after(events):
+        arrive(topic.path, [message(event["seq"], as_json(event)) for event in events], MESSAGE)
+        await_all(adapt_segments(spark, topic, saved, f"{out}/target"))
+        return rows_of(TableSet(spark, f"{out}/target").read(LIVE_CENTRES))[0]
+
+    usual = [delivery(seq, customer_id=seq, data_gb=10.0) for seq in range(company)]
+    before = centre_after([*usual, delivery(99, time=at(days=3650), data_gb=10.0)])
+    after = centre_after([delivery(seq, customer_id=seq, data_gb=90.0) for seq in range(100, 600)])
+    assert after["as_of"] == at(minutes=599)
+    assert after["weight"] > before["weight"] + 490
+    assert after["usage_gb"] > 80
+
+
+def test_a_long_batch_takes_the_same_steps_as_weekly_ones(spark, out):
+    saved = Segmenter({0: (12.0, 0.0, 0.0, 10.0, 0.0), 1: (12.0, 0.0, 0.0, 60.0, 0.0)})
+    events = [delivery(day, customer_id=day % 5, time=at(days=day), data_gb=day) for day in range(21)]
+    messages = [message(event["seq"], as_json(event)) for event in events]
+    for name, pieces in (("whole", 1), ("weekly", 3)):
+        for piece in in_pieces(messages, pieces):
+            arrive(f"{out}/{name}", piece, MESSAGE)
+            await_all(adapt_segments(spark, FileTopic(f"{out}/{name}"), saved, f"{out}/{name}-out"))
+    whole, weekly = (TableSet(spark, f"{out}/{name}-out") for name in ("whole", "weekly"))
+    assert_same_rows(rows_of(whole.read(LIVE_CENTRES)), rows_of(weekly.read(LIVE_CENTRES)))
+
+
+def test_more_segments_than_can_be_loaded_are_refused_before_fitting(spark):
+    features = customer_features(frame(spark, [delivery(n, customer_id=n) for n in range(300)]))
+    with pytest.raises(ValueError, match="at most 256"):
+        train_segmenter(features, k=300)
