@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tariffloom.functions.events import is_failed_payment, is_paid_payment, is_type
 from tariffloom.functions.instants import HOUR, micros, micros_between, utc_date, utc_month
 from tariffloom.functions.labels import age_band, first_name_where
-from tariffloom.functions.numbers import cents, money_total, ratio
+from tariffloom.functions.numbers import cents, money_total, ratio, total
 from tariffloom.operators.deliveries import first_deliveries
 from tariffloom.operators.joins import salted_join
 from tariffloom.operators.running import (
@@ -278,3 +278,71 @@ def value_deciles(history: DataFrame) -> DataFrame:
         decile.cast("int").alias("decile"),
         share.alias("cumulative_share"),
     )
+
+
+def revenue_bridge(history: DataFrame) -> DataFrame:
+    """Each month's change in billed revenue, by new, returning, growing, shrinking, lost customers.
+
+    A customer's revenue closes its own month and opens the next, so both stand in one row without
+    a join. Every window runs over months, and is therefore bounded by the calendar.
+    """
+    invoices = first_deliveries(
+        history,
+        "customer_id",
+        utc_month("event_time").alias("month"),
+        _amount(),
+        where=is_type("invoice") & (_amount() > 0),
+    )
+    sides = F.stack(F.lit(2), "month", F.lit(True), F.add_months("month", 1), F.lit(False))
+    opening, closing = F.col("opening"), F.col("closing")
+    is_first = F.col("month") == F.min("month").over(Window.partitionBy("customer_id"))
+    movements = (
+        invoices.select("customer_id", "amount", sides.alias("month", "closes"))
+        .groupBy("customer_id", "month")
+        .agg(
+            money_total(F.when(~F.col("closes"), F.col("amount"))).alias("opening"),
+            money_total(F.when(F.col("closes"), F.col("amount"))).alias("closing"),
+        )
+        .withColumn("is_first", is_first)
+    )
+    parts = {
+        "opening_revenue": opening,
+        "new_revenue": F.when(F.col("is_first"), closing),
+        "returning_revenue": F.when(~F.col("is_first") & (opening == 0), closing),
+        "expansion": F.when((opening > 0) & (closing > opening), closing - opening),
+        "contraction": F.when((closing > 0) & (closing < opening), opening - closing),
+        "lost_revenue": F.when(closing == 0, opening),
+        "closing_revenue": closing,
+    }
+    months = movements.groupBy("month").agg(*(money_total(parts[name]).alias(name) for name in parts))
+    is_over = F.col("month") < F.max("month").over(Window.partitionBy())
+    return months.withColumn("is_over", is_over).where("is_over").drop("is_over")
+
+
+def unbilled_usage(history: DataFrame, customers: DataFrame, report_date: date) -> DataFrame:
+    """The finished months in which a customer used the service and got no invoice at all."""
+    is_usage = is_type("usage")
+    events = first_deliveries(
+        history,
+        "customer_id",
+        utc_month("event_time").alias("month"),
+        F.when(~is_usage, F.col("event_time")).alias("invoiced_at"),
+        "payload.data_gb",
+        "payload.minutes",
+        where=is_usage | is_type("invoice"),
+    )
+    months_so_far = Window.partitionBy("customer_id").orderBy("month")
+    return (
+        events.where(F.col("month") < F.lit(report_date.replace(day=1)))
+        .groupBy("customer_id", "month")
+        .agg(
+            F.count("*").alias("usage_events"),
+            total("data_gb").alias("data_gb"),
+            total("minutes").alias("minutes"),
+            F.max("invoiced_at").alias("invoiced_at"),
+        )
+        .withColumn("last_invoiced_at", F.max("invoiced_at").over(months_so_far))
+        .where(F.col("invoiced_at").isNull())
+        .drop("invoiced_at")
+        .join(customers.select("customer_id", "monthly_charges"), "customer_id", "left")
+    )

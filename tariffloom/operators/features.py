@@ -1,13 +1,16 @@
 """The five behaviour features per customer that training and scoring share. Replays count."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.functions.events import is_failed_payment, is_type, payload_of
-from tariffloom.functions.instants import utc_month
+from tariffloom.functions.instants import as_instant, utc_month
 from tariffloom.functions.numbers import ratio, total
-from tariffloom.schemas import FEATURES
-from tariffloom.session import materialize
+from tariffloom.operators.running import running, total_overall, total_so_far
+from tariffloom.schemas import FEATURES, TEXT, record
+from tariffloom.session import literal_rows, materialize
 
 
 def feature_terms() -> dict[str, Column]:
@@ -75,3 +78,45 @@ def monthly_feature_snapshots(history: DataFrame) -> DataFrame:
     covered = F.filter(months, lambda month: (month >= since) & (until.isNull() | (month < until)))
     month = F.explode(covered).alias("month")
     return cumulative.select(month, "customer_id", *features_from_sums())
+
+
+def feature_drift(history: DataFrame, cutoff: str | datetime) -> DataFrame:
+    """Per feature, how the customers scored after ``cutoff`` differ from those trained on.
+
+    Training sees every customer's whole history, and scoring only what happened after the cutoff.
+    ``distance`` is the exact Kolmogorov-Smirnov statistic on values rounded to six decimals; it
+    and a mean are null where a population is empty. The archive is scanned once.
+    """
+    is_recent = (F.col("event_time") > F.lit(as_instant(cutoff))).alias("recent")
+    populations = F.when(F.col("recent"), F.lit([False, True])).otherwise(F.lit([False]))
+    is_scored, value = F.col("scored"), F.col("value")
+    tallies = (
+        summed_by_customer(history, is_recent)
+        .withColumn("scored", F.explode(populations))
+        .groupBy("customer_id", "scored")
+        .agg(*(F.sum(name).alias(name) for name in feature_terms()))
+        .select("scored", *features_from_sums())
+        .unpivot("scored", list(FEATURES), "feature", "value")
+        .groupBy("feature", F.round(value, 6).alias("level"))
+        .agg(
+            F.count_if(~is_scored).alias("training"),
+            F.count_if(is_scored).alias("scoring"),
+            F.sum(F.when(~is_scored, value)).alias("training_sum"),
+            F.sum(F.when(is_scored, value)).alias("scoring_sum"),
+        )
+    )
+    sides = ("training", "scoring")
+    measures = {f"{side}_so_far": total_so_far(F.col(side)) for side in sides}
+    measures |= {f"{side}_all": total_overall(F.col(side)) for side in sides}
+    trained, scored = (F.try_divide(f"{side}_so_far", f"{side}_all") for side in sides)
+    names = literal_rows(history.sparkSession, zip(FEATURES), record(feature=TEXT))
+    return (
+        running(tallies, ["feature"], ["level"], **measures)
+        .unionByName(names, allowMissingColumns=True)
+        .groupBy("feature")
+        .agg(
+            *(total(side).alias(f"{side}_customers") for side in sides),
+            *(F.try_divide(F.sum(f"{side}_sum"), F.sum(side)).alias(f"{side}_mean") for side in sides),
+            F.max(F.abs(trained - scored)).alias("distance"),
+        )
+    )

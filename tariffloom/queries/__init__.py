@@ -8,7 +8,9 @@ tables and with no regard for scale. The tests compare the two.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,9 +53,14 @@ def by_name() -> dict[str, Query]:
     }
 
 
-def find(name: str) -> Query:
-    """The query called ``name``."""
+def find(name: str, parameters: Mapping[str, str] | None = None) -> Query:
+    """The query called ``name``, with any of its own ``parameters`` set from their text."""
     known = by_name()
     if name not in known:
         raise ValueError(f"There is no query {name!r}. Choose from: {', '.join(sorted(known))}.")
-    return known[name]
+    _, _, *own = inspect.signature(known[name]).parameters.values()
+    readers = {p.name: date.fromisoformat if p.annotation is date else p.annotation for p in own}
+    given = parameters or {}
+    if given.keys() - readers.keys():
+        raise ValueError(f"{name} takes these parameters: {', '.join(readers) or 'none'}.")
+    return partial(known[name], **{key: readers[key](text) for key, text in given.items()})

@@ -152,3 +152,53 @@ SELECT *, row_number() OVER ranking AS position,
 FROM (SELECT customer_id, coalesce(sum(amount) FILTER (is_paid), 0)::DECIMAL(28, 2) AS paid_value
     FROM entries GROUP BY customer_id)
 WINDOW ranking AS (ORDER BY paid_value DESC, customer_id)"""
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in billed revenue, explained by who came, grew, shrank and left."""
+    return billing.revenue_bridge(DataFolder(spark, data_dir).history())
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH {_ENTRIES},
+billed AS (
+    SELECT customer_id, month, sum(amount) AS revenue
+    FROM entries WHERE event_type = 'invoice' AND amount > 0 GROUP BY ALL),
+paired AS (
+    SELECT month, was, revenue,
+        month = (SELECT min(month) FROM billed b WHERE b.customer_id = n.customer_id) AS is_first
+    FROM billed n FULL JOIN (
+        SELECT customer_id, (month + INTERVAL 1 MONTH)::DATE AS month, revenue AS was FROM billed)
+        USING (customer_id, month))
+SELECT month, coalesce(COLUMNS(* EXCLUDE (month)), 0)::DECIMAL(28, 2) AS "\\0"
+FROM (
+    SELECT month, sum(was) AS opening_revenue, sum(revenue) FILTER (is_first) AS new_revenue,
+        sum(revenue) FILTER (was IS NULL AND NOT is_first) AS returning_revenue,
+        sum(revenue - was) FILTER (revenue > was) AS expansion,
+        sum(was - revenue) FILTER (revenue < was) AS contraction,
+        sum(was) FILTER (revenue IS NULL) AS lost_revenue, sum(revenue) AS closing_revenue
+    FROM paired WHERE month <= (SELECT max(month) FROM billed) GROUP BY month)"""
+
+
+def unbilled_usage(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE
+) -> DataFrame:
+    """The months in which a customer used the service but got no invoice."""
+    data = DataFolder(spark, data_dir)
+    return billing.unbilled_usage(data.history(), customer_dimension(data.sheet()), report_date)
+
+
+UNBILLED_USAGE_SQL = f"""
+WITH {_ENTRIES}, {sql.MASTER},
+invoices AS (SELECT * FROM entries WHERE event_type = 'invoice'),
+used AS (
+    SELECT customer_id, month, count(*) AS usage_events,
+        coalesce(sum(payload.data_gb), 0) AS data_gb,
+        coalesce(sum(payload.minutes), 0)::BIGINT AS minutes
+    FROM entries ANTI JOIN invoices USING (customer_id, month)
+    WHERE event_type = 'usage' AND month < date_trunc('month', DATE '{REPORT_DATE}') GROUP BY ALL)
+SELECT used.*,
+    (SELECT max(event_time) FROM invoices i
+        WHERE i.customer_id = used.customer_id AND i.month < used.month) AS last_invoiced_at,
+    monthly_charges
+FROM used LEFT JOIN master USING (customer_id)"""

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tariffloom.operators import lifecycle
 from tariffloom.operators.customers import attribute_history, customer_dimension, master_mismatches
+from tariffloom.plans.retention import erase_departed
 from tariffloom.queries import sql
-from tariffloom.queries.data import DataFolder
+from tariffloom.queries.data import CUSTOMER_TABLES, DataFolder
 from tariffloom.session import run_folder
 from tariffloom.sources.tables import write_snapshot
 
+RETENTION_CUTOFF = "2026-04-01T00:00:00Z"
+
 
 def customer_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each customer's dated history of contract, service and payment method."""
@@ -133,3 +136,24 @@ SELECT {sql.utc_month("event_time")} AS month, reason, count(*) AS calls,
 FROM (SELECT *, lag(event_time) OVER (PARTITION BY customer_id, reason ORDER BY event_time, seq)
     AS previous FROM calls)
 GROUP BY 1, 2"""
+
+
+def erase_departed_customers_job(
+    spark: SparkSession, data_dir: str, cutoff: str = RETENTION_CUTOFF
+) -> DataFrame:
+    """Copy every customer table without the long-departed, and show what was removed and kept."""
+    tables = DataFolder(spark, data_dir).customer_tables()
+    return erase_departed(tables, run_folder(spark, "retained"), cutoff)
+
+
+_CUSTOMER_ROWS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, customer_id FROM {name}"
+    for name in ("event_history", *CUSTOMER_TABLES)
+)
+ERASURE_PROOF_SQL = f"""
+SELECT table_name, customer_id, coalesce(last_seen < '{RETENTION_CUTOFF}', false) AS departed,
+    count(*) AS rows_before, CASE WHEN departed THEN 0 ELSE count(*) END AS rows_after
+FROM ({_CUSTOMER_ROWS})
+LEFT JOIN (SELECT customer_id, max(archived_at) AS last_seen FROM event_history GROUP BY ALL)
+    USING (customer_id)
+GROUP BY 1, 2, 3"""

@@ -1,12 +1,15 @@
 """The ledger, the customer summaries and the alerts: live, by backfill and under audit."""
 
+import math
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.operators import alerts
 from tariffloom.operators.customers import customer_dimension
+from tariffloom.operators.messages import ARRIVAL_ORDER
 from tariffloom.operators.operations import state_audit
 from tariffloom.plans import operations
 from tariffloom.plans.operations import ALERTS, LEDGER, NEW_EVENTS, RESOLUTIONS, SUMMARIES
@@ -16,7 +19,7 @@ from tariffloom.queries.data import REPORT_DATE, REPORT_TIME, DataFolder, run_da
 from tariffloom.session import run_folder
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.tables import write_snapshot
-from tariffloom.streaming.operations import run_operations
+from tariffloom.streaming.operations import recover_operations, run_operations
 from tariffloom.streaming.platform import Platform
 
 _UNAPPLIED = "event_id NOT IN (SELECT event_id FROM stored_ledger)"
@@ -82,6 +85,58 @@ def stream_billing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 ALERTS_AFTER_TOPIC_SQL = f"WITH {sql.DECODED} {_alerts_sql(f'first_messages WHERE {_UNAPPLIED}')}"
 
 
+def recover_operations_job(
+    spark: SparkSession, data_dir: str, messages_per_commit: int = 0
+) -> DataFrame:
+    """Rebuild lost state from the archive, then apply the topic in commits: by default, three."""
+    data = DataFolder(spark, data_dir)
+    if not messages_per_commit:
+        backlog = data.messages().select(*ARRIVAL_ORDER).distinct().count()
+        messages_per_commit = max(math.ceil(backlog / 3), 1)
+    target, messages = data.resumed_state(ALERTS).root, data.topic().stream(spark)
+    recover_operations(data.history(), messages, target, messages_per_commit).awaitTermination()
+
+    state = TableSet(spark, target)
+    unresolved = alerts.open_alerts(state.read(ALERTS)).groupBy("customer_id")
+    return (
+        state.read(SUMMARIES)
+        .join(unresolved.agg(F.count("*").alias("open_alerts")), "customer_id", "left")
+        .fillna(0, ["open_alerts"])
+        .withColumn("commits", F.lit(state.marks.get("recovery_commits", 0)).cast("long"))
+    )
+
+
+RECOVERED_SUMMARIES_SQL = f"""
+WITH {sql.DECODED}, {sql.FIRSTS},
+applied AS (
+    SELECT * REPLACE (row_number() OVER (ORDER BY archived_at IS NULL, seq) AS seq)
+    FROM (SELECT * FROM firsts
+        UNION ALL BY NAME SELECT * FROM first_messages ANTI JOIN firsts USING (event_id))),
+raised AS ({_alerts_sql("applied")})
+SELECT *,
+    (SELECT count(*) FROM raised WHERE raised.customer_id = summaries.customer_id AND NOT resolved)
+        AS open_alerts,
+    (SELECT ceil(count(*) / greatest(ceil(count(*) / 3), 1))::BIGINT FROM message_members) AS commits
+FROM ({_summaries_sql("applied", "stored_operations WHERE false")}) summaries"""
+
+
+def serve_operations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep summaries, alerts and ledger in keyed SQL tables, and return what those hold."""
+    tables, serving = (SUMMARIES, ALERTS, LEDGER), run_database(spark)
+    operations.serve_operations(DataFolder(spark, data_dir).resumed_state(*tables), serving, tables)
+    served = (serving.read_table(t.name).withColumn("table_name", F.lit(t.name)) for t in tables)
+    stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), served)
+    return stacked.select(*dict.fromkeys(["table_name", "customer_id", "event_id", *stacked.columns]))
+
+
+SERVED_TABLES_SQL = """
+SELECT 'customer_operations' AS table_name, customer_id, NULL::VARCHAR AS event_id,
+    * EXCLUDE (customer_id)
+FROM stored_operations
+UNION ALL BY NAME SELECT 'billing_alerts' AS table_name, * FROM stored_alerts
+UNION ALL BY NAME SELECT 'processed_events' AS table_name, * FROM stored_ledger"""
+
+
 def requests_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage from raw requests to published insights, and return the overall numbers."""
     platform = Platform(run_folder(spark, "platform"), run_database(spark))

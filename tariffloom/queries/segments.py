@@ -48,6 +48,31 @@ JOIN (SELECT DISTINCT {sql.utc_month("archived_at")} AS month FROM event_history
 GROUP BY month, customer_id"""
 
 
+def scoring_feature_drift(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """How far the features that scoring sees differ from those the segmenter is trained on."""
+    return features.feature_drift(DataFolder(spark, data_dir).history(), cutoff)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH customers AS (
+    SELECT false AS scored, {sql.FEATURE_COLUMNS} FROM event_history GROUP BY customer_id
+    UNION ALL SELECT true, {sql.FEATURE_COLUMNS} FROM {_NEW_ACTIVITY} GROUP BY customer_id),
+stacked AS (
+    SELECT scored, unnest({list(FEATURES)}) AS feature,
+        unnest([{", ".join(FEATURES)}]::DOUBLE[]) AS value
+    FROM customers),
+gaps AS (
+    SELECT *, sum(scored::INT) OVER below / nullif(sum(scored::INT) OVER whole, 0)
+        - sum(1 - scored::INT) OVER below / sum(1 - scored::INT) OVER whole AS gap
+    FROM stacked
+    WINDOW whole AS (PARTITION BY feature),
+        below AS (PARTITION BY feature ORDER BY value::VARCHAR::DECIMAL(38, 6)))
+SELECT feature, count(*) FILTER (NOT scored) AS training_customers,
+    count(*) FILTER (scored) AS scoring_customers, avg(value) FILTER (NOT scored) AS training_mean,
+    avg(value) FILTER (scored) AS scoring_mean, max(abs(gap)) AS distance
+FROM (SELECT unnest({list(FEATURES)}) AS feature) LEFT JOIN gaps USING (feature) GROUP BY feature"""
+
+
 def train_segmenter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit four segments on the whole archive, evaluate and save the model, publish the scores."""
     history, out = DataFolder(spark, data_dir).history(), run_folder(spark, "training")

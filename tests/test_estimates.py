@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from tariffloom.functions.instants import as_instant
 from tariffloom.models import risk
 from tariffloom.operators import sketches
-from tariffloom.plans.risk import model_lapses, model_payment_failures
+from tariffloom.plans.risk import forecast_value, model_lapses, model_payment_failures
 from tariffloom.queries import estimates
 from tariffloom.queries.data import DataFolder
 from tests import odd_rows
@@ -166,3 +166,30 @@ def test_lapses_match_brute_force_and_later_events_change_no_probability(spark,
         assert row["lapsed"] == (not any(0 <= day < 60 for day in times[customer]))
         assert 0 < row["probability"] < 1
         assert row["probability"] == pytest.approx(without_future[customer]["probability"])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_value_forecast_beats_repeating_the_past(spark, data_root, out, scale):
+    forecast_value(DataFolder(spark, str(data_root / scale)).history(), "2026-07-01T00:00Z", out)
+    (report,) = rows_of(spark.read.parquet(f"{out}/report"))
+    assert report["mean_absolute_error"] < 0.9 * report["baseline_mean_absolute_error"]
+    assert report["predicted_to_actual"] == pytest.approx(1, abs=0.15)
+
+
+def test_later_events_change_the_actual_value_and_never_the_forecast(spark, out):
+    def paid(seq, days):
+        time = SPLIT + timedelta(days=days)
+        return delivery(seq, "payment", 500, time, status="paid", amount=2.0**seq)
+
+    past = [e for e in FIRST_DELIVERIES if e["event_time"] < SPLIT] + [paid(0, -91), paid(1, -90)]
+    future = [paid(2, 0), paid(3, 90), delivery(4, customer_id=501, time=SPLIT)]
+    without, known = (
+        keyed_by(forecast_value(frame(spark, rows), SPLIT, out), "customer_id")
+        for rows in (past, past + future)
+    )
+    assert (known[500]["past_value"], known[500]["actual_value"]) == (2, 4)
+    assert known.keys() == without.keys()
+    for customer, row in known.items():
+        assert 0 <= row["predicted_value"] == pytest.approx(without[customer]["predicted_value"])
+        assert math.isfinite(row["predicted_value"])
+    assert forecast_value(frame(spark, []), SPLIT, out).isEmpty()

@@ -31,6 +31,8 @@ STATEMENTS = {
     archive.stream_dedup_events: archive.FIRST_MESSAGES_SQL,
     operations.operations_consumer_job: operations.SUMMARIES_AFTER_TOPIC_SQL,
     operations.stream_billing_alerts: operations.ALERTS_AFTER_TOPIC_SQL,
+    operations.recover_operations_job: operations.RECOVERED_SUMMARIES_SQL,
+    operations.serve_operations_job: operations.SERVED_TABLES_SQL,
     operations.requests_to_dashboard_job: operations.PLATFORM_TOTALS_SQL,
     operations.ledger_new_events: operations.LEDGER_AFTER_ARCHIVE_SQL,
     operations.customer_operations_backfill: operations.SUMMARIES_FROM_ARCHIVE_SQL,
@@ -67,18 +69,22 @@ STATEMENTS = {
     billing.repeated_invoice_ids: billing.REPEATED_INVOICE_IDS_SQL,
     billing.invoice_charge_audit: billing.INVOICE_FINDINGS_SQL,
     billing.customer_value_deciles: billing.VALUE_DECILES_SQL,
+    billing.revenue_bridge: billing.REVENUE_BRIDGE_SQL,
+    billing.unbilled_usage: billing.UNBILLED_USAGE_SQL,
     customers.customer_attribute_history: customers.ATTRIBUTE_HISTORY_SQL,
     customers.customer_master_audit: customers.MASTER_MISMATCHES_SQL,
     customers.cohort_retention: customers.COHORT_RETENTION_SQL,
     customers.plan_change_matrix: customers.PLAN_CHANGE_MATRIX_SQL,
     customers.usage_around_plan_change: customers.USAGE_AROUND_PLAN_CHANGE_SQL,
     customers.support_load_by_reason: customers.SUPPORT_LOAD_SQL,
+    customers.erase_departed_customers_job: customers.ERASURE_PROOF_SQL,
     activity.stream_alert_level_changes: activity.ALERT_LEVEL_CHANGES_SQL,
     activity.stream_payment_failure_windows: activity.PAYMENT_FAILURE_WINDOWS_SQL,
     activity.stream_activity_sessions: activity.USAGE_SESSIONS_SQL,
     activity.stream_calls_after_failure: activity.CALLS_AFTER_FAILURE_SQL,
     segments.customer_features: segments.CUSTOMER_FEATURES_SQL,
     segments.monthly_feature_snapshots: segments.MONTHLY_FEATURE_SNAPSHOTS_SQL,
+    segments.scoring_feature_drift: segments.FEATURE_DRIFT_SQL,
     segments.merge_segment_scores: segments.MERGED_SCORES_SQL,
     segments.segment_profiles: segments.SEGMENT_PROFILES_SQL,
     segments.segment_migration: segments.SEGMENT_MIGRATION_SQL,
