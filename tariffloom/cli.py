@@ -16,17 +16,20 @@ from pyspark.sql import SparkSession
 from tariffloom import queries, schemas
 from tariffloom.functions.instants import as_instant
 from tariffloom.models.segmenter import SEED, SEGMENTS, load_model
+from tariffloom.operators.insights import TOTALS_FIELDS
 from tariffloom.operators.messages import TOPIC_PARTITIONS
 from tariffloom.plans import archive as compaction
 from tariffloom.plans import ingest as intake
-from tariffloom.plans import operations, risk, segmentation
+from tariffloom.plans import maintenance, operations, retention, risk, segmentation
 from tariffloom.plans.dashboard import build_dashboard
 from tariffloom.plans.insights import InsightTargets, load_daily_totals, publish_insights
+from tariffloom.queries.data import DataFolder
 from tariffloom.session import build_session
 from tariffloom.sources import tables
-from tariffloom.sources.database import Database, open_database
-from tariffloom.sources.lake import read_history, stream_history
-from tariffloom.sources.state import TableSet
+from tariffloom.sources.database import Database
+from tariffloom.sources.jdbc import open_database
+from tariffloom.sources.lake import open_archive
+from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.topic import open_topic
 from tariffloom.streaming import activity as live_activity
 from tariffloom.streaming import segments as live_segments
@@ -34,7 +37,7 @@ from tariffloom.streaming.archive import RECORDS_PER_FILE, archive_events, sink_
 from tariffloom.streaming.dedup import stream_dedup, stream_dedup_within
 from tariffloom.streaming.ingest import publish_requests, watch_ingest_quality
 from tariffloom.streaming.insights import REFRESH_SECONDS, InsightRefresher
-from tariffloom.streaming.operations import run_operations
+from tariffloom.streaming.operations import recover_operations, run_operations
 from tariffloom.streaming.platform import Platform
 from tariffloom.streaming.runner import await_all
 
@@ -50,18 +53,20 @@ _OPTIONS = {
     "activity": (str, "Parquet table of activity without envelopes"),
     "as_of": (as_instant, "ISO-8601 date and time; the model learns only from earlier events"),
     "checkpoint": (str, "folder in which the stream keeps its progress"),
-    "cutoff": (as_instant, "ISO-8601 date and time; only later events count"),
+    "cutoff": (as_instant, "ISO-8601 date and time that separates old events from new ones"),
     "data": (str, "folder of input tables, each called <name>.parquet"),
     "database": (str, "a jdbc: URL, or the name of a database in Spark's catalog"),
     "files_per_batch": (int, "most input files in one micro-batch, to work off a backlog in steps"),
     "first_day": (date.fromisoformat, "leave the event days before this date as they are"),
-    "history": (str, "the event archive: JSON or Parquet, flat or in day folders"),
+    "history": (open_archive, "the event archive: PATH, or PATH?format=json&quarantine=FOLDER"),
     "hours": (float, "how long an event id is remembered"),
     "interval": (float, "seconds between micro-batches; without it, stop once caught up"),
+    "messages_per_commit": (int, "most topic messages that one commit covers"),
     "model": (str, "folder of the saved segmenter"),
     "most": (int, "largest number of segments to try"),
     "name": (str, "the query to run; the README lists them"),
     "now": (as_instant, "ISO-8601 time to stamp on the run instead of the clock's"),
+    "parameters": (str, "the query's own, as in report_date=2026-11-01&n=20"),
     "partitions": (int, "partitions of the topic"),
     "quarantine": (str, "folder for the rows that cannot be used"),
     "records_per_file": (int, "most messages in one archive file"),
@@ -71,13 +76,14 @@ _OPTIONS = {
     "seed": (int, "random seed of the fit"),
     "segments": (int, "number of segments"),
     "sheet": (str, "the customer master: a Parquet table or a CSV export"),
-    "state": (str, "folder of the ledger, the summaries and the alerts"),
+    "state": (str, "folder of maintained tables, such as the ledger, summaries and alerts"),
     "stored_alerts": (str, "Parquet table of alerts to start from"),
     "stored_ledger": (str, "Parquet table of applied ids to start from"),
+    "stored_scores": (str, "Parquet table of scores to start from"),
     "stored_summaries": (str, "Parquet table of summaries to start from"),
     "table": (str, "name of the SQL table"),
     "target": (str, "folder to write to"),
-    "topic": (open_topic, "kafka://host:port/name?option=value, or a folder of Parquet messages"),
+    "topic": (open_topic, "kafka://host:port/name?option=value, or FOLDER?maxFilesPerTrigger=N"),
     "until_caught_up": (bool, "stop once everything so far is published"),
 }
 
@@ -96,6 +102,14 @@ def _database(spark: SparkSession, address: str | None) -> Database | None:
     return open_database(spark, address, **{key: value for key, value in options.items() if value})
 
 
+def _starting_from(spark: SparkSession, state: str, stored: dict[Table, str | None]) -> TableSet:
+    maintained = TableSet(spark, state)
+    maintained.create_absent(
+        {t: tables.read_parquet(spark, path, t.schema) for t, path in stored.items() if path}
+    )
+    return maintained
+
+
 @_command
 def load_customers(spark, sheet, target, quarantine):
     """Turn the customer sheet into a dimension with one row per customer."""
@@ -128,13 +142,14 @@ def ingest_stream(
 ):
     """Validate requests as their files arrive and publish the accepted events."""
     arriving = tables.stream_requests(spark, requests, files_per_batch)
-    await_all(*publish_requests(arriving, topic, quarantine, checkpoint, partitions, interval))
+    await_all(publish_requests(arriving, topic, quarantine, checkpoint, partitions, interval))
 
 
 @_command
-def watch_ingest(spark, requests, target, interval=None):
+def watch_ingest(spark, requests, target, files_per_batch=None, interval=None):
     """Count accepted and refused requests per hour as they arrive."""
-    await_all(watch_ingest_quality(tables.stream_requests(spark, requests), target, interval))
+    arriving = tables.stream_requests(spark, requests, files_per_batch)
+    await_all(watch_ingest_quality(arriving, target, interval))
 
 
 @_command
@@ -143,7 +158,7 @@ def archive(
 ):
     """Archive the topic as JSON in UTC day folders."""
     places = (target, quarantine, checkpoint)
-    await_all(*archive_events(spark, topic, *places, records_per_file, interval))
+    await_all(archive_events(spark, topic, *places, records_per_file, interval))
 
 
 @_command
@@ -160,10 +175,10 @@ def dedup(spark, topic, target, interval=None):
 
 
 @_command
-def dedup_recent(spark, history, target, hours=24.0, interval=None):
+def dedup_recent(spark, history, target, hours=24.0, files_per_batch=None, interval=None):
     """Copy the growing archive without the replays that come within some hours."""
-    horizon = timedelta(hours=hours)
-    await_all(stream_dedup_within(stream_history(spark, history), target, horizon, interval))
+    arriving = history.stream(spark, files_per_batch)
+    await_all(stream_dedup_within(arriving, target, timedelta(hours=hours), interval))
 
 
 @_command
@@ -183,54 +198,105 @@ def consume(
         operations.SUMMARIES: stored_summaries,
         operations.ALERTS: stored_alerts,
     }
-    TableSet(spark, state).create_absent(
-        {t: tables.read_parquet(spark, path, t.schema) for t, path in stored.items() if path}
-    )
+    _starting_from(spark, state, stored)
     serving = _database(spark, database)
     await_all(run_operations(topic.stream(spark), state, serving, interval=interval))
 
 
-@_command
-def catch_up(spark, history, state, database=None):
-    """After an outage, apply the archived events that the ledger lacks."""
+def _backfill(spark, job, history, state, database) -> None:
     maintained = TableSet(spark, state)
-    operations.catch_up(maintained, read_history(spark, history))
+    job(maintained, history.read(spark))
     if database:
         operations.serve_operations(maintained, _database(spark, database))
 
 
+@_command
+def catch_up(spark, history, state, database=None):
+    """After an outage, apply the archived events that the ledger lacks."""
+    _backfill(spark, operations.catch_up, history, state, database)
+
+
+@_command
+def rebuild_summaries(spark, history, state, database=None):
+    """Replace the summaries and the ledger by what the archive alone gives."""
+    _backfill(spark, operations.rebuild_summaries, history, state, database)
+
+
+@_command
+def backfill_alerts(spark, history, state, database=None):
+    """Raise the alerts that archived failed payments lack."""
+    _backfill(spark, operations.backfill_alerts, history, state, database)
+
+
 @_command
 def resolve_alerts(spark, history, state, database=None):
     """Close the open alerts of customers who have paid since."""
-    maintained = TableSet(spark, state)
-    operations.resolve_alerts(maintained, read_history(spark, history))
-    if database:
-        operations.serve_operations(maintained, _database(spark, database))
+    _backfill(spark, operations.resolve_alerts, history, state, database)
+
+
+@_command
+def record_new_events(spark, history, state, now=None):
+    """Keep the first delivery of every archived event that this folder has not seen."""
+    operations.record_new_events(TableSet(spark, state), history.read(spark), now)
+
+
+@_command
+def recover(spark, history, topic, state, messages_per_commit, stored_alerts=None):
+    """Rebuild lost tables from the archive, then work off the topic in bounded commits."""
+    _starting_from(spark, state, {operations.ALERTS: stored_alerts})
+    messages = topic.stream(spark)
+    await_all(recover_operations(history.read(spark), messages, state, messages_per_commit))
+
+
+@_command
+def serve(spark, state, database):
+    """Send summaries, alerts and ledger to SQL tables, and take back what staff resolved."""
+    served = (operations.SUMMARIES, operations.ALERTS, operations.LEDGER)
+    operations.serve_operations(TableSet(spark, state), _database(spark, database), served)
+
+
+@_command
+def merge_batches(spark, state):
+    """Merge the folders of maintained tables while no job writes, and list those now unused."""
+    print(*maintenance.merge_batches(TableSet(spark, state)), sep="\n")
 
 
 @_command
 def replay(spark, history, topic, partitions=TOPIC_PARTITIONS):
     """Publish the archive again, so that consumers can be rebuilt."""
-    intake.replay_archive(read_history(spark, history), topic, partitions)
+    intake.replay_archive(history.read(spark), topic, partitions)
 
 
 @_command
 def compact(spark, history, target, first_day=None):
     """Copy a JSON archive to Parquet folders by event day."""
-    compaction.compact_archive(spark, history, target, first_day)
+    compaction.compact_archive(spark, history.path, target, first_day, history.quarantine)
+
+
+@_command
+def adopt(spark, history, target, quarantine):
+    """Take over another tool's day folders of bare envelopes, and any new files since."""
+    compaction.adopt_archive(spark, history.path, target, quarantine)
+
+
+@_command
+def erase_departed(spark, data, cutoff, target):
+    """Copy the customer tables without those last archived before a cutoff, and write the proof."""
+    proof = retention.erase_departed(DataFolder(spark, data).customer_tables(), target, cutoff)
+    tables.write_snapshot(proof, f"{target}/proof")
 
 
 @_command
 def remove_replays(spark, history, target):
     """Copy the archive without replays, so that reports need not each remove them."""
-    compaction.remove_replays(read_history(spark, history), target)
+    compaction.remove_replays(history.read(spark), target)
 
 
 @_command
 def insights(spark, history, target, database):
     """Replace event volume, payment failure rate and usage by service."""
     targets = InsightTargets(target, _database(spark, database))
-    publish_insights(read_history(spark, history), targets)
+    publish_insights(history.read(spark, fields=TOTALS_FIELDS), targets)
 
 
 @_command
@@ -247,65 +313,75 @@ def refresh_insights(
     """Keep the three insights fresh while the archive grows."""
     targets = InsightTargets(target, _database(spark, database))
     refresher = InsightRefresher(targets, checkpoint, refresh)
-    refresher.run(stream_history(spark, history, files_per_batch), until_caught_up=until_caught_up)
+    arriving = history.stream(spark, files_per_batch, TOTALS_FIELDS)
+    refresher.run(arriving, until_caught_up=until_caught_up)
 
 
 @_command
 def daily_totals(spark, history, target):
     """Add what was archived since the last load to the daily insight totals."""
-    load_daily_totals(read_history(spark, history), target)
+    load_daily_totals(spark, history, target)
 
 
 @_command
-def watch_alert_levels(spark, history, target, interval=None):
+def watch_alert_levels(spark, history, target, files_per_batch=None, interval=None):
     """Record every rise and fall of a customer's alert level."""
-    await_all(live_activity.watch_alert_levels(stream_history(spark, history), target, interval))
+    arriving = history.stream(spark, files_per_batch)
+    await_all(live_activity.watch_alert_levels(arriving, target, interval))
 
 
 @_command
-def watch_payment_failures(spark, history, target, interval=None):
+def watch_payment_failures(spark, history, target, files_per_batch=None, interval=None):
     """Track the failure rate per contract type over sliding weeks."""
-    arriving = stream_history(spark, history)
+    arriving = history.stream(spark, files_per_batch)
     await_all(live_activity.watch_payment_failures(arriving, target, interval))
 
 
 @_command
-def watch_sessions(spark, history, target, interval=None):
+def watch_sessions(spark, history, target, files_per_batch=None, interval=None):
     """Keep every customer's usage sessions current."""
-    await_all(live_activity.watch_sessions(stream_history(spark, history), target, interval))
+    arriving = history.stream(spark, files_per_batch)
+    await_all(live_activity.watch_sessions(arriving, target, interval))
 
 
 @_command
-def watch_calls(spark, history, target, interval=None):
+def watch_calls(spark, history, target, files_per_batch=None, interval=None):
     """Link support calls to the failed payments before them."""
-    arriving = stream_history(spark, history)
+    arriving = history.stream(spark, files_per_batch)
     await_all(live_activity.watch_calls_after_failure(arriving, target, interval))
 
 
 @_command
 def train(spark, history, model, target, database=None, segments=SEGMENTS, seed=SEED, scaled=False):
     """Fit and save the segmenter, and publish every customer's segment."""
-    events, serving = read_history(spark, history), _database(spark, database)
+    events, serving = history.read(spark), _database(spark, database)
     segmentation.train_segments(events, model, target, serving, segments, seed, scaled)
 
 
 @_command
 def score(spark, history, model, cutoff, target, database=None):
     """Score the activity after a cutoff with the saved segmenter."""
-    events, serving = read_history(spark, history, cutoff), _database(spark, database)
+    events, serving = history.read(spark, cutoff), _database(spark, database)
     segmentation.score_new_activity(events, model, cutoff, target, serving)
 
 
+@_command
+def merge_scores(spark, history, model, cutoff, state, stored_scores=None, now=None):
+    """Score the activity after a cutoff, and let inactive customers keep their earlier segment."""
+    scores = _starting_from(spark, state, {segmentation.SCORES: stored_scores})
+    segmentation.merge_new_scores(scores, history.read(spark, cutoff), model, cutoff, now)
+
+
 @_command
 def choose_segments(spark, history, model, most=segmentation.MOST_SEGMENTS_TRIED, seed=SEED):
     """Try several numbers of segments and save the segmenter with the best silhouette."""
-    segmentation.choose_segments(read_history(spark, history), model, most, seed).show()
+    segmentation.choose_segments(history.read(spark), model, most, seed).show()
 
 
 @_command
 def refine(spark, history, model, target):
     """Let a saved segmenter settle on today's customers, and save it as a new one."""
-    segmentation.refine_segments(read_history(spark, history), model, target).show()
+    segmentation.refine_segments(history.read(spark), model, target).show()
 
 
 @_command
@@ -324,13 +400,19 @@ def adapt(spark, topic, model, target, interval=None):
 @_command
 def payment_risk(spark, history, as_of, target):
     """Learn from earlier payments how likely each later one is to fail."""
-    risk.model_payment_failures(read_history(spark, history), as_of, target)
+    risk.model_payment_failures(history.read(spark), as_of, target)
 
 
 @_command
 def lapse_risk(spark, history, as_of, target):
     """Learn how likely each active customer is to go silent."""
-    risk.model_lapses(read_history(spark, history), as_of, target)
+    risk.model_lapses(history.read(spark), as_of, target)
+
+
+@_command
+def forecast_value(spark, history, as_of, target):
+    """Learn how much each customer will pay in the next 90 days."""
+    risk.forecast_value(history.read(spark), as_of, target)
 
 
 @_command
@@ -348,9 +430,10 @@ def platform(spark, requests, target, database, topic=None, files_per_batch=None
 
 
 @_command
-def query(spark, name, data, target=None):
+def query(spark, name, data, parameters="", target=None):
     """Run one query on a folder of tables, and show its result or write it to a new folder."""
-    result = queries.find(name)(spark, data)
+    given = dict(pair.partition("=")[::2] for pair in parameters.split("&") if pair)
+    result = queries.find(name, given)(spark, data)
     if target is None:
         result.show(truncate=False)
     else:

@@ -7,7 +7,11 @@ import pytest
 
 from tariffloom import queries
 from tariffloom.cli import main
-from tests.compare import assert_matches_sql, rows_of, run_sql
+from tariffloom.schemas import HISTORY, MESSAGE
+from tariffloom.sources.state import TableSet
+from tests import odd_rows
+from tests.builders import arrive, in_pieces
+from tests.compare import assert_matches_sql, rows_of, run_sql, tuples_of
 
 TABLES = {
     "activity": "raw_activity",
@@ -65,7 +69,13 @@ def test_separate_jobs_lead_from_requests_to_the_dashboard(spark, odd_tables, ou
         "watch-ingest --requests={requests} --target={target}",
         "dedup --topic={topic} --target={target}",
         "dedup-recent --history={history} --target={target} --hours=2",
-        "resolve-alerts --history={history} --state={target}",
+        "rebuild-summaries --history={history} --state={target}",
+        "record-new-events --history={history}?format=parquet --state={target}",
+        "recover --history={history} --topic={topic} --state={target} --messages-per-commit=200",
+        "erase-departed --data={data} --cutoff=2026-09-01T00:00Z --target={target}",
+        "merge-scores --history={history} --model={model} --cutoff=2026-08-01T00:00Z"
+        " --state={target}",
+        "forecast-value --history={history} --as-of=2026-08-01T00:00Z --target={target}",
         "replay --history={history} --topic={target} --partitions=12",
         "refresh-insights --history={history} --target={target} --database=refreshed"
         " --checkpoint={other} --until-caught-up",
@@ -87,7 +97,7 @@ def test_separate_jobs_lead_from_requests_to_the_dashboard(spark, odd_tables, ou
 )
 def test_a_command_writes_its_target(spark, odd_tables, out, line):
     places = {short: f"{odd_tables}/{name}.parquet" for short, name in TABLES.items()}
-    places |= {"target": f"{out}/target", "other": f"{out}/other"}
+    places |= {"target": f"{out}/target", "other": f"{out}/other", "data": odd_tables}
     main([word.format(**places) for word in line.split()])
     assert any(Path(places["target"]).rglob("part-*"))
 
@@ -98,6 +108,41 @@ def test_a_query_is_run_by_name(spark, odd_tables, out):
     assert_matches_sql(report, queries.insights.PAYMENT_REPORT_SQL, odd_tables)
 
 
+def test_alerts_are_raised_resolved_merged_and_served(spark, odd_tables, out):
+    history, database = f"{odd_tables}/event_history.parquet", f"serving_{uuid.uuid4().hex}"
+    run("backfill-alerts", history=history, state=out, database=database)
+    run("resolve-alerts", history=history, state=out)
+    run("merge-batches", state=out)
+    run("serve", state=out, database=database)
+    assert tuples_of(spark.table(f"{database}.billing_alerts").select("resolved").distinct()) == [
+        (False,),
+        (True,),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("line", "rows", "schema"),
+    [
+        ("consume --topic={source}?maxFilesPerTrigger=1 --state={target}", "MESSAGES", MESSAGE),
+        ("watch-sessions --history={source} --files-per-batch=1 --target={target}", "HISTORY", HISTORY),
+    ],
+    ids=["topic", "archive"],
+)
+def test_a_backlog_is_worked_off_in_steps(spark, out, line, rows, schema):
+    for piece in in_pieces(getattr(odd_rows, rows)):
+        arrive(f"{out}/source", piece, schema)
+    main(line.format(source=f"{out}/source", target=f"{out}/target").split())
+    assert TableSet(spark, f"{out}/target").marks["batch"] == 2
+
+
+def test_a_report_takes_its_date_from_the_command_line(spark, odd_tables, out):
+    given = {"name": "open_alert_aging", "data": odd_tables, "target": f"{out}/report"}
+    run("query", parameters="report_date=2030-01-01", **given)
+    assert set(tuples_of(spark.read.parquet(f"{out}/report"), "age_band")) == {("91+",)}
+    with pytest.raises(ValueError, match="report_date"):
+        run("query", parameters="date=2030-01-01", **given)
+
+
 def test_an_unknown_query_is_refused_with_the_choices():
     with pytest.raises(ValueError, match="payment_report"):
         queries.find("payment_reports")
