@@ -4,6 +4,7 @@ Words, word pairs and the character n-grams inside words are hashed to learned v
 is the average of its vectors, and a softmax layer turns that into the probability of each label.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ from tariffloom.llm.training import balanced_sample
 from tariffloom.llm.words import AS_WRITTEN, split_words, text_chunks
 
 _SUBWORD_LENGTHS = range(3, 5)
+_MAX_EPOCHS = 100
 
 
 @dataclass(frozen=True)
@@ -43,14 +45,16 @@ def fit_quality_model(
     max_rows: int = 4_000,
     max_bytes: int = 16_000_000,
     dimensions: int = 16,
-    epochs: int = 6,
+    updates: int = 24_000,
     learning_rate: float = 1.0,
     seed: int = 0,
 ) -> QualityModel:
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from the texts of ``docs``.
 
-    Stochastic gradient descent runs on a sample of at most ``max_rows`` whole texts and
-    ``max_bytes``, drawn evenly from both labels; the bias is then moved to their true shares.
+    Stochastic gradient descent makes about so many ``updates`` on a sample of at most ``max_rows``
+    whole texts and ``max_bytes``, drawn evenly from both labels. The bias is then moved to their
+    true shares.
+
     Other labels and nulls are ignored, repeated ones count once, and a document marked both ways
     is an example of both. Without any example, every text scores 0.5.
     """
@@ -66,6 +70,7 @@ def fit_quality_model(
     random = np.random.default_rng(seed)
     embeddings = np.zeros((BUCKETS, dimensions), np.float32)
     output = random.standard_normal((dimensions, 2), np.float32)
+    epochs = min(math.ceil(updates / max(len(examples), 1)), _MAX_EPOCHS)
     turns = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
     for turn, rate in zip(turns, np.linspace(learning_rate, 0, len(turns)).tolist(), strict=True):
         buckets, shares = examples[turn]
