@@ -47,7 +47,7 @@ def remove_repeated_passages(
     per_document = (
         repeated_windows(docs, window, windows_at_once)
         .groupBy("doc_id")
-        .agg(F.collect_list("hash").alias(repeated))
+        .agg(F.collect_set("hash").alias(repeated))
     )
     marked = attach(docs, F.col("doc_id"), materialize(per_document))
     # The windows' shuffle files would otherwise lie on disk beside those of the texts.
