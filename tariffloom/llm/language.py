@@ -103,7 +103,8 @@ def fit_language_model(
     for target in range(len(sample.classes)):
         aside[np.flatnonzero(sample.targets == target)[_SET_ASIDE]] = True
     order = np.random.default_rng(seed).permutation(np.flatnonzero(~aside))
-    weights = optimizer.fit([examples[i] for i in order], sample.targets[order], len(sample.classes))
+    shuffled = [examples[row] for row in order]
+    weights = optimizer.fit(shuffled, sample.targets[order], len(sample.classes))
     logits = np.array([values @ weights[buckets] for buckets, values in compress(examples, aside)])
     temperature = fit_temperature(logits, sample.targets[aside])
     active = np.flatnonzero(weights.any(axis=1))

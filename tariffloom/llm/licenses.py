@@ -71,7 +71,8 @@ def scan_licenses(
     texts = docs.select(digest("text").alias("digest"), "text")
     spans = materialize(_voted_spans(texts, patterns))
 
-    suspects = narrowed_to(texts, spans, ["digest"]).dropDuplicates(["digest"]).join(spans, "digest")
+    suspects = narrowed_to(texts, spans, ["digest"]).dropDuplicates(["digest"])
+    suspects = suspects.join(spans, "digest")
     verify = text_function(partial(_verify, patterns=patterns), _MATCHES)
     verified = materialize(suspects.select("digest", verify("text", "spans").alias("matches")))
 
@@ -154,8 +155,8 @@ def _verify(texts: pa.Array, spans: pa.Array, patterns: Sequence[_Pattern]) -> p
             first = max(span["low"] - pattern.edits, 0)
             end = min(span["high"] + len(pattern.words) + pattern.edits, len(words))
             for start, stop, edits in _alignments(pattern, words[first:end]):
-                similarity = 1 - edits / len(pattern.words)
-                found.add((first + start, first + stop, span["template"], pattern.label, similarity))
+                score = 1 - edits / len(pattern.words)
+                found.add((first + start, first + stop, span["template"], pattern.label, score))
         results.append(sorted(found))
     return pa.array(results, pa.list_(_MATCH))
 

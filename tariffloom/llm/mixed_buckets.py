@@ -110,8 +110,9 @@ def _keep_shared(block: pa.Table, shared: pa.Table, minhash: MinHash) -> pa.Tabl
     overlap = np.diff(offsets)
     partner_size = np.maximum(overlap, block["least_size"].to_numpy())
     may_link = minhash.is_near(overlap, block["size"].to_numpy(), partner_size)
-    reduced = list_array(shingles[is_shared], offsets)
-    return block.select(["node", "group", "size"]).append_column("shingles", reduced).filter(may_link)
+    nodes = block.select(["node", "group", "size"])
+    reduced = nodes.append_column("shingles", list_array(shingles[is_shared], offsets))
+    return reduced.filter(may_link)
 
 
 def _tiles(rivals: DataFrame, shingles_per_block: int) -> DataFrame:

@@ -180,7 +180,7 @@ def _repack(pieces: Iterable[Piece], packer: Packer) -> Iterator[Window]:
 def _sequences(
     windows: Iterable[Window], numbers: Iterator[int], encoder: Encoder, leftover: bool
 ) -> Iterator[pa.RecordBatch]:
-    rows = (_sequence(window, next(numbers), encoder) | {"leftover": leftover} for window in windows)
+    rows = (_sequence(own, next(numbers), encoder) | {"leftover": leftover} for own in windows)
     for bundle in bundles(rows, lambda row: row["n_tokens"], _TOKENS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(bundle, _SEQUENCE)
 

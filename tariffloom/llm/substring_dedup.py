@@ -117,7 +117,8 @@ def _cut_texts(texts: pa.Array, repeated: pa.Array, window: int) -> pa.StructArr
     kept = texts.cast(pa.binary()).to_pylist()
     spans = [[] for _ in kept]
     for row in np.flatnonzero(np.diff(lists)):
-        found = np.isin(hashes[windows[row] : windows[row + 1]], wanted[lists[row] : lists[row + 1]])
+        own_windows = hashes[windows[row] : windows[row + 1]]
+        found = np.isin(own_windows, wanted[lists[row] : lists[row + 1]])
         if not found.any():
             continue
         intervals = _merge_windows(np.flatnonzero(found), window)

@@ -6,6 +6,7 @@ import corpus_pipeline
 from tariffloom.llm.queries import read_table
 from tests.compare import keyed_by, rows_of
 from tests.llm.corpus import (
+    CLASHING_NAMES,
     document,
     edited,
     junk,
@@ -60,7 +61,7 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, odd_corpus
     docs = with_clashes(read_table(spark, odd_corpus, "documents"))
     results = staged(spark, docs, odd_corpus, out)
     assert {None, 1, 2, 3, 8} <= {row["doc_id"] for row in results["substring_dedup"]}
-    assert {(row["score"], row["size"], row["a.b"]) for row in results["mixing"]} == {("theirs",) * 3}
+    assert {row[name] for row in results["mixing"] for name in CLASHING_NAMES} == {"theirs"}
 
 
 def test_no_documents_give_no_sequences(spark, empty_corpus):
