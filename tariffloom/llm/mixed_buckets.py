@@ -30,6 +30,7 @@ SHINGLES_PER_BLOCK = 200_000
 _DOCUMENTS_PER_BLOCK = 1_000
 _SHINGLES_PER_PRODUCT = 2_048
 
+_TILE = ("circle", "low", "high")
 _CONTENDER = "node long, group long, size long, shingles array<long>"
 
 
@@ -58,9 +59,9 @@ def remaining_links(
     circles = connected_components(mixed.select("node", "first_node"))
     rivals = contenders.join(mixed.select("node").distinct(), "node")
     tiles = _tiles(materialize(with_root(rivals, circles, "circle")), shingles_per_block)
-    return tiles.groupBy("circle", "low", "high").applyInArrow(
-        lambda tile: _compare(tile, minhash), EDGE
-    )
+    # Rows that are together by circle would do for the grouping, and stay in one task.
+    dealt = tiles.repartition(*_TILE).groupBy(*_TILE)
+    return dealt.applyInArrow(lambda tile: _compare(tile, minhash), EDGE)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def _tiles(rivals: DataFrame, shingles_per_block: int) -> DataFrame:
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("circle", "low", "high", "block", "group", "size", "shingles")
+        .select(*_TILE, "block", "group", "size", "shingles")
     )
 
 
