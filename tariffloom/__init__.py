@@ -9,6 +9,7 @@ The layers, each built only on those before it:
 ``plans``       batch jobs that take sources and targets
 ``streaming``   continuous jobs on Structured Streaming
 ``queries``     every job and report as a function of a session and a data folder
+``llm``         optional: preparing text and embeddings for language-model training
 """
 
 __version__ = "0.1.0"

@@ -314,7 +314,8 @@ def revenue_bridge(history: DataFrame) -> DataFrame:
         "lost_revenue": F.when(closing == 0, opening),
         "closing_revenue": closing,
     }
-    months = movements.groupBy("month").agg(*(money_total(parts[name]).alias(name) for name in parts))
+    totals = (money_total(value).alias(name) for name, value in parts.items())
+    months = movements.groupBy("month").agg(*totals)
     is_over = F.col("month") < F.max("month").over(Window.partitionBy())
     return months.withColumn("is_over", is_over).where("is_over").drop("is_over")
 

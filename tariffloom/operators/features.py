@@ -109,6 +109,7 @@ def feature_drift(history: DataFrame, cutoff: str | datetime) -> DataFrame:
     measures = {f"{side}_so_far": total_so_far(F.col(side)) for side in sides}
     measures |= {f"{side}_all": total_overall(F.col(side)) for side in sides}
     trained, scored = (F.try_divide(f"{side}_so_far", f"{side}_all") for side in sides)
+    means = {side: F.try_divide(F.sum(f"{side}_sum"), F.sum(side)) for side in sides}
     names = literal_rows(history.sparkSession, zip(FEATURES), record(feature=TEXT))
     return (
         running(tallies, ["feature"], ["level"], **measures)
@@ -116,7 +117,7 @@ def feature_drift(history: DataFrame, cutoff: str | datetime) -> DataFrame:
         .groupBy("feature")
         .agg(
             *(total(side).alias(f"{side}_customers") for side in sides),
-            *(F.try_divide(F.sum(f"{side}_sum"), F.sum(side)).alias(f"{side}_mean") for side in sides),
+            *(mean.alias(f"{side}_mean") for side, mean in means.items()),
             F.max(F.abs(trained - scored)).alias("distance"),
         )
     )

@@ -77,7 +77,8 @@ def adopt_archive(spark: SparkSession, archive: str, target: str, quarantine: st
         decoded = materialize(decoded.select("arrival_date", *ENVELOPE.names, refused, line))
 
         events = decoded.where(F.col("refused").isNull()).drop("refused")
-        numbered = running(events, ["arrival_date"], [*lake.LINE_ORDER, "line"], position=row_number())
+        order = [*lake.LINE_ORDER, "line"]
+        numbered = running(events, ["arrival_date"], order, position=row_number())
         by_date = numbered.select(*ADOPTED.names).hint("rebalance", "arrival_date")
         replace_partitions(by_date, target, ["arrival_date"])
         unreadable = decoded.where(F.col("refused").isNotNull()).select("refused.*", "arrival_date")

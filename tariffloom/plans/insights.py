@@ -108,7 +108,7 @@ def read_daily_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def _finish_load(progress: TableSet, target: str) -> None:
     if days := progress.marks.get("open_days"):
-        parts = progress.read(_FILE_TOTALS).where(F.col("due") & F.unix_date("event_date").isin(days))
+        parts = progress.read(_FILE_TOTALS).where("due").where(F.unix_date("event_date").isin(days))
         # A date holds few rows, so the work lies in opening files and is shared by all cores.
         cores = progress.spark.sparkContext.defaultParallelism
         dates = insights.added_daily_totals(parts).repartition(cores, "event_date")

@@ -78,7 +78,8 @@ def rebuild_summaries(
 ) -> None:
     """Replace the summaries, and the ledger with them, by what the archive alone gives."""
     events = materialize(first_deliveries(operational_fields(history, *ARCHIVE_ORDER)))
-    changes = {SUMMARIES: customer_operations(events), LEDGER: ledger_entries(events, run_time(now))}
+    entries = ledger_entries(events, run_time(now))
+    changes = {SUMMARIES: customer_operations(events), LEDGER: entries}
     state.commit(changes, ledger_claim(state, SUMMARIES), replace=changes)
 
 
@@ -125,5 +126,5 @@ def _serve(rows: DataFrame, table: Table, serving: Database) -> None:
         return
     serving.insert_absent(rows, table.name, ["event_id"])
     if table == ALERTS and not (resolved := rows.where("resolved")).isEmpty():
-        open_there = open_alerts(serving.read_table(table.name))
-        serving.upsert_table(resolved.join(open_there, "event_id", "left_semi"), table.name, table.key)
+        behind = resolved.join(open_alerts(serving.read_table(table.name)), "event_id", "left_semi")
+        serving.upsert_table(behind, table.name, table.key)

@@ -47,14 +47,15 @@ def erase_departed(
             write_snapshot(kept.withColumns(days), path, list(days))
         if name == ARCHIVE:
             lake.mark_filed_by_event_time(spark, path)
-        before = rows.select(F.lit(name).alias("table_name"), "customer_id", F.lit(False).alias("kept"))
-        after = read_parquet(spark, path, rows.schema).select(F.lit(name), "customer_id", F.lit(True))
-        return before.union(after)
+        before = rows.select("customer_id", F.lit(False).alias("kept"))
+        after = read_parquet(spark, path, rows.schema).select("customer_id", F.lit(True))
+        return before.union(after).withColumn("table_name", F.lit(name))
 
+    in_copy = F.col("kept")
     counted = (
         reduce(DataFrame.union, concurrently(spark, [partial(copy, name) for name in tables]))
         .groupBy("table_name", "customer_id")
-        .agg(F.count_if(~F.col("kept")).alias("rows_before"), F.count_if("kept").alias("rows_after"))
+        .agg(F.count_if(~in_copy).alias("rows_before"), F.count_if(in_copy).alias("rows_after"))
     )
     return (
         counted.join(departed.withColumn("departed", F.lit(True)), "customer_id", "left")

@@ -116,7 +116,8 @@ raised AS ({_alerts_sql("applied")})
 SELECT *,
     (SELECT count(*) FROM raised WHERE raised.customer_id = summaries.customer_id AND NOT resolved)
         AS open_alerts,
-    (SELECT ceil(count(*) / greatest(ceil(count(*) / 3), 1))::BIGINT FROM message_members) AS commits
+    (SELECT ceil(count(*) / greatest(ceil(count(*) / 3), 1))::BIGINT FROM message_members)
+        AS commits
 FROM ({_summaries_sql("applied", "stored_operations WHERE false")}) summaries"""
 
 
@@ -126,7 +127,8 @@ def serve_operations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     operations.serve_operations(DataFolder(spark, data_dir).resumed_state(*tables), serving, tables)
     served = (serving.read_table(t.name).withColumn("table_name", F.lit(t.name)) for t in tables)
     stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), served)
-    return stacked.select(*dict.fromkeys(["table_name", "customer_id", "event_id", *stacked.columns]))
+    keys = ["table_name", "customer_id", "event_id"]
+    return stacked.select(*keys, *stacked.drop(*keys).columns)
 
 
 SERVED_TABLES_SQL = """

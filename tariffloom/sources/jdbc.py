@@ -73,7 +73,8 @@ class JdbcDatabase(Database):
     ) -> Iterator[tuple[str, str]]:
         """Load a new staging table; give its name and the statement that copies it to ``table``."""
         self.ensure_table(table, rows.schema, keys)
-        hashed = rows.withColumns({key + _HASH: F.sha2(key, 256) for key in _texts(rows.schema, keys)})
+        text_keys = _texts(rows.schema, keys)
+        hashed = rows.withColumns({key + _HASH: F.sha2(key, 256) for key in text_keys})
         stage, columns = f"stage_{uuid.uuid4().hex}", _listed(hashed.columns)
         self._create(stage, rows.schema, keys, primary=False)
         try:
@@ -118,8 +119,8 @@ class MySqlDatabase(JdbcDatabase):
 
     def _create(self, table: str, schema: StructType, keys: Sequence[str], primary: bool) -> None:
         parts = [_columns(schema, keys, _MYSQL_TYPES)]
-        if keys:
-            parts.append(f"{'PRIMARY KEY' if primary else 'KEY'} ({_listed(_indexed(schema, keys))})")
+        if indexed := _listed(_indexed(schema, keys)):
+            parts.append(f"{'PRIMARY KEY' if primary else 'KEY'} ({indexed})")
         self._transact(f'CREATE TABLE "{identifier(table)}" ({", ".join(parts)}) {_MYSQL_TEXT}')
 
     def _add_columns(self, table: str, schema: StructType) -> None:

@@ -184,8 +184,9 @@ def deliveries_in(
     history = _with_arrival(readable, by_event_day).select(*HISTORY.names, "file", "arrival_date")
     if "seq" in fields and not lines.where(~F.col("value").rlike(_OWN_NUMBER)).isEmpty():
         order = ["stored_seq", "arrival_date", *LINE_ORDER, "archived_at", "line"]
-        placed = history.withColumn("line", F.monotonically_increasing_id())
-        history = running(placed.withColumnRenamed("seq", "stored_seq"), [], order, seq=row_number())
+        placed = history.withColumnRenamed("seq", "stored_seq")
+        placed = placed.withColumn("line", F.monotonically_increasing_id())
+        history = running(placed, [], order, seq=row_number())
     return history.select(*HISTORY.names, "file")
 
 
@@ -251,7 +252,8 @@ def _with_arrival(decoded: DataFrame, by_event_day: bool) -> DataFrame:
     day = F.lit(None).cast("date") if by_event_day else folder_date("file")
     begins = F.unix_date("arrival_date").cast(LONG) * micros(DAY)
     within = F.least(F.greatest(F.unix_micros("written_at"), begins), begins + micros(DAY) - 1)
-    return decoded.withColumn("arrival_date", F.when(F.col("archived_at").isNull(), day)).withColumns(
+    dated = decoded.withColumn("arrival_date", F.when(F.col("archived_at").isNull(), day))
+    return dated.withColumns(
         {
             "archived_at": F.coalesce("archived_at", F.timestamp_micros(within)),
             "seen_at": F.coalesce("archived_at", "written_at"),

@@ -113,11 +113,15 @@ def key_ranges(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def append_absent(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """Append the rows whose keys the Parquet folder lacks, so that a retry repeats nothing."""
+    """Append the rows that the Parquet folder lacks, so that a retry repeats nothing.
+
+    Rows are looked up by ``keys``, and one that differs in any other column is a new row.
+    """
     spark = rows.sparkSession
     if files.exists(spark, path):
         present = read_parquet(spark, path, rows.schema).where(key_ranges(rows, keys))
-        rows = rows.join(present, list(keys), "left_anti").select(*rows.columns)
+        new, old = (side.withColumn("_hash", F.xxhash64(*rows.columns)) for side in (rows, present))
+        rows = new.join(old, [*keys, "_hash"], "left_anti").select(*rows.columns)
     rows.write.mode("append").parquet(path)
 
 

@@ -67,10 +67,10 @@ class FileTopic:
             stored = read_parquet(spark, self.path, record(MESSAGE, _ORIGIN))
             rows = materialize(_unpublished(rows, stored))
             (first,) = rows.agg(F.min("msg_offset")).first()
-            (end,) = stored.agg(F.max("msg_offset")).first()
             if first is None:
                 return
-            if end is not None and end >= first:
+            (end,) = stored.where(F.col("msg_offset") >= first).agg(F.max("msg_offset")).first()
+            if end is not None:
                 rows = rows.withColumn("msg_offset", F.col("msg_offset") - first + end + 1)
         rows.write.mode("append").parquet(self.path)
 

@@ -127,7 +127,8 @@ def recover_operations(
         stepped = _decoded(numbered.withColumn("step", F.ceil(F.col("step") / messages_per_commit)))
         with scratch_folder(spark, "backlog") as folder:
             backlog = write_snapshot(stepped, f"{folder}/messages", ["step"])
-            unapplied = unprocessed_events(readable_events(backlog), state.read(LEDGER), ARRIVAL_ORDER)
+            readable = readable_events(backlog)
+            unapplied = unprocessed_events(readable, state.read(LEDGER), ARRIVAL_ORDER)
             events = write_snapshot(unapplied, f"{folder}/events", ["step"])
             for step in range(math.ceil(backlog.count() / messages_per_commit)):
                 due = F.col("step") == step + 1

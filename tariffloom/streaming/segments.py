@@ -98,7 +98,8 @@ def adapt_segments(
     saved = [(segment, *centre, prior_weight, None) for segment, centre in model.centres.items()]
     first_centres = literal_rows(spark, saved, LIVE_CENTRES.schema)
     TableSet(spark, target).create_absent({LIVE_CENTRES: first_centres})
-    return _from_feature_terms(topic.stream(spark), target, _Adapter(model, half_life, step), interval)
+    adapter = _Adapter(model, half_life, step)
+    return _from_feature_terms(topic.stream(spark), target, adapter, interval)
 
 
 def adapted_model(tables: TableSet, original: Segmenter) -> Segmenter:
@@ -120,13 +121,14 @@ def _from_feature_terms(
         return decoded.select(*ARRIVAL_ORDER, "customer_id", time, *terms)
 
     def apply(tables: TableSet, rows: DataFrame) -> dict[Table, DataFrame]:
-        return {**changes(tables, rows.drop(*ARRIVAL_ORDER)), TAKEN_POSITIONS: taken_positions(rows)}
+        terms = rows.drop(*ARRIVAL_ORDER)
+        return {**changes(tables, terms), TAKEN_POSITIONS: taken_positions(rows)}
 
     return maintain_tables(messages, target, apply, interval, prepare)
 
 
 def _added(terms: DataFrame, sums: DataFrame, factor: Column) -> DataFrame:
-    """The sums of the customers in ``terms``, each row times ``factor``, with their last ``time``."""
+    """The sums of the customers in ``terms``, each row times ``factor``, and their last time."""
     return (
         terms.withColumn("active", F.col("time"))
         .unionByName(sums, allowMissingColumns=True)
@@ -153,14 +155,15 @@ class _Adapter:
         segments, weights, (clock, *_) = zip(*stored.collect(), strict=True)
         weights = dict(zip(segments, weights, strict=True))
 
-        sums, times, time = tables.lookup(_SUMS, terms), self._step_times(terms, clock), F.col("time")
+        sums, times = tables.lookup(_SUMS, terms), self._step_times(terms, clock)
+        time, half_life = F.col("time"), micros(self.half_life)
         for before, now in zip([None, *times], times, strict=False):
             due = terms if before is None else terms.where(time > before)
             due = due if now == times[-1] else due.where(time <= now)
-            fade = F.pow(0.5, F.greatest(now - time, F.lit(0)) / micros(self.half_life))
+            fade = F.pow(0.5, F.greatest(now - time, F.lit(0)) / half_life)
             active = materialize(_added(due, sums, fade))
             elapsed = 0 if clock is None else min(max(now - clock, 0), self._reach())
-            faded = {s: own * 0.5 ** (elapsed / micros(self.half_life)) for s, own in weights.items()}
+            faded = {s: own * 0.5 ** (elapsed / half_life) for s, own in weights.items()}
             members = active.select(fade.alias("weight"), *features_from_sums())
             (model, weights), clock = _moved(model, faded, members), now
             idle = sums.join(active, "customer_id", "left_anti")

@@ -72,7 +72,7 @@ def test_lines_with_tied_times_are_ordered_by_id_in_tables_and_streams(spark, ou
 
     await_all(activity.watch_alert_levels(stream_history(spark, f"{out}/bare"), f"{out}/levels"))
     changes = TableSet(spark, f"{out}/levels").read(activity.LEVEL_CHANGES)
-    assert [level for _, level in tuples_of(changes, "event_id", "alert_level")] == ["high", "normal"]
+    assert tuples_of(changes, "event_id") == [(event_id(1),), (event_id(2),)]
 
 
 def test_any_offsets_and_partitions_keep_their_order(spark, out):

@@ -124,7 +124,11 @@ def test_alerts_are_raised_resolved_merged_and_served(spark, odd_tables, out):
     ("line", "rows", "schema"),
     [
         ("consume --topic={source}?maxFilesPerTrigger=1 --state={target}", "MESSAGES", MESSAGE),
-        ("watch-sessions --history={source} --files-per-batch=1 --target={target}", "HISTORY", HISTORY),
+        (
+            "watch-sessions --history={source} --files-per-batch=1 --target={target}",
+            "HISTORY",
+            HISTORY,
+        ),
     ],
     ids=["topic", "archive"],
 )

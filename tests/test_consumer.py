@@ -97,7 +97,9 @@ def test_without_its_checkpoint_the_consumer_rereads_and_counts_nothing_twice(sp
         (lambda data, out: stream_dedup_within(data.history_stream(), out), "HISTORY", True),
         (lambda data, out: activity.watch_sessions(data.history_stream(), out), "HISTORY", True),
         (
-            lambda data, out: archive_events(data.spark, data.topic(), *(f"{out}/{n}" for n in "abc")),
+            lambda data, out: archive_events(
+                data.spark, data.topic(), f"{out}/json", f"{out}/unreadable", f"{out}/checkpoint"
+            ),
             "MESSAGES",
             False,
         ),

@@ -277,7 +277,7 @@ def test_a_clock_that_is_years_ahead_does_not_stop_adaptation(spark, out, compan
 
 def test_a_long_batch_takes_the_same_steps_as_weekly_ones(spark, out):
     saved = Segmenter({0: (12.0, 0.0, 0.0, 10.0, 0.0), 1: (12.0, 0.0, 0.0, 60.0, 0.0)})
-    events = [delivery(day, customer_id=day % 5, time=at(days=day), data_gb=day) for day in range(21)]
+    events = [delivery(day, "usage", day % 5, at(days=day), data_gb=day) for day in range(21)]
     messages = [message(event["seq"], as_json(event)) for event in events]
     for name, pieces in (("whole", 1), ("weekly", 3)):
         for piece in in_pieces(messages, pieces):

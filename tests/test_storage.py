@@ -38,7 +38,8 @@ def test_many_commits_keep_every_row_in_few_folders(spark, out, monkeypatch):
     monkeypatch.setattr(maintenance, "COMMITS_PER_MERGE", 4)
     commits = 13
     for number in range(commits):
-        rows, tables = pairs(spark, always=number, **{f"only_{number:02d}": number}), TableSet(spark, out)
+        rows = pairs(spark, always=number, **{f"only_{number:02d}": number})
+        tables = TableSet(spark, out)
         tables.commit({LATEST: rows, LOG: rows}, {"batch": number})
         maintenance.merge_if_due(tables)
 

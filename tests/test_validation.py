@@ -128,7 +128,8 @@ def test_a_customer_id_is_judged_exactly_however_it_is_spelled(spark):
 
 
 def test_published_numbers_keep_their_exact_value(spark):
-    numbers = f'[1e400, -2.5E-400, {"9" * 42}, 0.{"1" * 50}, 1.10, "1e5]", "\\\" 2e5,", {"7" * 1500}]'
+    long_ones = f"{'9' * 42}, 0.{'1' * 50}, {'7' * 1500}"
+    numbers = f'[1e400, -2.5E-400, 1.10, "1e5]", "\\\" 2e5,", {long_ones}]'
     body = VALID.replace("70.5", f'1e400, "1e5,": {numbers}')
     (published,) = rows_of(accepted_messages(validate_events(requests(spark, body))))
     sent, value = (json.loads(text, parse_float=Decimal) for text in (body, published["msg_value"]))
