@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tariffloom.llm.arrays import bundles
-from tariffloom.llm.tokenizing import Encoder
+from tariffloom.llm.tokenizing import Encoder, texts_to_encode
 from tariffloom.session import materialize
 
 # How many partitions' leftover windows one task merges.
@@ -143,8 +143,7 @@ def pack_sequences(
         return pa.Table.from_batches(_sequences(windows, numbers, encoder, False), _SEQUENCE)
 
     schema = from_arrow_schema(_SEQUENCE)
-    row = F.monotonically_increasing_id().alias("row")
-    texts = docs.select(F.col("doc_id").cast("long"), "text", row)
+    texts = texts_to_encode(docs).withColumn("row", F.monotonically_increasing_id())
     packed = materialize(texts.mapInArrow(pack, schema))
     neighbours = F.expr(f"sequence_id DIV {_IDS_PER_PARTITION * PARTITIONS_PER_MERGE}")
     leftovers = packed.where("leftover").withColumn("neighbours", neighbours)
