@@ -39,11 +39,11 @@ _REMEMBERED_PIECES = 1_000_000
 _BUNDLE_BYTES = 2**24
 _BYTES_PER_CALL = 2**11
 
-# Kinds of bytes. A solid byte cannot begin a white-space character in UTF-8.
+# Kinds of bytes. A solid one begins neither a white-space character nor a special token.
 _GAP, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
 _KINDS = bytes(
     _GAP * (code in b" \n")
-    + _SOLID * (code > 0x20 and code not in (0xC2, 0xE1, 0xE2, 0xE3))
+    + _SOLID * (code > 0x20 and code not in b"\xc2\xe1\xe2\xe3<[")
     + _LETTER * bytes([code]).isalpha()
     + _STOP * (code in b".,;:!?")
     for code in range(256)
@@ -93,8 +93,10 @@ def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
         raise ValueError(f"{file} is too large to broadcast, or the end id is negative.")
     definition = file.read_text(encoding="utf-8")
     tokenizer = _load(definition)
-    in_pieces, _ = next(_Pieces(tokenizer, piecewise=True).encode([pa.array([_PROBE])]))
-    piecewise = in_pieces.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = "\n\n".join([_PROBE, "x", *added])
+    in_pieces, _ = next(_Pieces(tokenizer, piecewise=True).encode([pa.array([probe])]))
+    piecewise = in_pieces.tolist() == tokenizer.encode(probe, add_special_tokens=False).ids
     vocabulary = max(end_id, *tokenizer.get_vocab().values()) + 1
     return Encoder(spark.sparkContext.broadcast(definition), end_id, vocabulary, piecewise)
 
