@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tariffloom.llm.arrays import run_offsets
+from tariffloom.llm.arrays import offsets_of, row_numbers, run_offsets
 from tariffloom.llm.words import BASE
 
 # Features are hashed into this many buckets, which fixes the size of every model.
 BUCKET_BITS = 18
 BUCKETS = 2**BUCKET_BITS
 
+_CHARACTERS_AT_ONCE = 2**16
+
 # One kind of feature in a batch: for every occurrence, the number of its text and its bucket.
 Occurrences = tuple[np.ndarray, np.ndarray]
 
@@ -51,14 +53,24 @@ def character_ngrams(
     """
     spaced = [f" {' '.join(words)} " if (words := text.split()) else "" for text in texts]
     codes = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(spaced)), [len(text) for text in spaced])
+    offsets = offsets_of([len(text) for text in spaced])
+    for first in range(0, max(len(codes), 1), _CHARACTERS_AT_ONCE):
+        end = min(first + _CHARACTERS_AT_ONCE + orders.stop, len(codes))
+        owners = row_numbers(offsets.clip(first, end))
+        yield from _leading_ngrams(codes[first:end], owners, orders, within_words)
+
+
+def _leading_ngrams(
+    codes: np.ndarray, owners: np.ndarray, orders: range, within_words: bool
+) -> Iterator[Occurrences]:
+    """The n-grams that start among the first ``_CHARACTERS_AT_ONCE`` of the code points."""
     hashes, whole = np.ones(len(codes), np.uint64), np.ones(len(codes), bool)
     for order in range(1, orders.stop):
-        count = max(len(codes) - order + 1, 0)
-        hashes = (hashes[:count] + codes[order - 1 :]) * np.uint64(BASE)
-        whole = whole[:count] & (owners[:count] == owners[order - 1 :])
+        count = min(max(len(codes) - order + 1, 0), _CHARACTERS_AT_ONCE)
+        hashes = (hashes[:count] + codes[order - 1 :][:count]) * np.uint64(BASE)
+        whole = whole[:count] & (owners[:count] == owners[order - 1 :][:count])
         if within_words and order > 2:
-            whole &= codes[order - 2 : order - 2 + count] != ord(" ")
+            whole &= codes[order - 2 :][:count] != ord(" ")
         if order in orders:
             yield owners[:count][whole], to_buckets(hashes[whole])
 

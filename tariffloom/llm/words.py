@@ -51,7 +51,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word."""
-        hashes = span_hashes(self.data + np.uint64(1), self.starts, self.ends)
+        hashes = np.empty(len(self.starts), np.uint64)
+        for words in row_slices(np.append(self.starts, len(self.data)), CHUNK_BYTES // 4):
+            starts, ends = self.starts[words], self.ends[words]
+            values = self.data[starts[0] : ends[-1]] + np.uint64(1)
+            hashes[words] = span_hashes(values, starts - starts[0], ends - starts[0])
         for word in np.flatnonzero(self.ends - self.starts >= _LONG_WORD_BYTES):
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes

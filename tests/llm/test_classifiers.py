@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tariffloom.llm import queries
+from tariffloom.llm import ngrams, queries
 from tariffloom.llm.language import (
     Ftrl,
     LanguageModel,
@@ -122,7 +122,8 @@ def test_document_frequencies_cover_all_rows_not_just_the_sample(spark):
 
 
 @pytest.mark.parametrize("within_words", [False, True])
-def test_character_ngrams_equal_plain_slicing(within_words):
+def test_character_ngrams_equal_plain_slicing(monkeypatch, within_words):
+    monkeypatch.setattr(ngrams, "_CHARACTERS_AT_ONCE", 5)
     texts = ["abab  ab\nc", "", "é📶é📶", " ", "x"]
     counted = count_features(character_ngrams(texts, range(2, 5), within_words), len(texts))
     for text, (_, counts) in zip(texts, counted, strict=True):
