@@ -163,8 +163,9 @@ FROM stored_scores QUALIFY position <= 10"""
 
 def event_volume_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event types ranked by their number of archived events."""
-    totals = insights.totals_by_type(_history(spark, data_dir))
-    return dashboard.event_volume_report(insights.event_volume(totals))
+    types = DataFolder(spark, data_dir).history(fields=["event_type"])
+    volume = insights.event_volume(types.withColumn("events", F.lit(1)))
+    return dashboard.event_volume_report(volume)
 
 
 EVENT_VOLUME_REPORT_SQL = f"""

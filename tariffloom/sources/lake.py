@@ -17,9 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tariffloom.functions.instants import DAY, as_instant, day_parts, micros, parse_instant
-from tariffloom.functions.json_values import merged_objects
+from tariffloom.functions.json_values import (
+    ANY_VALUE,
+    evaluated_once,
+    json_shape,
+    merged_objects,
+    typed,
+)
 from tariffloom.operators.deliveries import events_after, known_distinct
-from tariffloom.operators.messages import WITHOUT_BODIES, envelope_json, json_object, with_envelope
+from tariffloom.operators.messages import (
+    WIRE_FIELDS,
+    WITHOUT_BODIES,
+    envelope_json,
+    json_object,
+    with_envelope,
+)
 from tariffloom.operators.running import row_number, running
 from tariffloom.schemas import ENVELOPE, HEADER, HISTORY, INT, LONG, POSITION, TEXT, record
 from tariffloom.sources import files
@@ -100,6 +112,9 @@ def read_history(
         stored = spark.read.schema(record(HISTORY, DAY_FOLDERS) if prune else HISTORY).parquet(path)
         origin = {"file": F.col("_metadata.file_path")} if "file" in fields else {}
         history = stored.withColumns(origin).where(wanted)
+    elif by_event_day and quarantine is None and set(columns) <= set(ENVELOPE.names):
+        needed = [*fields, *(["event_time"] if prune else [])]
+        history = _picked(archive_lines(spark, path).where(wanted), needed)
     else:
         lines = archive_lines(spark, path).where(wanted)
         history = deliveries_in(lines, by_event_day, fields, quarantine)
@@ -266,6 +281,24 @@ def _only_readable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.when(F.col("readable"), True).otherwise(damage))
 
 
+def _picked(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Just the named fields of this library's own lines, which were checked when it wrote them.
+
+    The rest of a line is skipped rather than decoded. It must still be well-formed JSON.
+    """
+    kinds = WIRE_FIELDS | _bodies(fields)
+    names = list(dict.fromkeys(field.partition(".")[0] for field in fields))
+    shape = record(_corrupt_record=TEXT, **dict.fromkeys(names, ANY_VALUE))
+    parsed = lines.withColumn("line", evaluated_once(F.from_json("value", shape)))
+    line = F.col("line")
+    picked = F.struct(*(line[name].try_cast(json_shape(kinds[name])).alias(name) for name in names))
+    values = {name: typed(line[name], kinds[name]) for name in names}
+    if "event_time" in values:
+        values["event_time"] = parse_instant(values["event_time"])
+    whole = _only_readable(parsed.withColumn("readable", line["_corrupt_record"].isNull()))
+    return whole.withColumn("line", evaluated_once(picked)).withColumns(values)
+
+
 def _bodies(fields: Sequence[str]) -> dict[str, StructType]:
     """The customer and the payload, cut down to those of their fields that are named."""
     return {

@@ -11,7 +11,7 @@ from tariffloom.cli import main
 from tariffloom.operators.operations import customer_operations
 from tariffloom.plans.archive import adopt_archive, compact_archive
 from tariffloom.plans.insights import load_daily_totals, read_daily_totals
-from tariffloom.schemas import MESSAGE
+from tariffloom.schemas import ENVELOPE, MESSAGE
 from tariffloom.sources.lake import Archive, read_history, stream_history
 from tariffloom.sources.state import TableSet
 from tariffloom.sources.topic import FileTopic
@@ -19,6 +19,7 @@ from tariffloom.streaming import activity
 from tariffloom.streaming import archive as archiving
 from tariffloom.streaming.dedup import stream_dedup_within
 from tariffloom.streaming.runner import await_all
+from tests import odd_rows
 from tests.builders import arrive, as_json, at, delivery, event_id, message
 from tests.compare import rows_of, tuples_of
 
@@ -130,6 +131,18 @@ def test_only_the_named_fields_are_decoded(spark, out):
     assert rows_of(narrow) == [{"event_type": "payment", "payload": {"status": "paid"}}]
 
 
+def test_fields_picked_from_the_own_archive_equal_those_decoded_in_full(spark, out):
+    archive_topic(spark, out, odd_rows.MESSAGES)
+    picked = read_history(spark, f"{out}/json", at(days=40), ENVELOPE.names)
+    decoded = read_history(spark, f"{out}/json", at(days=40)).select(*ENVELOPE.names)
+    assert tuples_of(picked) == tuples_of(decoded) != []
+
+    # Made up for the test: a line that was cut off.
+    file_bare(f"{out}/json", at(), as_json(delivery(1))[:-1])
+    with pytest.raises(Exception, match="Unreadable line"):
+        read_history(spark, f"{out}/json", fields=["event_id"]).collect()
+
+
 def test_the_archiver_does_not_take_over_folders_of_another_kind(spark, out):
     file_bare(f"{out}/json", at(), delivery(1))
     with pytest.raises(ValueError, match="not filed by event day"):
