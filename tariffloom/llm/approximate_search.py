@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import from_bytes, to_bytes
-from tariffloom.llm.frames import part_count, part_of
+from tariffloom.llm.frames import part_of
 from tariffloom.llm.projection_forest import Forest, grow_forest
 from tariffloom.llm.vectors import (
-    VECTORS_PER_BLOCK,
+    VALUES_PER_BLOCK,
+    block_count,
     in_blocks,
     matrix_of,
     neighbour_table,
@@ -29,7 +30,7 @@ def build_index(
     recall: float = 0.96,
     trees: int = 32,
     leaf_size: int = 64,
-    vectors_per_shard: int = VECTORS_PER_BLOCK,
+    values_per_shard: int = VALUES_PER_BLOCK,
     seed: int = 0,
 ) -> DataFrame:
     """An index of every vector: one row per shard, ``block`` and ``forest``, fit to be stored.
@@ -43,7 +44,7 @@ def build_index(
     if min(k, trees, leaf_size) < 1 or not 0 < recall <= 1:
         raise ValueError("An index needs neighbours, trees, leaves and a recall of at most 1.")
     rows = materialize(usable_vectors(vectors, allow_zero=False))
-    shards = part_count(rows.count(), vectors_per_shard)
+    shards = block_count(rows, values_per_shard)
 
     def grow(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
@@ -57,7 +58,7 @@ def build_index(
 
 
 def search_index(
-    queries: DataFrame, index: DataFrame, k: int = 20, queries_per_block: int = VECTORS_PER_BLOCK
+    queries: DataFrame, index: DataFrame, k: int = 20, values_per_block: int = VALUES_PER_BLOCK
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -66,7 +67,7 @@ def search_index(
     ``k``. Queries are cleaned like the rows of :func:`build_index`. Empty inputs give no rows.
     """
     queries = materialize(usable_vectors(queries, allow_zero=False))
-    query_blocks = part_count(queries.count(), queries_per_block)
+    query_blocks = block_count(queries, values_per_block)
     shards = (index.agg(F.max("block")).first()[0] or 0) + 1
 
     def search(asking: pa.Table, shard: pa.Table) -> pa.Table:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from tariffloom.llm.frames import broadcast_if_small, part_count, part_of
 from tariffloom.llm.vectors import (
-    VECTORS_PER_BLOCK,
+    VALUES_PER_BLOCK,
     best_first,
+    block_count,
     in_blocks,
     matrix_of,
     neighbour_table,
@@ -29,7 +30,7 @@ from tariffloom.llm.vectors import (
 )
 from tariffloom.session import materialize
 
-_QUERIES_AT_ONCE = 64
+_SCORES_AT_ONCE = 2**19
 _FOUND = "query_id long, vec_id long, score long"
 
 
@@ -39,7 +40,7 @@ def exact_top_k(
     k: int = 20,
     scale: float = 64,
     lists: int = 2,
-    vectors_per_block: int = VECTORS_PER_BLOCK,
+    values_per_block: int = VALUES_PER_BLOCK,
 ) -> DataFrame:
     """Each query's ``k`` best rows of ``vectors``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -53,8 +54,7 @@ def exact_top_k(
     if min(k, lists) < 1:
         raise ValueError("A search needs at least one result and one score list.")
     queries, rows = (materialize(_quantized(side, scale)) for side in (queries, vectors))
-    query_blocks = part_count(queries.count(), vectors_per_block)
-    row_blocks = part_count(rows.count(), vectors_per_block)
+    query_blocks, row_blocks = (block_count(side, values_per_block) for side in (queries, rows))
     rows = rows.withColumn("block", part_of("vec_id", row_blocks))
 
     def gather(asking: pa.Table, block: pa.Table) -> pa.Table:
@@ -97,7 +97,7 @@ def _score_lists(
     """Each query that has candidates in the block, with their ids and a row of scores per list."""
     ids, rows = block["vec_id"].to_numpy(), matrix_of(block["embedding"])
     row_slices = np.array_split(rows, lists, axis=1)
-    for batch in asking.to_batches(_QUERIES_AT_ONCE):
+    for batch in asking.to_batches(part_count(_SCORES_AT_ONCE, max(len(ids), 1))):
         query_slices = np.array_split(matrix_of(batch["embedding"], rows.shape[1]), lists, axis=1)
         products = [_product(*pair, lists) for pair in zip(query_slices, row_slices, strict=True)]
         queries = batch.drop_columns("embedding").to_pylist()

@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import list_values
-from tariffloom.llm.frames import part_of
+from tariffloom.llm.frames import part_count, part_of
 
-# How many vectors a task holds at once, as queries and as rows.
-VECTORS_PER_BLOCK = 8_192
+# How many components a task holds at once, as queries and as rows.
+VALUES_PER_BLOCK = 2**22
+
+# A table that would fill fewer blocks is still cut into up to this many, to use several cores.
+_SMALL_TABLE_BLOCKS = 8
 
 
 def usable_vectors(vectors: DataFrame, allow_zero: bool = True) -> DataFrame:
@@ -26,6 +29,13 @@ def usable_vectors(vectors: DataFrame, allow_zero: bool = True) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def block_count(rows: DataFrame, values_per_block: int) -> int:
+    """Into how many blocks to deal checkpointed vectors."""
+    values = rows.agg(F.sum(F.greatest(F.size("embedding"), F.lit(1)))).first()[0]
+    small_blocks = part_count(values, max(values_per_block // _SMALL_TABLE_BLOCKS, 1))
+    return max(part_count(values, values_per_block), min(small_blocks, _SMALL_TABLE_BLOCKS))
+
+
 def matrix_of(column: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Vectors as the rows of a matrix, filled up with zeros or cut to ``width`` columns."""
     values, offsets = list_values(column)

@@ -33,7 +33,7 @@ def test_exact_search_matches_its_sql(spark, corpus):
 def test_exact_search_holds_for_any_lists_and_for_tied_or_negative_cutoffs(spark, lists, k):
     matrix = np.random.default_rng(lists).integers(-2, 3, (300, 7))
     rows = vectors(spark, matrix.astype(float))
-    found = exact_top_k(rows.where("vec_id % 4 = 0"), rows, k, 1, lists, vectors_per_block=64)
+    found = exact_top_k(rows.where("vec_id % 4 = 0"), rows, k, 1, lists, values_per_block=448)
     assert tuples_of(found) == brute_force(matrix, k, every=4)
 
 
@@ -65,11 +65,11 @@ def test_a_stored_index_of_many_shards_serves_vectors_of_any_length(spark, out):
     matrix = random.normal(size=(3_000, 12)) * random.lognormal(size=(3_000, 1))
     matrix[::3] = matrix[1]
     rows = vectors(spark, matrix)
-    build_index(rows, k=10, vectors_per_shard=800).write.parquet(f"{out}/index")
+    build_index(rows, k=10, values_per_shard=4_000).write.parquet(f"{out}/index")
 
     index = spark.read.parquet(f"{out}/index")
-    found = search_index(rows.where("vec_id % 20 = 0"), index, k=10, queries_per_block=60)
-    assert index.count() == 4
+    found = search_index(rows.where("vec_id % 20 = 0"), index, k=10, values_per_block=5_000)
+    assert index.count() == 9
     assert recall(tuples_of(found), brute_force(matrix, 10)) >= 0.93
 
 
