@@ -40,6 +40,7 @@ def build_index(
 
     Rows with a null id, or a vector that is null, zero or holds a null, NaN or infinity, take no
     part. A repeated id counts once, with its least vector. Shorter vectors are filled with zeros.
+    No rows give an empty index, and further columns are ignored.
     """
     if min(k, trees, leaf_size) < 1 or not 0 < recall <= 1:
         raise ValueError("An index needs neighbours, trees, leaves and a recall of at most 1.")

@@ -49,7 +49,8 @@ def exact_top_k(
 
     Rows with a null id, or a vector that is null or holds a null, NaN or infinity, take no part.
     A repeated id counts once, with its least vector. Shorter vectors are filled up with zeros.
-    Empty inputs give no rows. A score beyond 64 bits is an error, never a wrong answer.
+    Empty inputs give no rows, and further columns are ignored. A score beyond 64 bits is an error,
+    never a wrong answer.
     """
     if min(k, lists) < 1:
         raise ValueError("A search needs at least one result and one score list.")

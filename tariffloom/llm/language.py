@@ -114,9 +114,10 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and its calibrated probability, ``score``.
 
-    A prediction depends on the whole text and on nothing else, so other columns may be null and
+    A prediction depends only on the whole text, however long, so other columns may be null and
     rows may repeat. A text that is null or has no letter is ``und`` with the score 0. Ties go to
-    the language that sorts first.
+    the language that sorts first. No rows give no rows, and columns that have one of the new names
+    are replaced.
     """
     # The model's size is bounded by the fixed number of buckets and the limit on classes.
     stored = docs.sparkSession.sparkContext.broadcast(vars(model))

@@ -63,7 +63,8 @@ def scan_licenses(
     line breaks do not matter. Templates may overlap, and each reports its own matches.
 
     The result of a row depends on its text alone, so ids may be null or repeat. A text without a
-    match, a null or empty one included, has empty arrays and the score 0.
+    match, a null or empty one included, has empty arrays and the score 0. Texts of any length are
+    scanned whole, no rows give no rows, and columns that have one of the new names are replaced.
     """
     patterns = [_pattern(template, gram) for template in templates]
     if not 0 < sum(len(pattern.words) for pattern in patterns) <= MAX_TEMPLATE_WORDS:

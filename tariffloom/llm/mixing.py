@@ -22,7 +22,9 @@ def plan_mix(
     arguments are those of :func:`source_rates`.
 
     Size is the number of words between ASCII white space, and 0 for a null text. A null source is
-    a source of its own. Repeated rows each count and get the same draw. Ids may be null.
+    a source of its own. Repeated rows each count and get the same draw. Ids may be null. A text of
+    any length is taken whole or not at all, no rows give no rows, and columns that have one of the
+    new names are replaced.
     """
     rates = source_rates(docs, weights, budget, max_rate)
     lookup = materialize(rates.select(_source_key().alias("key"), "source_size", "target", "rate"))

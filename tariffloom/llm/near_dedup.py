@@ -35,7 +35,8 @@ def near_duplicate_groups(
 
     Null and blank texts have no shingles and link with nothing. Repeated rows, and different
     texts under one ``doc_id``, are each grouped by their own text. A row without a ``doc_id``
-    links like any other, and is ``kept`` only if its group has no id at all.
+    links like any other, and is ``kept`` only if its group has no id at all. Texts of any length
+    are compared whole, no rows give no rows, and further columns are ignored.
     """
     sign = text_function(minhash.band_keys, "size long, buckets array<long>")
     signed = docs.select("doc_id", digest("text").alias("digest"), sign("text").alias("signed"))
@@ -68,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) ->
     """Exactly one row of each group of near copies, the one with the smallest ``doc_id``.
 
     Ties go to the smaller text digest, then to the smaller other columns. Documents without words
-    all stay, though a repeated row stays only once.
+    all stay, though a repeated row stays only once. Rows that stay keep all their columns.
     """
     winners = (
         near_duplicate_groups(docs, minhash)

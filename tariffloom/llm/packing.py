@@ -124,7 +124,7 @@ def pack_sequences(
     window which would close with over ``max_padding`` places free, or to merge leftovers.
 
     A null or empty text is just the end id. Every row is packed, whether its ``doc_id`` is null or
-    repeated; ``row`` tells them apart. No rows give no sequences.
+    repeated; ``row`` tells them apart. No rows give no sequences, and further columns are ignored.
     """
     if min(length, open_windows) < 1:
         raise ValueError("Packing needs at least one window of at least one token.")

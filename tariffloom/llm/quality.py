@@ -90,8 +90,9 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.3) -> DataFrame:
     """``docs`` with ``score``, the probability of label 1, and ``predicted``: 1 from ``threshold``.
 
-    A score depends on the whole text and on nothing else, so other columns may be null and rows
+    A score depends only on the whole text, however long, so other columns may be null and rows
     may repeat. Null and blank texts have no features and score about the share of label 1.
+    No rows give no rows, and columns that have one of the new names are replaced.
     """
     # Averaging and the softmax layer are linear, so executors need one number per bucket.
     towards_one = model.embeddings @ (model.output[:, 1] - model.output[:, 0])

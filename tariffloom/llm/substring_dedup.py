@@ -39,7 +39,8 @@ def remove_repeated_passages(
 
     A null text stays null and has no words; texts shorter than a window never change. A passage
     that repeats only inside one document, or in rows with the same ``doc_id``, stays. Rows
-    without a ``doc_id`` neither lose words nor make others lose any.
+    without a ``doc_id`` neither lose words nor make others lose any. Texts of any length are
+    hashed whole, no rows give no rows, and columns that have one of the new names are replaced.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -55,6 +55,7 @@ def write_token_files(
 
     A null or empty text is just the end id. Rows that share a ``doc_id`` are all written, in an
     order that their texts decide, and rows without one come last. No rows make an empty corpus.
+    A text longer than a block gets a block of its own, and further columns are ignored.
     """
     spark = docs.sparkSession
     if files.exists(spark, folder):
