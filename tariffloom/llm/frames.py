@@ -2,17 +2,37 @@
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffloom.llm.words import AS_WRITTEN, split_words, text_chunks
+from tariffloom.llm.words import AS_WRITTEN, chunked, split_words, text_chunks
 
 # The most rows of a few numbers each that a lookup may have and still be broadcast.
 MAX_BROADCAST_ROWS = 200_000
 
+Batches = Iterable[pa.RecordBatch]
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python 4 MB at a time, unless the session has chosen a size itself.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the JVM's heap.
+    There is no such option per call, so the setting stays. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
+
+def map_texts(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Like ``mapInArrow``, in small chunks of whole values of the column ``text``."""
+    bound_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: compute(chunked(batches)), schema)
+
 
 def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands ``compute`` small chunks of texts and of further columns."""
@@ -21,6 +41,7 @@ def text_function(compute: Callable[..., pa.Array], returns: str) -> Callable[..
         chunks = text_chunks(columns[0])
         return pa.concat_arrays([compute(*(each[rows] for each in columns)) for rows in chunks])
 
+    bound_arrow_batches(SparkSession.active())
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(in_chunks, returns).asNondeterministic()
 

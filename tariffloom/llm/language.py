@@ -5,7 +5,7 @@ leader under L1 and L2 penalties (McMahan and others, 2013), and a temperature f
 that were set aside turns the logits into calibrated probabilities.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import strings_of
-from tariffloom.llm.frames import text_function, with_fields
+from tariffloom.llm.frames import Batches, map_texts, text_function, with_fields
 from tariffloom.llm.ngrams import BUCKETS, SparseRows, character_ngrams, count_features, softmax
 from tariffloom.llm.training import balanced_sample
-from tariffloom.llm.words import chunked, text_chunks
+from tariffloom.llm.words import text_chunks
 
 UNDETERMINED = "und"
 
@@ -162,15 +162,15 @@ def _tf_idf(texts: Sequence[str], idf: np.ndarray) -> SparseRows:
 def _inverse_document_frequencies(docs: DataFrame) -> np.ndarray:
     """The smoothed IDF of every bucket. The bucket after the last counts the documents."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(chunks: Batches) -> Batches:
         holders = np.zeros(BUCKETS + 1, np.int64)
-        for chunk in chunked(batches):
+        for chunk in chunks:
             np.add.at(holders, _ngram_counts(strings_of(chunk["text"])).buckets, 1)
             holders[BUCKETS] += len(chunk)
         seen = np.flatnonzero(holders)
         yield pa.record_batch({"bucket": seen, "holders": holders[seen]})
 
-    partial = docs.select("text").mapInArrow(count, "bucket long, holders long")
+    partial = map_texts(docs.select("text"), count, "bucket long, holders long")
     summed = partial.groupBy("bucket").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(BUCKETS + 1)
     holders[summed["bucket"].to_numpy()] = summed["holders"].to_numpy()

@@ -7,7 +7,7 @@
 4. Where the votes could come from a match, the span is verified by edit distance on its words.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import list_array
-from tariffloom.llm.frames import attach, digest, text_function, word_count
+from tariffloom.llm.frames import Batches, attach, digest, map_texts, text_function, word_count
 from tariffloom.llm.license_templates import TEMPLATES, Template
-from tariffloom.llm.words import LETTERS_AND_DIGITS, chunked, split_words, window_hashes
+from tariffloom.llm.words import LETTERS_AND_DIGITS, split_words, window_hashes
 from tariffloom.operators.joins import narrowed_to
 from tariffloom.session import materialize
 
@@ -115,8 +115,8 @@ def _voted_spans(texts: DataFrame, patterns: Sequence[_Pattern]) -> DataFrame:
     """Per distinct text, the runs of diagonals, ``low`` to ``high``, that have enough votes."""
     lengths = sorted({pattern.gram for pattern in patterns})
 
-    def roll(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunked(batches):
+    def roll(chunks: Batches) -> Batches:
+        for chunk in chunks:
             words = split_words(chunk["text"], LETTERS_AND_DIGITS)
             hashes = words.hashes()
             for length in lengths:
@@ -124,7 +124,7 @@ def _voted_spans(texts: DataFrame, patterns: Sequence[_Pattern]) -> DataFrame:
                 yield pa.record_batch({"digest": chunk["digest"], "grams": grams})
 
     hits = (
-        texts.mapInArrow(roll, "digest binary, grams array<long>")
+        map_texts(texts, roll, "digest binary, grams array<long>")
         .select("digest", F.posexplode("grams").alias("position", "gram"))
         .join(F.broadcast(_template_grams(texts.sparkSession, patterns)), "gram")
     )

@@ -61,7 +61,7 @@ def remaining_links(
     tiles = _tiles(materialize(with_root(rivals, circles, "circle")), shingles_per_block)
     # Rows that are together by circle would do for the grouping, and stay in one task.
     dealt = tiles.repartition(*_TILE).groupBy(*_TILE)
-    return dealt.applyInArrow(lambda tile: _compare(tile, minhash), EDGE)
+    return materialize(dealt.applyInArrow(lambda tile: _compare(tile, minhash), EDGE))
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:

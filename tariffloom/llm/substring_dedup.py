@@ -6,7 +6,7 @@
 3. Those go back to their documents, where they merge into maximal intervals that are cut out.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,9 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffloom.llm.arrays import binary_values, bundles, list_values
-from tariffloom.llm.frames import attach, part_count, spare_name, text_function, with_fields
+from tariffloom.llm.frames import (
+    Batches,
+    attach,
+    map_texts,
+    part_count,
+    spare_name,
+    text_function,
+    with_fields,
+)
 from tariffloom.llm.hash_counts import Tally, bucket_of, by_bucket, count_buckets, tally
-from tariffloom.llm.words import AS_WRITTEN, SECOND_BASE, chunked, split_words, window_hashes
+from tariffloom.llm.words import AS_WRITTEN, SECOND_BASE, split_words, window_hashes
 from tariffloom.session import materialize
 
 # How many windows a task sorts at once. Their number is estimated from the bytes of text.
@@ -65,12 +73,12 @@ def repeated_windows(
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
     buckets = part_count(text_bytes, windows_at_once * _BYTES_PER_WORD)
 
-    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed = (_hash_windows(chunk, window, buckets) for chunk in chunked(batches))
+    def send(chunks: Batches) -> Batches:
+        hashed = (_hash_windows(chunk, window, buckets) for chunk in chunks)
         for bundle in bundles(hashed, lambda columns: len(columns[0]), windows_at_once):
             yield from _combine(*map(np.concatenate, zip(*bundle, strict=True)), buckets)
 
-    entries = texts.mapInArrow(send, "bucket int, hash array<long>, owner array<long>")
+    entries = map_texts(texts, send, "bucket int, hash array<long>, owner array<long>")
     return count_buckets(entries, _is_later, "owner").withColumnRenamed("owner", "doc_id")
 
 

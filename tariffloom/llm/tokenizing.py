@@ -26,7 +26,7 @@ from tariffloom.llm.arrays import (
     row_slices,
     strings_of,
 )
-from tariffloom.llm.frames import part_count
+from tariffloom.llm.frames import bound_arrow_batches, part_count
 from tariffloom.llm.words import chunked
 
 # The tokenizer's file is broadcast.
@@ -34,9 +34,9 @@ MAX_FILE_BYTES = 2**27
 
 # A task takes up to so many input partitions, and remembers up to so many pieces.
 _PARTITIONS_PER_TASK = 8
-_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_PIECES = 800_000
 
-_BUNDLE_BYTES = 2**24
+_BUNDLE_BYTES = 2**23
 _BYTES_PER_CALL = 2**11
 
 # Kinds of bytes. A solid one begins neither a white-space character nor a special token.
@@ -103,6 +103,7 @@ def load_encoder(spark: SparkSession, path: str, end_id: int) -> Encoder:
 
 def texts_to_encode(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` in long tasks, which meet fewer new words, but on every core."""
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     waves = part_count(texts.rdd.getNumPartitions(), cores * _PARTITIONS_PER_TASK)
@@ -139,6 +140,7 @@ class _Pieces:
         known, lengths = self._known[:_REMEMBERED_PIECES], self._lengths[:_REMEMBERED_PIECES]
         numbered = pa.chunked_array([known, *pieces]).dictionary_encode().combine_chunks()
         self._known = numbered.dictionary
+        pa.default_memory_pool().release_unused()
         new_ids, new_lengths = _encode_each(self._tokenizer, self._known[len(known) :])
         self._ids = np.concatenate([self._ids[: lengths.sum()], new_ids])
         self._lengths = np.concatenate([lengths, new_lengths])
