@@ -106,10 +106,14 @@ def running(
     tell a key's rows apart, because rows that tie stay in one slice. Pass only the columns that
     are needed: the rows are checkpointed, since they are read more than once.
     """
-    columns, tasks = rows.columns, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = rows.columns
     if not keys:
         rows, keys = rows.withColumn(_EVERYTHING, F.lit(True)), [_EVERYTHING]
-    sliced = _sliced(materialize(rows), keys, order, tasks * _SLICES_PER_TASK)
+    rows = materialize(rows)
+    total = max(rows.count(), 1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, math.ceil(total / _SAMPLES_PER_SLICE))
+    sliced = _sliced(rows, total, keys, order, tasks * _SLICES_PER_TASK)
     carry = _carry(sliced.where("_is_cut"), keys, order, measures)
 
     # A key's slices go to neighbouring tasks, where hashing might put several in the same.
@@ -124,10 +128,11 @@ def running(
     return dealt.join(F.broadcast(carry), same_piece, "left").select(*columns, *results)
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int) -> DataFrame:
+def _sliced(
+    rows: DataFrame, total: int, keys: Sequence[str], order: Sequence[str], slices: int
+) -> DataFrame:
     """The rows with the number of their slice: how many of their key's cuts lie before them."""
     key, place = F.struct(*keys), F.struct(*order)
-    total = max(rows.count(), 1)
     samples = min(total, slices * _SAMPLES_PER_SLICE)
     rank = F.row_number().over(Window.partitionBy("_key").orderBy("_place"))
     cuts = materialize(

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tariffloom.session import cached, no_rows
 from tariffloom.sources import files
+from tariffloom.sources.tables import appending
 
 
 def identifier(name: str) -> str:
@@ -137,7 +138,14 @@ class CatalogDatabase(Database):
         with cached(rows.join(present, list(keys), "left_anti")) as absent:
             if not absent.isEmpty():
                 aligned = stored.where(F.lit(False)).unionByName(absent, allowMissingColumns=True)
-                aligned.write.insertInto(self._qualified(table))
+                self._append(aligned, table)
+
+    def _append(self, rows: DataFrame, table: str) -> None:
+        if table in self._served:
+            appending(rows).parquet(self._served[table])
+            self.spark.catalog.refreshTable(self._qualified(table))
+        else:
+            rows.write.insertInto(self._qualified(table))
 
     def _create(self, table: str, schema: StructType, keys: Sequence[str], primary: bool) -> None:
         self.publish_table(no_rows(self.spark, schema), table)

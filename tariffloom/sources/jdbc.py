@@ -6,15 +6,18 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VarcharType
 
-from tariffloom.schemas import TEXT
+from tariffloom.schemas import TEXT, record
 from tariffloom.session import cached
 from tariffloom.sources.database import CatalogDatabase, Database, identifier
 
 # Databases cannot index text of any length, so a text key is indexed by its SHA-256, which is kept
-# in a further column with this suffix.
+# in a further column with this suffix. Tables made by other tools have none, and are matched on
+# the text itself, up to the length that MySQL can index.
 _HASH = "_sha256"
+_PLAIN_KEY = VarcharType(768)
+
 _STAGING_ATTEMPTS = 3
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 
@@ -45,20 +48,18 @@ class JdbcDatabase(Database):
         return stored.drop(*(name + _HASH for name in stored.columns))
 
     def publish_table(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
-        with self._staged(rows, table, keys) as (_, insert):
+        with self._staged(rows, table, keys) as (_, insert, _):
             self._transact(f'DELETE FROM "{table}"', insert)
 
     def upsert_table(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-        with self._staged(rows, table, keys) as (stage, insert):
-            replaced = _found_in(stage, table, _indexed(rows.schema, keys))
-            self._transact(f'DELETE FROM "{table}" WHERE {replaced}', insert)
+        with self._staged(rows, table, keys) as (stage, insert, index):
+            self._transact(f'DELETE FROM "{table}" WHERE {_found_in(stage, table, index)}', insert)
 
     def insert_absent(
         self, rows: DataFrame, table: str, keys: Sequence[str], within: Column | None = None
     ) -> None:
-        with self._staged(rows, table, keys) as (stage, insert):
-            present = _found_in(table, stage, _indexed(rows.schema, keys))
-            self._transact(f"{insert} WHERE NOT {present}")
+        with self._staged(rows, table, keys) as (stage, insert, index):
+            self._transact(f"{insert} WHERE NOT {_found_in(table, stage, index)}")
 
     def _create(self, table: str, schema: StructType, keys: Sequence[str], primary: bool) -> None:
         self.spark.sql(f"CREATE TABLE {self._qualified(table)} ({_columns(schema, keys, {})})")
@@ -70,16 +71,20 @@ class JdbcDatabase(Database):
     @contextmanager
     def _staged(
         self, rows: DataFrame, table: str, keys: Sequence[str]
-    ) -> Iterator[tuple[str, str]]:
-        """Load a new staging table; give its name and the statement that copies it to ``table``."""
+    ) -> Iterator[tuple[str, str, list[str]]]:
+        """Load a new staging table. Give its name, the statement that copies it to ``table``, and
+        the indexed columns by which the two are matched."""
         self.ensure_table(table, rows.schema, keys)
-        text_keys = _texts(rows.schema, keys)
-        hashed = rows.withColumns({key + _HASH: F.sha2(key, 256) for key in text_keys})
+        present = super().read_table(table).columns
+        plain = {key: _PLAIN_KEY for key in _texts(rows.schema, keys) if key + _HASH not in present}
+        schema = record(**{field.name: field.dataType for field in rows.schema} | plain)
+        hashed = rows.withColumns({key + _HASH: F.sha2(key, 256) for key in _texts(schema, keys)})
         stage, columns = f"stage_{uuid.uuid4().hex}", _listed(hashed.columns)
-        self._create(stage, rows.schema, keys, primary=False)
+        self._create(stage, schema, keys, primary=False)
         try:
             self._load(hashed, stage)
-            yield stage, f'INSERT INTO "{table}" ({columns}) SELECT {columns} FROM "{stage}"'
+            insert = f'INSERT INTO "{table}" ({columns}) SELECT {columns} FROM "{stage}"'
+            yield stage, insert, _indexed(schema, keys)
         finally:
             self.spark.sql(f"DROP TABLE {self._qualified(stage)}")
 

@@ -1,10 +1,11 @@
 """Parquet tables and snapshots, and the customer sheet."""
 
 import math
+import secrets
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,6 +113,16 @@ def key_ranges(rows: DataFrame, keys: Sequence[str]) -> Column:
     return anywhere
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends ``rows`` and nothing else.
+
+    Hadoop commits whatever finished tasks have left under the job's attempt number, and that is
+    always 0 in Spark. A number of its own keeps the leftovers of a killed job from coming along.
+    """
+    attempt = secrets.randbelow(2**31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 def append_absent(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Append the rows that the Parquet folder lacks, so that a retry repeats nothing.
 
@@ -122,7 +133,7 @@ def append_absent(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
         present = read_parquet(spark, path, rows.schema).where(key_ranges(rows, keys))
         new, old = (side.withColumn("_hash", F.xxhash64(*rows.columns)) for side in (rows, present))
         rows = new.join(old, [*keys, "_hash"], "left_anti").select(*rows.columns)
-    rows.write.mode("append").parquet(path)
+    appending(rows).parquet(path)
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:

@@ -14,7 +14,13 @@ from tariffloom.schemas import LONG, MESSAGE, TEXT, record
 from tariffloom.session import materialize, scratch_folder
 from tariffloom.sources import files
 from tariffloom.sources.state import Table, TableSet
-from tariffloom.sources.tables import key_ranges, read_parquet, spread_over_cores, stream_files
+from tariffloom.sources.tables import (
+    appending,
+    key_ranges,
+    read_parquet,
+    spread_over_cores,
+    stream_files,
+)
 
 MESSAGES_PER_SEND = 5_000_000
 
@@ -72,7 +78,7 @@ class FileTopic:
             (end,) = stored.where(F.col("msg_offset") >= first).agg(F.max("msg_offset")).first()
             if end is not None:
                 rows = rows.withColumn("msg_offset", F.col("msg_offset") - first + end + 1)
-        rows.write.mode("append").parquet(self.path)
+        appending(rows).parquet(self.path)
 
 
 @dataclass(frozen=True)

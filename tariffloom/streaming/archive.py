@@ -15,7 +15,7 @@ from tariffloom.session import cached, concurrently, materialize
 from tariffloom.sources import files, lake
 from tariffloom.sources.database import Database
 from tariffloom.sources.state import TableSet
-from tariffloom.sources.tables import append_absent, key_ranges
+from tariffloom.sources.tables import append_absent, appending, key_ranges
 from tariffloom.sources.topic import Topic
 from tariffloom.streaming.dedup import TAKEN_POSITIONS, new_messages, taken_positions
 from tariffloom.streaming.runner import for_each_batch
@@ -84,8 +84,7 @@ def _write_lines(messages: DataFrame, archive: str, records_per_file: int) -> No
     days = lake.DAY_FOLDERS.names
     filed = messages.withColumns(day_parts("event_time"))
     lines = filed.select(lake.archived_message().alias("value"), *days).hint("rebalance", *days)
-    writer = lines.write.mode("append").option("maxRecordsPerFile", records_per_file)
-    writer.partitionBy(*days).text(archive)
+    appending(lines).option("maxRecordsPerFile", records_per_file).partitionBy(*days).text(archive)
 
 
 def sink_raw_events(

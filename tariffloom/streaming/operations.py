@@ -79,7 +79,8 @@ def run_operations(
     if not resumes and "batch" in state.marks:
         state.commit({}, {"batch": -1, "told_version": 0})
     untold = _known_ids(state, state.marks.get("told_version", 0))
-    untold.write.mode("append").parquet(f"{checkpoint}/known_ids")
+    if not (resumes and untold.isEmpty()):
+        untold.write.mode("append").parquet(f"{checkpoint}/known_ids")
     decoded = _decoded(messages)
     stream = _unapplied(decoded, stream_files(spark, f"{checkpoint}/known_ids", _KNOWN_ID))
 

@@ -16,7 +16,7 @@ from tariffloom.sources.database import CatalogDatabase
 from tariffloom.sources.jdbc import open_database
 from tariffloom.sources.lake import read_history, write_json_archive
 from tariffloom.sources.state import Table, TableSet
-from tariffloom.sources.tables import key_ranges, spread_over_cores
+from tariffloom.sources.tables import append_absent, key_ranges, spread_over_cores
 from tests import odd_rows
 from tests.builders import as_json, at, delivery, envelope, event_id, frame
 from tests.compare import keyed_by, rows_of, tuples_of
@@ -158,6 +158,21 @@ def test_a_failed_write_leaves_the_earlier_rows(spark, database, write):
     assert tuples_of(database.read_table("pairs")) == [("a", 1)]
 
 
+def test_a_table_that_another_tool_made_is_matched_on_its_own_key(spark):
+    database = new_database(spark, "jdbc")
+    database._transact('CREATE TABLE "pairs" ("name" VARCHAR(64) PRIMARY KEY, "amount" BIGINT)')
+    database.insert_absent(pairs(spark, a=1, b=1), "pairs", ["name"])
+    database.upsert_table(pairs(spark, b=2), "pairs", ["name"])
+    assert tuples_of(database.read_table("pairs")) == [("a", 1), ("b", 2)]
+
+
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, out):
+    rows = pairs(spark, a=1)
+    rows.write.parquet(f"{out}/_temporary/0/task_202601010000_0001_m_000000")
+    append_absent(rows, out, ["amount"])
+    assert tuples_of(spark.read.parquet(out)) == [("a", 1)]
+
+
 def test_mysql_tables_have_primary_keys_microseconds_and_exact_text(spark, monkeypatch):
     mysql, statements = open_database(spark, "jdbc:mysql://db/billing"), []
     monkeypatch.setattr(mysql, "has_table", lambda _: False)

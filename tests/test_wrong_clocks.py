@@ -4,8 +4,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tariffloom.queries import archive, insights, segments
-from tests.builders import as_json, at, delivery, message, write_tables
+from tariffloom.queries import archive, insights, operations, segments
+from tests.builders import as_json, at, delivery, message, request, write_tables
 from tests.compare import assert_matches_sql, tuples_of
 
 TIMES = [datetime(year, 1, 1, tzinfo=UTC) for year in (987, 1500, 1969, 1970, 2026, 9998)]
@@ -36,3 +36,11 @@ def test_tables_filed_by_date_take_any_date(spark, tables, query, statement):
 def test_bounded_deduplication_drops_no_first_delivery(spark, tables):
     emitted = tuples_of(archive.stream_dedup_bounded_state(spark, tables), "emitted")
     assert emitted == [(1,)] * (len(TIMES) + 1)
+
+
+def test_requests_from_the_ends_of_the_calendar_reach_the_archive(spark, tmp_path):
+    times = ["9999-12-31T23:59:59-05:00", "0001-01-01T00:00:00+01:00"]
+    requests = [request(n, as_json(delivery(n), event_time=time)) for n, time in enumerate(times)]
+    folder = write_tables(tmp_path, {"ingest_requests": requests})
+    totals = operations.requests_to_dashboard_job(spark, folder)
+    assert tuples_of(totals, "rejected", "archived", "events") == [(0, 2, 2)]
