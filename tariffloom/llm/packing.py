@@ -147,7 +147,7 @@ def pack_sequences(
     packed = materialize(texts.mapInArrow(pack, schema))
     neighbours = F.expr(f"sequence_id DIV {_IDS_PER_PARTITION * PARTITIONS_PER_MERGE}")
     leftovers = packed.where("leftover").withColumn("neighbours", neighbours)
-    merged = leftovers.groupBy("neighbours").applyInArrow(merge, schema)
+    merged = materialize(leftovers.groupBy("neighbours").applyInArrow(merge, schema))
     return packed.where(~F.col("leftover")).unionByName(merged).drop("leftover")
 
 
