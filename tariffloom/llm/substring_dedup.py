@@ -78,7 +78,9 @@ def repeated_windows(
         for bundle in bundles(hashed, lambda columns: len(columns[0]), windows_at_once):
             yield from _combine(*map(np.concatenate, zip(*bundle, strict=True)), buckets)
 
-    entries = map_texts(texts, send, "bucket int, hash array<long>, owner array<long>")
+    # Where a window goes depends on its neighbours, so a repeated task must see the same order.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    entries = map_texts(in_order, send, "bucket int, hash array<long>, owner array<long>")
     return count_buckets(entries, _is_later, "owner").withColumnRenamed("owner", "doc_id")
 
 
