@@ -61,6 +61,14 @@ def new_folder(parent: str, label: str) -> str:
     return folder
 
 
+def reveal_own(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a finished folder of this run its final name, so that all its files appear together."""
+    _own_folders.remove(folder)
+    system, location = _locate(spark, folder)
+    if not system.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"Could not rename {folder} to {path}.")
+
+
 def discard_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that :func:`new_folder` named in this run. Any other is left alone."""
     if folder in _own_folders:

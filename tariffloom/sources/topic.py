@@ -1,6 +1,7 @@
 """The event topic: Kafka, or a folder of Parquet files with the same four columns."""
 
 import math
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
@@ -14,13 +15,7 @@ from tariffloom.schemas import LONG, MESSAGE, TEXT, record
 from tariffloom.session import materialize, scratch_folder
 from tariffloom.sources import files
 from tariffloom.sources.state import Table, TableSet
-from tariffloom.sources.tables import (
-    appending,
-    key_ranges,
-    read_parquet,
-    spread_over_cores,
-    stream_files,
-)
+from tariffloom.sources.tables import key_ranges, read_parquet, spread_over_cores, stream_files
 
 MESSAGES_PER_SEND = 5_000_000
 
@@ -56,7 +51,7 @@ class FileTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
-        return spread_over_cores(read_parquet(spark, self.path, MESSAGE), self.path)
+        return spread_over_cores(self._stored(spark).select(*MESSAGE.names), self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the earliest."""
@@ -67,10 +62,11 @@ class FileTopic:
         """Add the messages that an earlier call with this ``origin`` has not added.
 
         Their offsets are raised together by as much as it takes to lie beyond the topic's end.
+        They are written to a hidden folder first, so that no reader gets only some of them.
         """
         spark, rows = messages.sparkSession, _with_origin(messages, origin)
         if files.exists(spark, self.path):
-            stored = read_parquet(spark, self.path, record(MESSAGE, _ORIGIN))
+            stored = self._stored(spark)
             rows = materialize(_unpublished(rows, stored))
             (first,) = rows.agg(F.min("msg_offset")).first()
             if first is None:
@@ -78,7 +74,13 @@ class FileTopic:
             (end,) = stored.where(F.col("msg_offset") >= first).agg(F.max("msg_offset")).first()
             if end is not None:
                 rows = rows.withColumn("msg_offset", F.col("msg_offset") - first + end + 1)
-        appending(rows).parquet(self.path)
+        draft = files.new_folder(self.path, "_draft")
+        rows.write.parquet(draft)
+        files.reveal_own(spark, draft, f"{self.path}/publication=p{uuid.uuid4().hex}")
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        reader = spark.read.schema(record(MESSAGE, _ORIGIN))
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -12,10 +12,11 @@ from tariffloom import schemas
 from tariffloom.operators.messages import decode_headers
 from tariffloom.plans import ingest
 from tariffloom.queries import ingest as queries
+from tariffloom.sources import files
 from tariffloom.sources.tables import read_customers
 from tariffloom.sources.topic import FileTopic, KafkaTopic
 from tests import odd_rows
-from tests.builders import as_json, at, delivery, envelope, frame, request
+from tests.builders import arrive, as_json, at, delivery, envelope, frame, message, request
 from tests.compare import assert_matches_sql, keyed_by, rows_of, run_sql, tuples_of
 
 NOW = at(days=400)
@@ -131,6 +132,17 @@ def test_publications_with_the_same_numbers_follow_one_another(spark, out):
     assert published == list(enumerate((e["event_id"] for e in events + events[:3]), 1))
 
 
+def test_a_publication_appears_whole_and_after_messages_of_other_origin(spark, out, monkeypatch):
+    topic, history = FileTopic(f"{out}/topic"), frame(spark, [delivery(1), delivery(3)])
+    arrive(topic.path, [message(7, "theirs")], schemas.MESSAGE)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "reveal_own", lambda *_: None)
+        ingest.replay_archive(history, topic)
+    assert tuples_of(topic.read(spark), "msg_offset") == [(7,)]
+    ingest.replay_archive(history, topic)
+    assert tuples_of(topic.read(spark), "msg_offset") == [(7,), (8,), (10,)]
+
+
 def test_kafka_gets_bounded_ranges_in_order_and_a_retry_sends_the_rest(spark, out, monkeypatch):
     sends = []
 
