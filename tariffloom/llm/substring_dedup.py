@@ -11,13 +11,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffloom.llm.arrays import binary_values, bundles, list_values
+from tariffloom.llm.arrays import binary_values, bundles, list_array, list_values
 from tariffloom.llm.frames import (
     Batches,
     attach,
+    broadcast_if_small,
+    digest,
     map_texts,
     part_count,
     spare_name,
@@ -32,6 +34,9 @@ from tariffloom.session import materialize
 WINDOWS_AT_ONCE = 1_000_000
 _BYTES_PER_WORD = 6
 
+# Up to so many rows under one id share one list of repeated windows.
+ROWS_PER_ID = 8
+
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _CUT = "text string, n_words long, n_removed long, removed_spans array<struct<start:long,end:long>>"
 
@@ -53,14 +58,7 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window needs at least one word.")
     repeated = spare_name()
-    per_document = (
-        repeated_windows(docs, window, windows_at_once)
-        .groupBy("doc_id")
-        .agg(F.collect_set("hash").alias(repeated))
-    )
-    marked = attach(docs, F.col("doc_id"), materialize(per_document))
-    # The windows' shuffle files would otherwise lie on disk beside those of the texts.
-    per_document.rdd.cleanShuffleDependencies(blocking=True)
+    marked = _marked(docs, repeated_windows(docs, window, windows_at_once), window, repeated)
     cut = text_function(partial(_cut_texts, window=window), _CUT)
     return with_fields(marked, cut("text", repeated)).drop(repeated)
 
@@ -84,6 +82,55 @@ def repeated_windows(
     return count_buckets(entries, _is_later, "owner").withColumnRenamed("owner", "doc_id")
 
 
+def _marked(docs: DataFrame, found: DataFrame, window: int, name: str) -> DataFrame:
+    """``docs`` with the hashes of their repeated windows in the column ``name``.
+
+    The windows ``found`` are listed by id. A crowded id, such as a placeholder that many texts
+    carry, would get a list without bound, so each of its texts looks up its own windows instead.
+    """
+    doc_id, crowded_id = F.col("doc_id"), spare_name()
+    counts = docs.groupBy(doc_id.alias(crowded_id)).count().dropna()
+    crowded = materialize(counts.where(F.col("count") > ROWS_PER_ID).select(crowded_id))
+    if crowded.isEmpty():
+        return _with_hashes(docs, doc_id, found, name)
+
+    crowded, is_crowded = broadcast_if_small(crowded), doc_id == F.col(crowded_id)
+    sides = docs, _settled(found)
+    usual, found_in_usual = (rows.join(crowded, is_crowded, "left_anti") for rows in sides)
+    crowd, found_in_crowd = (rows.join(crowded, is_crowded, "left_semi") for rows in sides)
+
+    identity = F.struct(doc_id, digest("text").alias("digest"))
+    roll = text_function(partial(_window_lists, window=window), "array<long>")
+    found_by_text = (
+        crowd.select(identity.alias("identity"), "text")
+        .dropDuplicates(["identity"])
+        .select("identity", roll("text").alias("hashes"))
+        .select("identity", "identity.doc_id", F.explode("hashes").alias("hash"))
+        .join(found_in_crowd, ["doc_id", "hash"], "left_semi")
+        .select("identity", "hash")
+    )
+    by_id = _with_hashes(usual, doc_id, found_in_usual, name)
+    return by_id.union(_with_hashes(crowd, identity, found_by_text, name))
+
+
+def _with_hashes(docs: DataFrame, key: Column, found: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the list of hashes that ``found``, a key and a hash per row, has for each."""
+    lists = found.toDF("key", "hash").groupBy("key").agg(F.collect_set("hash").alias(name))
+    return attach(docs, key, _settled(lists))
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` and free their shuffle files, which would lie beside the texts' own."""
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
+def _window_lists(texts: pa.Array, window: int) -> pa.ListArray:
+    words = split_words(texts, AS_WRITTEN)
+    return list_array(*window_hashes(words.hashes(), words.offsets, window))
+
+
 def _hash_windows(chunk: pa.RecordBatch, window: int, buckets: int) -> tuple[np.ndarray, ...]:
     """The bucket, hash and document of every window."""
     words = split_words(chunk["text"], AS_WRITTEN)
