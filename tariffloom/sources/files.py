@@ -61,6 +61,23 @@ def new_folder(parent: str, label: str) -> str:
     return folder
 
 
+def date_parts_in_order(spark: SparkSession, folder: str) -> None:
+    """Make the times of the files that one Spark write left in ``folder`` rise with their tasks.
+
+    A stream takes the oldest file first, but tasks finish in any order. Object stores do not let
+    a file's time be set, so there this changes nothing.
+    """
+    system, location = _locate(spark, folder)
+    entries = {entry.getPath().getName(): entry for entry in system.listStatus(location)}
+    parts = (name for name in entries if name.startswith("part-"))
+    time = 0
+    for name in sorted(parts, key=lambda name: (int(name.split("-")[1]), len(name), name)):
+        written = entries[name].getModificationTime()
+        time = max(time + 1, written)
+        if time != written:
+            system.setTimes(entries[name].getPath(), time, -1)
+
+
 def reveal_own(spark: SparkSession, folder: str, path: str) -> None:
     """Give a finished folder of this run its final name, so that all its files appear together."""
     _own_folders.remove(folder)

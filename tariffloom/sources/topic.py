@@ -37,7 +37,8 @@ _KAFKA_COLUMNS = {
 class FileTopic:
     """Messages in Parquet files. A position may occur more than once, as in a reader's log.
 
-    Streams take the oldest files first, so bound them only if files are added in offset order.
+    Streams take the oldest files first, so bound them only if the files' times follow their
+    offsets. :meth:`publish` sees to that wherever a file's time can be set, as on HDFS.
     """
 
     path: str
@@ -62,7 +63,8 @@ class FileTopic:
         """Add the messages that an earlier call with this ``origin`` has not added.
 
         Their offsets are raised together by as much as it takes to lie beyond the topic's end.
-        They are written to a hidden folder first, so that no reader gets only some of them.
+        They are written to a hidden folder first, so that no reader gets only some of them. Each
+        file holds one range of offsets, so that a stream of a few files at a time keeps the order.
         """
         spark, rows = messages.sparkSession, _with_origin(messages, origin)
         if files.exists(spark, self.path):
@@ -75,7 +77,9 @@ class FileTopic:
             if end is not None:
                 rows = rows.withColumn("msg_offset", F.col("msg_offset") - first + end + 1)
         draft = files.new_folder(self.path, "_draft")
-        rows.write.parquet(draft)
+        in_order = rows.repartitionByRange("msg_offset").sortWithinPartitions("msg_offset")
+        in_order.write.parquet(draft)
+        files.date_parts_in_order(spark, draft)
         files.reveal_own(spark, draft, f"{self.path}/publication=p{uuid.uuid4().hex}")
 
     def _stored(self, spark: SparkSession) -> DataFrame:

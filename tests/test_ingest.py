@@ -1,6 +1,7 @@
 """The jobs that get events into the topic, checked by brute force and by round trips."""
 
 import json
+import os
 import uuid
 from collections import defaultdict
 from datetime import datetime
@@ -15,6 +16,7 @@ from tariffloom.queries import ingest as queries
 from tariffloom.sources import files
 from tariffloom.sources.tables import read_customers
 from tariffloom.sources.topic import FileTopic, KafkaTopic
+from tariffloom.streaming.runner import await_all, for_each_batch
 from tests import odd_rows
 from tests.builders import arrive, as_json, at, delivery, envelope, frame, message, request
 from tests.compare import assert_matches_sql, keyed_by, rows_of, run_sql, tuples_of
@@ -143,6 +145,28 @@ def test_a_publication_appears_whole_and_after_messages_of_other_origin(spark, o
     assert tuples_of(topic.read(spark), "msg_offset") == [(7,), (8,), (10,)]
 
 
+def test_a_stream_of_one_file_at_a_time_gets_publications_in_order(spark, spread_out, out):
+    topic, batches = FileTopic(f"{out}/topic", max_files_per_trigger=1), []
+    for numbers in (range(1, 41), range(41, 44)):
+        ingest.replay_archive(frame(spark, list(map(delivery, numbers))).repartition(4), topic)
+
+    def note(batch, _):
+        batches.append(tuples_of(batch, "msg_offset"))
+
+    await_all(for_each_batch(topic.stream(spark), note, f"{out}/checkpoint", None))
+    assert len(batches) > 5
+    assert [offset for batch in batches for (offset,) in batch] == list(range(1, 44))
+
+
+def test_files_are_dated_in_task_order_whenever_their_tasks_finished(spark, out):
+    parts = [Path(out, f"part-{task:05d}-c000.parquet") for task in (0, 7, 99_999, 100_000)]
+    for part, finished in zip(parts, (300, 100, 300, 200), strict=True):
+        part.touch()
+        os.utime(part, (finished, finished))
+    files.date_parts_in_order(spark, out)
+    assert [part.stat().st_mtime_ns // 10**6 for part in parts] == list(range(300_000, 300_004))
+
+
 def test_kafka_gets_bounded_ranges_in_order_and_a_retry_sends_the_rest(spark, out, monkeypatch):
     sends = []
 
