@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,13 +40,16 @@ _REMEMBERED_PIECES = 800_000
 _BUNDLE_BYTES = 2**23
 _BYTES_PER_CALL = 2**11
 
+# A rare word of one id. It shows where each word ends when many are encoded as one text.
+_DIVIDER = " `"
+
 # Kinds of bytes. A solid one begins neither a white-space character nor a special token.
 _GAP, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
 _KINDS = bytes(
     _GAP * (code in b" \n")
     + _SOLID * (code > 0x20 and code not in b"\xc2\xe1\xe2\xe3<[")
     + _LETTER * bytes([code]).isalpha()
-    + _STOP * (code in b".,;:!?")
+    + _STOP * (code in b'.,;:!?"#$%&()*+-/=@^~')
     for code in range(256)
 )
 
@@ -138,14 +142,45 @@ class _Pieces:
         """Encode the pieces that are new, and give the number of each of ``pieces``."""
         # Frequent pieces appear early, so those beyond the limit are the ones to forget.
         known, lengths = self._known[:_REMEMBERED_PIECES], self._lengths[:_REMEMBERED_PIECES]
-        numbered = pa.chunked_array([known, *pieces]).dictionary_encode().combine_chunks()
-        self._known = numbered.dictionary
+        met = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
+        numbers = _places_in(known, met.dictionary)
         pa.default_memory_pool().release_unused()
-        new_ids, new_lengths = _encode_each(self._tokenizer, self._known[len(known) :])
-        self._ids = np.concatenate([self._ids[: lengths.sum()], new_ids])
-        self._lengths = np.concatenate([lengths, new_lengths])
+
+        is_word = _begin_words(met.dictionary) & self._piecewise
+        words, others = (np.flatnonzero((numbers < 0) & kind) for kind in (is_word, ~is_word))
+        new = np.concatenate([words, others])
+        numbers[new] = len(known) + np.arange(len(new))
+        self._known = pa.concat_arrays([known, met.dictionary.take(new)])
+        encoded = [
+            (self._ids[: lengths.sum()], lengths),
+            *_encode_together(self._tokenizer, met.dictionary.take(words)),
+            _encode_each(self._tokenizer, met.dictionary.take(others)),
+        ]
+        self._ids, self._lengths = map(np.concatenate, zip(*encoded, strict=True))
         starts = offsets_of([len(own) for own in pieces])[1:-1]
-        return np.split(numbered.indices.to_numpy()[len(known) :], starts)
+        return np.split(numbers.take(met.indices.to_numpy()), starts)
+
+
+def _places_in(known: pa.Array, pieces: pa.Array) -> np.ndarray:
+    """Where ``known`` has each of the distinct ``pieces``, or -1.
+
+    The known ones are looked up among the pieces, whose hash table is the smaller by far.
+    """
+    found = pc.index_in(known, value_set=pieces).fill_null(-1).to_numpy()
+    places = np.full(len(pieces), -1, np.int32)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    return places
+
+
+def _begin_words(pieces: pa.Array) -> np.ndarray:
+    """Which pieces begin with a gap and a solid byte, and so are cut off from any text before."""
+    data, bounds = binary_values(pieces)
+    kinds, starts = np.pad(_kinds_of(data), (0, 2)), bounds[:-1]
+    return (np.diff(bounds) > 1) & (kinds[starts] & _GAP > 0) & (kinds[starts + 1] & _SOLID > 0)
+
+
+def _kinds_of(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
 
 
 def _cut(texts: pa.Array, piecewise: bool) -> tuple[pa.Array, np.ndarray]:
@@ -157,7 +192,7 @@ def _cut(texts: pa.Array, piecewise: bool) -> tuple[pa.Array, np.ndarray]:
     data, bounds = binary_values(texts)
     cuts = np.zeros(len(data) + 1, bool)
     if piecewise:
-        kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+        kinds = _kinds_of(data)
         before, after = kinds[:-1], kinds[1:]
         cuts[:-2] = (before & _GAP > 0) & (after & _SOLID > 0)
         # A gap at the end of a text precedes no word of that text.
@@ -168,6 +203,26 @@ def _cut(texts: pa.Array, piecewise: bool) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, places), np.searchsorted(places, bounds)
 
 
+def _encode_together(
+    tokenizer: Tokenizer, words: pa.Array
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and lengths of ``words``, a run at a time, which spares the set-up for each word.
+
+    A run in which a word has the divider's own id is encoded word by word.
+    """
+    divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+    data, bounds = binary_values(pc.binary_join_element_wise(words, b"", _DIVIDER.encode()))
+    for rows in row_slices(bounds, _BYTES_PER_CALL):
+        text = data[bounds[rows.start] : bounds[rows.stop]].tobytes().decode(errors="replace")
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(ids == divider[0]) if len(divider) == 1 else []
+        if len(ends) == rows.stop - rows.start:
+            yield np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        else:
+            yield _encode_each(tokenizer, words[rows])
+
+
 def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = [np.zeros(0, np.uint32)], np.zeros(len(pieces), np.int64)
     for rows in row_slices(binary_values(pieces)[1], _BYTES_PER_CALL):

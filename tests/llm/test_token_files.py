@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [
     *"aBΣ7.,;:!?'\t\r\n\n   \x0b\x1c\x7f\x85\xa0́   　﻿é—中📶",
     *["'s", "'ll", "word", "<|endoftext|>"],
+    *['"#', "$%", "&(", ")*", "+-", "/=", "=\u0338", "@^", "~", " word"],
 ]
 
 
@@ -45,6 +47,13 @@ def test_encoding_in_pieces_equals_encoding_whole_texts(spark, monkeypatch, file
     assert encoded(encoder, [None, ""]) == [[3], [3]]
 
 
+@pytest.mark.parametrize("file", [WORDS, BYTES])
+def test_any_mark_may_follow_a_word_or_stand_alone(spark, file):
+    encoder = load_encoder(spark, file, end_id=3)
+    texts = [f"a b{mark} c{mark}'s {mark} 7{mark} d{mark * 3}e {mark}f" for mark in punctuation]
+    assert encoded(encoder, texts) == [plain_ids(file, text, 3) for text in texts]
+
+
 def test_a_tokenizer_that_marks_the_start_gets_whole_texts(spark, out):
     definition = json.loads(Path(os.environ["TOKENIZER_DIR"], BYTES).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
