@@ -19,6 +19,9 @@ ADOPTED = record(record(arrival_date=DATE, position=LONG), ENVELOPE)
 
 _ADOPTED_FILES = Table("adopted_files", record(file=TEXT))
 
+# Event ids are the bulk of an archive's columns, and Snappy, the default, hardly shrinks them.
+_COMPRESSION = "zstd"
+
 
 def compact_archive(
     spark: SparkSession,
@@ -48,7 +51,7 @@ def compact_archive(
         raise RuntimeError(f"{source} holds {before} lines for these days, but {after} events.")
 
     days = lake.DAY_FOLDERS.names
-    replace_partitions(events.hint("rebalance", *days), target, days)
+    replace_partitions(events.hint("rebalance", *days), target, days, _COMPRESSION)
     lake.mark_filed_by_event_time(spark, target)
     compacted = read_parquet(spark, target, record(HISTORY, lake.DAY_FOLDERS)).where(wanted)
     if (written := compacted.count()) != before:
