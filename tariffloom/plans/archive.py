@@ -22,6 +22,9 @@ _ADOPTED_FILES = Table("adopted_files", record(file=TEXT))
 # Event ids are the bulk of an archive's columns, and Snappy, the default, hardly shrinks them.
 _COMPRESSION = "zstd"
 
+# A date with more lines than about this many is numbered and written by several tasks.
+_LINES_PER_FILE = 250_000
+
 
 def compact_archive(
     spark: SparkSession,
@@ -80,10 +83,15 @@ def adopt_archive(spark: SparkSession, archive: str, target: str, quarantine: st
         decoded = materialize(decoded.select("arrival_date", *ENVELOPE.names, refused, line))
 
         events = decoded.where(F.col("refused").isNull()).drop("refused")
-        order = [*lake.LINE_ORDER, "line"]
-        numbered = running(events, ["arrival_date"], order, position=row_number())
-        by_date = numbered.select(*ADOPTED.names).hint("rebalance", "arrival_date")
-        replace_partitions(by_date, target, ["arrival_date"])
+        numbered = running(
+            events,
+            ["arrival_date"],
+            [*lake.LINE_ORDER, "line"],
+            materialized=True,
+            slice_rows=_LINES_PER_FILE,
+            position=row_number(),
+        )
+        replace_partitions(numbered.select(*ADOPTED.names), target, ["arrival_date"], _COMPRESSION)
         unreadable = decoded.where(F.col("refused").isNotNull()).select("refused.*", "arrival_date")
         replace_partitions(unreadable, quarantine, ["arrival_date"])
         progress.commit({_ADOPTED_FILES: new_files})

@@ -1,6 +1,7 @@
 """Rewriting an archive must move and store few bytes, and still keep every value."""
 
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +10,8 @@ from tariffloom.operators.quality import control_totals
 from tariffloom.plans import archive
 from tariffloom.sources.lake import read_history, write_json_archive
 from tests import odd_rows
-from tests.builders import at, delivery, frame
-from tests.compare import keyed_by, rows_of
+from tests.builders import as_json, at, delivery, event_id, frame
+from tests.compare import keyed_by, rows_of, tuples_of
 
 
 def codecs_in(folder: str, pattern: str) -> set[str]:
@@ -18,6 +19,12 @@ def codecs_in(folder: str, pattern: str) -> set[str]:
     return {footer.row_group(0).column(0).compression for footer in footers}
 
 
+def file_compressed(root: str, day: int, events: list[dict]) -> None:
+    folder = Path(root, f"{at(days=day):year=%Y/month=%m/day=%d}")
+    folder.mkdir(parents=True)
+    (folder / "events.json.gz").write_bytes(gzip.compress("\n".join(map(as_json, events)).encode()))
+
+
 def test_a_compressed_json_archive_holds_the_same_lines_in_far_less_space(spark, out):
     history = frame(spark, [delivery(seq, minutes=seq) for seq in range(500)])
     write_json_archive(history, f"{out}/plain")
@@ -42,3 +49,51 @@ def test_control_totals_count_ids_per_date_and_keep_rows_without_one(spark):
     totals = rows_of(control_totals(frame(spark, history)))
     counts = {row["event_date"]: (row["deliveries"], row["events"]) for row in totals}
     assert counts == {at().date(): (2, 1), at(days=1).date(): (1, 1), None: (1, 0)}
+
+
+def test_adoption_shuffles_its_events_once(spark, out, monkeypatch, capsys):
+    replace_partitions = archive.replace_partitions
+
+    def explain_and_write(rows, *place):
+        rows.explain("formatted")
+        replace_partitions(rows, *place)
+
+    monkeypatch.setattr(archive, "replace_partitions", explain_and_write)
+    file_compressed(f"{out}/bare", 0, [delivery(1), delivery(2)])
+    archive.adopt_archive(spark, f"{out}/bare", f"{out}/adopted", f"{out}/damaged")
+    assert len(re.findall(r"\) Exchange\nInput .*payload#", capsys.readouterr().out)) == 1
+    assert codecs_in(f"{out}/adopted", "arrival_date=*/*.parquet") == {"ZSTD"}
+
+
+def test_adoption_checkpoints_its_events_once(spark, out, monkeypatch):
+    kind, saved = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def note_and_save(rows):
+        saved.extend(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", note_and_save)
+    file_compressed(f"{out}/bare", 0, [delivery(1), delivery(2)])
+    archive.adopt_archive(spark, f"{out}/bare", f"{out}/adopted", f"{out}/damaged")
+    assert saved.count("payload") == 1
+
+
+def test_adoption_splits_only_a_large_date_into_files(spark, out, monkeypatch, spread_out):
+    monkeypatch.setattr(archive, "_LINES_PER_FILE", 100)
+    numbers = {0: [*range(500, 0, -1), *[7] * 500], 1: [*range(30)]}
+    for day, own in numbers.items():
+        file_compressed(f"{out}/bare", day, list(map(delivery, own)))
+    adopted = archive.adopt_archive(spark, f"{out}/bare", f"{out}/adopted", f"{out}/damaged")
+
+    assert tuples_of(adopted, "arrival_date", "position", "event_id") == [
+        (at(days=day).date(), position, event_id(number))
+        for day, own in numbers.items()
+        for position, number in enumerate(sorted(own), 1)
+    ]
+    large, small = (
+        [pq.read_metadata(file).num_rows for file in folder.glob("*.parquet")]
+        for folder in sorted(Path(out, "adopted").glob("arrival_date=*"))
+    )
+    assert 8 <= len(large) <= 12 and max(large) < 150
+    assert small == [30]
