Read the JSON archive once in compact_event_lake

Symptom: Compaction read the whole JSON archive three times and its Parquet copy three times.
Evidence: On 1,764,790 events the query read 12,353,530 rows in 7 file scans, 18 stages and 1,062 tasks; three scans only counted rows or looked for lines without a seq.
Fix: Take the counts from passes that are needed anyway: lines, bare lines and events while decoding, and written rows from the daily figures that the control totals then reuse. Both count checks remain.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1691 -> 1710 s, shuffle 4.63 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 2.59 GB, longest task 50 -> 60 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 8903 -> 8191 s, shuffle 27.75 -> 27.75 GB, spill 0.00 -> 0.00 GB, read 27.88 -> 15.09 GB, longest task 97 -> 89 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1731 -> 1604 s, shuffle 4.62 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 2.58 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -166,14 +166,9 @@ def payload_completeness(history: DataFrame) -> DataFrame:
     )
 
 
-def control_totals(history: DataFrame) -> DataFrame:
-    """Figures per event date by which two copies of the archive can be compared.
-
-    Ids are counted apart, or each would carry all the other figures through the shuffle.
-    """
-    day = utc_date("event_time")
-    ids = history.groupBy(day.alias("id_date")).agg(F.count_distinct("event_id").alias("events"))
-    figures = history.groupBy(day.alias("event_date")).agg(
+def daily_figures(history: DataFrame) -> DataFrame:
+    """The part of :func:`control_totals` that needs no event ids."""
+    return history.groupBy(utc_date("event_time").alias("event_date")).agg(
         F.count("*").alias("deliveries"),
         F.count_if(utc_date("archived_at") != utc_date("event_time")).alias("moved"),
         F.min("event_time").alias("first_time"),
@@ -181,6 +176,17 @@ def control_totals(history: DataFrame) -> DataFrame:
         total("payload.minutes").alias("minutes"),
         total(F.length("payload.reason")).alias("reason_chars"),
     )
+
+
+def control_totals(history: DataFrame, figures: DataFrame | None = None) -> DataFrame:
+    """Figures per event date by which two copies of the archive can be compared.
+
+    Ids are counted apart, or each would carry all the other figures through the shuffle. Pass
+    those ``figures`` if :func:`daily_figures` has been computed already.
+    """
+    day = utc_date("event_time")
+    ids = history.groupBy(day.alias("id_date")).agg(F.count_distinct("event_id").alias("events"))
+    figures = daily_figures(history) if figures is None else figures
     event_date, deliveries, *others = figures.columns
     both = figures.join(ids, F.col("event_date").eqNullSafe(F.col("id_date")))
     return both.select(event_date, deliveries, "events", *others)

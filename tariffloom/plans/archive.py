@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffloom.functions.instants import day_parts
+from tariffloom.functions.numbers import total
 from tariffloom.operators.deliveries import first_deliveries
-from tariffloom.operators.quality import control_totals
+from tariffloom.operators.quality import control_totals, daily_figures
 from tariffloom.operators.running import row_number, running
 from tariffloom.schemas import DATE, ENVELOPE, HISTORY, LONG, TEXT, record
-from tariffloom.session import materialize
+from tariffloom.session import materialize, observed
 from tariffloom.sources import lake
 from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.tables import read_parquet, replace_partitions, write_snapshot
@@ -44,22 +45,36 @@ def compact_archive(
     if first_day and not by_event_day:
         raise ValueError(f"{source} is not filed by event day, so it must be compacted whole.")
     wanted = lake.filed_from(first_day) if first_day else F.lit(True)
+    days, event_day = lake.DAY_FOLDERS.names, day_parts("event_time")
 
+    # Lines and events are counted in the pass that decodes them.
     lines = lake.archive_lines(spark, source).where(wanted)
-    deliveries = lake.deliveries_in(lines, by_event_day, quarantine=quarantine)
-    events = materialize(deliveries.select(*HISTORY.names)).withColumns(day_parts("event_time"))
+    bare = F.count_if(lake.is_bare()).alias("bare")
+    lines = lines.observe("lines", F.count("*").alias("all"), bare)
+    deliveries = (
+        lake.deliveries_in(lines, by_event_day, quarantine=quarantine, renumber=False)
+        .withColumns(event_day)
+        .observe("events", F.count_if(wanted).alias("wanted"))
+        .drop("file", *days)
+    )
+    events = materialize(deliveries)
+    read = observed(deliveries, "lines")
     set_aside = spark.read.parquet(quarantine).count() if quarantine else 0
-    before, after = lines.count() - set_aside, events.where(wanted).count()
+    before, after = read["all"] - set_aside, observed(deliveries, "events")["wanted"]
     if before != after:
         raise RuntimeError(f"{source} holds {before} lines for these days, but {after} events.")
 
-    days = lake.DAY_FOLDERS.names
+    if read["bare"]:
+        events = lake.renumbered(events)
+    events = events.select(*HISTORY.names).withColumns(event_day)
     replace_partitions(events.hint("rebalance", *days), target, days, _COMPRESSION)
     lake.mark_filed_by_event_time(spark, target)
     compacted = read_parquet(spark, target, record(HISTORY, lake.DAY_FOLDERS)).where(wanted)
-    if (written := compacted.count()) != before:
+    figures = materialize(daily_figures(compacted))
+    (written,) = figures.agg(total("deliveries")).first()
+    if written != before:
         raise RuntimeError(f"{source} holds {before} events, but {target} now holds {written}.")
-    return control_totals(compacted)
+    return control_totals(compacted, figures)
 
 
 def adopt_archive(spark: SparkSession, archive: str, target: str, quarantine: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Session set-up, shared scratch space and small helpers for running Spark actions."""
 
+import json
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -76,6 +77,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, name: str) -> dict[str, Any]:
+    """What the step ``observe(name, ...)`` in the plan of ``rows`` saw as they were materialized.
+
+    An ``Observation`` would leave the session unserializable, and MLlib's fitted models carry it.
+    """
+    return json.loads(rows._jdf.queryExecution().observedMetrics().apply(name).json())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions inside the block use them."""

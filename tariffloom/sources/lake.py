@@ -188,8 +188,13 @@ def deliveries_in(
     by_event_day: bool,
     fields: Sequence[str] = HISTORY.names,
     quarantine: str | None = None,
+    renumber: bool = True,
 ) -> DataFrame:
-    """Archive lines as deliveries. If ``seq`` is wanted and any line lacks it, all are numbered."""
+    """Archive lines as deliveries. If ``seq`` is wanted and any line lacks it, all are numbered.
+
+    Finding that out takes a pass over the lines. Without ``renumber`` it is left to the caller,
+    and the deliveries keep the ``arrival_date`` that :func:`renumbered` needs.
+    """
     decoded = decode_lines(lines, **_bodies(fields))
     if quarantine is None:
         readable = _only_readable(decoded)
@@ -197,14 +202,26 @@ def deliveries_in(
         write_snapshot(decoded.where(~F.col("readable")).select("file", "value"), quarantine)
         readable = decoded.where("readable")
     history = _with_arrival(readable, by_event_day).select(*HISTORY.names, "file", "arrival_date")
-    if "seq" in fields and not lines.where(~F.col("value").rlike(_OWN_NUMBER)).isEmpty():
-        order = ["stored_seq", "arrival_date", *LINE_ORDER, "archived_at", "line"]
-        placed = history.withColumnRenamed("seq", "stored_seq")
-        placed = placed.withColumn("line", F.monotonically_increasing_id())
-        history = running(placed, [], order, seq=row_number())
+    if not renumber:
+        return history
+    if "seq" in fields and not lines.where(is_bare()).isEmpty():
+        history = renumbered(history)
     return history.select(*HISTORY.names, "file")
 
 
+def is_bare() -> Column:
+    """The line lacks the ``seq`` and ``archived_at`` that this library writes."""
+    return ~F.col("value").rlike(_OWN_NUMBER)
+
+
+def renumbered(history: DataFrame) -> DataFrame:
+    """The deliveries of an archive that has bare lines, each with a new ``seq`` from 1."""
+    order = ["stored_seq", "arrival_date", *LINE_ORDER, "archived_at", "line"]
+    placed = history.withColumnRenamed("seq", "stored_seq")
+    placed = placed.withColumn("line", F.monotonically_increasing_id())
+    return running(placed, [], order, seq=row_number())
+
+
 def write_json_archive(
     history: DataFrame, path: str, filed_by: str = "event_time", compression: str | None = None
 ) -> None:

@@ -1,4 +1,4 @@
-"""Changing the shared session for a while, and giving a test a database of its own."""
+"""Changing the shared session for a while, seeing what it reads, and a database for one test."""
 
 import uuid
 from collections.abc import Iterator, Mapping
@@ -30,6 +30,12 @@ def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
             spark.conf.set(name, value)
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes of files the session has read through Hadoop so far."""
+    stores = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(store.getBytesRead() for store in stores)
+
+
 def new_database(spark: SparkSession, kind: str = "catalog") -> Database:
     """An empty database. For ``jdbc``, Derby runs inside the session's own process."""
     name = f"serving_{uuid.uuid4().hex}"
