Shuffle only deciding events in stream_alert_level_changes

Symptom: The alert level stream shuffled about three times the bytes of its input.
Evidence: On 1,764,790 events (0.08 GB) it wrote and read 230 MB of shuffle; 120 MB of that moved event ids and times by customer, to find 19,885 changes and each customer's standing.
Fix: Find the failures and the event after each first failure from customer and seq alone, with hot customers salted and only bounded filters broadcast. Only those events go on whole; standings take one seq per customer from the rest. Stored state keeps its layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 763 -> 828 s, shuffle 3.11 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 2824 -> 2748 s, shuffle 18.57 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 852 -> 837 s, shuffle 2.96 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tariffloom.functions.instants import micros, micros_between, period_number
 from tariffloom.functions.numbers import ratio, total
+from tariffloom.operators.joins import narrowed_to, salted_join
 from tariffloom.operators.operations import alert_level
 from tariffloom.operators.running import running, total_so_far, value_before
+from tariffloom.session import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 CALL_REACH = timedelta(hours=72)
@@ -77,6 +79,45 @@ def added_window_counts(counts: DataFrame) -> DataFrame:
     )
 
 
+def deciding_events(events: DataFrame, standings: DataFrame) -> DataFrame:
+    """At least the failures among ``events``, and the event after each customer's first failure.
+
+    No other event can change a level, so :func:`alert_level_changes` needs only these. They are
+    found by customer and ``seq``, without shuffling the ids and times of the rest. Events that
+    share both are kept together, and those with a null in either are always kept.
+    """
+    place, failed, seq = ["customer_id", "seq"], F.col("failed"), F.col("seq")
+    kept = materialize(
+        _with_standings(events, standings)
+        .where(failed | F.isnull("customer_id") | seq.isNull())
+        .select(*place, "is_new", "failed")
+    )
+    failures = kept.where(failed)
+    first_failures = failures.groupBy("customer_id").agg(
+        F.min(seq).alias("failed_at"),
+        F.bool_or(~F.col("is_new") | seq.isNull()).alias("before_any_seq"),
+    )
+    places = narrowed_to(events.select(*place), failures, ["customer_id"])
+    following = (
+        salted_join(places, first_failures, "customer_id", "seq", "inner")
+        .where(F.col("before_any_seq") | (F.col("failed_at") < seq))
+        .groupBy("customer_id")
+        .agg(F.min(seq).alias("seq"))
+    )
+    return narrowed_to(events, kept.select(*place).unionByName(following), place)
+
+
+def last_without_failure(events: DataFrame) -> DataFrame:
+    """Per customer, the ``seq`` of the last event that is no failure, without its id and time.
+
+    Beside :func:`deciding_events`, that is all that :func:`continued_standings` needs. Where a
+    failure shares the ``seq``, this row sorts first, so the whole events decide which is last.
+    """
+    others = events.where(~F.col("failed"))
+    last = others.groupBy("customer_id").agg(F.max("seq").alias("seq"))
+    return last.withColumn("failed", F.lit(False))
+
+
 def alert_level_changes(events: DataFrame, standings: DataFrame) -> DataFrame:
     """The distinct ``events`` that change their customer's alert level.
 

@@ -13,6 +13,7 @@ from tariffloom.functions.events import is_failed_payment, is_type
 from tariffloom.functions.instants import DAY, micros, period_number, shifted
 from tariffloom.operators import activity
 from tariffloom.schemas import DOUBLE, FLAG, INSTANT, INT, LONG, TEXT, record
+from tariffloom.session import materialize
 from tariffloom.sources.state import Table, TableSet
 from tariffloom.sources.tables import key_ranges
 from tariffloom.streaming.dedup import maintain_from_first_deliveries
@@ -92,10 +93,13 @@ def watch_alert_levels(
     """Append a row to ``LEVEL_CHANGES`` whenever a customer's alert level rises or falls."""
 
     def changes(tables: TableSet, events: DataFrame) -> dict[Table, DataFrame]:
-        standings = tables.lookup(_STANDINGS, events)
+        standings = materialize(tables.lookup(_STANDINGS, events))
+        deciding = materialize(activity.deciding_events(events, standings))
+        others = activity.last_without_failure(events)
+        outline = deciding.unionByName(others, allowMissingColumns=True)
         return {
-            LEVEL_CHANGES: activity.alert_level_changes(events, standings),
-            _STANDINGS: activity.continued_standings(events, standings),
+            LEVEL_CHANGES: activity.alert_level_changes(deciding, standings),
+            _STANDINGS: activity.continued_standings(outline, standings),
         }
 
     columns = (*_IDENTITY, is_failed_payment().alias("failed"))
