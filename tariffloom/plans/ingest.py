@@ -79,4 +79,8 @@ def decode_topic(messages: DataFrame, quarantine: str) -> DataFrame:
 
 def replay_archive(history: DataFrame, topic: Topic, partitions: int = TOPIC_PARTITIONS) -> None:
     """Publish every archived delivery again, each customer's in their original order."""
-    topic.publish(keyed_messages(history, envelope_json(), "seq", partitions), origin="archive")
+
+    def encode(deliveries: DataFrame) -> DataFrame:
+        return keyed_messages(deliveries, envelope_json(), "msg_offset", partitions)
+
+    topic.publish(history.withColumn("msg_offset", F.col("seq")), origin="archive", encode=encode)

@@ -8,9 +8,10 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tariffloom import schemas
-from tariffloom.operators.messages import decode_headers
+from tariffloom.operators.messages import decode_headers, envelope_json, keyed_messages
 from tariffloom.plans import ingest
 from tariffloom.queries import ingest as queries
 from tariffloom.sources import files
@@ -113,6 +114,35 @@ def test_a_replay_reads_back_as_the_archive(spark, odd_tables):
     assert all(used in ({0}, {1}, {2}) for used in partitions.values())
 
 
+def test_a_replay_is_encoded_only_after_its_range_shuffle(spark, odd_tables, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    queries.replay_archive_to_topic(spark, odd_tables)
+    after_shuffle, sampled = capsys.readouterr().out.split("Exchange rangepartitioning")
+    assert "msg_value" in after_shuffle
+    assert "msg_value" not in sampled
+    assert "RoundRobinPartitioning" in sampled, "a single file is still spread over the cores"
+
+
+# Made up for the test: deliveries that lack one column each, and one that is stored twice.
+INCOMPLETE = [delivery(seq) | {name: None} for seq, name in enumerate(schemas.HISTORY.names)]
+REPEATED = [delivery(20, reason="")] * 2
+
+
+@pytest.mark.parametrize("events", [[], INCOMPLETE + REPEATED])
+def test_a_replay_and_its_retry_keep_nulls_and_repeated_rows(spark, spread_out, out, events):
+    topic, history = FileTopic(f"{out}/topic"), frame(spark, events)
+    expected = tuples_of(keyed_messages(history, envelope_json(), "seq"))
+    for _ in range(2):
+        ingest.replay_archive(history, topic)
+        assert tuples_of(topic.read(spark)) == expected
+
+
 def test_a_retried_replay_repeats_no_message(spark, out):
     topic = FileTopic(f"{out}/topic")
     for published in (odd_rows.HISTORY[100:300], odd_rows.HISTORY):
